@@ -1,0 +1,319 @@
+"""The jobs as commands for a scheduler or a shell. A command that fails says why and ends with status 1."""
+
+import argparse
+import importlib
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from forgelake.errors import LakeError
+from forgelake.functions.times import commit_stamp
+from forgelake.jobs import dashboard, ingest, rebuild, requests
+from forgelake.jobs.store import EventStore, StoreSettings
+from forgelake.operators import commits, quality
+from forgelake.operators.landing import LoadWindow
+from forgelake.operators.mutations import Subjects
+from forgelake.operators.views import EventFilter, register_flat_view
+from forgelake.schema import EVENT_SCHEMA
+from forgelake.session import build_session
+from forgelake.sources import archives
+from forgelake.sources.scratch import Scratch
+from forgelake.streaming.ingest import ingest_new
+from forgelake.streaming.runner import MAX_BATCH_BYTES, Run
+
+log = logging.getLogger("forgelake")
+
+Command = Callable[[SparkSession, Namespace], None]
+Argument = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Command, Sequence[Argument]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit status."""
+    parser = argparse.ArgumentParser(prog="forgelake", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for flag, options in arguments:
+            subparser.add_argument(flag, **options)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        _COMMANDS[args.command][0](build_session(f"forgelake {args.command}"), args)
+    except LakeError as failure:
+        log.error("%s failed: %s", args.command, failure)
+        return 1
+    return 0
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
+    def add(command: Command) -> Command:
+        _COMMANDS[name] = (command, arguments)
+        return command
+
+    return add
+
+
+def _argument(flag: str, text: str, **options) -> Argument:
+    return flag, {"help": text, **options}
+
+
+TABLE = _argument("table", "folder of the event table")
+ARCHIVES = _argument("archives", "folder of hourly gzip JSON-lines archives")
+NOW = _argument("--now", "the clock, in ISO 8601; give the same again to repeat a run", type=datetime.fromisoformat)
+AS_OF = _argument("--as-of", "read the table as it stood at this commit stamp")
+SCHEMA = _argument("--schema", "local file with the event schema in Spark's DDL, instead of the built-in one", type=Path)
+OUTPUT = _argument("--output", "new folder to write the result to as Parquet; otherwise its first rows are shown")
+SETTINGS = (
+    _argument("--partition-by", "partition columns", nargs="+", default=StoreSettings.partition_by),
+    _argument("--key", "columns that identify an event", nargs="+", default=StoreSettings.key),
+    _argument("--catalog-name", "name under which to publish the table after every commit"),
+    _argument("--retain-commits", "commits that stay readable", type=int, default=StoreSettings.retain_commits),
+    _argument("--retain-hours", "hours that stay readable", type=float),
+    _argument("--compact-every", "commits between compactions", type=int, default=StoreSettings.compact_every),
+)
+INTAKE = (
+    SCHEMA,
+    _argument("--quarantine", "folder of the table that keeps rejected lines"),
+    _argument("--erased", "Parquet table with a login column; these people's events are not loaded"),
+)
+WINDOW = (
+    NOW,
+    _argument("--hours", "number of hourly archives to load", type=int, default=LoadWindow.hours),
+    _argument("--lag-hours", "how long the feed takes to publish an hour", type=float, default=3),
+    _argument("--min-bytes", "smallest archive that counts as whole", type=int, default=LoadWindow.min_bytes),
+)
+
+
+def _now(args: Namespace) -> datetime:
+    return args.now or datetime.now(UTC)
+
+
+def _stamp(args: Namespace) -> str:
+    return commit_stamp(_now(args))
+
+
+def _schema(args: Namespace) -> StructType:
+    return StructType.fromDDL(args.schema.read_text()) if args.schema else EVENT_SCHEMA
+
+
+def _settings(args: Namespace) -> StoreSettings:
+    return StoreSettings(
+        args.partition_by, args.key, args.catalog_name, args.retain_commits, args.retain_hours, args.compact_every
+    )
+
+
+def _intake(spark: SparkSession, args: Namespace) -> ingest.Intake:
+    erased = Subjects(spark.read.parquet(args.erased), Scratch(spark)) if args.erased else None
+    return ingest.Intake(_schema(args), args.quarantine, erased)
+
+
+def _window(args: Namespace) -> LoadWindow:
+    return LoadWindow(_now(args), args.hours, timedelta(hours=args.lag_hours), args.min_bytes)
+
+
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    store = EventStore.open(spark, args.table)
+    return store.as_of(args.as_of) if args.as_of else store.read()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(100, truncate=False)
+
+
+@_command("create", TABLE, SCHEMA, _argument("--rows", "Parquet table of events to start with, as they are"), *SETTINGS)
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Declare an event table."""
+    if args.rows:
+        EventStore.save(spark.read.parquet(args.rows), args.table, _settings(args))
+    else:
+        EventStore.create(spark, args.table, _settings(args), _schema(args)).publish()
+
+
+@_command("daily", TABLE, ARCHIVES, *WINDOW, *INTAKE)
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Audit the last day's archives, load those that are whole, and check the new commit."""
+    ingest.run_daily_in_place(EventStore.open(spark, args.table), args.archives, _window(args), _intake(spark, args)).certify()
+
+
+@_command(
+    "daily-staged",
+    TABLE,
+    _argument("attempts", "Parquet table of fetch attempts: file_name, size_bytes"),
+    _argument("lines", "Parquet table of fetched lines: file_name, line_seq, line"),
+    _argument("staging", "staging area, whose archives each run replaces"),
+    *WINDOW,
+    *INTAKE,
+)
+def _daily_staged(spark: SparkSession, args: Namespace) -> None:
+    """Like daily, for a feed that a collector delivers as tables."""
+    store, attempts, lines = EventStore.open(spark, args.table), *map(spark.read.parquet, (args.attempts, args.lines))
+    ingest.run_daily(store, attempts, lines, args.staging, _window(args), _intake(spark, args)).certify()
+
+
+@_command("backfill", TABLE, ARCHIVES, NOW, *INTAKE)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load every archive in a folder as one commit, whether or not it was loaded before."""
+    lines = archives.read_lines(spark, args.archives)
+    ingest.load_lines(EventStore.open(spark, args.table), lines, _stamp(args), _intake(spark, args))
+
+
+@_command(
+    "ingest",
+    TABLE,
+    ARCHIVES,
+    _argument("checkpoint", "folder that remembers which archives were consumed"),
+    _argument("--max-batch-bytes", "input per commit", type=int, default=MAX_BATCH_BYTES),
+    _argument("--max-batches", "stop after this many batches", type=int),
+    NOW,
+    *INTAKE,
+)
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load the archives not consumed yet, in as many commits as it takes, and check what the run wrote."""
+    store, run = EventStore.open(spark, args.table), Run(args.checkpoint, args.max_batches)
+    progress = ingest_new(store, args.archives, run, _intake(spark, args), args.max_batch_bytes)
+    quality.certify(store.read().where(F.col("commit_time") >= progress.commits[0]), _now(args))
+
+
+@_command("upsert", TABLE, _argument("events", "Parquet table of parsed events"), NOW)
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge parsed events into the table."""
+    EventStore.open(spark, args.table).upsert(spark.read.parquet(args.events), _stamp(args))
+
+
+@_command("gate", TABLE, _argument("--commit", "stamp of the commit to check, instead of the latest"), NOW)
+def _gate(spark: SparkSession, args: Namespace) -> None:
+    """Run the five quality checks on a commit."""
+    quality.certify(commits.commit_rows(EventStore.open(spark, args.table).read(), args.commit), _now(args))
+
+
+@_command(
+    "update",
+    TABLE,
+    _argument("--where", "SQL condition", required=True),
+    _argument("--set", "a dotted path and its SQL value", nargs=2, action="append", required=True, dest="assignments"),
+    NOW,
+)
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Assign to fields of the rows that match a condition."""
+    assignments = {path: F.expr(value) for path, value in args.assignments}
+    EventStore.open(spark, args.table).update(F.expr(args.where), assignments, _stamp(args))
+
+
+@_command("correct", TABLE, _argument("requests", "Parquet table: request_id, id, requested_at, new_action"), NOW)
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Apply keyed corrections that are not older than the stored events."""
+    EventStore.open(spark, args.table).correct(spark.read.parquet(args.requests), _stamp(args))
+
+
+@_command("delete", TABLE, _argument("keys", "Parquet table with an id column"), NOW)
+def _delete(spark: SparkSession, args: Namespace) -> None:
+    """Remove events by id."""
+    EventStore.open(spark, args.table).delete(spark.read.parquet(args.keys), _stamp(args))
+
+
+@_command(
+    "erase",
+    TABLE,
+    _argument("requests", "Parquet table with a login column"),
+    _argument("--receipt", "new folder for the number of rows that each login had"),
+    NOW,
+)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove people's events from the table and from its history."""
+    requests.erase_people(EventStore.open(spark, args.table), spark.read.parquet(args.requests), _stamp(args), args.receipt)
+
+
+@_command(
+    "serve-requests",
+    TABLE,
+    _argument("updates", "Parquet table with the ids of issue and pull request events to refresh"),
+    _argument("erasures", "Parquet table with a login column"),
+    NOW,
+    OUTPUT,
+)
+def _serve_requests(spark: SparkSession, args: Namespace) -> None:
+    """Refresh tickets in one commit, erase people in a second, and list the newest commits."""
+    updates, erasures = map(spark.read.parquet, (args.updates, args.erasures))
+    _deliver(requests.update_and_erase(spark, args.table, updates, erasures, _now(args)), args)
+
+
+@_command("restore", TABLE, _argument("target", "stamp of the commit to go back to"), NOW)
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Undo everything after a commit, with a new commit."""
+    EventStore.open(spark, args.table).restore(args.target, _stamp(args))
+
+
+@_command("compact", TABLE)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge small files now."""
+    log.info("compacted %d partitions", EventStore.open(spark, args.table).compact())
+
+
+@_command("evolve", TABLE, _argument("schema", "local file with the new event schema in Spark's DDL", type=Path))
+def _evolve(spark: SparkSession, args: Namespace) -> None:
+    """Add or widen fields without rewriting a file; any other change is refused."""
+    EventStore.open(spark, args.table).evolve(_schema(args))
+
+
+@_command("rebuild", _argument("table", "new folder for the rebuilt table"), ARCHIVES, NOW, *SETTINGS, *INTAKE)
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Load all archives into a new table, and move the catalog name over to it."""
+    rebuild.rebuild(spark, args.archives, args.table, _stamp(args), _settings(args), _intake(spark, args))
+
+
+@_command(
+    "dashboard",
+    TABLE,
+    _argument("folder", "where the editions of the dashboard are published"),
+    _argument("--first-date", "first UTC date to show", type=date.fromisoformat),
+    _argument("--last-date", "last UTC date to show", type=date.fromisoformat),
+    _argument("--types", "event types to show", nargs="+"),
+    AS_OF,
+)
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Publish the data of the fifteen charts."""
+    dashboard.refresh(_events(spark, args), args.folder, EventFilter(args.first_date, args.last_date, args.types))
+
+
+@_command("commits", TABLE, AS_OF, OUTPUT)
+def _commits(spark: SparkSession, args: Namespace) -> None:
+    """Count the live rows of each commit, newest first."""
+    _deliver(commits.rows_per_commit(_events(spark, args)), args)
+
+
+@_command("sql", TABLE, _argument("query", "Spark SQL over the views events and events_flat"), AS_OF, OUTPUT)
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the table or its flat view."""
+    events = _events(spark, args)
+    events.createOrReplaceTempView("events")
+    register_flat_view(events)
+    _deliver(spark.sql(args.query), args)
+
+
+@_command(
+    "plan",
+    _argument("name", "module and function below forgelake.plans, such as dashboard.top_repos"),
+    _argument("data_dir", "folder of the dataset"),
+    OUTPUT,
+)
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made plans over a dataset."""
+    module, _, function = args.name.partition(".")
+    try:
+        plan = getattr(importlib.import_module(f"forgelake.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as unknown:
+        raise LakeError(f"there is no plan {args.name}") from unknown
+    _deliver(plan(spark, args.data_dir), args)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,22 +86,23 @@ class DailyRun:
     loaded_lines: int
     gate: quality.Gate
 
-    def measures(self) -> DataFrame:
-        """The gate's measures of the rows that the run wrote."""
-        return quality.measure(commit_rows(self.store.read(), commit_stamp(self.now)))
+    def written_rows(self) -> DataFrame:
+        """The rows of the saved table that the run wrote."""
+        return commit_rows(self.store.read(), commit_stamp(self.now))
 
     def summary(self) -> DataFrame:
         """One row: ``usable_files``, ``table_rows``, the commit's measures and its ``first_failure``."""
-        return self.measures().select(
+        return quality.measure(self.written_rows()).select(
             F.lit(self.usable_files).cast("long").alias("usable_files"),
             self.store.read().agg(F.count("*")).scalar().alias("table_rows"),
             "*",
             self.gate.first_failure(instant(self.now)).alias("first_failure"),
         )
 
-    def checks(self) -> DataFrame:
-        """The five checks of the commit, for :func:`forgelake.operators.quality.enforce`."""
-        return quality.report(self.measures(), self.now, self.gate)
+    def certify(self) -> list[Row]:
+        """Report the run and the five checks of its commit, and fail if one of them does."""
+        log.info("loaded %d lines from %d archives", self.loaded_lines, self.usable_files)
+        return quality.certify(self.written_rows(), self.now, self.gate)
 
 
 def usable_archives(attempts: DataFrame, window: LoadWindow) -> list[str]:

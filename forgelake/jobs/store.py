@@ -22,6 +22,9 @@ from forgelake.sources.table import Impact, Table
 
 log = logging.getLogger(__name__)
 
+# Columns that a table may hold beside those of the event schema.
+BOOKKEEPING = ("commit_time", "event_date", "archive_hour", "row_seq")
+
 Mutation = Callable[[DataFrame, Scratch], Changes]
 
 
@@ -30,12 +33,12 @@ class StoreSettings:
     """How a table is laid out and looked after. The settings are saved with it, so every job treats it alike.
 
     ``partition_by`` may name ``event_date``, which is derived from ``created_at``. A partition is the unit of
-    rewriting, so a table that spans many days should use ``("type", "event_date")``. ``key`` may be ``("type", "id")``
+    rewriting, so with the default a load rewrites only the days that it corrects. ``key`` may be ``("type", "id")``
     for ids that are unique only within their type. Earlier states stay readable for ``retain_commits`` commits or
     ``retain_hours`` hours, whichever reaches further back; with neither, no history is kept.
     """
 
-    partition_by: Sequence[str] = ("type",)
+    partition_by: Sequence[str] = ("type", "event_date")
     key: Sequence[str] = ("id",)
     catalog_name: str | None = None
     retain_commits: int | None = 5
@@ -167,6 +170,12 @@ class EventStore:
 
         return self._commit("restore", commit_time, undo)
 
+    def evolve(self, schema: StructType) -> None:
+        """Declare a new event schema that only adds or widens fields. The table's own bookkeeping columns stay."""
+        bookkeeping = {name: self.table.schema[name].dataType for name in self.table.schema.names if name in BOOKKEEPING}
+        self.table.evolve(extended(schema, **bookkeeping))
+        self.publish()
+
     def compact(self) -> int:
         """Merge small files, and return the number of partitions rewritten. This makes no commit."""
         rewritten = compact(self.table, self.settings.target_file_bytes)

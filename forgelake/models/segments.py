@@ -27,14 +27,13 @@ def segment_repos(events: DataFrame, scratch: Scratch, segments: int = 5, min_ev
     K-means can settle in a poor optimum, so it is run from several seeded ``starts`` and the tightest fit is kept.
     """
     shares = [(F.count_if(is_event(kind)) / F.count("*")).alias(name) for name, kind in SHARES.items()]
-    repos, size = scratch.save_measured(
+    repos = scratch.save(
         events.where(F.isnotnull("repo.id"))
         .groupBy(F.col("repo.id").alias("repo_id"))
         .agg(F.count("*").alias("events"), *shares)
-        .where(F.col("events") >= min_events),
-        repos=F.count("*"),
+        .where(F.col("events") >= min_events)
     )
-    if not size["repos"]:
+    if repos.isEmpty():
         return repos.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(repos)
 

@@ -26,11 +26,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links = scratch.save(links.distinct())
     while True:
         neighbours = links.union(links.select("other", "node"))
-        summary = neighbours.groupBy("node").agg(F.least(F.min("other"), "node").alias("lowest"), F.count("*").alias("degree"))
+        lowest_around = F.least(F.min("other"), "node").alias("lowest")
+        summary = scratch.save(neighbours.groupBy("node").agg(lowest_around, F.count("*").alias("degree")))
         # The links form stars, and are done, when every node that has a lower neighbour has no other.
-        is_open = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
-        summary, nodes = scratch.save_measured(summary, open=F.count_if(is_open))
-        if not nodes["open"]:
+        if summary.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return links.toDF("node", "component")
         lowest = summary.select(F.col("node").alias("other"), "lowest")
         lifted = links.join(lowest, "other").select("node", F.col("lowest").alias("other"))
@@ -88,15 +87,13 @@ def forest_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
     )
     finished = []
     while True:
-        saved, nodes = scratch.save_measured(pending, open=F.count_if(~F.col("done")))
+        saved = scratch.save(pending)
+        unfinished = saved.where(~F.col("done")).drop("done")
         known = reduce(DataFrame.union, [*finished, saved])
-        if not nodes["open"]:
+        if unfinished.isEmpty():
             return known.drop("done")
         finished.append(saved.where("done"))
         ancestors = known.toDF("root", "further", "distance", "done")
-        pending = (
-            saved.where(~F.col("done"))
-            .drop("done")
-            .join(ancestors, "root")
-            .select("node", F.col("further").alias("root"), (F.col("depth") + F.col("distance")).alias("depth"), "done")
+        pending = unfinished.join(ancestors, "root").select(
+            "node", F.col("further").alias("root"), (F.col("depth") + F.col("distance")).alias("depth"), "done"
         )

@@ -32,11 +32,11 @@ class Lookup:
 def save_lookup(rows: DataFrame, scratch: Scratch, columns: Sequence[str] = ("*",)) -> Lookup:
     """Save ``rows``, measuring on the way whether the ``columns`` that a join needs are small enough to broadcast."""
     limit = int(scratch.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = _row_bytes(rows.select(*columns).schema)
-    saved, size = scratch.save_measured(rows, count=F.count("*"), bytes=F.sum(row_bytes))
+    saved = scratch.save(rows)
     side = saved.select(*columns)
-    is_small = (size["bytes"] or 0) <= limit
-    return Lookup(saved, F.broadcast(side) if is_small else side, size["count"], is_small)
+    count, size = side.agg(F.count("*"), F.sum(_row_bytes(side.schema))).first()
+    is_small = (size or 0) <= limit
+    return Lookup(saved, F.broadcast(side) if is_small else side, count, is_small)
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -103,14 +103,16 @@ def upsert(
     latest = save_lookup(latest_per_key(batch, key, arrival).drop(*arrival), scratch, key.columns + key.version)
     offers = latest.side.where(~key.is_missing()).select(key.identity().alias("_key"), key.age_order().alias("_offer"))
 
+    contested = key.identity() == F.col("_key")
     stored_rank = F.struct(key.age_order().alias("version"), *stored_order)
     contests = save_lookup(
-        current.join(offers, key.identity() == F.col("_key"))
+        current.join(offers, contested)
         .groupBy("_key")
         .agg(F.max(F.when(key.age_order() > F.col("_offer"), stored_rank)).alias("_survivor")),
         scratch,
     )
-    contested = key.identity() == F.col("_key")
+    if not contests.count:
+        return Changes(remaining=current, removed=current.limit(0), inserted=latest.rows)
     beaten = contested & ~stored_rank.eqNullSafe(F.col("_survivor"))
     return Changes(
         remaining=current.join(contests.side, beaten, "left_anti"),

@@ -1,5 +1,6 @@
 """The quality gate: five checks that certify a commit, and the rows behind a failure."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -14,14 +15,10 @@ from forgelake.operators.commits import commit_rows
 from forgelake.operators.joins import save_lookup
 from forgelake.sources.scratch import Scratch
 
-# The checks in the order they are judged, each with the count that it observes.
-OBSERVED = {
-    "volume": "batch_rows",
-    "keys": "blank_ids",
-    "duplicates": "duplicate_ids",
-    "freshness": None,
-    "partitions": "types",
-}
+log = logging.getLogger(__name__)
+
+# The count that each check observes. Freshness has none.
+OBSERVED = {"volume": "batch_rows", "keys": "blank_ids", "duplicates": "duplicate_ids", "partitions": "types"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +29,7 @@ class Gate:
     min_types: int = 2
 
     def verdicts(self, now: Column) -> dict[str, Column]:
-        """Whether each check passes. A batch is fresh if its newest event is, even one from the future."""
+        """Whether each check passes, in the order of judging. A batch is fresh if its newest event is, even one from the future."""
         age = seconds_between(parse_instant("max_created_at"), now)
         return {
             "volume": F.col("batch_rows") > 0,
@@ -73,40 +70,39 @@ def measure(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def check_batch(batch: DataFrame, now: datetime, gate: Gate = Gate()) -> DataFrame:
-    """One row per check of ``batch``, in order; see :func:`report`."""
-    return report(measure(batch), now, gate)
-
-
-def report(measures: DataFrame, now: datetime, gate: Gate = Gate()) -> DataFrame:
     """``check_no``, ``check_name``, ``observed`` and ``passed`` of each check; freshness shows the range of times."""
+    time_range = ("min_created_at", "max_created_at")
     rows = [
         F.struct(
             F.lit(number).alias("check_no"),
             F.lit(name).alias("check_name"),
-            (F.col(OBSERVED[name]) if OBSERVED[name] else F.lit(None)).alias("observed"),
-            *[F.when(F.lit(name == "freshness"), F.col(end)).alias(end) for end in ("min_created_at", "max_created_at")],
+            (F.col(OBSERVED[name]) if name in OBSERVED else F.lit(None)).alias("observed"),
+            *[(F.lit(None) if name in OBSERVED else F.col(end)).alias(end) for end in time_range],
             passed.alias("passed"),
         )
         for number, (name, passed) in enumerate(gate.verdicts(instant(now)).items(), start=1)
     ]
-    return measures.select(F.inline(F.array(*rows)))
-
-
-def certify(events: DataFrame, now: datetime, commit_time: str | None = None, gate: Gate = Gate()) -> list[Row]:
-    """Check one commit of a table, by default the latest, and fail as :func:`enforce` does."""
-    return enforce(check_batch(commit_rows(events, commit_time), now, gate))
-
-
-def enforce(checks: DataFrame) -> list[Row]:
-    """Return the rows of a :func:`report`, or raise :class:`QualityGateFailed` for its first failed check."""
-    rows = sorted(checks.collect(), key=lambda row: row.check_no)
-    for row in rows:
-        if not row.passed:
-            if row.check_name == "volume":
-                raise QualityGateFailed(row.check_name, "there is no commit with rows to certify", rows)
-            seen = f"newest event {row.max_created_at!r}" if row.observed is None else f"observed {row.observed}"
-            raise QualityGateFailed(row.check_name, f"check '{row.check_name}' failed: {seen}", rows)
-    return rows
+    return measure(batch).select(F.inline(F.array(*rows)))
+
+
+def certify(batch: DataFrame, now: datetime, gate: Gate = Gate()) -> list[Row]:
+    """Log and return the checks of a commit's rows, or raise :class:`QualityGateFailed` for the first that fails."""
+    report = sorted(check_batch(batch, now, gate).collect(), key=lambda check: check.check_no)
+    for check in report:
+        log.info(_describe(check))
+    for check in report:
+        if not check.passed:
+            message = "there is no commit with rows to certify" if check.check_name == "volume" else _describe(check)
+            raise QualityGateFailed(check.check_name, message, report)
+    return report
+
+
+def _describe(check: Row) -> str:
+    if check.check_name in OBSERVED:
+        seen = f"{OBSERVED[check.check_name]} = {check.observed}"
+    else:
+        seen = f"events from {check.min_created_at!r} to {check.max_created_at!r}"
+    return f"check '{check.check_name}' {'passed' if check.passed else 'failed'}: {seen}"
 
 
 def check_every_commit(events: DataFrame, gate: Gate = Gate()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import commit_stamp
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.sources import archives, catalog, files
-from forgelake.sources.dataset import load
+from forgelake.sources.dataset import load, table_path
 from forgelake.sources.scratch import Scratch
 from forgelake.streaming.runner import MAX_BATCH_BYTES
 
@@ -20,8 +20,8 @@ from forgelake.streaming.runner import MAX_BATCH_BYTES
 NOW = datetime(2025, 3, 30, 0, 30, tzinfo=UTC)
 COMMIT = commit_stamp(NOW)
 
-# A working copy lives for one plan, so it keeps no history.
-WORKING_COPY = StoreSettings(retain_commits=None)
+# Below this size a table is partitioned by type alone: daily partitions would be smaller than one good file.
+_DAILY_PARTITIONS_FROM_BYTES = 16 * 1024**3
 
 _SHORT_NAMES = {
     "actor_login": "actor.login",
@@ -43,14 +43,22 @@ def working_path(spark: SparkSession, name: str) -> str:
     return Scratch(spark).path(name)
 
 
+def working_settings(spark: SparkSession, data_dir: str, table: str, **settings) -> StoreSettings:
+    """Settings for a table of the size of one of the dataset's. It lives for one plan, so by default has no history."""
+    is_small = files.total_bytes(spark, table_path(data_dir, table)) < _DAILY_PARTITIONS_FROM_BYTES
+    defaults = StoreSettings(("type",) if is_small else ("type", "event_date"), retain_commits=None)
+    return replace(defaults, **settings)
+
+
 def working_copy(spark: SparkSession, data_dir: str, table: str = "stored_events", **settings) -> EventStore:
     """An event table in scratch space that holds the rows of one of the dataset's."""
-    return EventStore.save(load(spark, data_dir, table), working_path(spark, "events"), replace(WORKING_COPY, **settings))
+    path = working_path(spark, "events")
+    return EventStore.save(load(spark, data_dir, table), path, working_settings(spark, data_dir, table, **settings))
 
 
-def empty_store(spark: SparkSession, **settings) -> EventStore:
-    """An empty event table in scratch space."""
-    return EventStore.create(spark, working_path(spark, "events"), replace(WORKING_COPY, **settings))
+def empty_store(spark: SparkSession, data_dir: str, feed: str, **settings) -> EventStore:
+    """An empty event table in scratch space, laid out to take the dataset's table ``feed``."""
+    return EventStore.create(spark, working_path(spark, "events"), working_settings(spark, data_dir, feed, **settings))
 
 
 def landed_archives(spark: SparkSession, data_dir: str) -> str:

@@ -1,6 +1,5 @@
 """Plans that load raw archives or daily deliveries into the event table."""
 
-from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 
@@ -19,7 +18,6 @@ from forgelake.plans.common import (
     COMMIT,
     EVENT_DIGEST,
     NOW,
-    WORKING_COPY,
     bytes_per_batch,
     empty_store,
     landed_archives,
@@ -27,6 +25,7 @@ from forgelake.plans.common import (
     working_copy,
     working_name,
     working_path,
+    working_settings,
 )
 from forgelake.sources import archives
 from forgelake.sources.dataset import load
@@ -112,7 +111,7 @@ def _lines_loaded_by(store: EventStore, raw_folder: str, run: Run, max_batch_byt
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archives into an empty table, stopping after the first batch and resuming; list the saved table."""
-    raw_folder, store, checkpoint = landed_archives(spark, data_dir), empty_store(spark), working_path(spark, "checkpoint")
+    raw_folder, store, checkpoint = landed_archives(spark, data_dir), empty_store(spark, data_dir, "archive_lines"), working_path(spark, "checkpoint")
     for run in (Run(checkpoint, max_batches=1), Run(checkpoint)):
         _lines_loaded_by(store, raw_folder, run, bytes_per_batch(spark, raw_folder))
     return _saved_rows(store)
@@ -127,7 +126,7 @@ def ingest_empty_run_breaker(spark: SparkSession, data_dir: str, split_at: str =
 
     One row per run shows that a run without new events fails and leaves the table as it was.
     """
-    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark)
+    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines")
     raw_folder, run = working_path(spark, "raw"), Run(working_path(spark, "checkpoint"))
     is_early = F.col("file_name") < split_at
     runs = []
@@ -152,7 +151,7 @@ GROUP BY range
 
 def ingest_overlapping_runs(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Stage and load a day's archives twelve hours before ``now`` and again at ``now``; list the saved table."""
-    lines, store, staging = load(spark, data_dir, "archive_lines"), empty_store(spark), working_path(spark, "staging")
+    lines, store, staging = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines"), working_path(spark, "staging")
     for run_at in (now - timedelta(hours=12), now):
         ingest.load_lines(store, ingest.stage(lines, LoadWindow(run_at).file_names(), staging), commit_stamp(run_at))
     return _saved_rows(store)
@@ -180,7 +179,7 @@ def rebuild_after_breaking_change(spark: SparkSession, data_dir: str, commit_tim
     raw_folder = landed_archives(spark, data_dir)
     with working_name(spark) as name:
         working_copy(spark, data_dir, catalog_name=name)
-        settings = replace(WORKING_COPY, catalog_name=name)
+        settings = working_settings(spark, data_dir, "archive_lines", catalog_name=name)
         rebuild(spark, raw_folder, working_path(spark, "rebuilt"), commit_time, settings, convert=_to_slim_schema)
         rebuilt = listing(spark.table(name), "id", "type", "is_public", "created_at", "actor_login", "repo_name", "org")
         return Scratch(spark).save(rebuilt)
@@ -196,7 +195,7 @@ FROM {sql.newest(sql.ARCHIVED_EVENTS, "line_seq DESC")}
 def daily_loads_with_upkeep(spark: SparkSession, data_dir: str, retain_commits: int = 5) -> DataFrame:
     """Commit each day's deliveries the night after, with compaction and cleaning; count each retained state by type."""
     deliveries = load(spark, data_dir, "incoming_events")
-    store = empty_store(spark, retain_commits=retain_commits)
+    store = empty_store(spark, data_dir, "incoming_events", retain_commits=retain_commits)
     days: list[date] = sorted(day for (day,) in deliveries.select(utc_date("received_at")).distinct().collect())
     for day in days:
         start = datetime.combine(day, time(), UTC)

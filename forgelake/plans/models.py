@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.models.bots import score_accounts
 from forgelake.models.forecast import forecast_hourly_volume
 from forgelake.models.merges import score_pull_requests
+from forgelake.models.tastes import recommend
 from forgelake.models.segments import segment_repos
 from forgelake.sources.dataset import load
 from forgelake.sources.scratch import Scratch
@@ -33,3 +34,8 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, start: datetime =
 def repo_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment active repositories by their mix of pushes, pull requests, issues, comments, stars and forks."""
     return segment_repos(load(spark, data_dir, "stored_events"), Scratch(spark))
+
+
+def recommend_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest to each person who has starred or forked anything ten repositories that people of like taste chose."""
+    return recommend(load(spark, data_dir, "stored_events"), Scratch(spark))
