@@ -18,7 +18,7 @@ from forgelake.jobs import dashboard, ingest, rebuild, requests
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.operators import commits, quality
 from forgelake.operators.landing import LoadWindow
-from forgelake.operators.mutations import Subjects
+from forgelake.operators.erasure import Subjects
 from forgelake.operators.views import EventFilter, register_flat_view
 from forgelake.schema import EVENT_SCHEMA
 from forgelake.session import build_session

@@ -28,8 +28,9 @@ class CommitOutOfOrder(LakeError):
 class CommitNotRetained(LakeError):
     """The row versions needed to read that moment are no longer kept."""
 
-    def __init__(self, commit_time: str, retained_since: str):
-        super().__init__(f"cannot read as of {commit_time}: history is retained from {retained_since} on")
+    def __init__(self, commit_time: str, retained_since: str | None):
+        kept = f"history is retained from {retained_since} on" if retained_since else "the table keeps no history"
+        super().__init__(f"cannot go back to {commit_time}: {kept}")
 
 
 class BreakingSchemaChange(LakeError):

@@ -1,5 +1,7 @@
 """The vocabulary of the feed: event types, blank keys and the rule that tells bots from people."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ HUMANS = "Human Developers"
 
 def is_blank(text: Column | str) -> Column:
     """Whether text is null, empty or all ASCII white space. Never null."""
-    return F.isnull(text) | ~F.regexp_like(text, F.lit(r"\S"))
+    return F.isnull(text) | (F.ltrim(text, F.lit(string.whitespace)) == "")
 
 
 def is_bot(login: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from forgelake.errors import CommitNotRetained
 from forgelake.functions.times import commit_stamp
 from forgelake.operators import changelog
-from forgelake.operators.mutations import Subjects, delete_matching
+from forgelake.operators.erasure import Subjects
+from forgelake.operators.mutations import delete_matching
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
 
@@ -61,7 +62,7 @@ class ChangeLog:
         with Scratch(self.table.spark) as scratch:
             erased = changelog.subject_ids(log, subjects, scratch)
             self.table.apply(delete_matching(log, erased, F.col("id") == F.col("_id")))
-        return erased.count
+            return erased.rows.count()
 
     def restore(self, target: str, commit_time: str) -> DataFrame:
         """Append a commit that brings back the state at ``target``, and return its changes.
@@ -80,7 +81,8 @@ class ChangeLog:
         # The cutoff is recorded first, so that a cleaning that fails half way cannot lead to a wrong answer.
         self.table.set_properties(retained_since=max(cutoff, self.retained_since))
         with Scratch(self.table.spark) as scratch:
-            return self.table.apply(changelog.expire(self.table.read_for_update(), self.retained_since, scratch)).removed
+            cleaning = changelog.expire(self.table.read_for_update(), self.retained_since, scratch)
+            return self.table.apply(cleaning).removed
 
     def _require_retained(self, commit_time: str) -> None:
         if commit_time < self.retained_since:

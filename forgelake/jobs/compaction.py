@@ -1,8 +1,5 @@
 """Merging the small files that successive commits leave behind."""
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +10,7 @@ from forgelake.sources.table import Table
 TARGET_FILE_BYTES = 120 * 1024**2
 
 
-def append_by_commit(table: Table, events: DataFrame, rows_per_task: int = 2_000_000) -> None:
+def append_by_commit(table: Table, events: DataFrame, rows_per_task: int = 500_000) -> None:
     """Add a backlog of stamped ``events`` in one job, in separate files for each commit as single writes would leave.
 
     Each commit gets tasks of its own, as many as its size calls for.
@@ -29,47 +26,47 @@ def append_by_commit(table: Table, events: DataFrame, rows_per_task: int = 2_000
 
 def file_counts(table: Table) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each partition."""
-    return table.data_files().groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    partitions = table.data_files().groupBy(*table.partition_by)
+    return partitions.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite fragmented partitions into files of about ``target_bytes``, and return how many were rewritten.
 
     A partition is fragmented if rewriting it at least halves its number of files, so a large one is not copied for
-    the sake of a few small files. Old files are merged in the order they were written, which keeps each commit's rows
-    together for readers that filter by commit or time. No row changes.
+    the sake of a few small files. Every new file is written by a task of its own. No row changes.
     """
-    fragmented = (
-        file_counts(table)
-        .withColumn("outputs", F.ceil(F.col("bytes") / target_bytes))
-        .where(F.col("files") >= 2 * F.col("outputs"))
-        .select(table.partition_label().alias("label"), "bytes", "outputs")
-        .collect()
-    )
-    if not fragmented:
-        return 0
-    first_outputs = [0, *accumulate(partition.outputs for partition in fragmented)]
-    layout = table.spark.createDataFrame(
-        [(p.label, first, math.ceil(p.bytes / p.outputs)) for p, first in zip(fragmented, first_outputs)],
-        "label STRING, first_output BIGINT, output_bytes BIGINT",
-    )
-    oldest_first = Window.partitionBy("label").orderBy("modificationTime", "path")
-    midpoint = F.sum("length").over(oldest_first) - F.col("length") / 2
-    destinations = (
+    with Scratch(table.spark) as scratch:
+        destinations = save_lookup(_destinations(table, target_bytes), scratch)
+        partitions = destinations.rows.select("_file.*", "_output").groupBy(table.partition_label())
+        last_outputs = dict(partitions.max("_output").collect())
+        if last_outputs:
+            rows = table.within(table.read(_file(table, F.col("_metadata.file_name"))), list(last_outputs))
+            addressed = rows.join(destinations.side, "_file", "left")
+            outputs = max(last_outputs.values()) + 1
+            table.overwrite_partitions(addressed.repartitionById(outputs, "_output"), arranged=True)
+    return len(last_outputs)
+
+
+def _destinations(table: Table, target_bytes: int) -> DataFrame:
+    """For each ``_file`` of a fragmented partition, the number of the ``_output`` file that its rows go to.
+
+    Files are merged in the order they were written, which keeps each commit's rows together for readers that filter
+    by commit or time. Only the listing is read, so the windows hold one row per file.
+    """
+    partition = Window.partitionBy(*table.partition_by)
+    total = F.sum("length").over(partition)
+    outputs = F.ceil(total / target_bytes)
+    midpoint = F.sum("length").over(partition.orderBy("modificationTime", "path")) - F.col("length") / 2
+    output = F.dense_rank().over(Window.orderBy(*table.partition_by, "_slot")) - 1
+    return (
         table.data_files()
-        .withColumn("label", table.partition_label())
-        .join(layout, "label")
-        .select(
-            _file(table, F.substring_index("path", "/", -1)),
-            (F.col("first_output") + F.floor(midpoint / F.col("output_bytes"))).cast("int").alias("_output"),
-        )
+        .withColumn("_slot", F.floor(F.try_divide(midpoint * outputs, total)))
+        .withColumn("_is_fragmented", F.count("*").over(partition) >= 2 * outputs)
+        .where("_is_fragmented")
+        .select(_file(table, F.substring_index("path", "/", -1)), output.alias("_output"))
     )
-    rows = table.within(table.read(_file(table, F.col("_metadata.file_name"))), [p.label for p in fragmented])
-    with Scratch(table.spark) as scratch:
-        addressed = rows.join(save_lookup(destinations, scratch).side, "_file", "left")
-        table.overwrite_partitions(addressed.repartitionById(first_outputs[-1], "_output"), arranged=True)
-    return len(fragmented)
 
 
 def _file(table: Table, name: Column) -> Column:
-    return F.struct(*table.partition_by, name.alias("name")).alias("_file")
+    return F.struct(*table.partition_by, name.alias("_name")).alias("_file")

@@ -63,14 +63,15 @@ class Dashboard:
         hours = self.chart("total_events")
         hour = F.translate(F.substring(instant_text("hour_start"), 1, 13), "T", " ")
         cell = F.concat("day_name", F.lit(" "), F.lpad(F.col("event_hour").cast("string"), 2, "0"))
+        pull_requests, issues = self.chart("pull_request_lifecycle"), self.chart("issue_resolution")
         counts = {
             "total": hours.select(F.lit("all"), "total_events").distinct(),
             "hours": hours.select(hour, "events"),
             "heatmap": self.chart("activity_heatmap").select(cell, "events"),
             "types": self.chart("events_by_type"),
             "actor_types": self.chart("human_bot_share").drop("share_pct"),
-            "pull_requests": self.chart("pull_request_lifecycle").melt([], charts.PULL_REQUEST_ACTIONS, "action", "events"),
-            "issues": self.chart("issue_resolution").melt([], charts.ISSUE_ACTIONS, "action", "events"),
+            "pull_requests": pull_requests.unpivot([], charts.PULL_REQUEST_ACTIONS, "action", "events"),
+            "issues": issues.unpivot([], charts.ISSUE_ACTIONS, "action", "events"),
             "repos": self.chart("top_repos").drop("place"),
             "stars": self.chart("trending_repos").drop("place"),
             "forks": self.chart("most_forked_repos").drop("place"),

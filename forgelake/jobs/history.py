@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import save_lookup
-from forgelake.operators.mutations import Changes, delete_matching, delete_where
+from forgelake.operators.mutations import Changes, delete_matching
 from forgelake.schema import TEXT, extended
 from forgelake.sources import files
 from forgelake.sources.scratch import Scratch
@@ -48,8 +48,9 @@ class History:
         versions.apply(deletion(versions.read_for_update()))
 
     def expire(self, cutoff: str) -> None:
-        """Drop the versions that no read at or after ``cutoff`` can see."""
-        self.remove(lambda versions: delete_where(versions, F.col("replaced_at") <= cutoff))
+        """Drop the versions that no read at or after ``cutoff`` can see. These are whole partitions; none is read."""
+        versions = self.table()
+        versions.empty_partitions(versions.labels_of(versions.data_files().where(F.col("replaced_at") <= cutoff)))
 
     def forget_unreplaced(self, commit_time: str) -> None:
         """After a failed commit, drop the versions that it recorded but never took out of the live table."""
@@ -58,4 +59,5 @@ class History:
         recorded = self.table().read().where(of_commit).select(content.alias("_content"))
         with Scratch(self._live.spark) as scratch:
             still_live = save_lookup(self._live.read().select(content.alias("_content")).intersect(recorded), scratch)
-            self.remove(lambda versions: delete_matching(versions, still_live, of_commit & (content == F.col("_content"))))
+            is_unreplaced = of_commit & (content == F.col("_content"))
+            self.remove(lambda versions: delete_matching(versions, still_live, is_unreplaced))

@@ -16,8 +16,8 @@ from forgelake.functions.times import commit_stamp, instant
 from forgelake.jobs.store import EventStore
 from forgelake.operators import landing, quality
 from forgelake.operators.commits import commit_rows
+from forgelake.operators.erasure import Subjects
 from forgelake.operators.landing import LoadWindow
-from forgelake.operators.mutations import Subjects
 from forgelake.operators.parsing import ACCEPTED, REJECTED, accepted_events, parse_lines, rejected_lines
 from forgelake.schema import EVENT_SCHEMA
 from forgelake.sources import archives
@@ -69,7 +69,9 @@ def _parsed_once(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
         parsed.unpersist()
 
 
-def split_lines(lines: DataFrame, events_path: str, quarantine_path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+def split_lines(
+    lines: DataFrame, events_path: str, quarantine_path: str, schema: StructType = EVENT_SCHEMA
+) -> DataFrame:
     """Write the events among ``lines`` to one new folder and the rejected lines to another; return the latter."""
     with _parsed_once(lines, schema) as parsed:
         accepted_events(parsed).write.parquet(events_path)

@@ -10,7 +10,9 @@ from forgelake.functions.events import ISSUE, PULL_REQUEST
 from forgelake.functions.times import instant, instant_text
 from forgelake.jobs.store import EventStore
 from forgelake.operators.commits import rows_per_commit
-from forgelake.operators.mutations import Subjects
+from forgelake.operators.erasure import Subjects
+from forgelake.operators.parsing import accepted_events, parse_lines
+from forgelake.sources import archives, files
 from forgelake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -24,11 +26,23 @@ def erase_people(store: EventStore, requests: DataFrame, commit_time: str, recei
     with Scratch(store.spark) as scratch:
         subjects = Subjects(requests, scratch)
         if receipt:
-            subjects.row_counts(store.read()).write.parquet(receipt)
+            subjects.row_counts({"events": store.read()}).write.parquet(receipt)
             log.info("rows per requested login are listed in %s", receipt)
         return store.erase(subjects, commit_time).removed
 
 
+def scrub_archives(lines: DataFrame, requests: DataFrame, folder: str) -> None:
+    """Write a copy of the archives to a new ``folder``, without the events of any requested ``login``.
+
+    A rebuild from the copy cannot bring those people back. Lines that do not fit the schema are left out as well,
+    since nobody can tell whose they are. The others keep their text and order, and the originals are not touched.
+    """
+    files.require_unused(lines.sparkSession, folder)
+    with Scratch(lines.sparkSession) as scratch:
+        kept = Subjects(requests, scratch).excluded_from(accepted_events(parse_lines(lines), *lines.columns))
+        archives.land_lines(scratch.save(kept.select(*lines.columns)), folder)
+
+
 def update_and_erase(
     spark: SparkSession, path: str, ticket_ids: DataFrame, erasure_requests: DataFrame, now: datetime
 ) -> DataFrame:

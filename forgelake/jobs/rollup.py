@@ -1,62 +1,77 @@
 """Saved hourly counts that follow the event table's commits without recounting the table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampType
 
+from forgelake.errors import CommitNotRetained, LakeError
 from forgelake.functions.times import event_time, hour_start, utc_date
+from forgelake.jobs.store import EventStore
 from forgelake.operators.mutations import Changes
+from forgelake.schema import LONG, TEXT, record
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
 
-_CELL = ("month", "hour_start", "type")
+log = logging.getLogger(__name__)
 
+_SCHEMA = record(hour_start=TimestampType(), type=TEXT, events=LONG, month=DateType())
 
-class HourlyRollup:
-    """The ``events`` per ``hour_start`` and ``type``, partitioned by month."""
 
-    def __init__(self, table: Table):
-        self.table = table
+class HourlyRollup:
+    """The ``events`` per ``hour_start`` and ``type``, saved at ``path`` with one partition per month."""
 
-    @classmethod
-    def save(cls, events: DataFrame, path: str) -> "HourlyRollup":
-        """Count all of ``events`` into a new rollup."""
-        counts = _sum_cells(_weighted(events, 1)).withColumn("commit_time", F.lit(""))
-        return cls(Table.save(counts, path, partition_by=["month"]))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table.open_or_create(spark, path, _SCHEMA, ["month"])
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "HourlyRollup":
-        """The rollup saved at ``path``."""
-        return cls(Table.open(spark, path))
+    @property
+    def commit_time(self) -> str | None:
+        """The commit that the counts stand at. None before the first count, and after a write that failed half way."""
+        return self.table.properties.get("commit_time")
 
     def read(self) -> DataFrame:
         """The cells that have events."""
-        return self.table.read().where(F.col("events") > 0).select("hour_start", "type", "events")
+        return self.table.read().where(F.col("events") > 0).drop("month")
+
+    def follow(self, store: EventStore) -> None:
+        """Catch up with a table's last commit: from its changes where they are known, else by a recount."""
+        if self.commit_time is not None:
+            try:
+                self.update(store.changes_since(self.commit_time), store.last_commit)
+                return
+            except CommitNotRetained as reason:
+                log.info("recounting the table: %s", reason)
+        self.recount(store.read(), store.last_commit)
+
+    def recount(self, events: DataFrame, commit_time: str = "") -> None:
+        """Make the counts those of ``events``, whatever they were."""
+        saved = self.table.read().select("hour_start", "type", -F.col("events"))
+        self._add(_weighted(events, 1).union(saved), commit_time)
 
     def update(self, changes: Changes, commit_time: str) -> None:
-        """Add the rows that a commit writes and subtract those that it replaces or removes.
-
-        Each cell remembers the last commit counted in it, so repeating an update counts nothing twice.
-        """
+        """Add the rows written up to ``commit_time`` and subtract those replaced, unless that is counted already."""
+        if self.commit_time is None:
+            raise LakeError(f"the counts at {self.table.path} need a recount before they can be updated")
+        if commit_time <= self.commit_time:
+            return
         moves = _weighted(changes.removed, -1)
         for written in (changes.updated, changes.inserted):
             if written is not None:
                 moves = moves.union(_weighted(written, 1))
+        self._add(moves, commit_time)
 
-        def add(saved: DataFrame, deltas: DataFrame) -> DataFrame:
-            is_delta = F.isnull("commit_time")
-            is_counted = F.max("commit_time") >= commit_time
-            events = F.when(is_counted, F.sum(F.when(~is_delta, F.col("events")))).otherwise(F.sum("events"))
-            cells = saved.unionByName(deltas, allowMissingColumns=True).groupBy(*_CELL)
-            return cells.agg(events.alias("events"), F.greatest(F.max("commit_time"), F.lit(commit_time)).alias("commit_time"))
-
+    def _add(self, moves: DataFrame, commit_time: str) -> None:
         with Scratch(self.table.spark) as scratch:
-            self.table.merge_partitions(scratch.save(_sum_cells(moves).where(F.col("events") != 0)), add)
+            deltas = scratch.save(_sum_cells(moves).where(F.col("events") != 0))
+            self.table.set_properties(commit_time=None)
+            self.table.merge_partitions(deltas, lambda saved, added: _sum_cells(saved.unionByName(added)))
+        self.table.set_properties(commit_time=commit_time)
 
 
 def _weighted(events: DataFrame, weight: int) -> DataFrame:
-    return events.select(
-        hour_start(event_time()).alias("hour_start"), F.nullif("type", F.lit("")).alias("type"), F.lit(weight).alias("events")
-    )
+    cell = [hour_start(event_time()), F.nullif("type", F.lit(""))]
+    return events.select(*cell, F.lit(weight)).toDF("hour_start", "type", "events")
 
 
 def _sum_cells(weighted: DataFrame) -> DataFrame:

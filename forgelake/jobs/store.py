@@ -14,7 +14,8 @@ from forgelake.functions.times import commit_moment, commit_stamp, event_time, u
 from forgelake.jobs.compaction import TARGET_FILE_BYTES, compact
 from forgelake.jobs.history import History
 from forgelake.operators import mutations
-from forgelake.operators.mutations import EVENT_KEY, Changes, RecordKey, Subjects
+from forgelake.operators.erasure import Subjects
+from forgelake.operators.mutations import EVENT_KEY, Changes, RecordKey
 from forgelake.schema import EVENT_SCHEMA, TEXT, extended
 from forgelake.sources import catalog
 from forgelake.sources.scratch import Scratch
@@ -46,6 +47,14 @@ class StoreSettings:
     compact_every: int | None = 4
     target_file_bytes: int = TARGET_FILE_BYTES
 
+    def cutoff(self, commits: Sequence[str]) -> str:
+        """The earliest stamp that must stay readable after ``commits``, given oldest first; empty text for any."""
+        wanted = self.retain_commits or 1
+        by_count = commits[-wanted] if len(commits) >= wanted else ""
+        if not self.retain_hours:
+            return by_count
+        return min(by_count, commit_stamp(commit_moment(commits[-1]) - timedelta(hours=self.retain_hours)))
+
 
 class EventStore:
     """A saved event table. Every row carries the ``commit_time`` of the commit that wrote it.
@@ -62,7 +71,11 @@ class EventStore:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, settings: StoreSettings = StoreSettings(), schema: StructType = EVENT_SCHEMA
+        cls,
+        spark: SparkSession,
+        path: str,
+        settings: StoreSettings = StoreSettings(),
+        schema: StructType = EVENT_SCHEMA,
     ) -> "EventStore":
         """Declare an empty table in a folder that holds nothing yet."""
         derived = {"event_date": DateType()} if "event_date" in settings.partition_by else {}
@@ -74,8 +87,8 @@ class EventStore:
         """Create a table that holds ``events`` as they are: unmerged, and with the commit stamps they came with."""
         store = cls.create(events.sparkSession, path, settings, events.schema)
         store.table.append(store._with_derived_columns(events))
-        if store.history:
-            store.table.set_properties(retained_since=store.read().agg(F.max("commit_time")).first()[0])
+        if store.history and (newest := store.read().agg(F.max("commit_time")).first()[0]):
+            store.table.set_properties(last_write=["save", newest], finished=True, retained_since=newest)
         store.publish()
         return store
 
@@ -89,21 +102,40 @@ class EventStore:
         """The stamps of the last ``retain_commits`` finished commits, oldest first. Pure deletes are among them."""
         return self.table.properties.get("commits", [])
 
+    @property
+    def last_commit(self) -> str:
+        """The stamp of the table's present state; empty text before it has any."""
+        return max(self.recent_commits, default=self.retained_since)
+
+    @property
+    def retained_since(self) -> str:
+        """The earliest stamp that the table can be read as of."""
+        return self.table.properties.get("retained_since", "")
+
     def next_stamp(self, now: datetime) -> str:
         """The stamp for a new commit made at ``now``, moved on if the last write has used that time already."""
-        last = self.table.properties.get("last_write")
-        earliest = commit_stamp(commit_moment(last["commit_time"]) + timedelta(milliseconds=1)) if last else ""
-        return max(commit_stamp(now), earliest)
+        if "last_write" not in self.table.properties:
+            return commit_stamp(now)
+        _, last_stamp = self.table.properties["last_write"]
+        return max(commit_stamp(now), commit_stamp(commit_moment(last_stamp) + timedelta(milliseconds=1)))
 
     def read(self) -> DataFrame:
         """The live rows."""
         return self.table.read()
 
     def as_of(self, commit_time: str) -> DataFrame:
-        """The rows as they stood at a retained moment. This is a filtered scan, with no shuffle."""
-        self._require_retained(commit_time)
-        live = self.read().where(~_written_after(commit_time))
-        return live.unionByName(self._replaced_since(commit_time)) if self.history else live
+        """The rows as they stood at a retained moment, less those erased since. This is a scan, with no shuffle."""
+        return self.read().where(~_written_after(commit_time)).unionByName(self._replaced_since(commit_time))
+
+    def changes_since(self, commit_time: str) -> Changes:
+        """The net changes that lead from a retained moment to the present, for consumers that follow the table.
+
+        Erased rows leave no trace, so a consumer that is behind an erasure is refused and has to start over.
+        """
+        if commit_time < (erased_at := self.table.properties.get("erased_at", "")):
+            raise CommitNotRetained(commit_time, erased_at)
+        live, is_new = self.read(), _written_after(commit_time)
+        return Changes(live.where(~is_new), removed=self._replaced_since(commit_time), inserted=live.where(is_new))
 
     def upsert(
         self,
@@ -122,24 +154,30 @@ class EventStore:
         batch = self._with_derived_columns(batch.withColumns(stamped))
         self.table.make_room_for(batch.drop(*arrival or ()).schema)
         key = RecordKey(tuple(self.settings.key), tuple(version))
-        stored_order = ["row_seq", "_position"] if "row_seq" in self.table.schema.names else ["_position"]
-        return self._commit(
-            "upsert", commit_time, lambda rows, work: mutations.upsert(rows, batch, work, key, arrival, stored_order), notes
-        )
+
+        def merge(rows: DataFrame, work: Scratch) -> Changes:
+            return mutations.upsert(rows, batch, work, key, arrival, self._stored_order())
+
+        return self._commit("upsert", commit_time, merge, notes)
+
+    def deduplicate(self, commit_time: str) -> Impact:
+        """Keep only the newest row of each key, to repair a table that was filled without merging."""
+        key, order = RecordKey(tuple(self.settings.key)), self._stored_order()
+        return self._commit("repair", commit_time, lambda rows, work: mutations.deduplicate(rows, work, key, order))
 
     def update(
         self, condition: Column, assignments: Mapping[str, Column], commit_time: str, keys: DataFrame | None = None
     ) -> Impact:
         """Assign to fields of the rows that match ``condition`` and, if ``keys`` are given, have a listed id."""
-        if keys is None:
-            return self._commit(
-                "update", commit_time, lambda rows, _: mutations.update_where(rows, condition, assignments, commit_time)
-            )
-        return self._commit(
-            "update",
-            commit_time,
-            lambda rows, work: mutations.update_keys(rows, keys, condition, assignments, commit_time, work),
-        )
+        # Rows that carry the stamp were updated by an earlier try, and an assignment may not bear repeating.
+        condition = condition & ~F.col("commit_time").eqNullSafe(commit_time)
+
+        def assign(rows: DataFrame, work: Scratch) -> Changes:
+            if keys is None:
+                return mutations.update_where(rows, condition, assignments, commit_time)
+            return mutations.update_keys(rows, keys, condition, assignments, commit_time, work)
+
+        return self._commit("update", commit_time, assign)
 
     def correct(self, requests: DataFrame, commit_time: str) -> Impact:
         """Apply a table of corrections; see :func:`forgelake.operators.mutations.apply_corrections`."""
@@ -153,26 +191,26 @@ class EventStore:
 
     def erase(self, subjects: Subjects, commit_time: str) -> Impact:
         """Remove people's events for good, from the table's files and from its history."""
-        if self.history:
-            self.history.remove(subjects.erase)
-        return self._commit("erase", commit_time, lambda rows, _: subjects.erase(rows))
+
+        def forget(rows: DataFrame, _: Scratch) -> Changes:
+            if self.history:
+                self.history.remove(subjects.erase)
+            return subjects.erase(rows)
+
+        return self._commit("erase", commit_time, forget, {"erased_at": commit_time}, keep_removed=False)
 
     def restore(self, target: str, commit_time: str) -> Impact:
         """Undo everything after the commit ``target`` with a new commit. The undone states stay readable."""
-        self._require_retained(target)
 
         def undo(rows: DataFrame, work: Scratch) -> Changes:
-            changes = mutations.delete_where(rows, _written_after(target))
-            if not self.history:
-                return changes
             revived = work.save(self._replaced_since(target).withColumn("commit_time", F.lit(commit_time)))
-            return replace(changes, inserted=revived)
+            return replace(mutations.delete_where(rows, _written_after(target)), inserted=revived)
 
         return self._commit("restore", commit_time, undo)
 
     def evolve(self, schema: StructType) -> None:
         """Declare a new event schema that only adds or widens fields. The table's own bookkeeping columns stay."""
-        bookkeeping = {name: self.table.schema[name].dataType for name in self.table.schema.names if name in BOOKKEEPING}
+        bookkeeping = {field.name: field.dataType for field in self.table.schema if field.name in BOOKKEEPING}
         self.table.evolve(extended(schema, **bookkeeping))
         self.publish()
 
@@ -188,68 +226,69 @@ class EventStore:
         if self.settings.catalog_name:
             catalog.register(self.table, self.settings.catalog_name)
 
-    def _commit(self, kind: str, commit_time: str, mutation: Mutation, notes: Mapping | None = None) -> Impact:
-        write = {"kind": kind, "commit_time": commit_time}
-        self._settle_last_write(write)
+    def _commit(
+        self, kind: str, commit_time: str, mutation: Mutation, notes: Mapping | None = None, keep_removed: bool = True
+    ) -> Impact:
+        """Note the write, copy the versions it replaces to the history, change the table, and note that it is done."""
+        self._settle_last_write(kind, commit_time)
         with Scratch(self.spark) as work:
             changes = mutation(self.table.read_for_update(), work)
             if changes.updated is not None:
                 remaining, updated = map(self._with_derived_columns, (changes.remaining, changes.updated))
                 changes = replace(changes, remaining=remaining, updated=updated)
             impact = self.table.impact(changes)
-            self.table.set_properties(last_write=write, finished=False)
-            if self.history and impact.removed and kind != "erase":
+            self.table.set_properties(last_write=[kind, commit_time], finished=False)
+            if self.history and keep_removed and impact.removed:
                 self.history.record(self.table.within(changes.removed, impact.rewritten + impact.emptied), commit_time)
             self.table.apply(changes, impact)
         self._finish(commit_time, notes or {})
-        log.info(
-            "%s %s: %d rows written, %d versions removed", kind, commit_time, impact.inserted + impact.updated, impact.removed
-        )
+        written = impact.inserted + impact.updated
+        log.info("%s %s: %d rows written, %d versions removed", kind, commit_time, written, impact.removed)
+        self.publish()
+        self._keep_up()
         return impact
 
-    def _settle_last_write(self, write: dict) -> None:
+    def _settle_last_write(self, kind: str, commit_time: str) -> None:
         """Check the order of commits, and clear what a failed or repeated write would otherwise leave twice."""
-        last = self.table.properties.get("last_write")
-        if last is None:
+        if "last_write" not in self.table.properties:
             return
-        stamp, finished = last["commit_time"], self.table.properties["finished"]
-        if write != last and write["commit_time"] <= stamp:
-            raise CommitOutOfOrder(f"commit {write['commit_time']} does not follow the {last['kind']} at {stamp}")
-        if self.history and not finished:
-            self.history.forget_unreplaced(stamp)
-        if last["kind"] == "upsert" and (write == last or not finished):
+        last_kind, last_stamp = self.table.properties["last_write"]
+        is_repeat, has_failed = (kind, commit_time) == (last_kind, last_stamp), not self.table.properties["finished"]
+        if commit_time <= last_stamp and not is_repeat:
+            raise CommitOutOfOrder(f"commit {commit_time} does not follow the {last_kind} at {last_stamp}")
+        if self.history and has_failed:
+            self.history.forget_unreplaced(last_stamp)
+        if last_kind == "upsert" and (is_repeat or has_failed):
             # Keyed rows merge with their earlier copies when they are loaded again; rows without a key cannot.
-            leftover = (F.col("commit_time") == stamp) & EVENT_KEY.is_missing()
+            leftover = (F.col("commit_time") == last_stamp) & EVENT_KEY.is_missing()
             self.table.apply(mutations.delete_where(self.table.read_for_update(), leftover))
 
     def _finish(self, commit_time: str, notes: Mapping) -> None:
-        properties, settings = self.table.properties, self.settings
         is_new = commit_time not in self.recent_commits
-        commits = sorted({*self.recent_commits, commit_time})[-(settings.retain_commits or 1) :]
-        cutoff = commits[0] if properties.get("commit_count", 0) + is_new >= (settings.retain_commits or 1) else ""
-        if settings.retain_hours:
-            cutoff = min(cutoff, commit_stamp(commit_moment(commit_time) - timedelta(hours=settings.retain_hours)))
+        commits = sorted({*self.recent_commits, commit_time})
         self.table.set_properties(
             finished=True,
-            commits=commits,
-            commit_count=properties.get("commit_count", 0) + is_new,
-            retained_since=max(cutoff, properties.get("retained_since") or ""),
+            commits=commits[-(self.settings.retain_commits or 1) :],
+            commit_count=self.table.properties.get("commit_count", 0) + is_new,
+            retained_since=max(self.settings.cutoff(commits), self.retained_since),
             **notes,
         )
-        self.publish()
-        if self.history and cutoff:
-            self.history.expire(cutoff)
-        if settings.compact_every and properties["commit_count"] % settings.compact_every == 0:
-            self.compact()
 
-    def _require_retained(self, commit_time: str) -> None:
-        retained_since = self.table.properties.get("retained_since") or ""
-        if commit_time < retained_since:
-            raise CommitNotRetained(commit_time, retained_since)
+    def _keep_up(self) -> None:
+        if self.history and self.retained_since:
+            self.history.expire(self.retained_since)
+        if self.settings.compact_every and self.table.properties["commit_count"] % self.settings.compact_every == 0:
+            self.compact()
 
     def _replaced_since(self, commit_time: str) -> DataFrame:
+        """The versions that were live at ``commit_time`` and no longer are."""
+        if not self.history or commit_time < self.retained_since:
+            raise CommitNotRetained(commit_time, self.retained_since if self.history else None)
         return self.history.replaced_after(commit_time).where(~_written_after(commit_time))
 
+    def _stored_order(self) -> list[str]:
+        return ["row_seq", "_position"] if "row_seq" in self.table.schema.names else ["_position"]
+
     def _with_derived_columns(self, events: DataFrame) -> DataFrame:
         if "event_date" in self.settings.partition_by:
             return events.withColumn("event_date", utc_date(event_time()))

@@ -8,12 +8,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions import events as feed
+from forgelake.functions.events import CREATE, FORK, ISSUE, ISSUE_COMMENT, PULL_REQUEST, PUSH, RELEASE, STAR, is_bot
 from forgelake.functions.times import event_time, utc_date
 from forgelake.models.scoring import learn_and_score
 from forgelake.sources.scratch import Scratch
 
-_COMMON_TYPES = (feed.PUSH, feed.CREATE, feed.PULL_REQUEST, feed.ISSUE, feed.ISSUE_COMMENT, feed.STAR, feed.FORK, feed.RELEASE)
+_COMMON_TYPES = (PUSH, CREATE, PULL_REQUEST, ISSUE, ISSUE_COMMENT, STAR, FORK, RELEASE)
+_FITTING = {"regParam": 0.01, "maxIter": 25}
 
 
 def score_accounts(events: DataFrame, scratch: Scratch, min_events: int = 5, folds: int = 4) -> DataFrame:
@@ -24,13 +25,13 @@ def score_accounts(events: DataFrame, scratch: Scratch, min_events: int = 5, fol
     """
     accounts = behaviour(events).where(F.col("events") >= min_events)
     assembler = VectorAssembler(inputCols=accounts.drop("actor_login", "events").columns, outputCol="features")
-    labels = {"is_bot": feed.is_bot(F.col("actor_login")), "fold": F.pmod(F.xxhash64("actor_login"), folds)}
+    labels = {"is_bot": is_bot(F.col("actor_login")), "fold": F.pmod(F.xxhash64("actor_login"), folds)}
     accounts = assembler.transform(scratch.save(accounts.withColumns(labels)))
 
     @inheritable_thread_target(events.sparkSession)
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        return learn_and_score(accounts.where(~held_out), accounts.where(held_out), "is_bot", "bot_score", regParam=0.01, maxIter=25)
+        return learn_and_score(accounts.where(~held_out), accounts.where(held_out), "is_bot", "bot_score", **_FITTING)
 
     with ThreadPoolExecutor(folds) as pool:
         scored = reduce(DataFrame.union, pool.map(score_fold, range(folds)))

@@ -1,12 +1,13 @@
 """Forecasting hourly volume from the feed's daily and weekly rhythm."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forgelake.functions.ratios import grand_total
 from forgelake.functions.times import epoch_hour, event_time, from_epoch_hour, hour_number, utc_date
+from forgelake.operators.views import EventFilter
 from forgelake.sources.scratch import Scratch
 
 
@@ -19,8 +20,9 @@ def forecast_hourly_volume(
     own, so one forecast is made for all events together and split by each type's share of the training hours.
     """
     first = hour_number(start)
-    counts = events.groupBy("type", epoch_hour(event_time()).alias("hour")).agg(F.count("*").alias("events"))
-    counts = scratch.save(counts.dropna())
+    period = EventFilter.covering(start - timedelta(hours=training_hours), start + timedelta(hours=horizon_hours))
+    cells = period.apply(events).groupBy("type", epoch_hour(event_time()).alias("hour"))
+    counts = scratch.save(cells.agg(F.count("*").alias("events")).dropna())
     training = counts.where(F.col("hour").between(first - training_hours, first - 1))
     hours = events.sparkSession.range(first - training_hours, first + horizon_hours, numPartitions=1).toDF("hour")
     totals = hours.join(training.groupBy("hour").agg(F.sum("events").alias("events")), "hour", "left")
@@ -53,9 +55,9 @@ def _seasonal_fit(hours: DataFrame) -> DataFrame:
     same_clock_hour = Window.partitionBy(F.pmod("hour", 24))
     seen, level, factor = F.col("seen"), F.col("level"), F.col("factor")
 
-    def refit(other: Column, group: Window, first_fit: Column) -> Column:
-        usual = F.col("is_usual")
-        return F.coalesce(F.try_divide(F.sum(F.when(usual, seen)).over(group), F.sum(F.when(usual, other)).over(group)), first_fit)
+    def refit(other: Column, group: WindowSpec, first_fit: Column) -> Column:
+        usual_seen, usual_other = (F.sum(F.when(F.col("is_usual"), value)).over(group) for value in (seen, other))
+        return F.coalesce(F.try_divide(usual_seen, usual_other), first_fit)
 
     return (
         hours.withColumn("level", F.coalesce(F.avg(seen).over(same_days), F.avg(seen).over(Window.partitionBy())))

@@ -15,6 +15,7 @@ from forgelake.sources.scratch import Scratch
 
 _FEATURES = ["branch_kind", "target_branch", "by_bot", "by_owner", "in_org", "by_contributor"]
 _HASH_BUCKETS = 2**14
+_FITTING = {"regParam": 0.002, "standardization": False, "maxIter": 30}
 
 
 def score_pull_requests(events: DataFrame, cutoff: datetime, scratch: Scratch) -> DataFrame:
@@ -28,7 +29,7 @@ def score_pull_requests(events: DataFrame, cutoff: datetime, scratch: Scratch) -
     is_past = F.col("opened_at") < instant(cutoff)
     known_then = _outcome(F.col("merged_at") < instant(cutoff), F.col("closed_at") < instant(cutoff))
     training = pulls.where(is_past).withColumn("merged", known_then).dropna(subset="merged")
-    scored = learn_and_score(training, pulls.where(~is_past), "merged", "merge_score", regParam=0.002, standardization=False, maxIter=30)
+    scored = learn_and_score(training, pulls.where(~is_past), "merged", "merge_score", **_FITTING)
     known_now = _outcome(F.isnotnull("merged_at"), F.isnotnull("closed_at"))
     return scored.select("pull_request_id", "opened_at", known_now.alias("merged"), "merge_score")
 

@@ -21,7 +21,9 @@ SHARES = {
 }
 
 
-def segment_repos(events: DataFrame, scratch: Scratch, segments: int = 5, min_events: int = 5, starts: int = 3) -> DataFrame:
+def segment_repos(
+    events: DataFrame, scratch: Scratch, segments: int = 5, min_events: int = 5, starts: int = 3
+) -> DataFrame:
     """Each active repository's ``events``, its six activity shares and the k-means ``segment`` of those shares.
 
     K-means can settle in a poor optimum, so it is run from several seeded ``starts`` and the tightest fit is kept.

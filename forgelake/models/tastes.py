@@ -48,34 +48,51 @@ def _fit(picks: DataFrame, tastes: list[str], iterations: int, scratch: Scratch)
     """
     # People start in the group of their min-hashed repository, so those who share repositories tend to start together.
     start = F.pmod(F.min(F.xxhash64("repo_id")), len(tastes))
-    people = picks.groupBy("actor_login").agg(
-        F.count("*").alias("picks"), *[(start == number).cast("double").alias(taste) for number, taste in enumerate(tastes)]
-    )
-    for iteration in range(iterations + 1):
-        people = scratch.save(people)
-        votes = picks.join(people, "actor_login")
-        support = votes.groupBy("repo_id").agg(F.count("*").alias("fans"), *[F.sum(t).alias(f"{t}_fans") for t in tastes])
-        totals = people.agg(F.sum("picks").alias("all"), *[F.sum(F.col(t) * F.col("picks")).alias(t) for t in tastes])
-        totals = totals.first().asDict()
-        if iteration == iterations:
-            break
-        # A person's own vote is taken out, or the only fan of a repository would be held in their group by it.
-        fit = [F.sum(F.log(_chance(t, F.col(f"{t}_fans") - F.col(t), totals))).alias(t) for t in tastes]
-        fits = votes.join(skew_tolerant(support), "repo_id").groupBy("actor_login").agg(F.count("*").alias("picks"), *fit)
-        odds = fits.withColumns({t: F.exp(F.col(t) - F.greatest(*tastes)) for t in tastes})
-        people = odds.withColumn("sum", sum(map(F.col, tastes))).withColumns({t: F.col(t) / F.col("sum") for t in tastes})
-
-    degrees = F.array(*tastes)
-    chances = F.array(*[_chance(t, F.col(f"{t}_fans"), totals) for t in tastes])
+    degrees = [(start == number).cast("double").alias(taste) for number, taste in enumerate(tastes)]
+    people = scratch.save(picks.groupBy("actor_login").agg(F.count("*").alias("picks"), *degrees))
+    for _ in range(iterations):
+        people = scratch.save(_regroup(picks, people, tastes))
+
+    support, totals = _support(picks, people, tastes)
+    likeliest = (F.array_position(F.array(*tastes), F.greatest(*tastes)) - 1).cast("int")
+    chances = F.array(*[_chance(taste, F.col(f"{taste}_fans"), totals) for taste in tastes])
     return (
-        people.select("actor_login", "picks", (F.array_position(degrees, F.array_max(degrees)) - 1).cast("int").alias("taste")),
+        people.select("actor_login", "picks", likeliest.alias("taste")),
         support.select("repo_id", F.posexplode(chances).alias("taste", "score")),
     )
 
 
+def _support(picks: DataFrame, people: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[str, float]]:
+    """The ``fans`` of each repository, in all and in each taste, and the sums of those over all repositories."""
+    fans = [F.sum(taste).alias(f"{taste}_fans") for taste in tastes]
+    sums = [F.sum(F.col(taste) * F.col("picks")).alias(taste) for taste in tastes]
+    return (
+        picks.join(people, "actor_login").groupBy("repo_id").agg(F.count("*").alias("fans"), *fans),
+        people.agg(F.sum("picks").alias("all"), *sums).first().asDict(),
+    )
+
+
+def _regroup(picks: DataFrame, people: DataFrame, tastes: list[str]) -> DataFrame:
+    """``people`` with their degrees set in proportion to how well each taste explains their picks."""
+    support, totals = _support(picks, people, tastes)
+    # A person's own vote is taken out, or the only fan of a repository would be held in their group by it.
+    chances = {taste: _chance(taste, F.col(f"{taste}_fans") - F.col(taste), totals) for taste in tastes}
+    return (
+        picks.join(people, "actor_login")
+        .join(skew_tolerant(support), "repo_id")
+        .groupBy("actor_login")
+        .agg(F.count("*").alias("picks"), *[F.sum(F.log(chance)).alias(taste) for taste, chance in chances.items()])
+        .withColumn("best", F.greatest(*tastes))
+        .withColumns({taste: F.exp(F.col(taste) - F.col("best")) for taste in tastes})
+        .withColumn("sum", sum(map(F.col, tastes)))
+        .select("actor_login", "picks", *[(F.col(taste) / F.col("sum")).alias(taste) for taste in tastes])
+    )
+
+
 def _chance(taste: str, fans_in_taste: Column, totals: dict[str, float]) -> Column:
     """The chance that a pick by somebody of this taste falls on a repository."""
-    overall, own = F.col("fans") / (totals["all"] or 1), F.greatest(fans_in_taste, F.lit(0.0)) / max(totals[taste] or 0, 1)
+    overall = F.col("fans") / (totals["all"] or 1)
+    own = F.greatest(fans_in_taste, F.lit(0.0)) / max(totals[taste] or 0, 1)
     return POPULARITY_WEIGHT * overall + (1 - POPULARITY_WEIGHT) * own
 
 

@@ -4,11 +4,12 @@
 ``created_at`` plays no part.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.operators.erasure import Subjects
 from forgelake.operators.joins import Lookup, save_lookup
-from forgelake.operators.mutations import Changes, RecordKey, Subjects, delete_matching, latest_per_key
+from forgelake.operators.mutations import Changes, RecordKey, delete_matching, latest_per_key
 from forgelake.sources.scratch import Scratch
 
 WRITE = "U"
@@ -40,9 +41,10 @@ def net_changes(log: DataFrame, since: str, scratch: Scratch, until: str | None
 
 def restoring_changes(log: DataFrame, target: str, commit_time: str, scratch: Scratch) -> DataFrame:
     """The changes, not yet numbered, of a commit that brings back the state at ``target``."""
-    states = scratch.save(_states_around(log, target, scratch).select("old", F.isnotnull("new").alias("is_live"), "id", "new.type", "new.created_at"))
+    states = _states_around(log, target, scratch).where(F.isnotnull("old") | F.isnotnull("new"))
+    states = scratch.save(states.select("old", "id", "new.type", "new.created_at"))
     writes = states.where(F.isnotnull("old")).select("old.*", F.lit(WRITE).alias("op"))
-    deletes = states.where(F.isnull("old") & F.col("is_live")).select("id", "type", "created_at", F.lit(DELETE).alias("op"))
+    deletes = states.where(F.isnull("old")).select("id", "type", "created_at", F.lit(DELETE).alias("op"))
     return writes.unionByName(deletes, allowMissingColumns=True).withColumn("commit_time", F.lit(commit_time))
 
 
@@ -59,17 +61,17 @@ def _states_around(log: DataFrame, commit_time: str, scratch: Scratch) -> DataFr
 
 
 def timeline(log: DataFrame) -> DataFrame:
-    """What each commit did: its ``changes``, the ids it ``inserted``, ``updated`` and ``deleted``, the ``table_rows``
-    it left, and how many of its writes are still ``live_rows``.
+    """What each commit did: its ``changes``, and the ids it ``inserted``, ``updated`` and ``deleted``.
 
+    ``table_rows`` counts the ids that the commit left present, and ``live_rows`` those of its writes that still stand.
     Changes are first reduced to one per id and commit, so an id's window holds no more rows than there are commits.
     """
-    steps = log.groupBy("id", "commit_time").agg(
-        F.count("*").alias("changes"), F.max_by(F.col("op") != DELETE, "change_seq").alias("present")
-    )
     by_commit = Window.partitionBy("id").orderBy("commit_time")
-    steps = steps.withColumns(
-        {"was_present": F.lag("present", 1, False).over(by_commit), "is_last": F.lead("present").over(by_commit).isNull()}
+    steps = (
+        log.groupBy("id", "commit_time")
+        .agg(F.count("*").alias("changes"), F.max_by(F.col("op") != DELETE, "change_seq").alias("present"))
+        .withColumn("was_present", F.lag("present", 1, False).over(by_commit))
+        .withColumn("is_last", F.lead("present").over(by_commit).isNull())
     )
     present, was_present = F.col("present"), F.col("was_present")
     commits = steps.groupBy("commit_time").agg(
@@ -79,14 +81,14 @@ def timeline(log: DataFrame) -> DataFrame:
         F.count_if(~present & was_present).alias("deleted"),
         F.count_if(present & F.col("is_last")).alias("live_rows"),
     )
-    table_rows = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("commit_time"))
-    return commits.select("commit_time", "changes", "inserted", "updated", "deleted", table_rows.alias("table_rows"), "live_rows")
+    table_rows = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("commit_time")).alias("table_rows")
+    return commits.select("commit_time", "changes", "inserted", "updated", "deleted", table_rows, "live_rows")
 
 
 def expire(log: DataFrame, cutoff: str, scratch: Scratch) -> Changes:
     """Remove the changes that no read at or after ``cutoff`` needs: all up to it but each id's last, if a write."""
     is_old = F.col("commit_time") <= cutoff
-    place: Column = F.struct(*CHANGE_KEY.version, "op")
+    place = F.struct(*CHANGE_KEY.version, "op")
     settled = (
         log.where(is_old)
         .groupBy(F.col("id").alias("_id"))

@@ -56,9 +56,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {field.name: field.dataType for field in rows.schema.toNullable()}
     if any(present.get(field.name, field.dataType) != field.dataType for field in schema):
         return rows.to(schema)
-    return rows.select(
-        *[field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    )
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+    return rows.withColumns(missing).select(*schema.names)
 
 
 def _reads_as(written: DataType, declared: DataType) -> bool:

@@ -22,8 +22,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of links never grows, and the
     number of iterations is about logarithmic even for long chains.
     """
-    links = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    links = scratch.save(links.distinct())
+    downward = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))
+    links = scratch.save(downward.toDF("node", "other").distinct())
     while True:
         neighbours = links.union(links.select("other", "node"))
         lowest_around = F.least(F.min("other"), "node").alias("lowest")
@@ -39,8 +39,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
-    moved = links.join(skew_tolerant(lowest), "node").where(F.col("other") != F.col("lowest")).select("other", "lowest")
-    return moved.union(lowest).toDF("node", "other").distinct()
+    moved = links.join(skew_tolerant(lowest), "node").where(F.col("other") != F.col("lowest"))
+    return moved.select("other", "lowest").union(lowest).toDF("node", "other").distinct()
 
 
 def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -83,7 +83,10 @@ def forest_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
     """
     is_root = F.isnull("parent")
     pending = parents.select(
-        "node", F.coalesce("parent", "node").alias("root"), (~is_root).cast("long").alias("depth"), is_root.alias("done")
+        "node",
+        F.coalesce("parent", "node").alias("root"),
+        (~is_root).cast("long").alias("depth"),
+        is_root.alias("done"),
     )
     finished = []
     while True:

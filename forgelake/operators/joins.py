@@ -3,16 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from forgelake.schema import walk
 from forgelake.sources.scratch import Scratch
 
+# The most bytes of plain values that are broadcast. The hash table built from them is a few times larger.
 BROADCAST_LIMIT_SETTING = "spark.forgelake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
-_FIELD_OVERHEAD_BYTES = 16
+DEFAULT_BROADCAST_LIMIT = 24 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -25,24 +23,14 @@ class Lookup:
 
     rows: DataFrame
     side: DataFrame
-    count: int
     is_broadcast: bool
 
 
-def save_lookup(rows: DataFrame, scratch: Scratch, columns: Sequence[str] = ("*",)) -> Lookup:
-    """Save ``rows``, measuring on the way whether the ``columns`` that a join needs are small enough to broadcast."""
-    limit = int(scratch.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    saved = scratch.save(rows)
-    side = saved.select(*columns)
-    count, size = side.agg(F.count("*"), F.sum(_row_bytes(side.schema))).first()
-    is_small = (size or 0) <= limit
-    return Lookup(saved, F.broadcast(side) if is_small else side, count, is_small)
-
-
-def _row_bytes(schema: StructType) -> Column:
-    fields = list(walk(schema))
-    texts = [F.coalesce(F.octet_length(path), F.lit(0)) for path, kind in fields if isinstance(kind, StringType)]
-    return sum(texts, F.lit(_FIELD_OVERHEAD_BYTES * (len(fields) + 1)).cast("long"))
+def save_lookup(rows: DataFrame, scratch: Scratch) -> Lookup:
+    """Save ``rows``, and decide from their measured size whether to broadcast them."""
+    saved, size = scratch.save_measured(rows)
+    is_small = size <= int(scratch.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return Lookup(saved, F.broadcast(saved) if is_small else saved, is_small)
 
 
 def skew_tolerant(side: DataFrame) -> DataFrame:

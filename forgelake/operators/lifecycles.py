@@ -9,9 +9,12 @@ from forgelake.operators.joins import skew_tolerant
 
 
 def pull_request_steps(events: DataFrame) -> DataFrame:
-    """The timed events that change a pull request's state, with its ``pull_request_id``, ``action`` and ``event_time``."""
-    steps = events.where(is_event(PULL_REQUEST, "opened", "reopened", "merged", "closed")).withColumns(
-        {"pull_request_id": F.col("payload.pull_request.id"), "action": F.col("payload.action"), "event_time": event_time()}
+    """The timed events that change a pull request's state, with ``pull_request_id``, ``action`` and ``event_time``."""
+    steps = events.where(is_event(PULL_REQUEST, "opened", "reopened", "merged", "closed")).select(
+        "*",
+        F.col("payload.pull_request.id").alias("pull_request_id"),
+        "payload.action",
+        event_time().alias("event_time"),
     )
     return steps.where(F.isnotnull("pull_request_id") & F.isnotnull("event_time"))
 
@@ -32,7 +35,8 @@ def pull_request_outcomes(events: DataFrame, sequence: str = "id") -> DataFrame:
 
     Events of one instant are taken in the order of the ``sequence`` column.
     """
-    outcomes = pull_request_steps(events).groupBy("pull_request_id").agg(
+    steps = pull_request_steps(events)
+    outcomes = steps.groupBy("pull_request_id").agg(
         last_step(sequence).alias("last"),
         F.min(time_of("opened")).alias("opened_at"),
         F.min(time_of("merged")).alias("merged_at"),
@@ -46,10 +50,14 @@ def issue_response_times(events: DataFrame, sequence: str = "id") -> DataFrame:
 
     If an issue was opened twice at one instant, the ``sequence`` column picks the opening.
     """
-    timed = events.select(
-        "*", F.col("payload.issue.id").alias("issue_id"), F.col("actor.login").alias("login"), event_time().alias("time")
-    ).where(F.isnotnull("issue_id") & F.isnotnull("time"))
-    opening = F.struct(F.col("time").alias("opened_at"), sequence, F.col("repo.name").alias("repo_name"), F.col("login").alias("opener"))
+    timed = events.select("*", F.col("payload.issue.id").alias("issue_id"), "actor.login", event_time().alias("time"))
+    timed = timed.where(F.isnotnull("issue_id") & F.isnotnull("time"))
+    opening = F.struct(
+        F.col("time").alias("opened_at"),
+        sequence,
+        F.col("repo.name").alias("repo_name"),
+        F.col("login").alias("opener"),
+    )
     openings = timed.where(is_event(ISSUE, "opened")).groupBy("issue_id").agg(F.min(opening).alias("opening"))
 
     is_human_comment = is_event(ISSUE_COMMENT) & F.isnotnull("login") & ~is_bot(F.col("login"))

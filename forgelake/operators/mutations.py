@@ -1,11 +1,11 @@
-"""Keyed changes to a table: deduplicate, upsert, update, delete and erase.
+"""Keyed changes to a table: deduplicate, upsert, update and delete.
 
 Each mutation returns :class:`Changes`, from which a caller takes the new contents, or which a saved table uses to
 rewrite only the partitions that need it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,26 +100,39 @@ def upsert(
     """
     if arrival is None:
         batch, arrival = batch.withColumn("_content", F.to_json(F.struct("*"))), ["_content"]
-    latest = save_lookup(latest_per_key(batch, key, arrival).drop(*arrival), scratch, key.columns + key.version)
-    offers = latest.side.where(~key.is_missing()).select(key.identity().alias("_key"), key.age_order().alias("_offer"))
-
-    contested = key.identity() == F.col("_key")
-    stored_rank = F.struct(key.age_order().alias("version"), *stored_order)
+    latest = latest_per_key(batch, key, arrival).drop(*arrival)
+    if current.isEmpty():
+        return Changes(remaining=current, removed=current.limit(0), inserted=latest)
+
+    latest, has_key, same_key = scratch.save(latest), ~key.is_missing(), key.identity() == F.col("_key")
+    offers = latest.where(has_key).select(key.identity().alias("_key"), key.age_order().alias("_offer"))
+    stored_rank = _stored_rank(key, stored_order)
+    # One row per key on both sides, with the stored row that survives it, or null if the incoming row wins.
     contests = save_lookup(
-        current.join(offers, contested)
+        current.join(save_lookup(offers, scratch).side, same_key)
         .groupBy("_key")
         .agg(F.max(F.when(key.age_order() > F.col("_offer"), stored_rank)).alias("_survivor")),
         scratch,
     )
-    if not contests.count:
-        return Changes(remaining=current, removed=current.limit(0), inserted=latest.rows)
-    beaten = contested & ~stored_rank.eqNullSafe(F.col("_survivor"))
-    return Changes(
-        remaining=current.join(contests.side, beaten, "left_anti"),
-        removed=current.join(contests.side, beaten, "left_semi"),
-        inserted=latest.rows.join(contests.side.where(F.col("_survivor").isNotNull()), contested, "left_anti"),
-        shuffled=not contests.is_broadcast,
+    beaten = delete_matching(current, contests, same_key & ~stored_rank.eqNullSafe(F.col("_survivor")))
+    return replace(beaten, inserted=latest.join(contests.side, same_key & F.isnotnull("_survivor"), "left_anti"))
+
+
+def deduplicate(current: DataFrame, scratch: Scratch, key: RecordKey, stored_order: Sequence[str]) -> Changes:
+    """Remove all rows of each record but its newest. The ``stored_order`` columns must tell tied rows apart."""
+    stored_rank = _stored_rank(key, stored_order)
+    repeated = (
+        current.where(~key.is_missing())
+        .groupBy(key.identity().alias("_key"))
+        .agg(F.max(stored_rank).alias("_survivor"), F.count("*").alias("_copies"))
+        .where(F.col("_copies") > 1)
     )
+    is_surplus = (key.identity() == F.col("_key")) & (stored_rank != F.col("_survivor"))
+    return delete_matching(current, save_lookup(repeated, scratch), is_surplus)
+
+
+def _stored_rank(key: RecordKey, stored_order: Sequence[str]) -> Column:
+    return F.struct(*key.version, *stored_order)
 
 
 def update_where(
@@ -137,12 +150,9 @@ def update_where(
     new_version = F.struct(*[assignments.get(name, F.col(name)).alias(name) for name in key.version])
     applies = condition & (new_version >= key.age_order())
     values = _assigned_fields(None, current.schema, {**assignments, "commit_time": F.lit(commit_time)})
+    where_applicable = {name: F.when(applies, new).otherwise(F.col(name)) for name, new in values.items()}
     matched = current.where(applies)
-    return Changes(
-        remaining=current.withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in values.items()}),
-        removed=matched,
-        updated=matched.withColumns(values),
-    )
+    return Changes(current.withColumns(where_applicable), removed=matched, updated=matched.withColumns(values))
 
 
 def _assigned_fields(parent: Column | None, schema: StructType, assignments: Mapping[str, Column]) -> dict[str, Column]:
@@ -237,33 +247,3 @@ def find_by_id(events: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFram
 
 def _listed_ids(keys: DataFrame) -> DataFrame:
     return keys.where(~is_blank("id")).select(F.col("id").alias("_id")).distinct()
-
-
-class Subjects:
-    """The people who asked to be forgotten, from a table of requests with a ``login`` column.
-
-    Logins compare exactly, and a null login names nobody.
-    """
-
-    def __init__(self, requests: DataFrame, scratch: Scratch):
-        self._logins = save_lookup(requests.select(F.col("login").alias("_login")).dropna().distinct(), scratch)
-        self._is_actor = F.col("actor.login") == F.col("_login")
-
-    def events_in(self, events: DataFrame) -> DataFrame:
-        """The subjects' events."""
-        return self.erase(events).removed
-
-    def excluded_from(self, events: DataFrame) -> DataFrame:
-        """Everybody else's events."""
-        return self.erase(events).remaining
-
-    def erase(self, current: DataFrame) -> Changes:
-        """Remove the subjects' events. Other people's rows stay, even those that share an id with a removed one."""
-        return delete_matching(current, self._logins, self._is_actor)
-
-    def row_counts(self, events: DataFrame) -> DataFrame:
-        """``login`` and ``events`` for each subject, with 0 for those who have none."""
-        counts = self.events_in(events).groupBy(F.col("actor.login").alias("_login")).count()
-        return self._logins.rows.join(counts, "_login", "left").select(
-            F.col("_login").alias("login"), F.coalesce("count", F.lit(0)).alias("events")
-        )

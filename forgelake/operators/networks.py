@@ -48,7 +48,8 @@ def influence_rank(events: DataFrame, scratch: Scratch, iterations: int = 20) ->
     actor, repo = F.concat(F.lit("actor:"), "actor.login"), F.concat(F.lit("repo:"), "repo.name")
     is_edge = F.col("type").isin(STAR, FORK, PUSH) & is_person(F.col("actor.login")) & (F.col("repo.name") != "")
     edges = events.where(is_edge).select(
-        F.when(is_event(PUSH), repo).otherwise(actor).alias("src"), F.when(is_event(PUSH), actor).otherwise(repo).alias("dst")
+        F.when(is_event(PUSH), repo).otherwise(actor).alias("src"),
+        F.when(is_event(PUSH), actor).otherwise(repo).alias("dst"),
     )
     node = F.split("node", ":", 2)
     return page_rank(edges, scratch, iterations).select(node[0].alias("kind"), node[1].alias("name"), "score")
@@ -67,12 +68,15 @@ def push_chains(events: DataFrame, scratch: Scratch, sequence: str = "row_seq")
         "payload.head",
         "payload.before",
         event_time().alias("time"),
-    ).dropna(subset=["repo_id", "ref", "head", "time"])
+    )
+    pushes = pushes.dropna(subset=["repo_id", "ref", "head", "time"])
 
     # A push first asks who made its starting commit, then offers itself as the maker of its head.
     ask = F.struct(F.col("before").alias("sha"), F.lit(None).cast(pushes.schema["node"].dataType).alias("offer"))
     offer = F.struct(F.col("head").alias("sha"), F.col("node").alias("offer"))
     moves = pushes.select("node", "repo_id", "ref", "time", F.inline(F.array(ask, offer)))
-    asked = latest_earlier(moves, ["repo_id", "ref", "sha"], ["time", "node", "offer"], "offer", scratch).where(F.isnull("offer"))
+    answered = latest_earlier(moves, ["repo_id", "ref", "sha"], ["time", "node", "offer"], "offer", scratch)
+    asked = answered.where(F.isnull("offer"))
     roots = forest_roots(asked.select("node", F.col("earlier").alias("parent")), scratch)
-    return asked.join(roots, "node").select(F.col("node").alias(sequence), "repo_id", "ref", F.col("root").alias("root_seq"), "depth")
+    chains = asked.join(roots, "node").select("node", "repo_id", "ref", "root", "depth")
+    return chains.withColumnsRenamed({"node": sequence, "root": "root_seq"})

@@ -1,4 +1,4 @@
-"""Reports on the health of the feed: its files, its fields, its delays and what of it reached the table."""
+"""Reports on the health of the feed: its files, fields and delays, what of it reached the table, and at what cost."""
 
 from datetime import timedelta
 
@@ -36,7 +36,8 @@ def archive_profile(lines: DataFrame) -> DataFrame:
         "before_hour": F.col("hour") < F.col("file_hour"),
         "after_hour": F.col("hour") > F.col("file_hour"),
     }
-    per_id = timed.groupBy("file_name", "id").agg(*[F.count_if(test).alias(name) for name, test in (kinds | timings).items()])
+    counts = [F.count_if(test).alias(name) for name, test in (kinds | timings).items()]
+    per_id = timed.groupBy("file_name", "id").agg(*counts)
     return per_id.groupBy("file_name").agg(
         archive_hour("file_name").alias("hour_start"),
         *[F.sum(name).alias(name) for name in kinds],
@@ -76,7 +77,8 @@ def _undeclared_keys(prefix: str, declared: StructType) -> Column:
     return F.transform(
         F.filter(entries, lambda entry: ~entry["key"].isin(declared.names)),
         lambda entry: F.struct(
-            F.concat(F.lit(prefix), entry["key"]).alias("field_path"), F.is_variant_null(entry["value"]).alias("is_null")
+            F.concat(F.lit(prefix), entry["key"]).alias("field_path"),
+            F.is_variant_null(entry["value"]).alias("is_null"),
         ),
     )
 
@@ -100,7 +102,7 @@ def reconcile(archived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def field_fill(events: DataFrame, record: str = "payload") -> DataFrame:
-    """For each ``type`` and each leaf below ``record``: the type's ``events``, how many have it ``filled``, the share."""
+    """Per ``type`` and leaf below ``record``: the type's ``events``, and how many of them have the leaf ``filled``."""
     paths = leaf_paths(StructType([events.schema[record]]))
     fills = [F.struct(F.lit(path).alias("field_path"), F.count(path).alias("filled")) for path in paths]
     counts = events.groupBy("type").agg(F.count("*").alias("events"), F.array(*fills).alias("fills"))
@@ -109,6 +111,29 @@ def field_fill(events: DataFrame, record: str = "payload") -> DataFrame:
     )
 
 
+def layout_costs(stored: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Compare the layouts by type, by date and by both, for a table and the rows that a typical load replaces in it.
+
+    Per ``layout``: its ``partitions``, the share of the table in the largest, and the partitions and share of the
+    table that the load has to rewrite. The rows are counted once, per type and date, and all layouts summed from that.
+    """
+    cell = [F.nullif("type", F.lit("")).alias("type"), utc_date(event_time()).alias("event_date")]
+    rows = stored.select(*cell, F.lit(True).alias("is_stored")).union(replaced.select(*cell, F.lit(False)))
+    cells = rows.groupBy("type", "event_date").agg(
+        F.count_if("is_stored").alias("size"), F.bool_or(~F.col("is_stored")).alias("is_rewritten")
+    )
+    layout = F.concat_ws(", ", *[F.when(F.grouping(name) == 0, name) for name in ("type", "event_date")])
+    partitions = cells.groupingSets([["type"], ["event_date"], ["type", "event_date"]], "type", "event_date").agg(
+        layout.alias("layout"), F.sum("size").alias("size"), F.bool_or("is_rewritten").alias("is_rewritten")
+    )
+    return partitions.groupBy("layout").agg(
+        F.count("*").alias("partitions"),
+        percent(F.max("size"), F.sum("size")).alias("largest_pct"),
+        F.count_if("is_rewritten").alias("rewritten_partitions"),
+        percent(F.sum(F.col("size") * F.col("is_rewritten").cast("int")), F.sum("size")).alias("rewritten_pct"),
+    )
+
+
 def arrival_delays(deliveries: DataFrame, lag: timedelta = PUBLISHING_LAG) -> DataFrame:
     """Per day of arrival, how many deliveries came before their event time, within ``lag`` of it, or later."""
     delay, allowed = F.col("delay"), lag.total_seconds()

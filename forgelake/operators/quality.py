@@ -29,7 +29,10 @@ class Gate:
     min_types: int = 2
 
     def verdicts(self, now: Column) -> dict[str, Column]:
-        """Whether each check passes, in the order of judging. A batch is fresh if its newest event is, even one from the future."""
+        """Whether each check passes, in the order of judging.
+
+        A batch is fresh if its newest event is, even one from the future.
+        """
         age = seconds_between(parse_instant("max_created_at"), now)
         return {
             "volume": F.col("batch_rows") > 0,
@@ -58,15 +61,16 @@ def measure(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max("created_at").alias("latest"),
     )
     distinct = events.groupBy(*by).agg(F.count_distinct("id").alias("distinct_ids"))
-    totals = per_type.unionByName(distinct, allowMissingColumns=True).groupBy(*by)
-    return totals.agg(
+    parts = per_type.unionByName(distinct, allowMissingColumns=True)
+    totals = parts.groupBy(*by).agg(
         F.sum("rows").alias("batch_rows"),
         F.sum("blank_ids").alias("blank_ids"),
         (F.sum("ids") - F.sum("distinct_ids")).alias("duplicate_ids"),
         F.min("earliest").alias("min_created_at"),
         F.max("latest").alias("max_created_at"),
         F.count("type").alias("types"),
-    ).fillna(0)
+    )
+    return totals.fillna(0)
 
 
 def check_batch(batch: DataFrame, now: datetime, gate: Gate = Gate()) -> DataFrame:

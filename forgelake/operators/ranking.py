@@ -37,8 +37,9 @@ def places_per_group(rows: DataFrame, group: str, *order: Column, scratch: Scrat
         .withColumn("_range", F.spark_partition_id())
         .withColumn("place", F.row_number().over(Window.partitionBy("_range", group).orderBy(*order)))
     )
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
-    offsets = numbered.groupBy("_range", group).count().select("_range", group, (so_far - F.col("count")).alias("_offset"))
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
+    # There are no more offsets than shuffle partitions and groups together.
+    offsets = numbered.groupBy("_range", group).count().select("_range", group, before.alias("_offset"))
     return (
         numbered.join(F.broadcast(offsets), ["_range", group])
         .withColumn("place", F.col("place") + F.col("_offset"))

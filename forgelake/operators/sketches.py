@@ -51,19 +51,23 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.005, tolerance: float
     """The actors and repositories that hold at least ``min_share`` of the events which name one.
 
     Each of them is reported, and nothing below ``min_share - tolerance`` is. ``estimated_events`` is never too low and
-    at most ``tolerance`` times ``total_events`` too high, in any order of the input. No name is shuffled, only sketches.
+    at most ``tolerance`` times ``total_events`` too high, in any order of the input. Only sketches are shuffled.
     """
     # A frequent-items sketch errs by at most 3.5 / counters of the total; this leaves a factor of two to spare.
     counters = math.ceil(7 / tolerance)
     most = math.ceil(1 / (min_share - tolerance))
-    names = events.select(F.stack(F.lit(2), F.lit("actor"), "actor.login", F.lit("repo"), "repo.name").alias("dimension", "name"))
+    accumulate = F.call_function("approx_top_k_accumulate", "name", F.lit(counters))
+    combine = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(most))
     return (
-        names.dropna()
+        events.select(F.col("actor.login").alias("actor"), F.col("repo.name").alias("repo"))
+        .unpivot([], ["actor", "repo"], "dimension", "name")
+        .dropna()
         .groupBy("dimension", F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"), F.count("*").alias("events"))
+        .agg(accumulate.alias("sketch"), F.count("*").alias("events"))
         .groupBy("dimension")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("events").alias("total_events"))
-        .select("dimension", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("name", "estimated_events"), "total_events")
+        .agg(combine.alias("sketch"), F.sum("events").alias("total_events"))
+        .select("dimension", F.inline(leaders).alias("name", "estimated_events"), "total_events")
         .where(F.col("estimated_events") >= (min_share - tolerance / 2) * F.col("total_events"))
     )
 
@@ -72,9 +76,10 @@ def merge_time_percentiles(events: DataFrame, rank_error: float = 0.001) -> Data
     """Per ``merge_date``, the median and tail of the seconds that pull requests took to merge."""
     percentiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     estimates = F.percentile_approx("seconds_to_merge", list(percentiles.values()), round(1 / rank_error))
+    columns = [estimates[place].alias(name) for place, name in enumerate(percentiles)]
     return (
         pull_request_outcomes(events)
         .where(F.isnotnull("seconds_to_merge"))
         .groupBy(utc_date("merged_at").alias("merge_date"))
-        .agg(F.count("*").alias("pull_requests"), *[estimates[place].alias(name) for place, name in enumerate(percentiles)])
+        .agg(F.count("*").alias("pull_requests"), *columns)
     )

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import ISSUE, PULL_REQUEST, PUSH, actor_type, is_event
-from forgelake.functions.times import day_name, event_time, hour_of_day, utc_date
+from forgelake.functions.times import as_utc, day_name, event_time, hour_of_day, utc_date
 from forgelake.schema import leaf_paths
 
 FLAT_VIEW = "events_flat"
@@ -25,6 +25,11 @@ class EventFilter:
     last_date: date | None = None
     types: Sequence[str] | None = None
 
+    @classmethod
+    def covering(cls, start: datetime, end: datetime) -> "EventFilter":
+        """The whole days that a period touches."""
+        return cls(as_utc(start).date(), as_utc(end).date())
+
     def apply(self, events: DataFrame) -> DataFrame:
         """The rows that pass. On a table laid out by type or date, the other partitions are not read."""
         if self.types is not None:

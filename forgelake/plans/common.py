@@ -6,15 +6,15 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import commit_stamp
+from forgelake.jobs.changelog import ChangeLog
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.sources import archives, catalog, files
 from forgelake.sources.dataset import load, table_path
 from forgelake.sources.scratch import Scratch
-from forgelake.streaming.runner import MAX_BATCH_BYTES
 
 # The default clock: the nightly run that follows the sample dataset's last delivery.
 NOW = datetime(2025, 3, 30, 0, 30, tzinfo=UTC)
@@ -30,12 +30,12 @@ _SHORT_NAMES = {
     "issue_title": "payload.issue.title",
 }
 EVENT_DIGEST = ("id", "type", "created_at", "actor_login", "repo_name", "action")
+CHANGE_DIGEST = ("change_seq", "commit_time", "op", "id", "type", "created_at")
 
 
 def listing(events: DataFrame, *names: str) -> DataFrame:
     """The named columns of ``events``; the usual nested fields go by their short names."""
-    columns: list[Column] = [F.col(_SHORT_NAMES.get(name, name)).alias(name) for name in names]
-    return events.select(*columns)
+    return events.select(*[F.col(_SHORT_NAMES.get(name, name)).alias(name) for name in names])
 
 
 def working_path(spark: SparkSession, name: str) -> str:
@@ -61,6 +61,11 @@ def empty_store(spark: SparkSession, data_dir: str, feed: str, **settings) -> Ev
     return EventStore.create(spark, working_path(spark, "events"), working_settings(spark, data_dir, feed, **settings))
 
 
+def working_log(spark: SparkSession, data_dir: str) -> ChangeLog:
+    """A change log in scratch space that holds the dataset's."""
+    return ChangeLog.save(load(spark, data_dir, "event_changes"), working_path(spark, "changes"))
+
+
 def landed_archives(spark: SparkSession, data_dir: str) -> str:
     """A folder in scratch space that holds the dataset's raw lines as hourly gzip archives."""
     folder = working_path(spark, "raw")
@@ -80,4 +85,4 @@ def working_name(spark: SparkSession) -> Iterator[str]:
 
 def bytes_per_batch(spark: SparkSession, folder: str) -> int:
     """A bound on the size of a batch under which ``folder`` takes at least three."""
-    return max(1, min(MAX_BATCH_BYTES, files.total_bytes(spark, folder) * 2 // 5))
+    return max(1, files.total_bytes(spark, folder) * 2 // 5)

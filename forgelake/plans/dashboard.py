@@ -205,7 +205,8 @@ TOP_BOTS_SQL = _leaderboard_sql("actor_login", "actor_type = 'Automation & Bots'
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, filters: EventFilter = EventFilter()) -> DataFrame:
     """Publish all fifteen charts from one snapshot, and read their counts back as ``chart``, ``label``, ``events``."""
-    return dashboard.refresh(load(spark, data_dir, "stored_events"), working_path(spark, "dashboard"), filters).overview()
+    events = load(spark, data_dir, "stored_events")
+    return dashboard.refresh(events, working_path(spark, "dashboard"), filters).overview()
 
 
 DASHBOARD_REFRESH_SQL = f"""

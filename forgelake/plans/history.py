@@ -1,31 +1,30 @@
 """Plans over commits: time travel, retention and restores on a change log, and the stamps on live rows."""
 
-import logging
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.jobs.changelog import ChangeLog
 from forgelake.operators import changelog, commits
-from forgelake.operators.mutations import Subjects
 from forgelake.plans import sql
-from forgelake.plans.common import COMMIT, EVENT_DIGEST, listing, working_path
+from forgelake.plans.common import (
+    CHANGE_DIGEST,
+    COMMIT,
+    EVENT_DIGEST,
+    NOW,
+    listing,
+    working_copy,
+    working_log,
+    working_path,
+)
 from forgelake.sources.dataset import load
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
 
-log = logging.getLogger(__name__)
-
 # The default clock for cleaning by age: noon on the day of the sample log's last commit.
 CLEANING_TIME = datetime(2025, 3, 24, 12, tzinfo=UTC)
 
-_CHANGE_DIGEST = ("change_seq", "commit_time", "op", "id", "type", "created_at")
-
-
-def _saved_log(spark: SparkSession, data_dir: str) -> ChangeLog:
-    return ChangeLog.save(load(spark, data_dir, "event_changes"), working_path(spark, "changes"))
-
 
 def _nth_newest_sql(n: int) -> str:
     return f"(SELECT min(commit_time) FROM (SELECT DISTINCT commit_time FROM event_changes ORDER BY 1 DESC LIMIT {n}))"
@@ -41,7 +40,7 @@ def state_sql(commit_time: str) -> str:
 
 def _retained_sql(cutoff: str) -> str:
     return f"""
-    SELECT {", ".join(_CHANGE_DIGEST)}
+    SELECT {", ".join(CHANGE_DIGEST)}
     FROM (SELECT * FROM {state_sql(cutoff)} UNION ALL SELECT * FROM event_changes WHERE commit_time > {cutoff})
     """
 
@@ -58,48 +57,40 @@ TABLE_AS_OF_COMMIT_SQL = f"SELECT {sql.EVENT_DIGEST}, commit_time FROM {state_sq
 
 def retain_last_commits(spark: SparkSession, data_dir: str, commit_count: int = 5) -> DataFrame:
     """Clean the saved log down to what the last ``commit_count`` commits need, and list what is left."""
-    saved = _saved_log(spark, data_dir)
+    saved = working_log(spark, data_dir)
     saved.retain_commits(commit_count)
-    return listing(saved.read(), *_CHANGE_DIGEST)
+    return listing(saved.read(), *CHANGE_DIGEST)
 
 
 RETAIN_LAST_COMMITS_SQL = _retained_sql(_nth_newest_sql(5))
 
 
-def retain_last_hours(spark: SparkSession, data_dir: str, now: datetime = CLEANING_TIME, hours: float = 72) -> DataFrame:
+def retain_last_hours(
+    spark: SparkSession, data_dir: str, now: datetime = CLEANING_TIME, hours: float = 72
+) -> DataFrame:
     """Clean the saved log down to what reads of the last ``hours`` hours need, and list what is left."""
-    saved = _saved_log(spark, data_dir)
+    saved = working_log(spark, data_dir)
     saved.retain_hours(now, hours)
-    return listing(saved.read(), *_CHANGE_DIGEST)
+    return listing(saved.read(), *CHANGE_DIGEST)
 
 
 RETAIN_LAST_HOURS_SQL = _retained_sql("'20250321120000000'")
 
 
-def erase_subjects_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the requesting people's events from the saved log, and list what is left."""
-    saved = _saved_log(spark, data_dir)
-    with Scratch(spark) as scratch:
-        erased = saved.erase(Subjects(load(spark, data_dir, "erasure_requests"), scratch))
-    log.info("erased %d events from the history", erased)
-    return listing(saved.read(), *_CHANGE_DIGEST, "actor_login")
-
-
-ERASE_SUBJECTS_FROM_HISTORY_SQL = f"""
-SELECT {", ".join(_CHANGE_DIGEST)}, actor.login AS actor_login
-FROM event_changes ANTI JOIN (SELECT id FROM event_changes WHERE {sql.IS_SUBJECT}) USING (id)
-"""
-
-
 def changes_between_commits(
     spark: SparkSession, data_dir: str, since: str | None = None, until: str | None = None
 ) -> DataFrame:
     """The net inserts, updates and deletes between two commits, by default the fifth newest and the newest."""
     changes = load(spark, data_dir, "event_changes")
     net = changelog.net_changes(changes, since or changelog.nth_newest_commit(changes, 5), Scratch(spark), until)
-    fields = {"created_at": "created_at", "action": "payload.action"}
-    sides = [F.col(f"{side}.{path}").alias(f"{side}_{name}") for name, path in fields.items() for side in ("old", "new")]
-    return net.select("id", "change_kind", *sides)
+    return net.select(
+        "id",
+        "change_kind",
+        F.col("old.created_at").alias("old_created_at"),
+        F.col("new.created_at").alias("new_created_at"),
+        F.col("old.payload.action").alias("old_action"),
+        F.col("new.payload.action").alias("new_action"),
+    )
 
 
 _CONTENT_SQL = "to_json(struct_pack(type, public, created_at, actor, repo, org, payload)) AS content"
@@ -116,9 +107,11 @@ WHERE older.content IS DISTINCT FROM newer.content
 """
 
 
-def restore_to_commit(spark: SparkSession, data_dir: str, target: str | None = None, commit_time: str = COMMIT) -> DataFrame:
+def restore_to_commit(
+    spark: SparkSession, data_dir: str, target: str | None = None, commit_time: str = COMMIT
+) -> DataFrame:
     """Undo the commits after ``target``, by default the last three, save the restored table and list the undoing."""
-    saved = _saved_log(spark, data_dir)
+    saved = working_log(spark, data_dir)
     undoing = saved.restore(target or saved.nth_newest_commit(4), commit_time)
     Table.save(saved.as_of(commit_time).drop("op", "change_seq"), working_path(spark, "restored"))
     return listing(undoing, "id", "op", *EVENT_DIGEST[1:], "commit_time")
@@ -134,6 +127,32 @@ FROM {state_sql(_nth_newest_sql(1))} ANTI JOIN wanted USING (id)
 """
 
 
+def roll_back_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Merge the deliveries into the stored events and take that commit back, as is due after a failed gate.
+
+    The rows of each type are counted at the stages ``before``, ``loaded`` and ``restored``, all from the final table
+    and its history.
+    """
+    store = working_copy(spark, data_dir, retain_commits=5)
+    stages = {"before": store.last_commit, "loaded": store.next_stamp(now)}
+    store.upsert(load(spark, data_dir, "incoming_events").drop("received_at"), stages["loaded"], ["arrival_seq"])
+    stages["restored"] = store.next_stamp(now)
+    store.restore(stages["before"], stages["restored"])
+    states = [store.as_of(stamp).select(F.lit(stage).alias("stage"), "type") for stage, stamp in stages.items()]
+    return reduce(DataFrame.union, states).groupBy("stage", "type").agg(F.count("*").alias("events"))
+
+
+ROLL_BACK_LOAD_SQL = f"""
+SELECT stage, nullif(type, '') AS type, count(*) AS events
+FROM (
+    SELECT unnest(['before', 'restored']) AS stage, type FROM stored_events
+    UNION ALL
+    SELECT 'loaded', type FROM ({sql.upserted("stored_events", "incoming_events", "arrival_seq", COMMIT)})
+)
+GROUP BY 1, 2
+"""
+
+
 def commit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each commit of the log did, including commits that only deleted or were later overwritten."""
     return changelog.timeline(load(spark, data_dir, "event_changes"))

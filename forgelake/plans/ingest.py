@@ -1,6 +1,6 @@
 """Plans that load raw archives or daily deliveries into the event table."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,8 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     with working_name(spark) as name:
         store = working_copy(spark, data_dir, catalog_name=name)
         intake = ingest.Intake(quarantine=working_path(spark, "quarantine"))
-        return ingest.run_daily(store, attempts, lines, working_path(spark, "staging"), LoadWindow(now), intake).summary()
+        run = ingest.run_daily(store, attempts, lines, working_path(spark, "staging"), LoadWindow(now), intake)
+    return run.summary()
 
 
 DAILY_INGEST_RUN_SQL = f"""
@@ -111,9 +112,11 @@ def _lines_loaded_by(store: EventStore, raw_folder: str, run: Run, max_batch_byt
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archives into an empty table, stopping after the first batch and resuming; list the saved table."""
-    raw_folder, store, checkpoint = landed_archives(spark, data_dir), empty_store(spark, data_dir, "archive_lines"), working_path(spark, "checkpoint")
+    raw_folder, checkpoint = landed_archives(spark, data_dir), working_path(spark, "checkpoint")
+    store = empty_store(spark, data_dir, "archive_lines")
+    batch_bytes = min(bytes_per_batch(spark, raw_folder), MAX_BATCH_BYTES)
     for run in (Run(checkpoint, max_batches=1), Run(checkpoint)):
-        _lines_loaded_by(store, raw_folder, run, bytes_per_batch(spark, raw_folder))
+        _lines_loaded_by(store, raw_folder, run, batch_bytes)
     return _saved_rows(store)
 
 
@@ -127,15 +130,21 @@ def ingest_empty_run_breaker(spark: SparkSession, data_dir: str, split_at: str =
     One row per run shows that a run without new events fails and leaves the table as it was.
     """
     lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines")
-    raw_folder, run = working_path(spark, "raw"), Run(working_path(spark, "checkpoint"))
-    is_early = F.col("file_name") < split_at
+    scratch, is_early = Scratch(spark), F.col("file_name") < split_at
+    raw_folder, run = scratch.path("raw"), Run(scratch.path("checkpoint"))
     runs = []
     for run_no, arrivals in enumerate([lines.where(is_early), None, lines.where(~is_early), None], start=1):
         if arrivals is not None:
             archives.land_lines(arrivals, raw_folder)
         loaded = _lines_loaded_by(store, raw_folder, run)
-        runs.append((run_no, loaded, "committed" if loaded else "nothing_to_commit", store.read().count()))
-    return spark.createDataFrame(runs, "run_no INT, loaded_lines BIGINT, outcome STRING, table_rows BIGINT")
+        record = store.read().select(
+            F.lit(run_no).alias("run_no"),
+            F.lit(loaded).cast("long").alias("loaded_lines"),
+            F.lit("committed" if loaded else "nothing_to_commit").alias("outcome"),
+            F.count("*").alias("table_rows"),
+        )
+        runs.append(scratch.save(record))
+    return reduce(DataFrame.union, runs)
 
 
 INGEST_EMPTY_RUN_BREAKER_SQL = f"""
@@ -151,7 +160,8 @@ GROUP BY range
 
 def ingest_overlapping_runs(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Stage and load a day's archives twelve hours before ``now`` and again at ``now``; list the saved table."""
-    lines, store, staging = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines"), working_path(spark, "staging")
+    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines")
+    staging = working_path(spark, "staging")
     for run_at in (now - timedelta(hours=12), now):
         ingest.load_lines(store, ingest.stage(lines, LoadWindow(run_at).file_names(), staging), commit_stamp(run_at))
     return _saved_rows(store)
@@ -196,8 +206,7 @@ def daily_loads_with_upkeep(spark: SparkSession, data_dir: str, retain_commits:
     """Commit each day's deliveries the night after, with compaction and cleaning; count each retained state by type."""
     deliveries = load(spark, data_dir, "incoming_events")
     store = empty_store(spark, data_dir, "incoming_events", retain_commits=retain_commits)
-    days: list[date] = sorted(day for (day,) in deliveries.select(utc_date("received_at")).distinct().collect())
-    for day in days:
+    for (day,) in sorted(deliveries.select(utc_date("received_at")).distinct().collect()):
         start = datetime.combine(day, time(), UTC)
         end = start + timedelta(days=1)
         batch = deliveries.where((F.col("received_at") >= instant(start)) & (F.col("received_at") < instant(end)))

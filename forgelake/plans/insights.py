@@ -53,7 +53,8 @@ WITH daily AS (
 gains AS (
     SELECT today.*, coalesce(yesterday.stars, 0) AS previous_stars, today.stars - previous_stars AS gain
     FROM daily AS today
-    LEFT JOIN daily AS yesterday ON yesterday.repo_name = today.repo_name AND yesterday.event_date = today.event_date - 1
+    LEFT JOIN daily AS yesterday
+        ON yesterday.repo_name = today.repo_name AND yesterday.event_date = today.event_date - 1
 )
 SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date ORDER BY gain DESC, repo_name) AS INT) AS place,
        repo_name, stars, previous_stars, gain

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.ratios import share_of_total
 from forgelake.jobs.compaction import append_by_commit, compact, file_counts
-from forgelake.operators import views
+from forgelake.operators import profiling, views
+from forgelake.operators.mutations import upsert
 from forgelake.plans import sql
 from forgelake.plans.common import listing, working_copy, working_name, working_path
 from forgelake.schema import EVENT_COLUMNS
@@ -17,8 +18,8 @@ from forgelake.sources.table import Table
 
 def write_partitioned_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deliveries with one folder per type, and profile each partition as it is read back."""
-    table = Table.save(load(spark, data_dir, "incoming_events"), working_path(spark, "events"), partition_by=["type"])
-    return table.read().groupBy("type").agg(
+    written = Table.save(load(spark, data_dir, "incoming_events"), working_path(spark, "events"), ["type"]).read()
+    return written.groupBy("type").agg(
         F.count("*").alias("events"),
         F.count_distinct("id").alias("distinct_ids"),
         F.min("created_at").alias("min_created_at"),
@@ -38,8 +39,8 @@ GROUP BY 1
 
 def write_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored events with one folder per UTC event date, and show how evenly the partitions are filled."""
-    store = working_copy(spark, data_dir, partition_by=["event_date"])
-    days = store.read().groupBy("event_date").agg(
+    written = working_copy(spark, data_dir, partition_by=["event_date"]).read()
+    days = written.groupBy("event_date").agg(
         F.count("*").alias("events"),
         F.count_distinct("type").alias("types"),
         F.min("created_at").alias("min_created_at"),
@@ -57,6 +58,38 @@ GROUP BY 1
 """
 
 
+def partition_layout_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How skewed each layout of the stored events is, and how much of it merging the deliveries would rewrite."""
+    stored = load(spark, data_dir, "stored_events")
+    versions = load(spark, data_dir, "incoming_events").select("id", "created_at")
+    merge = upsert(stored, versions, Scratch(spark), arrival=(), stored_order=["row_seq"])
+    return profiling.layout_costs(stored, merge.removed)
+
+
+PARTITION_LAYOUT_COSTS_SQL = f"""
+WITH versions AS (
+    SELECT id, created_at, row_seq FROM stored_events UNION ALL SELECT id, created_at, NULL FROM incoming_events
+),
+marked AS (
+    SELECT nullif(type, '') AS type, CAST({sql.EVENT_TIME} AS DATE) AS event_date,
+           coalesce(id IN (SELECT id FROM incoming_events), false) AND row_seq NOT IN (
+               SELECT row_seq FROM {sql.newest("versions", "row_seq DESC NULLS FIRST")} WHERE row_seq IS NOT NULL
+           ) AS is_replaced
+    FROM stored_events
+),
+parts AS (
+    SELECT 'type' AS layout, count(*) AS size, bool_or(is_replaced) AS is_rewritten FROM marked GROUP BY type
+    UNION ALL SELECT 'event_date', count(*), bool_or(is_replaced) FROM marked GROUP BY event_date
+    UNION ALL SELECT 'type, event_date', count(*), bool_or(is_replaced) FROM marked GROUP BY type, event_date
+)
+SELECT layout, count(*) AS partitions, 100 * max(size) / sum(size) AS largest_pct,
+       count(*) FILTER (is_rewritten) AS rewritten_partitions,
+       100 * sum(if(is_rewritten, size, 0)) / sum(size) AS rewritten_pct
+FROM parts
+GROUP BY layout
+"""
+
+
 def read_issue_and_pr_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the issue and pull request events of the saved table without opening a file of any other type."""
     tickets = views.tickets(working_copy(spark, data_dir).read())

@@ -8,7 +8,8 @@ from forgelake.schema import EVENT_SCHEMA, walk
 def instant(text: str) -> str:
     """ISO 8601 text with a zone as a UTC timestamp, else null."""
     pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
-    return f"if(regexp_full_match({text}, '{pattern}'), make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ))), NULL)"
+    in_utc = f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
+    return f"if(regexp_full_match({text}, '{pattern}'), {in_utc}, NULL)"
 
 
 def blank(text: str) -> str:
@@ -74,7 +75,9 @@ def newest(rows: str, tie_break: str, key: str = "id") -> str:
     return f"(SELECT * FROM {rows} QUALIFY {BLANK_ID} OR {rank} = 1)"
 
 
-def upserted(stored: str, batch: str, arrival: str, commit_time: str, key: str = "id", columns: str = SAVED_DIGEST) -> str:
+def upserted(
+    stored: str, batch: str, arrival: str, commit_time: str, key: str = "id", columns: str = SAVED_DIGEST
+) -> str:
     """``columns`` and ``commit_time`` of the table that results from upserting ``batch`` into ``stored``."""
     return f"""
     SELECT * EXCLUDE (is_incoming, seq) FROM (

@@ -2,37 +2,50 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.plans import sql
-from forgelake.plans.common import EVENT_DIGEST, bytes_per_batch, listing
+from forgelake.plans.common import EVENT_DIGEST, bytes_per_batch, listing, working_path, working_settings
 from forgelake.plans.history import state_sql
 from forgelake.sources import files
-from forgelake.sources.dataset import load, table_path
-from forgelake.sources.scratch import Scratch
+from forgelake.sources.dataset import TABLE_SCHEMAS, load, table_path
 from forgelake.streaming import monitors
 from forgelake.streaming.replica import replicate
-from forgelake.streaming.runner import Run, stream_parquet
+from forgelake.streaming.runner import MAX_BATCH_BYTES, Run, stream_parquet
+
+StreamingJob = Callable[[DataFrame, str, Run], DataFrame]
 
 _MIN_INBOX_FILES = 6
-_INBOX_FILE_BYTES = 32 * 1024**2
 
 
-def _stream_through(job: Callable[[DataFrame, str, Run], DataFrame], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Deliver a table as files to an inbox, run ``job`` for one batch, and run it again to the end."""
-    rows, scratch = load(spark, data_dir, table), Scratch(spark)
-    inbox, result, checkpoint = scratch.path("inbox"), scratch.path("result"), scratch.path("checkpoint")
-    file_count = max(_MIN_INBOX_FILES, math.ceil(files.total_bytes(spark, table_path(data_dir, table)) / _INBOX_FILE_BYTES))
-    rows.repartition(file_count).write.parquet(inbox)
-    stream = stream_parquet(spark, inbox, rows.schema, bytes_per_batch(spark, inbox))
+def _inbox(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A folder that holds a table in enough files for several batches: its own, or else a copy cut into pieces."""
+    rows, own_folder = load(spark, data_dir, table), table_path(data_dir, table)
+    if files.file_count(spark, own_folder) > _MIN_INBOX_FILES:
+        return own_folder
+    inbox = working_path(spark, "inbox")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _MIN_INBOX_FILES)).parquet(inbox)
+    return inbox
+
+
+def _run_with_a_stop(job: StreamingJob, stream: DataFrame) -> DataFrame:
+    """Run ``job`` for one batch, and then from its checkpoint to the end."""
+    result, checkpoint = (working_path(stream.sparkSession, name) for name in ("result", "checkpoint"))
     job(stream, result, Run(checkpoint, max_batches=1))
     return job(stream, result, Run(checkpoint))
 
 
+def _monitor(job: StreamingJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    inbox = _inbox(spark, data_dir, "incoming_events")
+    batch_bytes = min(bytes_per_batch(spark, inbox), MAX_BATCH_BYTES)
+    return _run_with_a_stop(job, stream_parquet(spark, inbox, TABLE_SCHEMAS["incoming_events"], batch_bytes))
+
+
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly deliveries and distinct events per type, kept current as the deliveries stream in."""
-    return _stream_through(monitors.hourly_volume, spark, data_dir, "incoming_events")
+    return _monitor(monitors.hourly_volume, spark, data_dir)
 
 
 STREAM_HOURLY_VOLUME_SQL = f"""
@@ -46,7 +59,7 @@ GROUP BY 1, 2
 
 def stream_trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most starred repositories of each sliding 24-hour window, kept current as the deliveries stream in."""
-    return _stream_through(monitors.trending_repos, spark, data_dir, "incoming_events")
+    return _monitor(monitors.trending_repos, spark, data_dir)
 
 
 STREAM_TRENDING_REPOS_SQL = f"""
@@ -67,7 +80,7 @@ QUALIFY place <= 10
 
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's measures per hour of arrival, kept current before anything is committed."""
-    return _stream_through(monitors.quality_by_hour, spark, data_dir, "incoming_events")
+    return _monitor(monitors.quality_by_hour, spark, data_dir)
 
 
 STREAM_QUALITY_BY_HOUR_SQL = f"""
@@ -80,7 +93,7 @@ FROM (SELECT date_trunc('hour', {sql.RECEIVED_AT}) AS hour_start, {sql.GATE_MEAS
 
 def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present state of each pull request, from late, repeated and unordered deliveries."""
-    return _stream_through(monitors.pull_request_states, spark, data_dir, "incoming_events")
+    return _monitor(monitors.pull_request_states, spark, data_dir)
 
 
 STREAM_PULL_REQUEST_STATE_SQL = f"""
@@ -94,8 +107,14 @@ GROUP BY pull_request_id
 
 
 def stream_change_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a replica that has consumed the whole change log, in no particular order."""
-    return listing(_stream_through(replicate, spark, data_dir, "event_changes"), *EVENT_DIGEST, "commit_time")
+    """The rows of a replica that has consumed the whole change log.
+
+    Every batch has to look through the replica's keys, so a backlog is caught up in a few large ones.
+    """
+    inbox = _inbox(spark, data_dir, "event_changes")
+    changes = stream_parquet(spark, inbox, TABLE_SCHEMAS["event_changes"], bytes_per_batch(spark, inbox))
+    job = partial(replicate, layout=working_settings(spark, data_dir, "event_changes").partition_by)
+    return listing(_run_with_a_stop(job, changes), *EVENT_DIGEST, "commit_time")
 
 
 STREAM_CHANGE_REPLICA_SQL = f"""

@@ -5,6 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that can only be given when a session starts. The jobs run unattended and make many small, similar queries.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 JOB_SETTINGS = {
     # One bot or repository can own much of the feed, so a skewed join is split even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,16 +22,21 @@ def build_session(
     app_name: str = "forgelake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Whatever is not given here is left to ``spark-submit`` and the cluster's defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply those job settings that the session has no value of its own for."""
-    _set_missing(spark, JOB_SETTINGS)
+    _set_missing(spark, JOB_SETTINGS | _sizing(spark))
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's tasks run on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session has no value of its own for."""
@@ -36,6 +48,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    """Spark's 200 shuffle partitions are too many for one machine and too few for a large cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        return {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        # On one machine it is faster to list folders directly than to start a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }
+
+
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:

@@ -11,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import as_utc, parse_instant
+from forgelake.functions.times import as_utc
 from forgelake.sources import files
 
-# The date and the unpadded hour in an archive's name.
-ARCHIVE_NAME = r"(\d{4}-\d{2}-\d{2})-(1?\d|2[0-3])\.json\.gz"
+# An archive's name: a date and an unpadded hour.
+ARCHIVE_NAME = r"\A\d{4}-\d{2}-\d{2}-(1?\d|2[0-3])\.json\.gz\z"
 
 MAX_LINES_PER_FILE = 1_000_000
 
@@ -31,8 +31,9 @@ def archive_name(hour: datetime) -> str:
 
 def archive_hour(file_name: Column | str) -> Column:
     """The start of the hour that an archive's name gives, or null. The names themselves do not sort by time."""
-    date, hour = (F.regexp_extract(file_name, rf"\A{ARCHIVE_NAME}\z", group) for group in (1, 2))
-    return parse_instant(F.concat(date, F.lit("T"), F.lpad(hour, 2, "0"), F.lit(":00:00Z")))
+    date_and_hour = F.overlay(F.substring_index(file_name, ".", 1), F.lit("T"), len("YYYY-MM-DD-"))
+    start = F.try_to_timestamp(F.concat(date_and_hour, F.lit(":00:00Z")))
+    return F.when(F.regexp_like(file_name, F.lit(ARCHIVE_NAME)), start)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str] | None = None) -> DataFrame:
-    """``file_name``, ``line_seq`` and ``line`` for every line of the archives below ``folder``, or of the named ones."""
+    """``file_name``, ``line_seq`` and ``line`` of the archives below ``folder``. Given names, no other is opened."""
     lines = _with_origin(spark.read.options(**_READ_OPTIONS).text(folder))
     return number_lines(lines if file_names is None else lines.where(F.col("file_name").isin(list(file_names))))
 
@@ -110,10 +111,10 @@ def _write_archives(lines: DataFrame, folder: str, mode: str, max_lines_per_file
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    part = F.regexp_extract("_metadata.file_name", r"\Apart-(\d+)", 1).try_cast("int")
-    return text.select(
-        _name_in(F.col("_metadata.file_path")).alias("file_name"), part.alias("part"), F.col("value").alias("line")
-    )
+    """Add the archive that each line is from, and the number of the part if Spark wrote the file."""
+    name = F.col("_metadata.file_name")
+    part = F.when(name.startswith("part-"), F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int"))
+    return text.select(_name_in(F.col("_metadata.file_path")), part, "value").toDF("file_name", "part", "line")
 
 
 def _name_in(path: Column) -> Column:

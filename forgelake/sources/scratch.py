@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.errors import LakeError
+from forgelake.session import is_local
 from forgelake.sources import files
 
 
@@ -16,7 +17,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="forgelake-"))
     return context.getCheckpointDir()
@@ -50,6 +51,17 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back: computed once, with no lineage, and with a size the optimizer knows."""
-        path = self.path(f"step-{next(self._steps)}")
-        rows.write.parquet(path)
+        return self._round_trip(rows, self._next_path())
+
+    def save_measured(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`save`, with the bytes written. Values are stored as they are, so that is their true size."""
+        path = self._next_path()
+        saved = self._round_trip(rows, path, {"compression": "none", "parquet.enable.dictionary": "false"})
+        return saved, files.total_bytes(self.spark, path)
+
+    def _next_path(self) -> str:
+        return self.path(f"step-{next(self._steps)}")
+
+    def _round_trip(self, rows: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
+        rows.write.options(**options or {}).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

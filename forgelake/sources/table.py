@@ -3,6 +3,8 @@
 The files are plain Hive-style Parquet that any engine can read; ``_table.json`` beside them holds the schema and a
 few properties. Rows change only through Spark's own append and partition overwrite. These are not atomic across
 partitions, so a table has one writer at a time and a reader may fail while a partition is being replaced.
+
+A partition is named by its *label*, the JSON text of its values. Labels are all that is ever collected.
 """
 
 import json
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from forgelake.errors import TableNotFound
+from forgelake.functions.events import PUSH, is_event
 from forgelake.operators.evolution import check_evolution, conform, reconcile_schemas
 from forgelake.operators.mutations import Changes
 from forgelake.schema import LONG, TEXT, record
@@ -23,6 +26,9 @@ from forgelake.sources import files
 
 DESCRIPTOR = "_table.json"
 
+_FILE_LISTING = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
+_PUSH_SALTS = 8
+
 
 @dataclass(frozen=True)
 class Impact:
@@ -36,15 +42,15 @@ class Impact:
     emptied: list[str]
 
 
+@dataclass
 class Table:
     """A saved table. Get one from :meth:`create`, :meth:`save` or :meth:`open`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str], properties: dict):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = tuple(partition_by)
-        self.properties = properties
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: list[str]
+    properties: dict
 
     @classmethod
     def create(
@@ -54,7 +60,7 @@ class Table:
         if not partition_by or not set(partition_by) < set(schema.names):
             raise ValueError(f"partition_by must name some, but not all, of the columns {schema.names}")
         files.require_unused(spark, path)
-        table = cls(spark, path, schema.toNullable(), partition_by, properties)
+        table = cls(spark, path, schema.toNullable(), list(partition_by), properties)
         table._describe()
         return table
 
@@ -113,17 +119,21 @@ class Table:
 
     def data_files(self) -> DataFrame:
         """``path``, ``length``, ``modificationTime`` and partition columns of every data file, none being opened."""
-        listing = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
-        schema = StructType(listing.fields + [self.schema[name] for name in self.partition_by])
+        schema = StructType(_FILE_LISTING.fields + [self.schema[name] for name in self.partition_by])
         return self.spark.read.format("binaryFile").schema(schema).load(self.path).drop("content")
 
     def partition_label(self) -> Column:
-        """A row's partition values as JSON text. A filter on it prunes partitions, the null partition included."""
-        return F.to_json(F.struct(*[_folder_value(name).alias(name) for name in self.partition_by]))
+        """The label of a row's partition. A filter on it prunes partitions, the null partition included."""
+        return F.to_json(F.struct(*self._folder_values()))
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` arranged for writing: small partitions gathered in one task each, large ones split over many."""
-        return rows.hint("rebalance", *self.partition_by)
+    def labels_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the partitions that ``rows`` fall in."""
+        partitions = rows.select(*self._folder_values()).distinct()
+        return [label for (label,) in partitions.select(self.partition_label()).collect()]
+
+    def within(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` that fall in the partitions with these labels."""
+        return rows.where(self.partition_label().isin(*labels))
 
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add ``rows`` as new files. If they are ``arranged`` already, each task writes the rows it has."""
@@ -138,21 +148,30 @@ class Table:
 
     def merge_partitions(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` fall in, as ``combine(their stored rows, rows)``."""
-        labels = [row[0] for row in rows.select(*self.partition_by).distinct().select(self.partition_label()).collect()]
-        if labels:
+        if labels := self.labels_of(rows):
             self.overwrite_partitions(combine(self.within(self.read(), labels), rows))
 
-    def within(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` that fall in the partitions with these labels."""
-        return rows.where(self.partition_label().isin(*labels))
+    def empty_partitions(self, labels: Sequence[str]) -> None:
+        """Overwrite partitions with no rows. Each is named, since a dynamic overwrite skips those it has no row for."""
+        if not labels:
+            return
+        view = f"forgelake_{uuid.uuid4().hex}"
+        partition = ", ".join(f"`{name}` = :value{place}" for place, name in enumerate(self.partition_by))
+        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
+        self._scan().createTempView(view)
+        try:
+            for label in labels:
+                values = {f"value{place}": json.loads(label).get(name) for place, name in enumerate(self.partition_by)}
+                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} WHERE false", values)
+        finally:
+            self.spark.catalog.dropTempView(view)
 
     def impact(self, changes: Changes) -> Impact:
         """Count what ``changes`` do to each partition, reading only the columns that decide it."""
         parts = {"removed": changes.removed, "updated": changes.updated, "inserted": changes.inserted}
+        partition = self._folder_values()
         tagged = [
-            rows.select(*[_folder_value(name).alias(name) for name in self.partition_by], F.lit(part).alias("_part"))
-            for part, rows in parts.items()
-            if rows is not None
+            rows.select(*partition, F.lit(part).alias("_part")) for part, rows in parts.items() if rows is not None
         ]
         tally = (
             reduce(DataFrame.union, tagged)
@@ -177,16 +196,15 @@ class Table:
         """
         impact = impact or self.impact(changes)
         if impact.extended:
-            self.append(self.within(changes.inserted, impact.extended))
+            self.append(self.within(changes.inserted, impact.extended) if impact.rewritten else changes.inserted)
         if impact.rewritten:
             is_affected = F.col("_partition").isin(impact.rewritten + impact.emptied)
             rows = conform(changes.remaining.where(is_affected), self.schema)
             if changes.inserted is not None:
                 arrivals = conform(self.within(changes.inserted, impact.rewritten), self.schema)
-                rows = rows.union(arrivals if changes.shuffled else self.balanced(arrivals))
+                rows = rows.union(arrivals if changes.shuffled else self._balanced(arrivals))
             self.overwrite_partitions(rows, arranged=not changes.shuffled)
-        if impact.emptied:
-            self._overwrite_with_no_rows(impact.emptied)
+        self.empty_partitions(impact.emptied)
         return impact
 
     def _holding_exactly(self, row_counts: dict[str, int]) -> set[str]:
@@ -194,34 +212,32 @@ class Table:
         if not row_counts:
             return set()
         sizes = self.within(self.read(), list(row_counts)).groupBy(*self.partition_by).count()
-        return {label for label, size in sizes.select(self.partition_label(), "count").collect() if size == row_counts[label]}
+        labelled = sizes.select(self.partition_label(), "count").collect()
+        return {label for label, size in labelled if size == row_counts[label]}
 
-    def _overwrite_with_no_rows(self, labels: Sequence[str]) -> None:
-        """A dynamic overwrite skips a partition that has no row left, so each of these is overwritten by name."""
-        view = f"forgelake_{uuid.uuid4().hex}"
-        partition = ", ".join(f"`{name}` = :value{place}" for place, name in enumerate(self.partition_by))
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
-        self._scan().createTempView(view)
-        try:
-            for label in labels:
-                values = {f"value{place}": json.loads(label).get(name) for place, name in enumerate(self.partition_by)}
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} WHERE false", values)
-        finally:
-            self.spark.catalog.dropTempView(view)
+    def _folder_values(self) -> list[Column]:
+        """The partition values as their folders hold them: as text, with null and empty text being the same."""
+        return [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in self.partition_by]
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged for writing: small partitions gathered in one task each, large ones split over many.
+
+        Spark splits a partition only by size, and never what a single task contributed to it. Pushes are most of the
+        feed, so where they all share one partition they are salted too, and no one task is left to write them.
+        """
+        if self.partition_by != ["type"] or "created_at" not in self.schema.names:
+            return rows.hint("rebalance", *self.partition_by)
+        salt = F.when(is_event(PUSH), F.pmod(F.hash("created_at"), _PUSH_SALTS))
+        return rows.withColumn("_salt", salt).hint("rebalance", "type", "_salt").drop("_salt")
+
     def _write(self, rows: DataFrame, mode: str, arranged: bool) -> None:
         rows = conform(rows, self.schema)
-        writer = (rows if arranged else self.balanced(rows)).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = (rows if arranged else self._balanced(rows)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode, self.partition_by)
 
     def _describe(self) -> None:
         contents = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "properties": self.properties}
         files.write_json(self.spark, files.join(self.path, DESCRIPTOR), contents)
-
-
-def _folder_value(column: str) -> Column:
-    """A partition value as its folder holds it: as text, with null and empty text being the same."""
-    return F.nullif(F.col(column).cast("string"), F.lit(""))

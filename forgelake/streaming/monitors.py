@@ -72,9 +72,10 @@ def quality_by_hour(
         F.count_if("is_blank").alias("blank_ids"),
         F.count("id").alias("ids"),
         F.max("created_at").alias("max_created_at"),
-    ).withColumns({"batch_rows": F.col("deliveries"), "duplicate_ids": F.col("ids") - F.col("distinct_ids")})
+    )
+    measures = {"batch_rows": F.col("deliveries"), "duplicate_ids": F.col("ids") - F.col("distinct_ids")}
     hour_end = F.col("window.end")
-    report = totals.select(
+    report = totals.withColumns(measures).select(
         F.col("window.start").alias("hour_start"),
         "deliveries",
         "blank_ids",
@@ -93,17 +94,21 @@ def pull_request_states(deliveries: DataFrame, path: str, run: Run) -> DataFrame
     The table at ``path`` is a feed for consumers: each ``batch_id`` holds the pull requests that the batch touched.
     """
     steps = pull_request_steps(deliveries).select("pull_request_id", "action", "event_time", "arrival_seq", "repo")
-    states = _running_totals(
+    totals = _running_totals(
         steps,
         ["pull_request_id"],
         {"reopenings": F.unix_micros(time_of("reopened")).cast("string")},
         last_step("arrival_seq").alias("last"),
         F.min(time_of("opened")).alias("opened_at"),
-    ).select(
-        "pull_request_id", "last.repo_name", "last.state", F.col("last.event_time").alias("changed_at"), "opened_at", "reopenings"
     )
+    changed_at = F.col("last.event_time").alias("changed_at")
+    states = totals.select("pull_request_id", "last.repo_name", "last.state", changed_at, "opened_at", "reopenings")
     feed = Table.open_or_create(deliveries.sparkSession, path, extended(states.schema, batch_id=LONG), ["batch_id"])
-    run.consume(states, lambda batch, batch_id: feed.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), arranged=True))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        feed.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), arranged=True)
+
+    run.consume(states, emit)
     return latest_per_key(feed.read(), RecordKey(("pull_request_id",), ("batch_id",), required=None)).drop("batch_id")
 
 
@@ -111,12 +116,15 @@ def _watermarked(rows: DataFrame, time: str, lateness: timedelta | None) -> Data
     return rows if lateness is None else rows.withWatermark(time, f"{int(lateness.total_seconds())} seconds")
 
 
-def _running_totals(rows: DataFrame, keys: Sequence[str], distinct: Mapping[str, Column], *measures: Column) -> DataFrame:
+def _running_totals(
+    rows: DataFrame, keys: Sequence[str], distinct: Mapping[str, Column], *measures: Column
+) -> DataFrame:
     """Per ``keys``: the ``deliveries``, further ``measures``, and exact counts of the ``distinct`` non-null texts.
 
     Streams have no distinct aggregates. Instead, each value's first sighting passes a stateful deduplication and is
-    counted beside the rows themselves, so state is spread by value and no group holds a set. The sightings are null in
-    all other columns, which the measures must therefore ignore.
+    counted beside the rows themselves, so state is spread by value and no group holds a set. Copies of one value do
+    meet in one task, but no more of them than the bound on a batch's size admits. The sightings are null in all other
+    columns, which the measures must therefore ignore.
     """
     labelled = [part for name, value in distinct.items() for part in (F.lit(name), value)]
     values = rows.select(*keys, F.stack(F.lit(len(distinct)), *labelled).alias("_counter", "_value"))
@@ -140,7 +148,8 @@ def _keep_saved(
     key = RecordKey((time, *labels), version=("_is_new",), required=None)
 
     def replace(saved: DataFrame, changed: DataFrame) -> DataFrame:
-        return prune(latest_per_key(saved.unionByName(changed.withColumn("_is_new", F.lit(True)), allowMissingColumns=True), key))
+        versions = saved.unionByName(changed.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+        return prune(latest_per_key(versions, key))
 
     def save(batch: DataFrame, _: int) -> None:
         with Scratch(table.spark) as scratch:

@@ -1,8 +1,11 @@
 """A downstream copy of an event table, kept in step by consuming its change log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelake.functions.times import event_time, utc_date
 from forgelake.operators.changelog import CHANGE_KEY, DELETE
 from forgelake.operators.mutations import upsert
 from forgelake.sources.scratch import Scratch
@@ -10,13 +13,15 @@ from forgelake.sources.table import Table
 from forgelake.streaming.runner import Run
 
 
-def replicate(changes: DataFrame, path: str, run: Run) -> DataFrame:
-    """Apply a stream of changes to the replica at ``path``, and return its rows.
+def replicate(changes: DataFrame, path: str, run: Run, layout: Sequence[str] = ("type", "event_date")) -> DataFrame:
+    """Apply a stream of changes to the replica at ``path``, partitioned by the ``layout`` columns, and return its rows.
 
     The replica keeps each id's newest change, a delete too. An older write that arrives late therefore loses against
-    the delete, and neither the order of arrival nor a replayed batch can change the outcome.
+    the delete, and neither the order of arrival nor a replayed batch can change the outcome. A batch rewrites only the
+    partitions in which it replaces a row.
     """
-    replica = Table.open_or_create(changes.sparkSession, path, changes.schema, ["type"])
+    changes = changes.withColumn("event_date", utc_date(event_time()))
+    replica = Table.open_or_create(changes.sparkSession, path, changes.schema, layout)
 
     def apply(batch: DataFrame, _: int) -> None:
         with Scratch(replica.spark) as scratch:

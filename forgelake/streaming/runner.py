@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forgelake.session import default_settings
@@ -22,7 +22,9 @@ STATE_SETTINGS = {
 _POLL_SECONDS = 0.05
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder``. A batch is at least one file, however large."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
@@ -36,7 +38,8 @@ class Run:
 
     def consume(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of new or updated rows to ``handle``. After a crash the last batch may be passed again."""
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint).foreachBatch(handle)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         with default_settings(stream.sparkSession, STATE_SETTINGS):
             if self.max_batches is None:
                 writer.trigger(availableNow=True).start().awaitTermination()
@@ -52,7 +55,7 @@ def _run_one_batch(writer: DataStreamWriter) -> bool:
     The once-only trigger ignores the bound on a batch's size. A timed trigger respects it and fires at once, so the
     query is given one that never fires again, and is stopped while it waits.
     """
-    query: StreamingQuery = writer.trigger(processingTime="100000 days").start()
+    query = writer.trigger(processingTime="100000 days").start()
     try:
         while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
             pass
