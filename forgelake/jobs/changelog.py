@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.errors import CommitNotRetained
+from forgelake.errors import CommitNotRetained, CommitOutOfOrder
 from forgelake.functions.times import commit_stamp
 from forgelake.operators import changelog
 from forgelake.operators.erasure import Subjects
@@ -22,8 +22,11 @@ class ChangeLog:
 
     @classmethod
     def save(cls, changes: DataFrame, path: str) -> "ChangeLog":
-        """Create a log that holds ``changes``."""
-        return cls(Table.save(changes, path, partition_by=["commit_time"]))
+        """Save whole commits to the log at ``path``, which is created if need be. A commit sent again is replaced."""
+        table = Table.open_or_create(changes.sparkSession, path, changes.schema, ["commit_time"])
+        table.make_room_for(changes.schema)
+        table.overwrite_partitions(changes)
+        return cls(table)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ChangeLog":
@@ -48,6 +51,11 @@ class ChangeLog:
         self._require_retained(commit_time)
         return changelog.as_of(self.read(), commit_time)
 
+    def net_changes(self, since: str, scratch: Scratch, until: str | None = None) -> DataFrame:
+        """What changed since a retained moment; see :func:`forgelake.operators.changelog.net_changes`."""
+        self._require_retained(since)
+        return changelog.net_changes(self.read(), since, scratch, until)
+
     def retain_commits(self, commits: int = 5) -> int:
         """Keep only what the last ``commits`` commits need, and return the number of changes dropped."""
         return self._retain_since(self.nth_newest_commit(commits))
@@ -70,6 +78,8 @@ class ChangeLog:
         Running it again under the same stamp replaces that commit.
         """
         self._require_retained(target)
+        if commit_time < (newest := self.nth_newest_commit(1)):
+            raise CommitOutOfOrder(f"commit {commit_time} does not follow the log's last, {newest}")
         log = self.read().where(F.col("commit_time") != commit_time)
         next_seq = log.agg(F.max("change_seq") + 1).scalar() + F.monotonically_increasing_id()
         with Scratch(self.table.spark) as scratch:

@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.errors import NothingToCommit
 from forgelake.jobs.ingest import Intake
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.sources import archives
 
 
-def rebuild(
+def rebuild_from_archives(
     spark: SparkSession,
     raw_folder: str,
     path: str,
@@ -22,9 +23,11 @@ def rebuild(
 
     ``convert`` must keep ``id``, ``type``, ``created_at`` and ``line_seq``. The old entry under the settings' catalog
     name serves readers until the new table is complete; then it is dropped, if there is one, and made anew. Neither
-    the archives nor the old table's files are touched.
+    the archives nor the old table's files are touched, and archives without any event replace nothing.
     """
-    with intake.events_of(archives.read_lines(spark, raw_folder), commit_time) as (events, _):
+    with intake.events_of(archives.read_lines(spark, raw_folder), commit_time) as (events, accepted):
+        if not accepted:
+            raise NothingToCommit(f"there is no event to rebuild from in {raw_folder}")
         converted = convert(events)
         store = EventStore.create(spark, path, settings, converted.drop("line_seq").schema)
         store.upsert(converted, commit_time, arrival=["line_seq"])

@@ -4,19 +4,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
+from pyspark.sql.types import DateType
 
 from forgelake.errors import CommitNotRetained, LakeError
 from forgelake.functions.times import event_time, hour_start, utc_date
 from forgelake.jobs.store import EventStore
 from forgelake.operators.mutations import Changes
-from forgelake.schema import LONG, TEXT, record
+from forgelake.schema import LONG, TEXT, TIME, record
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = record(hour_start=TimestampType(), type=TEXT, events=LONG, month=DateType())
+_SCHEMA = record(hour_start=TIME, type=TEXT, events=LONG, month=DateType())
 
 
 class HourlyRollup:

@@ -97,6 +97,11 @@ class EventStore:
         """The table saved at ``path``."""
         return cls(Table.open(spark, path))
 
+    @property
+    def event_schema(self) -> StructType:
+        """The declared schema of the events, without the table's own bookkeeping columns."""
+        return StructType([field for field in self.table.schema if field.name not in BOOKKEEPING])
+
     @property
     def recent_commits(self) -> list[str]:
         """The stamps of the last ``retain_commits`` finished commits, oldest first. Pure deletes are among them."""

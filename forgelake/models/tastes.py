@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from forgelake.functions.events import FORK, STAR, is_person
 from forgelake.functions.times import event_time
 from forgelake.operators.joins import skew_tolerant
-from forgelake.operators.ranking import leaders_per_group, places_per_group
+from forgelake.operators.ranges import places_per_group
+from forgelake.operators.ranking import leaders_per_group
 from forgelake.sources.scratch import Scratch
 
 POPULARITY_WEIGHT = 0.6

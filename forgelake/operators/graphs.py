@@ -75,28 +75,23 @@ def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping:
     return spread.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(handouts), "step")).alias("score"))
 
 
-def forest_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
-    """``node``, ``root`` and ``depth`` in a forest given as ``node`` and ``parent``, which is null for a root.
+def forest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``root`` and ``depth`` of each ``node`` that ``links`` give a ``parent``, at some ``distance``.
 
-    Each iteration replaces a node's known ancestor by that one's own, doubling the distance covered, so a chain of
-    any length takes logarithmically many. Nodes that have reached their root are not written again.
+    Each iteration replaces a node's known ancestor by that one's own, doubling the links covered, so a chain of any
+    length takes logarithmically many. Nodes that have reached their root are not written again.
     """
-    is_root = F.isnull("parent")
-    pending = parents.select(
-        "node",
-        F.coalesce("parent", "node").alias("root"),
-        (~is_root).cast("long").alias("depth"),
-        is_root.alias("done"),
-    )
-    finished = []
+    pending, finished = links.select("node", "parent", "distance", F.lit(False).alias("done")), []
     while True:
         saved = scratch.save(pending)
         unfinished = saved.where(~F.col("done")).drop("done")
-        known = reduce(DataFrame.union, [*finished, saved])
+        known = reduce(DataFrame.union, finished, saved)
         if unfinished.isEmpty():
-            return known.drop("done")
+            return known.drop("done").toDF("node", "root", "depth")
         finished.append(saved.where("done"))
-        ancestors = known.toDF("root", "further", "distance", "done")
-        pending = unfinished.join(ancestors, "root").select(
-            "node", F.col("further").alias("root"), (F.col("depth") + F.col("distance")).alias("depth"), "done"
+        pending = unfinished.join(known.toDF("parent", "ancestor", "further", "done"), "parent", "left").select(
+            "node",
+            F.coalesce("ancestor", "parent").alias("parent"),
+            (F.col("distance") + F.zeroifnull("further")).alias("distance"),
+            F.coalesce("done", F.lit(True)).alias("done"),
         )

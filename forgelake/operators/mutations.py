@@ -109,7 +109,7 @@ def upsert(
     stored_rank = _stored_rank(key, stored_order)
     # One row per key on both sides, with the stored row that survives it, or null if the incoming row wins.
     contests = save_lookup(
-        current.join(save_lookup(offers, scratch).side, same_key)
+        current.join(offers, same_key)
         .groupBy("_key")
         .agg(F.max(F.when(key.age_order() > F.col("_offer"), stored_rank)).alias("_survivor")),
         scratch,

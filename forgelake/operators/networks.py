@@ -1,12 +1,13 @@
 """The graphs hidden in the feed: shared contributors, endorsements and chains of pushes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import FORK, PULL_REQUEST, PUSH, STAR, is_event, is_person
 from forgelake.functions.times import event_time
 from forgelake.operators.graphs import connected_components, forest_roots, page_rank
-from forgelake.operators.joins import latest_earlier, skew_tolerant
+from forgelake.operators.joins import skew_tolerant
+from forgelake.operators.ranges import RANGE, in_even_ranges, latest_earlier
 from forgelake.sources.scratch import Scratch
 
 
@@ -69,14 +70,41 @@ def push_chains(events: DataFrame, scratch: Scratch, sequence: str = "row_seq")
         "payload.before",
         event_time().alias("time"),
     )
-    pushes = pushes.dropna(subset=["repo_id", "ref", "head", "time"])
+    runs = _straight_runs(_with_parents(pushes.dropna(subset=["repo_id", "ref", "head", "time"]), scratch), scratch)
+    followed = runs.select(F.col("node").alias("parent"), F.col("run").alias("parent_run"), "offset")
+    links = runs.where(F.col("offset") == 0).select("node", "parent").join(followed, "parent")
+    links = links.select("node", F.col("parent_run").alias("parent"), (F.col("offset") + 1).alias("distance"))
+    return runs.join(forest_roots(links, scratch).withColumnRenamed("node", "run"), "run", "left").select(
+        F.col("node").alias(sequence),
+        "repo_id",
+        "ref",
+        F.coalesce("root", "run").alias("root_seq"),
+        (F.zeroifnull("depth") + F.col("offset")).alias("depth"),
+    )
+
 
-    # A push first asks who made its starting commit, then offers itself as the maker of its head.
+def _with_parents(pushes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each push with its ``parent``. A push first asks who made its starting commit, then offers its own head."""
     ask = F.struct(F.col("before").alias("sha"), F.lit(None).cast(pushes.schema["node"].dataType).alias("offer"))
     offer = F.struct(F.col("head").alias("sha"), F.col("node").alias("offer"))
     moves = pushes.select("node", "repo_id", "ref", "time", F.inline(F.array(ask, offer)))
     answered = latest_earlier(moves, ["repo_id", "ref", "sha"], ["time", "node", "offer"], "offer", scratch)
-    asked = answered.where(F.isnull("offer"))
-    roots = forest_roots(asked.select("node", F.col("earlier").alias("parent")), scratch)
-    chains = asked.join(roots, "node").select("node", "repo_id", "ref", "root", "depth")
-    return chains.withColumnsRenamed({"node": sequence, "root": "root_seq"})
+    return answered.where(F.isnull("offer")).select("node", "repo_id", "ref", "time", F.col("earlier").alias("parent"))
+
+
+def _straight_runs(pushes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each push its ``run``, named after the run's first push, and its ``offset`` from that one.
+
+    In a run every push follows the one just before it on the branch. Nearly all do, so this one pass leaves only the
+    few links between runs to be followed by iteration. Runs also end with their range, which bounds their length.
+    """
+    in_order = Window.partitionBy(RANGE, "repo_id", "ref").orderBy("time", "node")
+    start = F.last(F.when(~F.col("continues"), F.struct("node", "place")), ignorenulls=True).over(in_order)
+    return scratch.save(
+        in_even_ranges(pushes, "repo_id", "ref", "time", "node")
+        .withColumn("place", F.row_number().over(in_order).cast("long"))
+        .withColumn("continues", F.coalesce(F.col("parent") == F.lag("node").over(in_order), F.lit(False)))
+        .withColumn("start", start)
+        .withColumns({"run": F.col("start.node"), "offset": F.col("place") - F.col("start.place")})
+        .select("node", "repo_id", "ref", "parent", "run", "offset")
+    )

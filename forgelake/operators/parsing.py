@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFram
         F.when(fits, ACCEPTED)
         .when(is_blank("line"), BLANK)
         .when(~_is_one_json_value("line"), NOT_JSON)
-        .when(~_opens_object("line"), NOT_OBJECT)
+        .when(~F.col("line").rlike(r"\A\s*\{"), NOT_OBJECT)
         .otherwise(WRONG_TYPE)
     )
     return lines.withColumns({"status": status, "event": F.when(fits, event.dropFields(_END_FIELD))}).drop("_parsed")
@@ -52,22 +52,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("line_seq", "file_name", F.col("status").alias("reason"), "line")
 
 
-def is_json_object(line: str) -> Column:
-    """Whether a line is exactly one JSON object, whatever its fields."""
-    return _opens_object(line) & _is_one_json_value(line)
+def with_documents(lines: DataFrame) -> DataFrame:
+    """Add to each ``line`` its ``document``, a variant with all that it holds; null unless it is one JSON value."""
+    is_whole = F.try_variant_get("document", f"$.values[1].{_END_FIELD}", "boolean")
+    parsed = lines.withColumn("document", F.try_parse_json(_before_marker("line")))
+    return parsed.withColumn("document", F.when(is_whole, F.try_variant_get("document", "$.values[0]", "variant")))
 
 
-def _opens_object(line: str) -> Column:
-    return F.col(line).rlike(r"\A\s*\{")
+def _before_marker(line: str) -> Column:
+    """A line as the first of two array elements, the second being a marker.
 
+    Spark's JSON parsers stop after one value. They only reach the marker if nothing else follows that value.
+    """
+    return F.concat(F.lit('{"values":['), line, F.lit(f",{_END_MARKER}]}}"))
 
-def _parse_to_end(line: str, value_type: DataType) -> Column:
-    """Parse a line as the first of two array elements, the second being a marker.
 
-    Spark's JSON parser stops after one value. It only reaches the marker if nothing else follows that value.
-    """
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit(f",{_END_MARKER}]}}"))
-    return F.from_json(wrapped, record(values=ArrayType(value_type), error=TEXT), _STRICT_JSON)
+def _parse_to_end(line: str, value_type: DataType) -> Column:
+    return F.from_json(_before_marker(line), record(values=ArrayType(value_type), error=TEXT), _STRICT_JSON)
 
 
 def _is_one_json_value(line: str) -> Column:

@@ -10,7 +10,7 @@ from forgelake.functions.events import is_blank
 from forgelake.functions.ratios import percent
 from forgelake.functions.times import event_time, hour_start, seconds_between, utc_date
 from forgelake.operators.landing import PUBLISHING_LAG
-from forgelake.operators.parsing import ACCEPTED, BLANK, REJECTED, is_json_object, parse_lines
+from forgelake.operators.parsing import ACCEPTED, BLANK, REJECTED, parse_lines, with_documents
 from forgelake.schema import EVENT_SCHEMA, leaf_paths, records
 from forgelake.session import default_settings
 from forgelake.sources.archives import archive_hour
@@ -52,12 +52,16 @@ def schema_drift(lines: DataFrame, scratch: Scratch, schema: StructType = EVENT_
     The keys of each line and of each declared record in it are examined, whether or not the line fits the schema.
     Nothing inside an undeclared value is.
     """
+    # JSON allows a key to repeat, but the variant parser only does if this is set while it is planned and run.
+    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return scratch.save(_undeclared_fields(with_documents(lines), schema))
+
+
+def _undeclared_fields(documents: DataFrame, schema: StructType) -> DataFrame:
     per_record = [_undeclared_keys(prefix, declared) for prefix, declared in records(schema).items()]
     undeclared = F.flatten(F.array_compact(F.array(*per_record)))
-    report = (
-        lines.where(is_json_object("line"))
-        .select("line_seq", "file_name", F.try_parse_json("line").alias("document"))
-        .select("line_seq", "file_name", F.inline(undeclared))
+    return (
+        documents.select("line_seq", "file_name", F.inline(undeclared))
         .groupBy("field_path", "file_name")
         .agg(F.count("*").alias("lines"), F.count_if("is_null").alias("nulls"), F.min("line_seq").alias("first_line"))
         .groupBy("field_path")
@@ -67,9 +71,6 @@ def schema_drift(lines: DataFrame, scratch: Scratch, schema: StructType = EVENT_
             F.min_by("file_name", "first_line").alias("first_file"),
         )
     )
-    # JSON allows a key to repeat, but the variant parser only does while this is set.
-    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return scratch.save(report)
 
 
 def _undeclared_keys(prefix: str, declared: StructType) -> Column:

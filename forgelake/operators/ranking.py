@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.sources.scratch import Scratch
-
 
 def ranked(rows: DataFrame, *order: Column, limit: int | None = None) -> DataFrame:
     """``rows`` in ``order``, with a leading ``place`` from 1.
@@ -25,23 +23,3 @@ def leaders_per_group(rows: DataFrame, group: str, *order: Column, limit: int) -
     """The first ``limit`` rows of each ``group``, with their ``place``. Tasks drop the others before the shuffle."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
-
-
-def places_per_group(rows: DataFrame, group: str, *order: Column, scratch: Scratch) -> DataFrame:
-    """All ``rows`` with their ``place`` in their ``group``, for a few groups that are each too large for one task.
-
-    The rows are cut into even ranges of the order and numbered inside each, counting on from the ranges before.
-    """
-    numbered = scratch.save(
-        rows.repartitionByRange(group, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("place", F.row_number().over(Window.partitionBy("_range", group).orderBy(*order)))
-    )
-    before = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
-    # There are no more offsets than shuffle partitions and groups together.
-    offsets = numbered.groupBy("_range", group).count().select("_range", group, before.alias("_offset"))
-    return (
-        numbered.join(F.broadcast(offsets), ["_range", group])
-        .withColumn("place", F.col("place") + F.col("_offset"))
-        .drop("_range", "_offset")
-    )

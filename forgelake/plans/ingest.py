@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forgelake.errors import NothingToCommit
 from forgelake.functions.times import commit_stamp, instant, utc_date
 from forgelake.jobs import ingest
-from forgelake.jobs.rebuild import rebuild
+from forgelake.jobs.rebuild import rebuild_from_archives
 from forgelake.jobs.store import EventStore
 from forgelake.operators import landing
 from forgelake.operators.landing import LoadWindow
@@ -186,11 +186,11 @@ def _to_slim_schema(events: DataFrame) -> DataFrame:
 
 def rebuild_after_breaking_change(spark: SparkSession, data_dir: str, commit_time: str = COMMIT) -> DataFrame:
     """Replace the registered event table by one rebuilt from the archives under a slimmer schema; read it by name."""
-    raw_folder = landed_archives(spark, data_dir)
+    raw_folder, new_path = landed_archives(spark, data_dir), working_path(spark, "rebuilt")
     with working_name(spark) as name:
         working_copy(spark, data_dir, catalog_name=name)
         settings = working_settings(spark, data_dir, "archive_lines", catalog_name=name)
-        rebuild(spark, raw_folder, working_path(spark, "rebuilt"), commit_time, settings, convert=_to_slim_schema)
+        rebuild_from_archives(spark, raw_folder, new_path, commit_time, settings, convert=_to_slim_schema)
         rebuilt = listing(spark.table(name), "id", "type", "is_public", "created_at", "actor_login", "repo_name", "org")
         return Scratch(spark).save(rebuilt)
 

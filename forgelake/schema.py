@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampType
 
 TEXT = StringType()
 LONG = LongType()
+TIME = TimestampType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -46,6 +47,15 @@ EVENT_SCHEMA = record(
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 
 
+def events_after(**leading: DataType) -> StructType:
+    """The event schema with other columns in front."""
+    return StructType(record(**leading).fields + EVENT_SCHEMA.fields)
+
+
+DELIVERY_SCHEMA = events_after(arrival_seq=LONG, received_at=TIME)
+CHANGE_SCHEMA = events_after(change_seq=LONG, commit_time=TEXT, op=TEXT)
+
+
 def extended(schema: StructType, **fields: DataType) -> StructType:
     """``schema`` followed by those of ``fields`` that it lacks."""
     return StructType(schema.fields + [field for field in record(**fields) if field.name not in schema.names])

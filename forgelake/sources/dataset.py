@@ -1,29 +1,21 @@
 """The input tables of the ready-made plans: one Parquet file or folder per table, side by side in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampType
 
-from forgelake.schema import EVENT_SCHEMA, LONG, TEXT, record
+from forgelake.schema import CHANGE_SCHEMA, DELIVERY_SCHEMA, LONG, TEXT, TIME, events_after, record
 from forgelake.session import configure
 from forgelake.sources import files
 
-_TIME = TimestampType()
-
-
-def _events_after(**leading) -> StructType:
-    return StructType(record(**leading).fields + EVENT_SCHEMA.fields)
-
-
 # Tables under an older or newer event schema are not listed: they are read with the schema they were written with.
 TABLE_SCHEMAS = {
-    "stored_events": _events_after(row_seq=LONG, commit_time=TEXT),
-    "incoming_events": _events_after(arrival_seq=LONG, received_at=_TIME),
-    "event_changes": _events_after(change_seq=LONG, commit_time=TEXT, op=TEXT),
+    "stored_events": events_after(row_seq=LONG, commit_time=TEXT),
+    "incoming_events": DELIVERY_SCHEMA,
+    "event_changes": CHANGE_SCHEMA,
     "archive_lines": record(line_seq=LONG, file_name=TEXT, line=TEXT),
-    "archive_files": record(file_name=TEXT, fetched_at=_TIME, size_bytes=LONG),
-    "erasure_requests": record(request_id=LONG, login=TEXT, requested_at=_TIME),
+    "archive_files": record(file_name=TEXT, fetched_at=TIME, size_bytes=LONG),
+    "erasure_requests": record(request_id=LONG, login=TEXT, requested_at=TIME),
     "delete_requests": record(id=TEXT, type=TEXT, created_at=TEXT),
-    "update_requests": record(request_id=LONG, id=TEXT, requested_at=_TIME, new_action=TEXT),
+    "update_requests": record(request_id=LONG, id=TEXT, requested_at=TIME, new_action=TEXT),
 }
 
 

@@ -15,18 +15,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType, TimestampType
+from pyspark.sql.types import BinaryType, StructType
 
 from forgelake.errors import TableNotFound
 from forgelake.functions.events import PUSH, is_event
 from forgelake.operators.evolution import check_evolution, conform, reconcile_schemas
 from forgelake.operators.mutations import Changes
-from forgelake.schema import LONG, TEXT, record
+from forgelake.schema import LONG, TEXT, TIME, record
 from forgelake.sources import files
 
 DESCRIPTOR = "_table.json"
 
-_FILE_LISTING = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
+_FILE_LISTING = record(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 _PUSH_SALTS = 8
 
 
@@ -118,8 +118,11 @@ class Table:
         return self.read(self.partition_label().alias("_partition"), position.alias("_position"))
 
     def data_files(self) -> DataFrame:
-        """``path``, ``length``, ``modificationTime`` and partition columns of every data file, none being opened."""
+        """``path``, ``length``, ``modificationTime`` and partition columns of every data file, from the listing."""
         schema = StructType(_FILE_LISTING.fields + [self.schema[name] for name in self.partition_by])
+        # Without a partition folder to go by, Spark's file source would look for those columns inside the files.
+        if (partitions := self._scan().select(*self.partition_by)).isEmpty():
+            return conform(partitions, schema).drop("content")
         return self.spark.read.format("binaryFile").schema(schema).load(self.path).drop("content")
 
     def partition_label(self) -> Column:

@@ -14,13 +14,12 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     """A local session. Its time zone is deliberately not UTC, and has a daylight-saving gap within the sample data."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
+        "spark.driver.memory": "6g",
+        # The tests are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("forgelake tests", "local[*]", settings)
@@ -34,6 +33,12 @@ def scratch(spark):
         yield folder
 
 
+@pytest.fixture
+def path(tmp_path) -> str:
+    """An unused path for a table."""
+    return str(tmp_path / "table")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every join take the way it takes when neither side is small."""
@@ -41,6 +46,13 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Run a test once with small sides broadcast, and once without."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     """The folder of a small dataset in which nulls, ties, repeats and hot keys are the rule."""

@@ -6,122 +6,178 @@ Everything in it is made up for the tests, the broken archive lines included.
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from forgelake.schema import EVENT_SCHEMA, LONG, TEXT, extended, record
 from forgelake.sources.dataset import TABLE_SCHEMAS
 
 IDS = [None, "", "  ", "\t", "\x0b", "7 ", "007"] + ["7"] * 40 + [str(number) for number in range(100, 180)]
-TYPES = [None, "", "pushevent", "a/b c=%", "007", "ForkEvent", "ReleaseEvent"] + 4 * [
-    "PushEvent", "PullRequestEvent", "IssuesEvent", "IssueCommentEvent", "WatchEvent",
-]
-LOGINS = ["", "ann", "Ann", "ann ", "x[bot]", "a[bot]z", "x[BOT]", "Copilot", "copilot", "web-flow", "a:b", "\U0001f600", "～"]
+COMMON_TYPES = ["PushEvent", "PullRequestEvent", "IssuesEvent", "IssueCommentEvent", "WatchEvent"]
+TYPES = [None, "", "pushevent", "a/b c=%", "007", "ForkEvent", "ReleaseEvent"] + 4 * COMMON_TYPES
+BOTS_AND_LOOKALIKES = ["x[bot]", "a[bot]z", "x[BOT]", "Copilot", "copilot", "web-flow"]
+LOGINS = ["", "ann", "Ann", "ann ", *BOTS_AND_LOOKALIKES, "a:b", "\U0001f600", "～"]
 UNREADABLE_TIMES = ["", "n/a", "2025-03-10", "2025-03-10T10:00:00", "2025-03-10 10:00:00Z", "2025-02-30T10:00:00Z"]
 ODD_TIMES = [
-    "1969-12-31T23:59:59.5Z", "2025-03-09T02:30:00Z", "2025-03-10T03:00:00+05:30", "2025-03-16T16:00:00-08:00",
-    "2025-03-16T23:59:59.999Z", "2025-03-23T01:00:00Z", "2025-03-30T00:30:00Z", "2031-01-01T00:00:00Z",
+    "1969-12-31T23:59:59.5Z",
+    "2025-03-09T02:30:00Z",
+    "2025-03-10T03:00:00+05:30",
+    "2025-03-16T16:00:00-08:00",
+    "2025-03-16T23:59:59.999Z",
+    "2025-03-23T01:00:00Z",
+    "2025-03-30T00:30:00Z",
+    "2031-01-01T00:00:00Z",
 ]
-TIMES = UNREADABLE_TIMES + ODD_TIMES + [f"2025-03-{day:02}T10:00:00Z" for day in range(8, 24)]
 SHAS = ["a", "a", "a", "b", "c", "d"]
 VALUES = {
     "id": IDS,
     "type": TYPES,
     "public": [True, False],
-    "created_at": TIMES,
+    "created_at": UNREADABLE_TIMES + ODD_TIMES + [f"2025-03-{day:02}T10:00:00Z" for day in range(8, 24)],
     "actor.login": LOGINS + ["busy"] * 12 + [f"user{number}" for number in range(12)],
     "repo.id": [1] * 10 + list(range(2, 22)),
     "repo.name": ["", "Ann/x"] + ["ann/x"] * 7 + [f"org/repo{number}" for number in range(12)],
     "org.login": ["", " ", "org", "Org"],
-    "payload.action": ["opened", "opened", "closed", "merged", "reopened", "Opened", "action", ""],
+    "payload.action": 2 * ["opened", "opened", "closed", "merged", "reopened"] + ["Opened", "action", ""],
     "payload.head": SHAS,
     "payload.before": SHAS,
     "payload.issue.id": [1] * 5 + list(range(2, 12)),
     "payload.pull_request.id": [1] * 5 + list(range(2, 12)),
-    "payload.comment.body": ["", 'two\n"lines"', "\U0001f600 é"],
+    "payload.comment.body": ["", 'two\n"lines"', "\U0001f600 é"],
+}
+OTHER_VALUES = {TEXT: ["main", "main", ""], LONG: [1, 2, 2**40], IntegerType(): [1, 2, 3]}
+
+# Lines that are not ordinary events, by what the parser must make of them.
+ODD_LINES = {
+    "blank": ["", " \t"],
+    "not_json": ["<html>", '{"id":"1"', '{"id":"1"} x', '{"id":"1"}{"id":"2"}', "{'id':'1'}"],
+    "not_object": ["null", "12", '"text"', "[]", '[{"id":"1"}]'],
+    "wrong_type": [
+        '{"public":"yes"}',
+        '{"org":"{\\"login\\":1,\\"more\\":2}","extra":null}',
+        '{"repo":{"id":1.5}}',
+        '{"payload":{"number":"3","issue":{"labels":[]}}}',
+        '{"actor":[]}',
+        '{"repo":{"id":9223372036854775808}}',
+    ],
+    "accepted": [
+        "{}",
+        ' { "id" : 7 , "ID" : 8 } ',
+        '{"id":true,"type":{"a": [1, 2]}}',
+        '{"delivery":{"id":1},"delivery":2}',
+    ],
 }
-BAD_LINES = [
-    "", " \t", "<html>", '{"id":"1"', '{"id":"1"} x', '{"id":"1"}{"id":"2"}', "{'id':'1'}", "null", "12", '"text"', "[]",
-    '[{"id":"1"}]', '{"public":"yes"}', '{"org":"{\\"login\\":1,\\"more\\":2}","extra":null}', '{"repo":{"id":1.5}}',
-    '{"payload":{"number":"3","issue":{"labels":[]}}}', '{"actor":[]}', '{"repo":{"id":9223372036854775808}}',
-]
-ODD_LINES = ["{}", ' { "id" : 7 , "ID" : 8 } ', '{"id":true,"type":{"a": [1, 2]}}', '{"delivery":{"id":1},"delivery":2}']
 FILE_NAMES = [f"2025-03-{day}-{hour}.json.gz" for day in (26, 28, 29) for hour in (2, 9, 10, 21, 22)]
 COMMITS = [f"202503{day}001500123" for day in range(17, 25)]
 
 
-def write_odd_dataset(folder: Path, seed: int = 0) -> None:
-    """Write all input tables of the plans to ``folder``."""
-    rng = random.Random(seed)
-
-    def value(path: str, kind):
-        if rng.random() < 0.06:
-            return None
-        if isinstance(kind, StructType):
-            return fields(kind, f"{path}.") if rng.random() > 0.04 else dict.fromkeys(kind.names)
-        return rng.choice(VALUES.get(path, ["main", "main", ""] if kind == TEXT else [1, 2, 2**40 if kind == LONG else 3]))
-
-    def fields(schema: StructType = EVENT_SCHEMA, prefix: str = "") -> dict:
-        return {field.name: value(prefix + field.name, field.dataType) for field in schema}
-
-    def moment() -> datetime:
-        return datetime(2025, 3, rng.randrange(9, 16), 10, tzinfo=UTC) + timedelta(seconds=rng.choice([0, 0.5, 10800, 10800.001]))
-
-    def write(name: str, rows: list[dict], schema: StructType | None = None) -> None:
-        rng.shuffle(rows)
-        table = pa.Table.from_pylist(rows, to_arrow_schema(schema or TABLE_SCHEMAS[name]))
-        pq.write_table(table, folder / f"{name}.parquet")
-
-    def with_repeats(rows: list[dict]) -> list[dict]:
-        return rows + rng.sample(rows, len(rows) // 8)
-
-    def stored(count: int, schema: StructType) -> list[dict]:
-        return [{**fields(schema), "row_seq": seq * 3, "commit_time": rng.choice(COMMITS)} for seq in range(count)]
-
-    def delivered(count: int, schema: StructType) -> list[dict]:
-        return with_repeats([{**fields(schema), "arrival_seq": seq, "received_at": moment()} for seq in range(count)])
-
-    write("stored_events", stored(600, EVENT_SCHEMA))
-    write("incoming_events", delivered(200, EVENT_SCHEMA))
-
-    narrowed = dict.fromkeys(["payload.number", "payload.issue.number", "payload.pull_request.number"], IntegerType())
-    absent = dict.fromkeys(["actor.display_login", "payload.repository_id", "payload.release", "payload.pull_request.head.sha"])
-    legacy = _retyped(TABLE_SCHEMAS["stored_events"], narrowed | absent)
-    write("legacy_events", stored(80, legacy), legacy)
-    payload = extended(EVENT_SCHEMA["payload"].dataType, reactions=record(total=LONG))
-    evolved = _retyped(TABLE_SCHEMAS["incoming_events"], {"actor.avatar_url": None, "payload": payload})
-    write("evolved_events", delivered(80, evolved), evolved)
-
-    bodies = [fields() for _ in range(4)] + [{"org": None}, {"org": {}}]
-    changes = [{**rng.choice(bodies), "id": rng.choice(IDS[1:]), "op": rng.choice("UUD")} for _ in range(400)]
-    write("event_changes", [{**row, "change_seq": seq, "commit_time": rng.choice(COMMITS)} for seq, row in enumerate(changes)])
-
-    lines = with_repeats([json.dumps(fields(), ensure_ascii=rng.random() < 0.5) for _ in range(200)] + BAD_LINES + ODD_LINES)
-    hours = sorted(rng.choice([len(FILE_NAMES) - 2, *rng.sample(range(len(FILE_NAMES)), 2)]) for _ in lines)
-    rng.shuffle(lines)
-    write("archive_lines", [{"line_seq": seq, "file_name": FILE_NAMES[hours[seq]], "line": line} for seq, line in enumerate(lines)])
-    names = 2 * FILE_NAMES + ["2025-03-29-05.json.gz", "2025-03-29-6.json.gz.tmp"]
-    sizes = [None, 0, 1023, 1024, 5000]
-    write("archive_files", [{"file_name": name, "fetched_at": moment(), "size_bytes": rng.choice(sizes)} for name in names])
-
-    logins = [None, "", "ann", "ann", "nobody", "user3", (bodies[0]["actor"] or {}).get("login")]
-    write("erasure_requests", [{"request_id": n, "login": login, "requested_at": moment()} for n, login in enumerate(logins)])
-    write("delete_requests", with_repeats([{"id": key} for key in rng.sample(IDS, 60)]))
-    corrections = [{"id": rng.choice(IDS), "requested_at": moment(), "new_action": rng.choice([None, "closed", ""])} for _ in range(90)]
-    write("update_requests", with_repeats([{**row, "request_id": n} for n, row in enumerate(corrections)]))
-
-
-def _retyped(schema: StructType, changes: dict, prefix: str = "") -> StructType:
+def retyped(schema: StructType, changes: dict[str, DataType | None], prefix: str = "") -> StructType:
     """``schema`` with the fields at some paths given another type, or left out where that is None."""
     fields = []
     for field in schema:
         kind = changes.get(prefix + field.name, field.dataType)
         if isinstance(kind, StructType):
-            kind = _retyped(kind, changes, f"{prefix}{field.name}.")
+            kind = retyped(kind, changes, f"{prefix}{field.name}.")
         if kind is not None:
             fields.append(StructField(field.name, kind))
     return StructType(fields)
+
+
+_NARROW = ["payload.number", "payload.issue.number", "payload.pull_request.number"]
+_ADDED_LATER = ["actor.display_login", "payload.repository_id", "payload.release", "payload.pull_request.head.sha"]
+_OLDER = dict.fromkeys(_NARROW, IntegerType()) | dict.fromkeys(_ADDED_LATER)
+_NEWER = {"actor.avatar_url": None, "payload": extended(EVENT_SCHEMA["payload"].dataType, reactions=record(total=LONG))}
+SCHEMAS = TABLE_SCHEMAS | {
+    "legacy_events": retyped(TABLE_SCHEMAS["stored_events"], _OLDER),
+    "evolved_events": retyped(TABLE_SCHEMAS["incoming_events"], _NEWER),
+}
+
+
+class _Dice(random.Random):
+    """Random rows for each kind of table."""
+
+    def value(self, path: str, kind: DataType):
+        if self.random() < 0.06:
+            return None
+        if isinstance(kind, StructType):
+            return self.fields(kind, f"{path}.") if self.random() > 0.04 else dict.fromkeys(kind.names)
+        return self.choice(VALUES.get(path) or OTHER_VALUES[kind])
+
+    def fields(self, schema: StructType = EVENT_SCHEMA, prefix: str = "") -> dict:
+        return {field.name: self.value(prefix + field.name, field.dataType) for field in schema}
+
+    def moment(self) -> datetime:
+        delay = timedelta(seconds=self.choice([0, 0.5, 10800, 10800.001]))
+        return datetime(2025, 3, self.randrange(9, 16), 10, tzinfo=UTC) + delay
+
+    def with_repeats(self, rows: list) -> list:
+        return rows + self.sample(rows, len(rows) // 8)
+
+    def events(self, table: str, count: int) -> list[dict]:
+        schema = StructType([field for field in SCHEMAS[table] if field.name in EVENT_SCHEMA.names])
+        return [self.fields(schema) for _ in range(count)]
+
+    def lifecycles(self) -> list[dict]:
+        """Pull requests and issues that end at, just after or long after their opening, which chance rarely gives."""
+        steps = [("PullRequestEvent", "merged"), ("IssuesEvent", "closed"), ("IssueCommentEvent", "created")]
+        ends = ["2025-03-18T10:00:00.5Z", "2025-03-18T10:00:01.4Z", "2025-03-18T10:00:00-08:00", "2031-01-01T00:00:00Z"]
+        rows = []
+        for (ticket, end), (kind, last_action) in product(enumerate(ends, start=100), steps):
+            for action, time in [("opened", ends[0]), (last_action, end)]:
+                payload = {"action": action, "issue": {"id": ticket}, "pull_request": {"id": ticket}}
+                rows.append({**self.fields(), "type": kind, "created_at": time, "payload": payload})
+        return rows
+
+    def stored(self, events: list[dict]) -> list[dict]:
+        return [{**row, "row_seq": seq * 3, "commit_time": self.choice(COMMITS)} for seq, row in enumerate(events)]
+
+    def delivered(self, table: str, count: int) -> list[dict]:
+        events = enumerate(self.events(table, count))
+        return self.with_repeats([{**row, "arrival_seq": seq, "received_at": self.moment()} for seq, row in events])
+
+    def changes(self, count: int) -> list[dict]:
+        bodies = [self.fields() for _ in range(12)] + [{"org": None}, {"org": {}}, {"actor": {"login": "ann"}}]
+        rows = [{**self.choice(bodies), "id": self.choice(IDS[1:]), "op": self.choice("UUD")} for _ in range(count)]
+        return [{**row, "change_seq": seq, "commit_time": self.choice(COMMITS)} for seq, row in enumerate(rows)]
+
+    def lines(self, count: int) -> list[dict]:
+        events = [json.dumps(self.fields(), ensure_ascii=self.random() < 0.5) for _ in range(count)]
+        lines = self.with_repeats(events + [line for kind in ODD_LINES.values() for line in kind])
+        self.shuffle(lines)
+        weights = [7 if name == "2025-03-29-21.json.gz" else 1 for name in FILE_NAMES]
+        names = sorted(self.choices(FILE_NAMES, weights, k=len(lines)), key=FILE_NAMES.index)
+        return [{"line_seq": seq, "file_name": names[seq], "line": line} for seq, line in enumerate(lines)]
+
+    def attempts(self) -> list[dict]:
+        names, sizes = 2 * FILE_NAMES + ["2025-03-29-05.json.gz", "2025-03-29-6.json.gz.tmp"], [None, 1023, 1024, 5000]
+        return [{"file_name": name, "fetched_at": self.moment(), "size_bytes": self.choice(sizes)} for name in names]
+
+    def requests(self, rows: list[dict]) -> list[dict]:
+        numbered = [{**row, "request_id": number, "requested_at": self.moment()} for number, row in enumerate(rows)]
+        return self.with_repeats(numbered)
+
+
+def write_odd_dataset(folder: Path, seed: int = 0) -> None:
+    """Write all input tables of the plans to ``folder``."""
+    dice = _Dice(seed)
+    corrections = [{"id": dice.choice(IDS), "new_action": dice.choice([None, "closed", ""])} for _ in range(90)]
+    tables = {
+        "stored_events": dice.stored(dice.events("stored_events", 900) + dice.lifecycles()),
+        "incoming_events": dice.delivered("incoming_events", 200),
+        "legacy_events": dice.stored(dice.events("legacy_events", 80)),
+        "evolved_events": dice.delivered("evolved_events", 80),
+        "event_changes": dice.changes(400),
+        "archive_lines": dice.lines(200),
+        "archive_files": dice.attempts(),
+        "erasure_requests": dice.requests([{"login": login} for login in (None, "", "ann", "ann", "nobody", "user3")]),
+        "delete_requests": dice.with_repeats([{"id": key} for key in dice.sample(IDS, 60)]),
+        "update_requests": dice.requests(corrections),
+    }
+    for name, rows in tables.items():
+        dice.shuffle(rows)
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")

@@ -1,46 +1,87 @@
-"""Every plan that has a SQL statement beside it must return what that statement does."""
+"""Every plan that has a SQL statement beside it must return what that statement does, on ordinary, odd and no data."""
 
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forgelake import plans
+from forgelake.errors import NothingToCommit, NoUsableArchive
 from forgelake.plans import ingest, layout
 from tests.compare import assert_matches_sql, dataset
 
+# The plans that must fail when there is no input, so that nobody mistakes an outage for a quiet day.
+FAILURE_WITHOUT_INPUT = {
+    "daily_ingest_run": NoUsableArchive,
+    "stage_hourly_archives": NoUsableArchive,
+    "ingest_archives": NothingToCommit,
+    "ingest_overlapping_runs": NothingToCommit,
+    "rebuild_after_breaking_change": NothingToCommit,
+}
 
-def _plans_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
+
+def _plans_with_sql() -> dict:
+    found = {}
+    for listed in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
         for name, plan in inspect.getmembers(module, inspect.isfunction):
             if statement := getattr(module, f"{name.upper()}_SQL", None):
-                yield pytest.param(plan, statement, id=name)
+                found[name] = plan, statement
+    return found
+
+
+PLANS = _plans_with_sql()
+
+
+@pytest.fixture(scope="module")
+def data_dirs(odd_data, tmp_path_factory) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
+    for table in Path(odd_data).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), empty / table.name)
+    return {"sample": dataset("sf0.01"), "odd": odd_data, "empty": str(empty)}
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark, data_dirs) -> tuple[str, dict[str, Future]]:
+    """The selected plans' comparisons on one dataset. They run side by side, since each leaves most cores idle."""
+    data_dir = data_dirs[request.param]
+    tests = [test for test in request.session.items if test.originalname == test_plan_matches_its_sql.__name__]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def compare(plan, statement: str) -> None:
+        assert_matches_sql(plan(spark, data_dir), data_dir, statement)
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, odd_data) -> str:
-    return odd_data if request.param == "odd" else dataset("sf0.01")
+    with ThreadPoolExecutor(6) as pool:
+        return request.param, {name: pool.submit(compare, *PLANS[name]) for name in names}
 
 
-@pytest.mark.parametrize(("plan", "statement"), list(_plans_with_sql()))
-def test_plan_matches_its_sql(spark, data_dir, plan, statement):
-    assert_matches_sql(plan(spark, data_dir), data_dir, statement)
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_matches_its_sql(comparisons, name):
+    data, outcomes = comparisons
+    if data == "empty" and name in FAILURE_WITHOUT_INPUT:
+        assert isinstance(outcomes[name].exception(), FAILURE_WITHOUT_INPUT[name])
+    else:
+        outcomes[name].result()
 
 
-def test_resumed_ingest_keeps_the_newest_line_of_each_event(spark, data_dir):
-    table = ingest.ingest_resume_after_stop(spark, data_dir)
-    assert_matches_sql(table.drop("commit_time"), data_dir, ingest.NEWEST_ARCHIVED_EVENTS_SQL)
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_resumed_ingest_keeps_the_newest_line_of_each_event(spark, data_dirs, data):
+    table = ingest.ingest_resume_after_stop(spark, data_dirs[data])
+    assert_matches_sql(table.drop("commit_time"), data_dirs[data], ingest.NEWEST_ARCHIVED_EVENTS_SQL)
     stamps = [stamp for (stamp,) in table.select("commit_time").distinct().collect()]
     assert len(stamps) >= 3
     assert all(len(stamp) == 17 and stamp.isdigit() for stamp in stamps)
 
 
-def test_compaction_leaves_one_file_per_type_and_the_same_rows(spark, data_dir):
-    counts = layout.compact_small_files(spark, data_dir)
-    assert_matches_sql(counts.drop("files_before", "files_after"), data_dir, layout.ROWS_PER_TYPE_AND_COMMIT_SQL)
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_compaction_leaves_one_file_per_type_and_the_same_rows(spark, data_dirs, data):
+    counts = layout.compact_small_files(spark, data_dirs[data])
+    assert_matches_sql(counts.drop("files_before", "files_after"), data_dirs[data], layout.ROWS_PER_TYPE_AND_COMMIT_SQL)
     for row in counts.groupBy("type", "files_before", "files_after").agg(F.count("*").alias("commits")).collect():
         assert row.files_before >= row.commits
         assert row.files_after == 1
