@@ -119,9 +119,9 @@ def usable_archives(attempts: DataFrame, window: LoadWindow) -> list[str]:
     return usable
 
 
-def stage(lines: DataFrame, file_names: list[str], staging: str) -> DataFrame:
+def stage(lines: DataFrame, file_names: list[str], staging: str, verbatim: bool = False) -> DataFrame:
     """Replace the staging area's contents with the named archives, and return their lines as read back from it."""
-    folder = archives.stage_lines(lines.where(F.col("file_name").isin(file_names)), staging)
+    folder = archives.stage_lines(lines.where(F.col("file_name").isin(file_names)), staging, verbatim)
     return archives.read_lines(lines.sparkSession, folder)
 
 

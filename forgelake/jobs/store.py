@@ -24,7 +24,7 @@ from forgelake.sources.table import Impact, Table
 log = logging.getLogger(__name__)
 
 # Columns that a table may hold beside those of the event schema.
-BOOKKEEPING = ("commit_time", "event_date", "archive_hour", "row_seq")
+BOOKKEEPING = ("commit_time", "event_date", "feed_position", "row_seq")
 
 Mutation = Callable[[DataFrame, Scratch], Changes]
 

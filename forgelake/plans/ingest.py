@@ -78,7 +78,7 @@ def stage_hourly_archives(spark: SparkSession, data_dir: str, now: datetime = NO
     """Audit the day's 24 archives, stage those that arrived whole, and count the lines read back for each hour."""
     attempts, window = load(spark, data_dir, "archive_files"), LoadWindow(now)
     usable = ingest.usable_archives(attempts, window)
-    staged = ingest.stage(load(spark, data_dir, "archive_lines"), usable, working_path(spark, "staging"))
+    staged = ingest.stage(load(spark, data_dir, "archive_lines"), usable, working_path(spark, "staging"), verbatim=True)
     counts = staged.groupBy("file_name").agg(F.count("*").alias("staged_lines"))
     hours = landing.audit(attempts, window)
     return hours.join(counts, "file_name", "left").fillna(0, "staged_lines").select(*hours.columns, "staged_lines")

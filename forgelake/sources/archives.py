@@ -2,16 +2,22 @@
 
 The feed publishes them as plain files. Spark lands them as ``file_name=<archive name>/part-*.gz``. The readers here
 take both forms.
+
+The order of lines decides between equal versions of an event, and archives keep it by hour and then by place in the
+file. If a collector has numbered its lines in some other order, each is landed in an envelope that carries its number,
+which the readers take off again.
 """
 
 import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forgelake.functions.times import as_utc
+from forgelake.functions.times import as_utc, epoch_hour
+from forgelake.schema import LONG, TEXT, record
 from forgelake.sources import files
 
 # An archive's name: a date and an unpadded hour.
@@ -21,6 +27,7 @@ MAX_LINES_PER_FILE = 1_000_000
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz", "lineSep": "\n"}
 _STAGING_MARKER = "_staging.json"
+_ENVELOPE = record(_feed_position=LONG, line=TEXT)
 
 
 def archive_name(hour: datetime) -> str:
@@ -54,52 +61,52 @@ def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> Data
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``line_seq``: a record that sorts by the archive's hour, then by place in it.
+    """Give freshly scanned lines a ``line_seq``: a record that sorts by ``feed_position``, then by place in the file.
 
-    A gzip file is read by one task from its start, so the task's row counter follows the order of the lines.
+    The position is the number on a line's envelope, or else its archive's hour. A gzip file is read by one task from
+    its start, so the task's row counter follows the order of the lines.
     """
-    numbered = scanned.withColumn("row", F.monotonically_increasing_id())
-    line_seq = F.struct(archive_hour("file_name").alias("hour"), "file_name", "part", "row")
-    return numbered.select("file_name", line_seq.alias("line_seq"), "line")
+    envelope = F.when(F.col("line").startswith('{"_feed_position":'), F.from_json("line", _ENVELOPE))
+    position = F.coalesce("envelope._feed_position", epoch_hour(archive_hour("file_name")))
+    return scanned.withColumns({"row": F.monotonically_increasing_id(), "envelope": envelope}).select(
+        "file_name",
+        F.struct(position.alias("feed_position"), "file_name", "part", "row").alias("line_seq"),
+        F.coalesce("envelope.line", "line").alias("line"),
+    )
 
 
 def land_lines(lines: DataFrame, folder: str, max_lines_per_file: int = MAX_LINES_PER_FILE) -> None:
-    """Add ``lines`` (``file_name``, ``line_seq``, ``line``) to ``folder`` as archives, unchanged and in order."""
-    _write_archives(lines, folder, "append", max_lines_per_file)
+    """Add ``lines`` (``file_name``, ``line_seq``, ``line``) to ``folder``, to be read back unchanged and in order."""
+    _write_archives(lines, folder, "append", max_lines_per_file, verbatim=False)
 
 
-def stage_lines(lines: DataFrame, staging: str, max_lines_per_file: int = MAX_LINES_PER_FILE) -> str:
+def stage_lines(lines: DataFrame, staging: str, verbatim: bool = False) -> str:
     """Make ``lines`` the contents of a staging area, and return the folder that holds the archives.
 
     The area must be new, empty or one that this function has set up before, so only staged archives get replaced.
+    Lines staged ``verbatim``, for other tools to read, never get an envelope.
     """
     spark, marker = lines.sparkSession, files.join(staging, _STAGING_MARKER)
     if not files.exists(spark, marker):
         files.require_unused(spark, staging)
         files.write_json(spark, marker, {"contents": "hourly archives, replaced by each run"})
     folder = files.join(staging, "hours")
-    _write_archives(lines, folder, "overwrite", max_lines_per_file)
+    _write_archives(lines, folder, "overwrite", MAX_LINES_PER_FILE, verbatim)
     return folder
 
 
-def _write_archives(lines: DataFrame, folder: str, mode: str, max_lines_per_file: int) -> None:
+def _write_archives(lines: DataFrame, folder: str, mode: str, max_lines_per_file: int, verbatim: bool) -> None:
     """Write one file per archive. Gzip cannot be split, so an hour too large for one task becomes ordered parts."""
-    is_oversized = F.col("count") > max_lines_per_file
-    sizes = (
-        lines.groupBy("file_name")
-        .count()
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("lines"),
-            F.collect_list(F.when(is_oversized, F.col("file_name"))).alias("oversized"),
-            F.sum(F.when(is_oversized, F.ceil(F.col("count") / max_lines_per_file))).alias("parts"),
-        )
-        .first()
-    )
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.lines / max_lines_per_file))
-    in_parts = F.col("file_name").isin(sizes.oversized)
+    shape = _shape(lines, max_lines_per_file)
+    if shape.is_interleaved and not verbatim:
+        was_read_back = isinstance(lines.schema["line_seq"].dataType, StructType)
+        envelope = F.struct("line_seq.feed_position" if was_read_back else "line_seq", "line")
+        lines = lines.withColumn("line", F.to_json(envelope.cast(_ENVELOPE)))
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(shape.lines / max_lines_per_file))
+    in_parts = F.col("file_name").isin(shape.oversized)
     arranged = lines.where(~in_parts).repartition(tasks, "file_name")
-    if sizes.oversized:
-        arranged = arranged.union(lines.where(in_parts).repartitionByRange(sizes.parts, "file_name", "line_seq"))
+    if shape.oversized:
+        arranged = arranged.union(lines.where(in_parts).repartitionByRange(shape.parts, "file_name", "line_seq"))
     (
         arranged.sortWithinPartitions("file_name", "line_seq")
         .select("file_name", "line")
@@ -110,6 +117,23 @@ def _write_archives(lines: DataFrame, folder: str, mode: str, max_lines_per_file
     )
 
 
+def _shape(lines: DataFrame, max_lines_per_file: int) -> Row:
+    """The number of ``lines``, the ``oversized`` archives and their ``parts``, and whether archives interleave."""
+    count, by_hour = F.col("count"), Window.orderBy(archive_hour("file_name"), "file_name")
+    return (
+        lines.groupBy("file_name")
+        .agg(F.count("*").alias("count"), F.min("line_seq").alias("first"), F.max("line_seq").alias("last"))
+        .withColumn("overlaps", F.col("first") < F.lag("last").over(by_hour))
+        .agg(
+            F.zeroifnull(F.sum(count)).alias("lines"),
+            F.collect_list(F.when(count > max_lines_per_file, F.col("file_name"))).alias("oversized"),
+            F.sum(F.when(count > max_lines_per_file, F.ceil(count / max_lines_per_file))).alias("parts"),
+            F.bool_or("overlaps").alias("is_interleaved"),
+        )
+        .first()
+    )
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     """Add the archive that each line is from, and the number of the part if Spark wrote the file."""
     name = F.col("_metadata.file_name")

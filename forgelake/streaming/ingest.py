@@ -4,7 +4,6 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgelake.errors import NothingToCommit
 from forgelake.jobs.ingest import Intake
@@ -27,7 +26,7 @@ def ingest_new(
     """Load the new archives below ``raw_folder``, one commit per batch. A run that loads no event fails.
 
     The table notes each batch in the step that finishes its commit, so a replayed batch is skipped. Rows keep their
-    ``archive_hour``, which decides between equal versions, so the result does not depend on the order in which files
+    ``feed_position``, which decides between equal versions, so the result does not depend on the order in which files
     are consumed. Files are recognised by path: a corrected archive needs a new one, or a batch load.
     """
     progress = Progress()
@@ -41,10 +40,10 @@ def ingest_new(
             if accepted:
                 commit_time = store.next_stamp(datetime.now(UTC))
                 store.upsert(
-                    events.withColumn("archive_hour", F.col("line_seq.hour")),
+                    events.select("*", "line_seq.feed_position"),
                     commit_time,
                     arrival=["line_seq"],
-                    version=["created_at", "archive_hour"],
+                    version=["created_at", "feed_position"],
                     notes={"consumed_batches": {**consumed, query_id: batch_id}},
                 )
                 progress.commits.append(commit_time)

@@ -1,7 +1,9 @@
 """Landing, auditing, reading and parsing the raw archives."""
 
+import gzip
 import logging
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,23 +31,38 @@ def in_order(lines) -> list[tuple[str, str]]:
     return [tuple(row) for row in lines.orderBy("line_seq").select("file_name", "line").collect()]
 
 
+def file_texts(folder: Path) -> list[str]:
+    return sorted(gzip.decompress(file.read_bytes()).decode() for file in folder.rglob("part-*.gz"))
+
+
 def attempts(spark, sizes: list[tuple[str, int | None]]):
     rows = [{"file_name": name, "size_bytes": size} for name, size in sizes]
     return frame(spark, rows, TABLE_SCHEMAS["archive_files"])
 
 
 def test_landed_lines_come_back_unchanged_and_in_order(spark, tmp_path):
-    lines = [(NINE, "b"), (NINE, ""), (NINE, " a\r é "), (TEN, "b"), (TEN, "b"), (TEN, "x" * 70_000)]
+    lines = [(NINE, "b"), (NINE, ""), (NINE, " a\r\u2028é "), (TEN, "b"), (TEN, "b"), (TEN, "x" * 70_000)]
     archives.land_lines(numbered(spark, lines), str(tmp_path))
     assert in_order(archives.read_lines(spark, str(tmp_path))) == lines
-    assert len(list(tmp_path.rglob("part-*.gz"))) == 2
+    assert file_texts(tmp_path) == ["b\n\n a\r\u2028é \n", f"b\nb\n{'x' * 70_000}\n"]
+
+
+def test_an_order_that_contradicts_the_hours_survives_landing_and_copying(spark, tmp_path):
+    lines = [(TEN, '{"id":"é"}'), (NINE, ""), (TEN, "\t\\"), (NINE, "last")]
+    landed = numbered(spark, lines)
+    for folder in ("landed", "copied"):
+        archives.land_lines(landed, str(tmp_path / folder))
+        landed = archives.read_lines(spark, str(tmp_path / folder))
+        assert in_order(landed) == lines
+    stage(landed, [NINE, TEN], str(tmp_path / "staged"), verbatim=True)
+    assert file_texts(tmp_path / "staged") == ["\nlast\n", '{"id":"é"}\n\t\\\n']
 
 
 def test_an_oversized_hour_is_split_into_ordered_parts(spark, tmp_path):
     lines = [(NINE, str(number)) for number in range(120)] + [(TEN, "last")]
     archives.land_lines(numbered(spark, lines), str(tmp_path), max_lines_per_file=10)
     assert in_order(archives.read_lines(spark, str(tmp_path))) == lines
-    assert len(list(tmp_path.rglob("part-*.gz"))) == 13
+    assert len(file_texts(tmp_path)) == 13
 
 
 def test_published_archives_are_read_in_place_and_unwanted_ones_stay_closed(spark, tmp_path):

@@ -53,7 +53,7 @@ def test_commit_stamps_round_trip(spark):
 
 
 def test_blank_means_ascii_white_space_only(spark):
-    expected = {None: True, "": True, " \t\r\n\v\f": True, " ": False, " 7": False, "\0": False}
+    expected = {None: True, "": True, " \t\r\n\v\f": True, "\xa0": False, " 7": False, "\0": False}
     assert evaluate(spark, is_blank("value"), expected) == expected
 
 
