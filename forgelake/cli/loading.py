@@ -126,11 +126,19 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     certify(store.read().where(F.col("commit_time") >= progress.commits[0]), now_of(args), _gate(args))
 
 
-@command(TABLE, argument("events", "Parquet table of parsed events"), NOW, ERASED)
+@command(
+    TABLE,
+    argument("events", "Parquet table of parsed events"),
+    argument("--arrival", "columns that decide between equal versions; they are not saved", nargs="+"),
+    NOW,
+    ERASED,
+)
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge parsed events into the table."""
-    events, erased = spark.read.parquet(args.events), _erased(spark, args)
-    EventStore.open(spark, args.table).upsert(erased.excluded_from(events) if erased else events, stamp_of(args))
+    store, events = EventStore.open(spark, args.table), spark.read.parquet(args.events)
+    if erased := _erased(spark, args):
+        events = erased.excluded_from(events)
+    store.upsert(events, stamp_of(args), args.arrival)
 
 
 @command(argument("table", "new folder for the rebuilt table"), ARCHIVES, NOW, *SETTINGS, *INTAKE)

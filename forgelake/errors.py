@@ -25,6 +25,10 @@ class CommitOutOfOrder(LakeError):
     """A write carries a stamp that does not follow the table's last one."""
 
 
+class CommitUnfinished(LakeError):
+    """A write is under way or has failed, so the table and its history may not agree."""
+
+
 class CommitNotRetained(LakeError):
     """The row versions needed to read that moment are no longer kept."""
 

@@ -36,6 +36,7 @@ class ChangeLog:
     @property
     def retained_since(self) -> str:
         """The earliest stamp that can still be read; empty text if the log was never cleaned."""
+        self.table.refresh()
         return self.table.properties.get("retained_since", "")
 
     def read(self) -> DataFrame:

@@ -36,6 +36,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     A partition is fragmented if rewriting it at least halves its number of files, so a large one is not copied for
     the sake of a few small files. Every new file is written by a task of its own. No row changes.
     """
+    table.refresh()
     with Scratch(table.spark) as scratch:
         destinations = save_lookup(_destinations(table, target_bytes), scratch)
         partitions = destinations.rows.select("_file.*", "_output").groupBy(table.partition_label())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from forgelake.errors import CommitNotRetained, CommitOutOfOrder
+from forgelake.errors import CommitNotRetained, CommitOutOfOrder, CommitUnfinished
 from forgelake.functions.times import commit_moment, commit_stamp, event_time, utc_date
 from forgelake.jobs.compaction import TARGET_FILE_BYTES, compact
 from forgelake.jobs.history import History
@@ -130,6 +130,7 @@ class EventStore:
 
     def as_of(self, commit_time: str) -> DataFrame:
         """The rows as they stood at a retained moment, less those erased since. This is a scan, with no shuffle."""
+        self._require_finished()
         return self.read().where(~_written_after(commit_time)).unionByName(self._replaced_since(commit_time))
 
     def changes_since(self, commit_time: str) -> Changes:
@@ -137,6 +138,7 @@ class EventStore:
 
         Erased rows leave no trace, so a consumer that is behind an erasure is refused and has to start over.
         """
+        self._require_finished()
         if commit_time < (erased_at := self.table.properties.get("erased_at", "")):
             raise CommitNotRetained(commit_time, erased_at)
         live, is_new = self.read(), _written_after(commit_time)
@@ -235,6 +237,7 @@ class EventStore:
         self, kind: str, commit_time: str, mutation: Mutation, notes: Mapping | None = None, keep_removed: bool = True
     ) -> Impact:
         """Note the write, copy the versions it replaces to the history, change the table, and note that it is done."""
+        self.table.refresh()
         self._settle_last_write(kind, commit_time)
         with Scratch(self.spark) as work:
             changes = mutation(self.table.read_for_update(), work)
@@ -285,6 +288,12 @@ class EventStore:
         if self.settings.compact_every and self.table.properties["commit_count"] % self.settings.compact_every == 0:
             self.compact()
 
+    def _require_finished(self) -> None:
+        self.table.refresh()
+        if not self.table.properties.get("finished", True):
+            kind, stamp = self.table.properties["last_write"]
+            raise CommitUnfinished(f"the {kind} at {stamp} has not finished; wait for it, repeat it or restore")
+
     def _replaced_since(self, commit_time: str) -> DataFrame:
         """The versions that were live at ``commit_time`` and no longer are."""
         if not self.history or commit_time < self.retained_since:

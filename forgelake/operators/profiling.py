@@ -11,7 +11,7 @@ from forgelake.functions.ratios import percent
 from forgelake.functions.times import event_time, hour_start, seconds_between, utc_date
 from forgelake.operators.landing import PUBLISHING_LAG
 from forgelake.operators.parsing import ACCEPTED, BLANK, REJECTED, parse_lines, with_documents
-from forgelake.schema import EVENT_SCHEMA, leaf_paths, records
+from forgelake.schema import EVENT_SCHEMA, leaf_paths, records, walk
 from forgelake.session import default_settings
 from forgelake.sources.archives import archive_hour
 from forgelake.sources.scratch import Scratch
@@ -58,10 +58,13 @@ def schema_drift(lines: DataFrame, scratch: Scratch, schema: StructType = EVENT_
 
 
 def _undeclared_fields(documents: DataFrame, schema: StructType) -> DataFrame:
-    per_record = [_undeclared_keys(prefix, declared) for prefix, declared in records(schema).items()]
-    undeclared = F.flatten(F.array_compact(F.array(*per_record)))
+    objects = [part for prefix in records(schema) for part in (F.lit(prefix), _object_at(prefix))]
+    is_declared = F.col("field_path").isin([path for path, _ in walk(schema)]) & ~F.col("key").contains(".")
     return (
-        documents.select("line_seq", "file_name", F.inline(undeclared))
+        documents.select("line_seq", "file_name", F.stack(F.lit(len(objects) // 2), *objects).alias("prefix", "object"))
+        .select("line_seq", "file_name", "prefix", F.explode("object"))
+        .withColumns({"field_path": F.concat("prefix", "key"), "is_null": F.is_variant_null("value")})
+        .where(~is_declared)
         .groupBy("field_path", "file_name")
         .agg(F.count("*").alias("lines"), F.count_if("is_null").alias("nulls"), F.min("line_seq").alias("first_line"))
         .groupBy("field_path")
@@ -73,15 +76,9 @@ def _undeclared_fields(documents: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _undeclared_keys(prefix: str, declared: StructType) -> Column:
-    entries = F.map_entries(F.try_variant_get("document", f"$.{prefix}".rstrip("."), "map<string, variant>"))
-    return F.transform(
-        F.filter(entries, lambda entry: ~entry["key"].isin(declared.names)),
-        lambda entry: F.struct(
-            F.concat(F.lit(prefix), entry["key"]).alias("field_path"),
-            F.is_variant_null(entry["value"]).alias("is_null"),
-        ),
-    )
+def _object_at(prefix: str) -> Column:
+    """The keys and values of the object whose fields' paths start with ``prefix``; null if there is none."""
+    return F.try_variant_get("document", f"$.{prefix}".rstrip("."), "map<string, variant>")
 
 
 def reconcile(archived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from forgelake.errors import QualityGateFailed
 from forgelake.functions.events import is_blank
 from forgelake.functions.times import commit_instant, event_time, instant, parse_instant, seconds_between
-from forgelake.operators.commits import commit_rows
 from forgelake.operators.joins import save_lookup
 from forgelake.sources.scratch import Scratch
 

@@ -55,7 +55,10 @@ def _saved_rows(store: EventStore) -> DataFrame:
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Run the daily job on the stored events, and summarise the table and the checks of the new commit."""
+    """Run the daily job on the stored events, and summarise the table and the checks of the new commit.
+
+    ``forgelake daily-staged`` does the same to a real table, and ends in failure after a failed check.
+    """
     attempts, lines = load(spark, data_dir, "archive_files"), load(spark, data_dir, "archive_lines")
     with working_name(spark) as name:
         store = working_copy(spark, data_dir, catalog_name=name)

@@ -16,7 +16,10 @@ GATE_TIME = datetime(2025, 3, 24, 1, tzinfo=UTC)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, now: datetime = GATE_TIME) -> DataFrame:
-    """The five checks of the latest commit: volume, keys, duplicates, freshness and partition spread."""
+    """The five checks of the latest commit: volume, keys, duplicates, freshness and partition spread.
+
+    ``forgelake gate`` logs this report for a real table, and fails at the first failed check or without a commit.
+    """
     return quality.check_batch(commit_rows(load(spark, data_dir, "stored_events")), now)
 
 

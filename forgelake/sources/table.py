@@ -89,6 +89,11 @@ class Table:
         """Whether a table is saved at ``path``."""
         return files.exists(spark, files.join(path, DESCRIPTOR))
 
+    def refresh(self) -> None:
+        """Take over the schema and properties that other jobs have recorded since the table was opened."""
+        saved = Table.open(self.spark, self.path)
+        self.schema, self.properties = saved.schema, saved.properties
+
     def set_properties(self, **properties) -> None:
         """Record JSON values with the table, all in one step."""
         self.properties.update(properties)
@@ -96,6 +101,7 @@ class Table:
 
     def evolve(self, schema: StructType) -> None:
         """Declare a new schema without rewriting a file. A breaking change is refused and leaves the table alone."""
+        self.refresh()
         check_evolution(self.schema, schema)
         if schema.toNullable() != self.schema:
             self.schema = schema.toNullable()
@@ -103,6 +109,7 @@ class Table:
 
     def make_room_for(self, batch: StructType) -> None:
         """Evolve the schema by the fields that a batch adds or widens, or refuse a batch that retypes one."""
+        self.refresh()
         self.evolve(reconcile_schemas(self.schema, batch))
 
     def read(self, *extra: Column) -> DataFrame:

@@ -33,6 +33,7 @@ def ingest_new(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.table.refresh()
         consumed = store.table.properties.get("consumed_batches", {})
         if batch_id <= consumed.get(query_id, -1):
             return

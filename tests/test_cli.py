@@ -8,14 +8,19 @@ import pytest
 from forgelake.cli import main
 from forgelake.cli.reporting import REPORTS
 from forgelake.jobs.dashboard import Dashboard
+from forgelake.jobs.rollup import HourlyRollup
 from forgelake.jobs.store import EventStore
-from forgelake.plans.common import working_name
+from forgelake.plans import dashboard, mutations, streams
+from forgelake.plans.common import EVENT_DIGEST, listing, working_name
 from forgelake.schema import EVENT_SCHEMA, TEXT, extended
 from forgelake.sources.table import Table
 from forgelake.streaming.replica import read_replica
 from tests.builders import at, bag, event, texts, write_archive
+from tests.compare import assert_matches_sql
 from tests.odd_dataset import COMMITS
 
+NIGHTLY = ("--now", "2025-03-30T00:30:00Z")
+
 
 def run(*arguments) -> int:
     return main([str(argument) for argument in arguments])
@@ -65,11 +70,14 @@ def table(spark, path, raw) -> str:
     return path
 
 
+def adopt_stored_events(data_dir: str, table: str) -> str:
+    assert run("create", table, "--rows", f"{data_dir}/stored_events.parquet", "--partition-by", "type") == 0
+    return table
+
+
 @pytest.fixture(scope="module")
-def odd_table(spark, odd_data, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("events")
-    assert run("create", folder, "--rows", f"{odd_data}/stored_events.parquet", "--partition-by", "type") == 0
-    return folder
+def odd_table(spark, odd_data, tmp_path_factory) -> str:
+    return adopt_stored_events(odd_data, str(tmp_path_factory.mktemp("events")))
 
 
 def ids(spark, table) -> list[str]:
@@ -123,6 +131,48 @@ def test_changes_can_be_queried_and_undone(spark, table, saved, result_of):
     assert set(bag(result_of("sql", table, query))) == {("1", "action"), ("2", "action"), ("3", "action")}
 
 
+def test_deliveries_are_merged_counted_repaired_and_compacted(spark, odd_data, path, tmp_path):
+    store = EventStore.open(spark, adopt_stored_events(odd_data, path))
+    deliveries = [f"{odd_data}/incoming_events.parquet", "--arrival", "arrival_seq", "received_at"]
+    assert run("rollup", path, tmp_path / "hourly") == 0
+    assert run("upsert", path, *deliveries, *NIGHTLY) == 0
+    assert run("compact", path) == 0
+    assert_matches_sql(listing(store.read(), *EVENT_DIGEST, "commit_time"), odd_data, mutations.UPSERT_BATCH_SQL)
+
+    assert run("deduplicate", path, *now(0, day=31)) == 0
+    assert {copies for key, copies in bag(store.read(), "id").items() if (key or "").strip()} == {1}
+    assert run("rollup", path, tmp_path / "hourly") == 0
+    per_type = HourlyRollup(spark, str(tmp_path / "hourly")).read().groupBy("type").sum("events")
+    assert dict(per_type.collect()) == bag(store.read(), "type")
+
+
+def test_corrections_can_be_repeated(spark, odd_data, path):
+    store = EventStore.open(spark, adopt_stored_events(odd_data, path))
+    for _ in range(2):
+        assert run("correct", path, f"{odd_data}/update_requests.parquet", *NIGHTLY) == 0
+    rows = listing(store.read(), "row_seq", *EVENT_DIGEST, "commit_time")
+    assert_matches_sql(rows, odd_data, mutations.APPLY_UPDATE_REQUESTS_SQL)
+    before = store.as_of(COMMITS[-1]).select("row_seq", "created_at")
+    assert_matches_sql(before, odd_data, "SELECT row_seq, created_at FROM stored_events")
+
+
+def test_requests_are_served_in_two_commits(spark, odd_data, path, result_of):
+    requests = [f"{odd_data}/update_requests.parquet", f"{odd_data}/erasure_requests.parquet"]
+    newest = result_of("serve-requests", adopt_stored_events(odd_data, path), *requests, *NIGHTLY)
+    assert_matches_sql(newest, odd_data, mutations.UPDATE_AND_ERASE_RUN_SQL)
+    assert EventStore.open(spark, path).recent_commits == ["20250330003000000", "20250330003000001"]
+
+
+def test_a_monitor_keeps_its_result_in_a_table(spark, odd_data, path, tmp_path):
+    spark.read.parquet(f"{odd_data}/incoming_events.parquet").write.parquet(str(tmp_path / "inbox"))
+    assert run("monitor", "volume", tmp_path / "inbox", path, tmp_path / "checkpoint") == 0
+    assert_matches_sql(Table.open(spark, path).read().drop("day"), odd_data, streams.STREAM_HOURLY_VOLUME_SQL)
+
+
+def test_a_plan_is_run_by_name(odd_data, result_of):
+    assert_matches_sql(result_of("plan", "dashboard.top_repos", odd_data), odd_data, dashboard.TOP_REPOS_SQL)
+
+
 def test_erased_people_stay_out_after_a_backfill_or_a_rebuild(spark, table, raw, saved, tmp_path):
     logins = saved("login", "ann", "nobody")
     assert run("erase", table, logins, "--receipt", tmp_path / "receipt", *now(1)) == 0

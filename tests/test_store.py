@@ -4,9 +4,10 @@ from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forgelake.errors import BreakingSchemaChange, CommitNotRetained, CommitOutOfOrder
+from forgelake.errors import BreakingSchemaChange, CommitNotRetained, CommitOutOfOrder, CommitUnfinished
 from forgelake.jobs.rollup import HourlyRollup
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.operators.erasure import Subjects
@@ -104,6 +105,36 @@ def test_a_load_that_failed_at_any_step_can_be_retried(spark, path, monkeypatch,
     assert state(store.as_of(stamp(1))) == before
 
 
+def test_a_half_written_load_blocks_time_travel_and_can_be_undone(spark, path, monkeypatch):
+    store = new_store(spark, path, event("1"), event("2"))
+    before = state(store.read())
+    with monkeypatch.context() as outage, pytest.raises(Outage):
+        outage.setattr(Table, "overwrite_partitions", fail)
+        store.upsert(frame(spark, [event("1", "B", at(11)), event(None, "B")]), stamp(2))
+    with pytest.raises(CommitUnfinished):
+        store.as_of(stamp(1))
+    store.restore(stamp(1), stamp(3))
+    assert state(store.read()) == state(store.as_of(stamp(1))) == before
+
+
+def test_a_task_that_fails_during_a_rewrite_leaves_the_old_files(spark, path):
+    store = new_store(spark, path, event("1"), event("2", "B"), retain_commits=None)
+    written = parquet_files(path)
+    with pytest.raises(PySparkException):
+        store.update(F.lit(True), {"payload.action": F.when(F.col("id") == "2", F.raise_error("outage"))}, stamp(2))
+    assert written <= parquet_files(path)
+    assert bag(store.read(), "commit_time") == {stamp(1): 2}
+
+
+def test_a_job_takes_over_what_others_have_committed_since_it_opened_the_table(spark, path):
+    long_running = new_store(spark, path, event("1"))
+    EventStore.open(spark, path).upsert(frame(spark, [event("2")]).withColumn("note", F.lit("new")), stamp(2))
+    long_running.delete(texts(spark, "id", ["1"]), stamp(3))
+    reopened = EventStore.open(spark, path)
+    assert bag(reopened.read(), "id", "note") == {("2", "new"): 1}
+    assert reopened.recent_commits == [stamp(1), stamp(2), stamp(3)]
+
+
 def test_a_repeated_update_is_applied_once(spark, path):
     store = new_store(spark, path, event("1", payload={"number": 1}))
     for _ in range(2):
