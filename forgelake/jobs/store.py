@@ -34,9 +34,13 @@ class StoreSettings:
     """How a table is laid out and looked after. The settings are saved with it, so every job treats it alike.
 
     ``partition_by`` may name ``event_date``, which is derived from ``created_at``. A partition is the unit of
-    rewriting, so with the default a load rewrites only the days that it corrects. ``key`` may be ``("type", "id")``
-    for ids that are unique only within their type. Earlier states stay readable for ``retain_commits`` commits or
-    ``retain_hours`` hours, whichever reaches further back; with neither, no history is kept.
+    rewriting, so with the default a load rewrites only the days that it corrects.
+
+    ``key`` may include partition columns, as in ``("type", "id")`` or ``("event_date", "id")``. Ids are then unique
+    only within those, and in return a load reads only the partitions that its own rows fall in.
+
+    Earlier states stay readable for ``retain_commits`` commits or ``retain_hours`` hours, whichever reaches further
+    back; with neither, no history is kept.
     """
 
     partition_by: Sequence[str] = ("type", "event_date")
@@ -163,7 +167,8 @@ class EventStore:
         key = RecordKey(tuple(self.settings.key), tuple(version))
 
         def merge(rows: DataFrame, work: Scratch) -> Changes:
-            return mutations.upsert(rows, batch, work, key, arrival, self._stored_order())
+            reachable = self.table.reachable(rows, batch, key.columns)
+            return mutations.upsert(reachable, batch, work, key, arrival, self._stored_order())
 
         return self._commit("upsert", commit_time, merge, notes)
 

@@ -57,7 +57,7 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str] | Non
 
 def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
     """A stream of the lines of new archives, whose batches are to go through :func:`number_lines`."""
-    return _with_origin(spark.readStream.options(**_READ_OPTIONS, maxBytesPerTrigger=max_batch_bytes).text(folder))
+    return _with_origin(spark.readStream.options(**_READ_OPTIONS, **files.stream_options(max_batch_bytes)).text(folder))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 from forgelake.errors import FolderInUse
 
 
+def stream_options(max_batch_bytes: int) -> dict[str, str]:
+    """The options of a stream of new files, taken in batches of bounded size.
+
+    By default Spark passes over a file that was last modified a week before the newest, and downloaders often keep
+    the time of publishing.
+    """
+    return {"maxBytesPerTrigger": str(max_batch_bytes), "maxFileAge": "36500d"}
+
+
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])

@@ -10,7 +10,7 @@ A partition is named by its *label*, the JSON text of its values. Labels are all
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,6 +145,11 @@ class Table:
         """Those of ``rows`` that fall in the partitions with these labels."""
         return rows.where(self.partition_label().isin(*labels))
 
+    def reachable(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``stored`` rows of just those partitions in which a ``key`` of the ``batch`` can lie."""
+        coarser = replace(self, partition_by=[name for name in self.partition_by if name in key])
+        return coarser.within(stored, coarser.labels_of(batch)) if coarser.partition_by else stored
+
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add ``rows`` as new files. If they are ``arranged`` already, each task writes the rows it has."""
         self._write(rows, "append", arranged)

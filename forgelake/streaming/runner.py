@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forgelake.session import default_settings
+from forgelake.sources import files
 
 MAX_BATCH_BYTES = 1024**3
 
@@ -26,7 +27,7 @@ def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder``. A batch is at least one file, however large."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    return spark.readStream.schema(schema).options(**files.stream_options(max_batch_bytes)).parquet(folder)
 
 
 @dataclass(frozen=True)

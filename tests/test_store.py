@@ -151,6 +151,17 @@ def test_a_load_rewrites_only_the_days_that_it_corrects(spark, path, either_join
     assert untouched <= parquet_files(path)
 
 
+def test_a_key_within_the_day_lets_a_load_ignore_all_other_days(spark, path):
+    store = new_store(spark, path, event("1", time=at(10, day=2)), event("1"), key=("event_date", "id"))
+    (other_day,) = parquet_files(path, "type=PushEvent/event_date=2025-03-02")
+    contents = other_day.read_bytes()
+    # Deliberately corrupt for the length of the load, which would fail if it read the file.
+    other_day.write_bytes(contents[::-1])
+    store.upsert(frame(spark, [event("1", "B", at(11))]), stamp(2))
+    other_day.write_bytes(contents)
+    assert bag(store.read(), "type", "created_at") == {("PushEvent", at(10, day=2)): 1, ("B", at(11)): 1}
+
+
 def test_an_incompatible_batch_is_refused_before_anything_is_written(spark, path):
     store = new_store(spark, path, event("1"))
     written = parquet_files(path)

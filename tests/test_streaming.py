@@ -93,6 +93,15 @@ def test_the_later_archive_wins_a_tie_even_if_it_arrives_first(store, inbox, run
     assert bag(store.read(), "actor.login") == {"later": 1}
 
 
+def test_an_archive_that_arrives_with_an_old_modification_time_is_loaded(store, inbox, run):
+    write_archive(inbox, "2025-03-03-10.json.gz", [event("1")])
+    ingest_new(store, str(inbox), run, SLIM)
+    write_archive(inbox, "2020-01-01-0.json.gz", [event("2")])
+    published = datetime(2020, 1, 1, 1, tzinfo=UTC).timestamp()
+    os.utime(inbox / "2020-01-01-0.json.gz", (published, published))
+    assert ingest_new(store, str(inbox), run, SLIM).loaded_lines == 1
+
+
 def test_a_run_stops_after_the_given_number_of_bounded_batches(store, inbox, run):
     for hour in range(3):
         write_archive(inbox, f"2025-03-03-{hour}.json.gz", [event(str(hour))])
