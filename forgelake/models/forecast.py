@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.ratios import grand_total
 from forgelake.functions.times import epoch_hour, event_time, from_epoch_hour, hour_number, utc_date
-from forgelake.operators.views import EventFilter
+from forgelake.operators.views import prune_to_period
 from forgelake.sources.scratch import Scratch
 
 
@@ -20,8 +20,8 @@ def forecast_hourly_volume(
     own, so one forecast is made for all events together and split by each type's share of the training hours.
     """
     first = hour_number(start)
-    period = EventFilter.covering(start - timedelta(hours=training_hours), start + timedelta(hours=horizon_hours))
-    cells = period.apply(events).groupBy("type", epoch_hour(event_time()).alias("hour"))
+    events = prune_to_period(events, start - timedelta(hours=training_hours), start + timedelta(hours=horizon_hours))
+    cells = events.groupBy("type", epoch_hour(event_time()).alias("hour"))
     counts = scratch.save(cells.agg(F.count("*").alias("events")).dropna())
     training = counts.where(F.col("hour").between(first - training_hours, first - 1))
     hours = events.sparkSession.range(first - training_hours, first + horizon_hours, numPartitions=1).toDF("hour")

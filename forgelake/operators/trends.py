@@ -9,7 +9,7 @@ from forgelake.functions.events import FORK, ISSUE, PULL_REQUEST, RELEASE, STAR,
 from forgelake.functions.ratios import percent
 from forgelake.functions.times import epoch_hour, event_time, from_epoch_hour, hour_number, utc_date
 from forgelake.operators.ranking import largest_first, leaders_per_group
-from forgelake.operators.views import EventFilter
+from forgelake.operators.views import prune_to_period
 
 BASELINE_DAYS = 7
 
@@ -22,8 +22,8 @@ def hourly_surges(events: DataFrame, first_hour: datetime, last_hour: datetime,
     """
     first, last = hour_number(first_hour), hour_number(last_hour)
     hours = events.sparkSession.range(first - 24 * BASELINE_DAYS, last + 1, numPartitions=1).toDF("hour")
-    period = EventFilter.covering(first_hour - timedelta(days=BASELINE_DAYS), last_hour)
-    counts = period.apply(events).groupBy(epoch_hour(event_time()).alias("hour")).agg(F.count("*").alias("events"))
+    events = prune_to_period(events, first_hour - timedelta(days=BASELINE_DAYS), last_hour)
+    counts = events.groupBy(epoch_hour(event_time()).alias("hour")).agg(F.count("*").alias("events"))
     week_before = Window.partitionBy(F.pmod("hour", 24)).orderBy("hour").rowsBetween(-BASELINE_DAYS, -1)
     median = F.get(F.sort_array(F.collect_list("events").over(week_before)), BASELINE_DAYS // 2)
     count, baseline = F.col("events"), F.col("baseline")

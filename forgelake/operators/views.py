@@ -25,20 +25,22 @@ class EventFilter:
     last_date: date | None = None
     types: Sequence[str] | None = None
 
-    @classmethod
-    def covering(cls, start: datetime, end: datetime) -> "EventFilter":
-        """The whole days that a period touches."""
-        return cls(as_utc(start).date(), as_utc(end).date())
-
     def apply(self, events: DataFrame) -> DataFrame:
         """The rows that pass. On a table laid out by type or date, the other partitions are not read."""
         if self.types is not None:
             events = events.where(F.col("type").isin(list(self.types)))
         if self.first_date or self.last_date:
-            events = events.where(_event_date(events).between(self.first_date or date.min, self.last_date or date.max))
+            day = _event_date(events, event_time())
+            events = events.where(day.between(self.first_date or date.min, self.last_date or date.max))
         return events
 
 
+def prune_to_period(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Leave out the days outside a period if the table has them as a column, where that costs no parsing of times."""
+    days = EventFilter(as_utc(start).date(), as_utc(end).date())
+    return days.apply(events) if "event_date" in events.columns else events
+
+
 def flatten(events: DataFrame, *extra: str) -> DataFrame:
     """The 14 plain columns that charts and SQL users read, followed by any ``extra`` columns of the table.
 
@@ -49,7 +51,7 @@ def flatten(events: DataFrame, *extra: str) -> DataFrame:
         "type",
         "public",
         "event_time",
-        _event_date(events).alias("event_date"),
+        _event_date(events, F.col("event_time")).alias("event_date"),
         hour_of_day("event_time").alias("event_hour"),
         day_name("event_time").alias("day_name"),
         F.col("actor.login").alias("actor_login"),
@@ -95,5 +97,5 @@ def tickets(events: DataFrame) -> DataFrame:
     return EventFilter(types=(PULL_REQUEST, ISSUE)).apply(events).withColumn("ticket_number", number)
 
 
-def _event_date(events: DataFrame) -> Column:
-    return F.col("event_date") if "event_date" in events.columns else utc_date(event_time())
+def _event_date(events: DataFrame, time: Column) -> Column:
+    return F.col("event_date") if "event_date" in events.columns else utc_date(time)

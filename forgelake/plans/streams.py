@@ -13,7 +13,7 @@ from forgelake.sources import files
 from forgelake.sources.dataset import TABLE_SCHEMAS, load, table_path
 from forgelake.streaming import monitors
 from forgelake.streaming.replica import replicate
-from forgelake.streaming.runner import MAX_BATCH_BYTES, Run, stream_parquet
+from forgelake.streaming.runner import Run, stream_parquet
 
 StreamingJob = Callable[[DataFrame, str, Run], DataFrame]
 
@@ -30,22 +30,21 @@ def _inbox(spark: SparkSession, data_dir: str, table: str) -> str:
     return inbox
 
 
-def _run_with_a_stop(job: StreamingJob, stream: DataFrame) -> DataFrame:
-    """Run ``job`` for one batch, and then from its checkpoint to the end."""
-    result, checkpoint = (working_path(stream.sparkSession, name) for name in ("result", "checkpoint"))
+def _stream_through(job: StreamingJob, spark: SparkSession, data_dir: str, table: str = "incoming_events") -> DataFrame:
+    """Run ``job`` on a table's files for one batch, and then from its checkpoint to the end.
+
+    The table is a backlog, so it is caught up in a few large batches, which keep a cluster of any size busy.
+    """
+    inbox = _inbox(spark, data_dir, table)
+    stream = stream_parquet(spark, inbox, TABLE_SCHEMAS[table], bytes_per_batch(spark, inbox))
+    result, checkpoint = working_path(spark, "result"), working_path(spark, "checkpoint")
     job(stream, result, Run(checkpoint, max_batches=1))
     return job(stream, result, Run(checkpoint))
 
 
-def _monitor(job: StreamingJob, spark: SparkSession, data_dir: str) -> DataFrame:
-    inbox = _inbox(spark, data_dir, "incoming_events")
-    batch_bytes = min(bytes_per_batch(spark, inbox), MAX_BATCH_BYTES)
-    return _run_with_a_stop(job, stream_parquet(spark, inbox, TABLE_SCHEMAS["incoming_events"], batch_bytes))
-
-
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly deliveries and distinct events per type, kept current as the deliveries stream in."""
-    return _monitor(monitors.hourly_volume, spark, data_dir)
+    return _stream_through(monitors.hourly_volume, spark, data_dir)
 
 
 STREAM_HOURLY_VOLUME_SQL = f"""
@@ -59,7 +58,7 @@ GROUP BY 1, 2
 
 def stream_trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most starred repositories of each sliding 24-hour window, kept current as the deliveries stream in."""
-    return _monitor(monitors.trending_repos, spark, data_dir)
+    return _stream_through(monitors.trending_repos, spark, data_dir)
 
 
 STREAM_TRENDING_REPOS_SQL = f"""
@@ -80,7 +79,7 @@ QUALIFY place <= 10
 
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's measures per hour of arrival, kept current before anything is committed."""
-    return _monitor(monitors.quality_by_hour, spark, data_dir)
+    return _stream_through(monitors.quality_by_hour, spark, data_dir)
 
 
 STREAM_QUALITY_BY_HOUR_SQL = f"""
@@ -93,7 +92,7 @@ FROM (SELECT date_trunc('hour', {sql.RECEIVED_AT}) AS hour_start, {sql.GATE_MEAS
 
 def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present state of each pull request, from late, repeated and unordered deliveries."""
-    return _monitor(monitors.pull_request_states, spark, data_dir)
+    return _stream_through(monitors.pull_request_states, spark, data_dir)
 
 
 STREAM_PULL_REQUEST_STATE_SQL = f"""
@@ -107,14 +106,9 @@ GROUP BY pull_request_id
 
 
 def stream_change_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a replica that has consumed the whole change log.
-
-    Every batch has to look through the replica's keys, so a backlog is caught up in a few large ones.
-    """
-    inbox = _inbox(spark, data_dir, "event_changes")
-    changes = stream_parquet(spark, inbox, TABLE_SCHEMAS["event_changes"], bytes_per_batch(spark, inbox))
+    """The rows of a replica that has consumed the whole change log."""
     job = partial(replicate, layout=working_settings(spark, data_dir, "event_changes").partition_by)
-    return listing(_run_with_a_stop(job, changes), *EVENT_DIGEST, "commit_time")
+    return listing(_stream_through(job, spark, data_dir, "event_changes"), *EVENT_DIGEST, "commit_time")
 
 
 STREAM_CHANGE_REPLICA_SQL = f"""

@@ -42,10 +42,10 @@ def trending_repos(
     Only the leaders need to be saved.
     """
     stars = deliveries.where(is_event(STAR) & F.isnotnull("repo.name") & ~is_blank("id"))
+    timed = _watermarked(stars.withColumn("time", event_time()), "time", lateness)
+    windowed = timed.select(F.window("time", "24 hours", "6 hours"), F.col("repo.name").alias("repo_name"), "id")
     counts = (
-        _watermarked(stars.withColumn("time", event_time()), "time", lateness)
-        .select(F.window("time", "24 hours", "6 hours"), F.col("repo.name").alias("repo_name"), "id")
-        .dropDuplicates()
+        _first_sightings(windowed)
         .groupBy("window", "repo_name")
         .agg(F.count("*").alias("stars"))
         .select(F.col("window.start").alias("window_start"), "repo_name", "stars")
@@ -116,19 +116,27 @@ def _watermarked(rows: DataFrame, time: str, lateness: timedelta | None) -> Data
     return rows if lateness is None else rows.withWatermark(time, f"{int(lateness.total_seconds())} seconds")
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark does not combine a stream's copies before it shuffles them. So they are first salted with the number of the
+    task that read them, and only one copy per task goes on to meet the others.
+    """
+    return rows.withColumn("_task", F.spark_partition_id()).dropDuplicates().drop("_task").dropDuplicates()
+
+
 def _running_totals(
     rows: DataFrame, keys: Sequence[str], distinct: Mapping[str, Column], *measures: Column
 ) -> DataFrame:
     """Per ``keys``: the ``deliveries``, further ``measures``, and exact counts of the ``distinct`` non-null texts.
 
     Streams have no distinct aggregates. Instead, each value's first sighting passes a stateful deduplication and is
-    counted beside the rows themselves, so state is spread by value and no group holds a set. Copies of one value do
-    meet in one task, but no more of them than the bound on a batch's size admits. The sightings are null in all other
-    columns, which the measures must therefore ignore.
+    counted beside the rows themselves, so state is spread by value and no group holds a set. The sightings are null in
+    all other columns, which the measures must therefore ignore.
     """
     labelled = [part for name, value in distinct.items() for part in (F.lit(name), value)]
     values = rows.select(*keys, F.stack(F.lit(len(distinct)), *labelled).alias("_counter", "_value"))
-    sightings = values.where(F.isnotnull("_value")).dropDuplicates().drop("_value")
+    sightings = _first_sightings(values.where(F.isnotnull("_value"))).drop("_value")
     counted = rows.withColumn("_counter", F.lit("deliveries")).unionByName(sightings, allowMissingColumns=True)
     counts = [F.count_if(F.col("_counter") == name).alias(name) for name in ("deliveries", *distinct)]
     return counted.groupBy(*keys).agg(*counts, *measures)

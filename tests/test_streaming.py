@@ -144,6 +144,13 @@ def test_a_monitor_is_right_after_every_batch_and_replay(spark, odd_data, tmp_pa
         crash_before_noting(run, batch_id)
 
 
+def test_copies_spread_over_many_files_and_batches_count_once(spark, odd_data, tmp_path):
+    deliveries = spark.read.parquet(f"{odd_data}/incoming_events.parquet")
+    deliveries.union(deliveries).repartition(9).write.parquet(str(tmp_path / "incoming_events.parquet"))
+    report = streams.stream_quality_by_hour(spark, str(tmp_path))
+    assert_matches_sql(report, str(tmp_path), streams.STREAM_QUALITY_BY_HOUR_SQL)
+
+
 def test_a_lateness_closes_old_windows(spark, inbox, path, run):
     deliveries = stream_parquet(spark, str(inbox), DELIVERY_SCHEMA)
     received = {"arrival_seq": 0, "received_at": datetime(2025, 3, 9, tzinfo=UTC)}
