@@ -45,14 +45,15 @@ def latest_earlier(
 
 
 def places_per_group(rows: DataFrame, group: str, *order: Column, scratch: Scratch) -> DataFrame:
-    """All ``rows`` with their ``place`` from 1 in their ``group``, for a few groups of any size."""
+    """All ``rows`` with their ``place`` from 1 in their ``group``, for any number of groups of any size."""
     in_range = Window.partitionBy(RANGE, group).orderBy(*order)
     numbered = scratch.save(in_even_ranges(rows, group, *order).withColumn("place", F.row_number().over(in_range)))
     before = F.sum("count").over(Window.partitionBy(group).orderBy(RANGE)) - F.col("count")
-    # There are no more offsets than ranges and groups together.
-    offsets = numbered.groupBy(RANGE, group).count().select(RANGE, group, before.alias("_offset"))
+    cell = F.struct(RANGE, group)
+    offsets = numbered.groupBy(RANGE, group).count().select(cell.alias("_cell"), before.alias("_offset"))
+    # Only the first group of a range can have begun in an earlier one, so there is one offset per range at most.
     return (
-        numbered.join(F.broadcast(offsets), [RANGE, group])
-        .withColumn("place", F.col("place") + F.col("_offset"))
-        .drop(RANGE, "_offset")
+        numbered.join(F.broadcast(offsets.where(F.col("_offset") > 0)), cell == F.col("_cell"), "left")
+        .withColumn("place", F.col("place") + F.zeroifnull("_offset"))
+        .drop(RANGE, "_cell", "_offset")
     )

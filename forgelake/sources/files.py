@@ -68,15 +68,21 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, contents: dict) -> None:
-    """Write a small JSON file under a draft name and then give it its own, so that it is never seen half written."""
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Write a small file."""
     file_system, location = locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
+    stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(contents), "utf-8"))
+        stream.write(bytearray(contents))
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, contents: dict) -> None:
+    """Write a small JSON file under a draft name and then give it its own, so that it is never seen half written."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(".draft")
+    write_bytes(spark, draft.toString(), json.dumps(contents).encode())
     hadoop = spark._jvm.org.apache.hadoop.fs
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE
