@@ -132,7 +132,7 @@ def _placed_messages(messages: DataFrame, calls: str | None, answers: str | None
 
 
 def _in_dependency_order(calls: Column) -> Column:
-    """Kahn's topological sort of one message's calls. Those in or behind a cycle are never ``placed`` but ``waiting``."""
+    """Kahn's topological sort of one message's calls. Those in or behind a cycle are left ``waiting``."""
 
     def place_ready_calls(state: Column, _: Column) -> Column:
         def is_blocked(call: Column) -> Column:
@@ -149,10 +149,11 @@ def _in_dependency_order(calls: Column) -> Column:
 def _links(messages: DataFrame) -> DataFrame:
     """One row per conversation and call ``id``: where it is first and last called and answered, and first needed."""
     made = messages.select("conv", "at", F.posexplode("calls").alias("step", "made"))
+    results = messages.where(F.isnotnull("answers"))
     mentions = [
         made.select("conv", "made.id", F.struct("at", "step", "made.name").alias("call")),
         made.select("conv", F.explode("made.depends_on").alias("id"), F.col("at").alias("need")),
-        messages.where(F.isnotnull("answers")).select("conv", F.col("answers").alias("id"), F.col("at").alias("result")),
+        results.select("conv", F.col("answers").alias("id"), F.col("at").alias("result")),
     ]
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), mentions)
     firsts = [F.min(name).alias(name) for name in ("call", "result", "need")]

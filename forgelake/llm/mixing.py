@@ -2,9 +2,9 @@
 
 The mix is made of blocks of equally many words. The blocks are the seats: they are apportioned first among the sources
 by their targets, then within each source among its shards by their sizes, which gives every shard a whole number of
-blocks. A shard lays its documents in a ring in seeded order, and takes its quota of blocks from a seeded block on, going
-round again if the quota asks for it. A large source simply has more shards, so no task sees more than one shard's rows
-together.
+blocks. A shard lays its documents in a ring in seeded order, and takes its quota of blocks from a seeded block on,
+going round again if the quota asks for it. A large source simply has more shards, so the largest window holds the
+documents of one shard, one row per shard of a source, or one row per source.
 """
 
 from collections.abc import Mapping, Sequence
@@ -123,7 +123,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 
 def _words_before(place: str) -> Column:
-    """How many of a document's words, repeats counted, a walk round its shard's ring has passed on reaching ``place``."""
+    """How many of a document's words, repeats counted, a walk round the ring has passed on reaching ``place``."""
     inside_lap = F.try_mod(place, "shard_size") - F.col("before")
     laps = F.expr(f"{place} div nullif(shard_size, 0)")
     return F.zeroifnull(laps * F.col("size") + F.least(F.greatest(inside_lap, F.lit(0)), "size"))

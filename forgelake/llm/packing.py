@@ -33,7 +33,7 @@ _USUAL_BYTES_PER_TOKEN = 4
 
 
 class OpenSequences:
-    """At most ``limit`` unfinished sequences, in a bitset whose bit *n* is set while one of them has *n* tokens free."""
+    """At most ``limit`` unfinished sequences, in a bitset whose bit *n* is set while one has *n* tokens free."""
 
     def __init__(self, max_tokens: int, limit: int, first_id: int = 0):
         self._max_tokens, self._vacancies, self._ids = max_tokens, limit, count(first_id)
@@ -131,7 +131,7 @@ def pack(pieces: DataFrame, expected: int, max_tokens: int = MAX_TOKENS, open_se
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length")))
     return packed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),

@@ -35,7 +35,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality ``score`` and ``predicted`` label, learned without the labels of a ``held_out`` fifth."""
+    """Each document's quality ``score`` and ``predicted`` label, learned without a ``held_out`` fifth of the labels."""
     docs, held_out = load(spark, data_dir, "documents"), _in_fold(0, 5)
     labels = load(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     score = quality_classifier.quality_score(quality_classifier.learn_quality(docs, labels))
@@ -112,7 +112,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def mix_of(docs: DataFrame) -> DataFrame:
-    """A mix of one and a half times the words of ``docs``, whose sources weigh 3, 1 and 2 in turn, in two epochs at most."""
+    """A mix of 150% of the words of ``docs``, whose sources weigh 3, 1 and 2 in turn, in two epochs at most."""
     return mixing.mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
@@ -124,8 +124,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_TARGETS_SQL = f"""
 WITH RECURSIVE docs AS MATERIALIZED (SELECT doc_id, source, len(words) AS size FROM ({_WORDS_SQL})),
 sources AS (
-    SELECT source, sum(size)::BIGINT AS source_size,
-        {list(SOURCE_WEIGHTS)}[(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(SOURCE_WEIGHTS)} + 1] AS weight
+    SELECT source, sum(size)::BIGINT AS source_size, row_number() OVER (ORDER BY source NULLS LAST) - 1 AS place,
+        {list(SOURCE_WEIGHTS)}[place % {len(SOURCE_WEIGHTS)} + 1] AS weight
     FROM docs GROUP BY source
 ),
 levels(step, level) AS (
@@ -143,7 +143,7 @@ FROM docs JOIN sources ON docs.source IS NOT DISTINCT FROM sources.source
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash of three-word shingles, and the smallest id it reaches by steps of three bits at most."""
+    """Every document's SimHash of three-word shingles, and the smallest id within steps of three bits."""
     groups = simhash.near_duplicate_groups(load(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
@@ -166,7 +166,9 @@ passages AS (
     SELECT n, doc_id, place, {" || ' ' || ".join(f"lead(word, {step}) OVER text" for step in range(13))} AS passage
     FROM words WINDOW text AS (PARTITION BY n ORDER BY place)
 ),
-repeats AS (SELECT n, place FROM passages WHERE passage IS NOT NULL QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+repeats AS (
+    SELECT n, place FROM passages WHERE passage IS NOT NULL QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
+),
 removed AS (SELECT DISTINCT n, place + step AS place FROM repeats, range(13) AS steps(step)),
 kept AS (
     SELECT n, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text

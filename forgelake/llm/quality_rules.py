@@ -102,7 +102,7 @@ RULES = (
 def apply_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = (), sample_size: int = 4096
 ) -> DataFrame:
-    """``doc_id``, the ``reported`` measures, ``kept`` and ``rejected_by`` for every row of ``docs``, whole texts judged.
+    """``doc_id``, the ``reported`` measures, ``kept`` and ``rejected_by`` for every whole text of ``docs``.
 
     ``rejected_by`` names the first rule of the cascade that rejects the text. The order rests on timings, so for a text
     that breaks several rules the name may differ between runs; ``kept`` does not. A null or empty text measures 0

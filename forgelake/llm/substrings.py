@@ -125,7 +125,7 @@ def maximal_repeats(docs: DataFrame, min_words: int, group_words: int, scratch:
 
 @dataclass(frozen=True)
 class PrefixPartition:
-    """How suffixes are split into ``groups``: the sorted slots of the ``crowded`` prefixes, and the ``parts`` of each."""
+    """How suffixes are split into ``groups``: the sorted slots of ``crowded`` prefixes, and their ``parts``."""
 
     groups: int
     prefix_words: int

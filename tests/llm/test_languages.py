@@ -20,7 +20,8 @@ def model(spark):
 
 def test_held_out_documents_are_identified(spark):
     data_dir = dataset("sf0.01")
-    found = plans.language_mixtures(spark, data_dir).where("held_out").join(load(spark, data_dir, "documents"), "doc_id")
+    docs = load(spark, data_dir, "documents")
+    found = plans.language_mixtures(spark, data_dir).where("held_out").join(docs, "doc_id")
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.97
 
 
