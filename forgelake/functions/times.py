@@ -9,7 +9,11 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 # An ISO 8601 date and time that says which zone it is in.
-ISO_INSTANT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)"
+ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+# The form of it that the feed writes and Spark reads: with seconds, and with a point before any fraction.
+_USUAL_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+# The place in the other forms at which seconds are missing.
+BEFORE_MISSING_SECONDS = r"(?<=T\d{2}:\d{2})(?!:)"
 
 # Weekday labels, numbered so that charts sort them from Monday.
 DAY_NAMES = ("1. Mon", "2. Tue", "3. Wed", "4. Thu", "5. Fri", "6. Sat", "7. Sun")
@@ -43,9 +47,12 @@ def instant(moment: datetime) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """ISO 8601 text with ``Z`` or an offset as a timestamp; null for any other text.
 
-    Spark's own cast is guarded because it also takes bare dates and zoneless times, in the session's zone.
+    Seconds may be left out, and a fraction may follow a comma. Spark's own cast is guarded because it also takes bare
+    dates and zoneless times, in the session's zone.
     """
-    return F.when(F.regexp_like(text, F.lit(rf"\A{ISO_INSTANT}\z")), F.try_to_timestamp(text))
+    made_usual = F.regexp_replace(F.translate(text, ",", "."), BEFORE_MISSING_SECONDS, ":00")
+    is_usual, is_instant = (F.regexp_like(text, F.lit(pattern)) for pattern in (_USUAL_INSTANT, ISO_INSTANT))
+    return F.when(is_usual, F.try_to_timestamp(text)).when(is_instant, F.try_to_timestamp(made_usual))
 
 
 def event_time() -> Column:

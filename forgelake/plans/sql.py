@@ -7,8 +7,9 @@ from forgelake.schema import EVENT_SCHEMA, walk
 
 def instant(text: str) -> str:
     """ISO 8601 text with a zone as a UTC timestamp, else null."""
-    pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
-    in_utc = f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
+    pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
+    with_seconds = f"{text}[:16] || if({text}[17] = ':', '', ':00') || replace({text}[17:], ',', '.')"
+    in_utc = f"make_timestamp(epoch_us(try_cast({with_seconds} AS TIMESTAMPTZ)))"
     return f"if(regexp_full_match({text}, '{pattern}'), {in_utc}, NULL)"
 
 

@@ -29,6 +29,8 @@ ODD_TIMES = [
     "2025-03-10T03:00:00+05:30",
     "2025-03-16T16:00:00-08:00",
     "2025-03-16T23:59:59.999Z",
+    "2025-03-17T01:15+02:00",
+    "2025-03-18T10:00:00,5Z",
     "2025-03-23T01:00:00Z",
     "2025-03-30T00:30:00Z",
     "2031-01-01T00:00:00Z",

@@ -22,6 +22,10 @@ def test_only_iso_times_with_a_zone_are_read(spark):
         "2025-03-10T03:00:00+05:30": "2025-03-09T21:30:00Z",
         "2025-03-16T16:00:00-0800": "2025-03-17T00:00:00Z",
         "1969-12-31T23:59:59.5Z": "1969-12-31T23:59:59Z",
+        "2025-03-03T10:00Z": "2025-03-03T10:00:00Z",
+        "2025-03-03T01:15+02:00": "2025-03-02T23:15:00Z",
+        "2025-03-03T10:00:07,25-01": "2025-03-03T11:00:07Z",
+        "2025-03-03T10:00": None,
         "2025-03-10T10:00:00": None,
         "2025-03-10": None,
         "2025-02-30T10:00:00Z": None,
