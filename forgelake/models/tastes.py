@@ -3,7 +3,8 @@
 People are sorted into a few taste groups, each with its own ranking of repositories: a mixture of multinomials, fitted
 by expectation maximisation. Every step is linear in the number of stars. Unlike co-occurrence counting it lists no
 pairs of repositories, and unlike matrix factorisation it never scores every repository for every person. Each group's
-preferences are blended with overall popularity, so with little to learn from the suggestions fall back to that.
+preferences are blended with overall popularity, by the weight that best predicts the newest picks from the older ones.
+So the suggestions are as personal as the signal in the picks allows, and without any they fall back to popularity.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,10 @@ from forgelake.operators.ranges import places_per_group
 from forgelake.operators.ranking import leaders_per_group
 from forgelake.sources.scratch import Scratch
 
-POPULARITY_WEIGHT = 0.6
+# The weight of popularity while people are being grouped, and the weights that are tried for the suggestions.
+GROUPING_WEIGHT = 0.6
+POPULARITY_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
+HELD_OUT_SHARE = 0.2
 
 
 def recommend(events: DataFrame, scratch: Scratch, limit: int = 10, tastes: int = 12, iterations: int = 5) -> DataFrame:
@@ -27,8 +31,11 @@ def recommend(events: DataFrame, scratch: Scratch, limit: int = 10, tastes: int
     """
     chosen = events.where(F.col("type").isin(STAR, FORK) & is_person(F.col("actor.login")) & F.isnotnull("repo.id"))
     chosen = chosen.withColumns({"actor_login": F.col("actor.login"), "repo_id": F.col("repo.id")})
-    picks = scratch.save(chosen.select("actor_login", "repo_id").distinct())
-    people, scores = _fit(picks, [f"taste_{number}" for number in range(tastes)], iterations, scratch)
+    picks = scratch.save(chosen.groupBy("actor_login", "repo_id").agg(F.min(event_time()).alias("picked_at")))
+    columns = [f"taste_{number}" for number in range(tastes)]
+    weight = popularity_weight(picks, columns, iterations, scratch)
+    people, chances = _fit(picks, columns, iterations, scratch)
+    scores = chances.select("repo_id", "taste", _blend(F.col("overall"), F.col("own"), weight).alias("score"))
 
     rankings = places_per_group(scores, "taste", F.desc("score"), F.asc("repo_id"), scratch=scratch)
     rankings = scratch.save(rankings.withColumnRenamed("place", "rank"))
@@ -42,8 +49,24 @@ def recommend(events: DataFrame, scratch: Scratch, limit: int = 10, tastes: int
     )
 
 
+def popularity_weight(picks: DataFrame, tastes: list[str], iterations: int, scratch: Scratch) -> float:
+    """The weight under which groups formed from the older ``picks`` find the newest fifth of them likeliest.
+
+    If no known person picks a known repository in that time, the weight of the grouping is kept.
+    """
+    cutoff = picks.agg(F.approx_percentile(F.unix_micros("picked_at"), 1 - HELD_OUT_SHARE)).first()[0]
+    is_held_out = F.coalesce(F.unix_micros("picked_at") > F.lit(cutoff), F.lit(False))
+    people, chances = _fit(picks.where(~is_held_out), tastes, iterations, scratch)
+    newer = picks.where(is_held_out).join(people, "actor_login").groupBy("taste", "repo_id").count()
+    fits = [F.sum(F.col("count") * F.log(_blend(F.col("overall"), F.col("own"), w))) for w in POPULARITY_WEIGHTS]
+    fits = newer.join(chances, ["taste", "repo_id"]).agg(*fits).first()
+    return GROUPING_WEIGHT if fits[0] is None else max(zip(fits, POPULARITY_WEIGHTS))[1]
+
+
 def _fit(picks: DataFrame, tastes: list[str], iterations: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each person's likeliest ``taste`` and number of ``picks``, and the ``score`` of each repository in each taste.
+    """Each person's likeliest ``taste`` and number of ``picks``, and each repository's chances in each taste.
+
+    The chances are those of being picked ``overall`` and by the taste's ``own`` people.
 
     While fitting, a person has one column per taste with the degree to which they belong to it.
     """
@@ -56,10 +79,11 @@ def _fit(picks: DataFrame, tastes: list[str], iterations: int, scratch: Scratch)
 
     support, totals = _support(picks, people, tastes)
     likeliest = (F.array_position(F.array(*tastes), F.greatest(*tastes)) - 1).cast("int")
-    chances = F.array(*[_chance(taste, F.col(f"{taste}_fans"), totals) for taste in tastes])
+    own = F.array(*[_share(F.col(f"{taste}_fans"), totals[taste]) for taste in tastes])
+    overall = _share(F.col("fans"), totals["all"]).alias("overall")
     return (
         people.select("actor_login", "picks", likeliest.alias("taste")),
-        support.select("repo_id", F.posexplode(chances).alias("taste", "score")),
+        support.select("repo_id", overall, F.posexplode(own).alias("taste", "own")),
     )
 
 
@@ -77,7 +101,8 @@ def _regroup(picks: DataFrame, people: DataFrame, tastes: list[str]) -> DataFram
     """``people`` with their degrees set in proportion to how well each taste explains their picks."""
     support, totals = _support(picks, people, tastes)
     # A person's own vote is taken out, or the only fan of a repository would be held in their group by it.
-    chances = {taste: _chance(taste, F.col(f"{taste}_fans") - F.col(taste), totals) for taste in tastes}
+    own = {taste: _share(F.col(f"{taste}_fans") - F.col(taste), totals[taste]) for taste in tastes}
+    chances = {taste: _blend(_share(F.col("fans"), totals["all"]), own[taste], GROUPING_WEIGHT) for taste in tastes}
     return (
         picks.join(people, "actor_login")
         .join(skew_tolerant(support), "repo_id")
@@ -90,11 +115,13 @@ def _regroup(picks: DataFrame, people: DataFrame, tastes: list[str]) -> DataFram
     )
 
 
-def _chance(taste: str, fans_in_taste: Column, totals: dict[str, float]) -> Column:
-    """The chance that a pick by somebody of this taste falls on a repository."""
-    overall = F.col("fans") / (totals["all"] or 1)
-    own = F.greatest(fans_in_taste, F.lit(0.0)) / max(totals[taste] or 0, 1)
-    return POPULARITY_WEIGHT * overall + (1 - POPULARITY_WEIGHT) * own
+def _share(fans: Column, total: float | None) -> Column:
+    return F.greatest(fans, F.lit(0.0)) / max(total or 0, 1)
+
+
+def _blend(overall: Column, own: Column, weight: float) -> Column:
+    """The chance that a pick by somebody of some taste falls on a repository."""
+    return weight * overall + (1 - weight) * own
 
 
 def _first_unpicked_ranks(picks: DataFrame, people: DataFrame, rankings: DataFrame, limit: int) -> DataFrame:

@@ -11,7 +11,7 @@ from forgelake.functions.times import event_time, instant
 from forgelake.models.forecast import forecast_hourly_volume
 from forgelake.models.merges import score_pull_requests
 from forgelake.models.segments import SHARES
-from forgelake.models.tastes import recommend
+from forgelake.models.tastes import popularity_weight, recommend
 from forgelake.plans import models, sql
 from forgelake.plans.models import TRAINING_CUTOFF
 from forgelake.sources.dataset import load
@@ -132,3 +132,30 @@ def test_recommendations_find_held_out_stars_that_popularity_cannot(spark, scrat
     suggested = set(bag(recommend(stars.where("NOT is_held_out"), scratch), "actor_login", "repo_id"))
     # All 60 repositories are about equally popular, so the ten most popular would find a fifth of them.
     assert len(held_out & suggested) >= 0.7 * len(held_out)
+
+
+def test_on_later_picks_recommendations_keep_up_with_popularity_and_show_more_repositories(spark, scratch):
+    events = load(spark, dataset("sf0.1"), "stored_events")
+    chosen = events.where(F.col("type").isin(STAR, FORK) & is_person(F.col("actor.login")) & F.isnotnull("repo.id"))
+    earlier, later = chosen.where("created_at < '2025-03-19'"), chosen.where("created_at >= '2025-03-19'")
+    known = set(bag(earlier, "actor.login", "repo.id"))
+    held_out = set(bag(later, "actor.login", "repo.id")) - known
+    by_popularity = [repo for repo, _ in Counter(sorted(repo for _, repo in known)).most_common()]
+    popular = {
+        (login, repo)
+        for login in {login for login, _ in known}
+        for repo in [repo for repo in by_popularity if (login, repo) not in known][:10]
+    }
+    suggested = set(bag(recommend(earlier, scratch), "actor_login", "repo_id"))
+    assert len(suggested & held_out) >= 0.95 * len(popular & held_out)
+    assert len({repo for _, repo in suggested}) >= len({repo for _, repo in popular})
+
+
+def test_popularity_weighs_little_only_where_tastes_predict_later_picks(spark, scratch):
+    # Made up: each person picks eight times, either inside one of two circles or from all repositories alike.
+    person, turn, draw = F.floor(F.col("id") / 8), F.col("id") % 8, F.xxhash64("id")
+    weights = []
+    for repo in (person % 2 * 10 + F.pmod(draw, F.lit(10)), F.pmod(draw, F.lit(200))):
+        picks = spark.range(2400).select(person, repo, F.timestamp_seconds(turn))
+        weights.append(popularity_weight(picks.toDF("actor_login", "repo_id", "picked_at"), list("abcde"), 2, scratch))
+    assert weights[0] <= 0.3 and weights[1] >= 0.7
