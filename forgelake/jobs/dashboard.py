@@ -11,30 +11,27 @@ from pyspark.sql.types import StructType
 
 from forgelake.functions.times import instant_text
 from forgelake.operators import charts
-from forgelake.operators.views import EventFilter, register_flat_view
+from forgelake.operators.views import EventFilter, flatten, register_flat_view
 from forgelake.sources import files
 from forgelake.sources.scratch import Scratch
 
-# Charts that are drawn from the hourly activity summary, and those that need names from the rows themselves.
-SUMMARY_CHARTS = (
-    charts.total_events,
-    charts.activity_heatmap,
-    charts.events_by_type,
-    charts.hourly_volume,
-    charts.type_share,
-    charts.pull_request_lifecycle,
-    charts.issue_resolution,
-    charts.human_bot_share,
-)
-ROW_CHARTS = (
-    charts.top_repos,
-    charts.top_developers,
-    charts.top_orgs,
-    charts.recent_events,
-    charts.trending_repos,
-    charts.most_forked_repos,
-    charts.top_bots,
-)
+# Each summary of the table, and the charts that are drawn from it.
+SUMMARIES = {
+    charts.activity_summary: (
+        charts.total_events,
+        charts.activity_heatmap,
+        charts.events_by_type,
+        charts.hourly_volume,
+        charts.type_share,
+        charts.pull_request_lifecycle,
+        charts.issue_resolution,
+        charts.human_bot_share,
+    ),
+    charts.actor_summary: (charts.top_developers, charts.top_bots),
+    charts.repo_summary: (charts.top_repos, charts.top_orgs, charts.trending_repos, charts.most_forked_repos),
+}
+
+_CONCURRENT_JOBS = 8
 
 CURRENT = "current.json"
 
@@ -87,7 +84,7 @@ def refresh(events: DataFrame, folder: str, filters: EventFilter = EventFilter()
     """Compute all charts over the flat view of ``events`` and publish them as a new edition in ``folder``.
 
     The charts share the file listing that ``events`` was opened with, and ``current.json`` moves on only when all are
-    written, so readers never see a mix of two states. The charts run side by side, each reading only its own columns.
+    written, so readers never see a mix of two states. The table is scanned four times, each for a few columns.
     """
     spark = events.sparkSession
     flat = filters.apply(register_flat_view(events))
@@ -99,10 +96,13 @@ def refresh(events: DataFrame, folder: str, filters: EventFilter = EventFilter()
         data.write.parquet(files.join(folder, edition, chart.__name__))
         return chart.__name__, data.schema.jsonValue()
 
-    with Scratch(spark) as scratch, ThreadPoolExecutor(len(SUMMARY_CHARTS)) as pool:
-        writes = [pool.submit(publish, chart, flat) for chart in ROW_CHARTS]
-        summary = scratch.save(charts.activity_summary(flat))
-        writes += [pool.submit(publish, chart, summary) for chart in SUMMARY_CHARTS]
+    # The order of writing is no part of the flat view, but settles ties among the latest events.
+    in_order = filters.apply(flatten(events, "row_seq")) if "row_seq" in events.columns else flat
+    with Scratch(spark) as scratch, ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        writes = [pool.submit(publish, charts.recent_events, in_order)]
+        saved = pool.map(inheritable_thread_target(spark)(scratch.save), [summarise(flat) for summarise in SUMMARIES])
+        for summary, drawn in zip(saved, SUMMARIES.values()):
+            writes += [pool.submit(publish, chart, summary) for chart in drawn]
         schemas = dict(write.result() for write in writes)
     files.write_json(spark, files.join(folder, CURRENT), {"edition": edition, "charts": schemas})
     return Dashboard(spark, folder)

@@ -1,7 +1,7 @@
 """The data of the dashboard's fifteen charts, from the flat view.
 
-Charts count rows, so repeated events count and null is a label like any other. Those that need no names also accept
-the much smaller :func:`activity_summary`, whose rows each stand for ``events`` events.
+Charts count rows, so repeated events count and null is a label like any other. All but the latest events can also be
+drawn from one of three much smaller summaries, whose rows each stand for ``events`` events.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,17 @@ def activity_summary(flat: DataFrame) -> DataFrame:
     return _count_by(flat, hour_start("event_time").alias("event_time"), "type", "actor_type", "action")
 
 
+def actor_summary(flat: DataFrame) -> DataFrame:
+    """The ``events`` per account: one scan that serves the charts of developers and of bots."""
+    return _count_by(flat, "actor_login", "actor_type")
+
+
+def repo_summary(flat: DataFrame) -> DataFrame:
+    """The ``events`` per repository and organization, with stars and forks apart: one scan that serves four charts."""
+    star_or_fork = F.when(F.col("type").isin(STAR, FORK), F.col("type"))
+    return _count_by(flat, "repo_name", "org_login", star_or_fork.alias("type"))
+
+
 def total_events(flat: DataFrame) -> DataFrame:
     """The ``events`` of each ``hour_start``, beside the ``total_events``."""
     return _count_by(flat, _hour()).withColumn("total_events", grand_total("events"))

@@ -6,9 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forgelake.functions import events as vocabulary
+from forgelake.functions import times
 from forgelake.functions.events import ISSUE, PULL_REQUEST, PUSH, actor_type, is_event
-from forgelake.functions.times import as_utc, day_name, event_time, hour_of_day, utc_date
+from forgelake.functions.times import as_utc, day_name, event_time, hour_of_day, instant, utc_date
 from forgelake.schema import leaf_paths
 
 FLAT_VIEW = "events_flat"
@@ -16,28 +19,45 @@ FLAT_VIEW = "events_flat"
 # What the flat view shows as the action of an event that has none.
 DEFAULT_ACTION = "action"
 
+_FLAT_VIEW_READS = (
+    "id type public created_at actor.login repo.name org.login payload.action payload.release.tag_name "
+    "payload.issue.title"
+).split()
+
 
 @dataclass(frozen=True)
 class EventFilter:
-    """The dashboard's filters: a range of UTC dates, both ends included, and a list of types. Each is optional."""
+    """The dashboard's filters, each of which is optional.
+
+    They are a range of UTC dates with both ends included, a list of types, and a period of event times from ``since``
+    to before ``until``.
+    """
 
     first_date: date | None = None
     last_date: date | None = None
     types: Sequence[str] | None = None
+    since: datetime | None = None
+    until: datetime | None = None
 
     def apply(self, events: DataFrame) -> DataFrame:
         """The rows that pass. On a table laid out by type or date, the other partitions are not read."""
+        time = F.col("event_time") if "event_time" in events.columns else event_time()
         if self.types is not None:
             events = events.where(F.col("type").isin(list(self.types)))
-        if self.first_date or self.last_date:
-            day = _event_date(events, event_time())
-            events = events.where(day.between(self.first_date or date.min, self.last_date or date.max))
+        if self.first_date:
+            events = events.where(_event_date(events, time) >= self.first_date)
+        if self.last_date:
+            events = events.where(_event_date(events, time) <= self.last_date)
+        if self.since:
+            events = prune_to_period(events, self.since, None).where(time >= instant(self.since))
+        if self.until:
+            events = prune_to_period(events, None, self.until).where(time < instant(self.until))
         return events
 
 
-def prune_to_period(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def prune_to_period(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """Leave out the days outside a period if the table has them as a column, where that costs no parsing of times."""
-    days = EventFilter(as_utc(start).date(), as_utc(end).date())
+    days = EventFilter(start and as_utc(start).date(), end and as_utc(end).date())
     return days.apply(events) if "event_date" in events.columns else events
 
 
@@ -71,6 +91,25 @@ def register_flat_view(events: DataFrame, name: str = FLAT_VIEW) -> DataFrame:
     return events.sparkSession.table(name)
 
 
+def flat_view_sql(table: str, schema: StructType) -> str | None:
+    """:func:`flatten` as a query that a catalog can keep; None if ``schema`` lacks a field that it reads."""
+    if not set(_FLAT_VIEW_READS) <= set(leaf_paths(schema)):
+        return None
+    usual_form = f"regexp_replace(translate(created_at, ',', '.'), r'{times.BEFORE_MISSING_SECONDS}', ':00')"
+    time = f"if(created_at RLIKE r'{times.ISO_INSTANT}', try_to_timestamp({usual_form}), NULL)"
+    utc_day = f"date_from_unix_date(int(floor(unix_seconds(event_time) / {times.DAY_SECONDS})))"
+    is_bot = f"contains(actor.login, '{vocabulary.BOT_MARK}') OR actor.login IN {vocabulary.UNMARKED_BOTS}"
+    return f"""
+    SELECT id, type, public, event_time, {"event_date" if "event_date" in schema.names else utc_day} AS event_date,
+        pmod(floor(unix_seconds(event_time) / {times.HOUR_SECONDS}), 24) AS event_hour,
+        get(array{times.DAY_NAMES}, weekday({utc_day})) AS day_name,
+        actor.login AS actor_login, if({is_bot}, '{vocabulary.BOTS}', '{vocabulary.HUMANS}') AS actor_type,
+        repo.name AS repo_name, org.login AS org_login, coalesce(payload.action, '{DEFAULT_ACTION}') AS action,
+        payload.release.tag_name AS release_tag, payload.issue.title AS issue_title
+    FROM (SELECT *, {time} AS event_time FROM {table})
+    """
+
+
 def leaf_columns(events: DataFrame) -> DataFrame:
     """Every leaf as a column of its own, named by its path with underscores for dots."""
     return events.select(*[F.col(path).alias(path.replace(".", "_")) for path in leaf_paths(events.schema)])
