@@ -64,10 +64,16 @@ def erase(spark: SparkSession, args: Namespace) -> None:
     requests.erase_people(store, spark.read.parquet(args.logins), stamp_of(args), args.receipt)
 
 
-@command(ARCHIVES, LOGINS, argument("copy", "new folder for the scrubbed archives"))
+@command(
+    ARCHIVES,
+    LOGINS,
+    argument("copy", "new folder for the scrubbed archives"),
+    argument("--drop-unreadable", "also leave out broken lines that show no login", action="store_true"),
+)
 def scrub_archives(spark: SparkSession, args: Namespace) -> None:
     """Copy raw archives without people's events."""
-    requests.scrub_archives(read_lines(spark, args.archives), spark.read.parquet(args.logins), args.copy)
+    logins = spark.read.parquet(args.logins)
+    requests.scrub_archives(read_lines(spark, args.archives), logins, args.copy, args.drop_unreadable)
 
 
 @command(TABLE, argument("tickets", "Parquet table with the id of each event to refresh"), LOGINS, NOW, OUTPUT)

@@ -5,7 +5,8 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from forgelake.cli.options import LOGINS, NOW, OUTPUT, STREAMING, argument, command, deliver, now_of, stamp_of
+from forgelake.cli.options import LOGINS, NOW, OUTPUT, STREAMING, argument, command, deliver, hours, now_of, stamp_of
+from forgelake.errors import LakeError
 from forgelake.jobs.changelog import ChangeLog
 from forgelake.operators.changelog import timeline
 from forgelake.operators.erasure import Subjects
@@ -32,11 +33,15 @@ LOG = argument("log", "folder of the saved change log")
     argument("inbox", "folder of Parquet files: arrival_seq, received_at and the event columns"),
     argument("result", "folder of the table that is kept current"),
     *STREAMING,
+    argument("--lateness", "hours after which a window is closed and its state is dropped", type=hours),
 )
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Bring a monitor's saved result up to date with the deliveries not consumed yet."""
+    options = {} if args.lateness is None else {"lateness": args.lateness}
+    if options and MONITORS[args.name] is monitors.pull_request_states:
+        raise LakeError("the pull-requests monitor has no windows, so it takes no lateness")
     deliveries = stream_parquet(spark, args.inbox, DELIVERY_SCHEMA, args.max_batch_bytes)
-    MONITORS[args.name](deliveries, args.result, Run(args.checkpoint, args.max_batches))
+    MONITORS[args.name](deliveries, args.result, Run(args.checkpoint, args.max_batches), **options)
 
 
 @command(CHANGES, argument("replica", "folder of the downstream copy"), *STREAMING)

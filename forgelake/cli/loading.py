@@ -1,7 +1,8 @@
 """Commands that set an event table up, load it and certify its commits."""
 
+import logging
 from argparse import Namespace
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +15,27 @@ from forgelake.cli.options import (
     TABLE,
     argument,
     command,
+    hours,
     now_of,
     schema_of,
     stamp_of,
 )
+from forgelake.errors import QualityGateFailed
 from forgelake.jobs.ingest import Intake, load_lines, run_daily, run_daily_in_place
 from forgelake.jobs.rebuild import rebuild_from_archives
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.operators.commits import commit_rows
 from forgelake.operators.erasure import Subjects
+from forgelake.operators.evolution import reshape
 from forgelake.operators.landing import LoadWindow
 from forgelake.operators.quality import Gate, certify
+from forgelake.sources import catalog
 from forgelake.sources.archives import read_lines
 from forgelake.sources.scratch import Scratch
 from forgelake.streaming.ingest import ingest_new
 from forgelake.streaming.runner import Run
 
-
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
+log = logging.getLogger(__name__)
 
 SETTINGS = (
     argument("--partition-by", "partition columns", nargs="+", default=StoreSettings.partition_by),
@@ -47,16 +49,21 @@ ERASED = argument("--erased", "Parquet table with a login column; these people's
 INTAKE = (SCHEMA, argument("--quarantine", "folder of the table that keeps rejected lines"), ERASED)
 WINDOW = (
     argument("--hours", "number of hourly archives to load", type=int, default=LoadWindow.hours),
-    argument("--lag", "hours that the feed takes to publish an archive", type=_hours, default=LoadWindow.lag),
+    argument("--lag", "hours that the feed takes to publish an archive", type=hours, default=LoadWindow.lag),
     argument("--min-bytes", "smallest archive that counts as whole", type=int, default=LoadWindow.min_bytes),
 )
 GATE = (
-    argument("--max-age", "hours for which a commit's newest event counts as fresh", type=_hours, default=Gate.max_age),
+    argument("--max-age", "hours for which a commit's newest event counts as fresh", type=hours, default=Gate.max_age),
     argument("--min-types", "fewest event types that a commit must have", type=int, default=Gate.min_types),
 )
 
 
-def _settings(args: Namespace) -> StoreSettings:
+def _settings(spark: SparkSession, args: Namespace) -> StoreSettings:
+    if args.catalog_name and not catalog.is_lasting(spark):
+        log.warning(
+            "the catalog is in memory, so %s ends with this command; set spark.sql.catalogImplementation to hive",
+            args.catalog_name,
+        )
     return StoreSettings(
         args.partition_by, args.key, args.catalog_name, args.retain_commits, args.retain_hours, args.compact_every
     )
@@ -82,9 +89,9 @@ def _gate(args: Namespace) -> Gate:
 def create(spark: SparkSession, args: Namespace) -> None:
     """Declare an event table."""
     if args.rows:
-        EventStore.save(spark.read.parquet(args.rows), args.table, _settings(args))
+        EventStore.save(spark.read.parquet(args.rows), args.table, _settings(spark, args))
     else:
-        EventStore.create(spark, args.table, _settings(args), schema_of(args)).publish()
+        EventStore.create(spark, args.table, _settings(spark, args), schema_of(args)).publish()
 
 
 @command(TABLE, ARCHIVES, NOW, *WINDOW, *INTAKE, *GATE)
@@ -120,10 +127,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 @command(TABLE, ARCHIVES, *STREAMING, NOW, *INTAKE, *GATE)
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load the archives not consumed yet, in as many commits as it takes, and check what the run wrote."""
-    store, run = EventStore.open(spark, args.table), Run(args.checkpoint, args.max_batches)
-    progress = ingest_new(store, args.archives, run, _intake(store, args), args.max_batch_bytes)
-    certify(store.read().where(F.col("commit_time") >= progress.commits[0]), now_of(args), _gate(args))
+    """Load the archives not consumed yet, in as many commits as it takes, and check each of them."""
+    store, run, failures = EventStore.open(spark, args.table), Run(args.checkpoint, args.max_batches), []
+
+    def check(commit_time: str) -> None:
+        try:
+            certify(commit_rows(store.read(), commit_time), now_of(args), _gate(args))
+        except QualityGateFailed as failure:
+            log.warning("commit %s: %s", commit_time, failure)
+            failures.append(failure)
+
+    ingest_new(store, args.archives, run, _intake(store, args), args.max_batch_bytes, after_commit=check)
+    if failures:
+        raise failures[0]
 
 
 @command(
@@ -141,11 +157,22 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     store.upsert(events, stamp_of(args), args.arrival)
 
 
-@command(argument("table", "new folder for the rebuilt table"), ARCHIVES, NOW, *SETTINGS, *INTAKE)
+@command(
+    argument("table", "new folder for the rebuilt table"),
+    ARCHIVES,
+    argument("--rename", "a field's old and new dotted path", nargs=2, action="append", default=[]),
+    argument("--set", "a dotted path and its SQL value, of any type", nargs=2, action="append", default=[]),
+    argument("--drop", "dotted paths of fields to leave out", nargs="+", default=[]),
+    NOW,
+    *SETTINGS,
+    *INTAKE,
+)
 def rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Load all archives into a new table, and move the catalog name over to it."""
+    """Load all archives into a new table, with fields renamed, retyped or dropped, and give it the catalog name."""
     intake = Intake(schema_of(args), args.quarantine, _erased(spark, args))
-    rebuild_from_archives(spark, args.archives, args.table, stamp_of(args), _settings(args), intake)
+    values = {new: F.col(old) for old, new in args.rename} | {path: F.expr(value) for path, value in args.set}
+    convert = partial(reshape, values=values, dropped=[old for old, _ in args.rename if old not in values] + args.drop)
+    rebuild_from_archives(spark, args.archives, args.table, stamp_of(args), _settings(spark, args), intake, convert)
 
 
 @command(TABLE, argument("--commit", "stamp of the commit to check, instead of the latest"), NOW, *GATE)

@@ -3,7 +3,7 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,11 @@ def argument(flag: str, text: str, **options) -> Argument:
     return flag, {"help": text, **options}
 
 
+def hours(text: str) -> timedelta:
+    """A length of time that is given in hours."""
+    return timedelta(hours=float(text))
+
+
 TABLE = argument("table", "folder of the event table")
 ARCHIVES = argument("archives", "folder of hourly gzip JSON-lines archives")
 LOGINS = argument("logins", "Parquet table with the login of each person to forget")

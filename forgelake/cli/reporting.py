@@ -2,19 +2,31 @@
 
 import importlib
 from argparse import Namespace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forgelake.cli.options import ARCHIVES, NOW, OUTPUT, SCHEMA, TABLE, argument, command, deliver, now_of, schema_of
+from forgelake.cli.options import (
+    ARCHIVES,
+    NOW,
+    OUTPUT,
+    SCHEMA,
+    TABLE,
+    argument,
+    command,
+    deliver,
+    hours,
+    now_of,
+    schema_of,
+)
 from forgelake.errors import LakeError
-from forgelake.functions.events import is_blank
+from forgelake.functions.events import PUSH, is_event
 from forgelake.jobs.dashboard import refresh
 from forgelake.jobs.rollup import HourlyRollup
 from forgelake.jobs.store import EventStore
 from forgelake.models import bots, forecast, merges, segments, tastes
 from forgelake.operators import commits, lifecycles, networks, profiling, quality, sketches, trends
-from forgelake.operators.mutations import latest_per_key
 from forgelake.operators.parsing import accepted_events, parse_lines
 from forgelake.operators.views import EventFilter, register_flat_view
 from forgelake.sources.archives import read_lines
@@ -39,7 +51,7 @@ REPORTS = {
     "merge-times": lambda events, scratch, now: sketches.merge_time_percentiles(events),
     "communities": lambda events, scratch, now: networks.contributor_communities(events, scratch),
     "influence": lambda events, scratch, now: networks.influence_rank(events, scratch),
-    "push-chains": lambda events, scratch, now: networks.push_chains(_with_unique_ids(events), scratch, "id"),
+    "push-chains": lambda events, scratch, now: networks.push_chains(_named_pushes(events, scratch), scratch, "push"),
     "bot-scores": lambda events, scratch, now: bots.score_accounts(events, scratch),
     "merge-scores": lambda events, scratch, now: merges.score_pull_requests(events, now - WEEK, scratch),
     "forecast": lambda events, scratch, now: forecast.forecast_hourly_volume(events, now, scratch),
@@ -52,17 +64,29 @@ SELECTION = (
     argument("--first-date", "first UTC date to read", type=date.fromisoformat),
     argument("--last-date", "last UTC date to read", type=date.fromisoformat),
     argument("--types", "event types to read", nargs="+"),
+    argument("--since", "first event time to read, in ISO 8601", type=datetime.fromisoformat),
+    argument("--until", "event time to stop before, in ISO 8601", type=datetime.fromisoformat),
+    argument("--last-hours", "read this many hours, up to --until or else to now", type=hours),
+    NOW,
 )
 
 
-def _with_unique_ids(events: DataFrame) -> DataFrame:
-    return latest_per_key(events.where(~is_blank("id")), arrival=["commit_time"])
+def _named_pushes(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every push with a name of its own, ``push``, that sorts in the order of writing; ids may be blank or repeated."""
+    order = [name for name in ("commit_time", "row_seq", "id") if name in events.columns]
+    push = F.struct(*order, F.monotonically_increasing_id().alias("number")).alias("push")
+    repo, payload = F.struct("repo.id"), F.struct("payload.ref", "payload.head", "payload.before")
+    columns = ["type", "created_at", repo.alias("repo"), payload.alias("payload"), push]
+    return scratch.save(events.where(is_event(PUSH)).select(*columns))
 
 
 def _selected(spark: SparkSession, args: Namespace) -> DataFrame:
     store = EventStore.open(spark, args.table)
     events = store.as_of(args.as_of) if args.as_of else store.read()
-    return EventFilter(args.first_date, args.last_date, args.types).apply(events)
+    if args.last_hours is not None:
+        end = args.until or now_of(args)
+        events = EventFilter(since=end - args.last_hours, until=end).apply(events)
+    return EventFilter(args.first_date, args.last_date, args.types, args.since, args.until).apply(events)
 
 
 @command(TABLE, argument("folder", "where the editions of the dashboard are published"), *SELECTION)
@@ -78,7 +102,7 @@ def rollup(spark: SparkSession, args: Namespace) -> None:
     HourlyRollup(spark, args.folder).follow(store)
 
 
-@command(argument("name", "which report", choices=REPORTS), TABLE, *SELECTION, NOW, OUTPUT)
+@command(argument("name", "which report", choices=REPORTS), TABLE, *SELECTION, OUTPUT)
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a report or a model's scores from the table."""
     with Scratch(spark) as scratch:

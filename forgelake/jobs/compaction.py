@@ -1,5 +1,8 @@
 """Merging the small files that successive commits leave behind."""
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,12 @@ from forgelake.sources.table import Table
 
 TARGET_FILE_BYTES = 120 * 1024**2
 
+# A file counts as full from this share of the target.
+_FULL_SHARE = 0.75
+# Spark replaces whole partitions, so merging small files copies the full ones beside them. Each file that a partition
+# gets rid of may cost this many such copies.
+_COPIES_PER_FILE_SAVED = 4
+
 
 def append_by_commit(table: Table, events: DataFrame, rows_per_task: int = 500_000) -> None:
     """Add a backlog of stamped ``events`` in one job, in separate files for each commit as single writes would leave.
@@ -31,41 +40,53 @@ def file_counts(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite fragmented partitions into files of about ``target_bytes``, and return how many were rewritten.
+    """Merge undersized files into files of about ``target_bytes``, and return how many partitions were rewritten.
 
-    A partition is fragmented if rewriting it at least halves its number of files, so a large one is not copied for
-    the sake of a few small files. Every new file is written by a task of its own. No row changes.
+    Only the rows of undersized files are shuffled, each merged file being written by a task of its own. Full files in
+    the same partition are copied straight through, and a partition is left alone while that would cost too much for
+    the few files saved. No row changes.
     """
     table.refresh()
+    table.finish_emptying()
+    full_bytes = int(_FULL_SHARE * target_bytes)
     with Scratch(table.spark) as scratch:
-        destinations = save_lookup(_destinations(table, target_bytes), scratch)
-        partitions = destinations.rows.select("_file.*", "_output").groupBy(table.partition_label())
-        last_outputs = dict(partitions.max("_output").collect())
-        if last_outputs:
-            rows = table.within(table.read(_file(table, F.col("_metadata.file_name"))), list(last_outputs))
-            addressed = rows.join(destinations.side, "_file", "left")
-            outputs = max(last_outputs.values()) + 1
-            table.overwrite_partitions(addressed.repartitionById(outputs, "_output"), arranged=True)
-    return len(last_outputs)
-
-
-def _destinations(table: Table, target_bytes: int) -> DataFrame:
-    """For each ``_file`` of a fragmented partition, the number of the ``_output`` file that its rows go to.
-
-    Files are merged in the order they were written, which keeps each commit's rows together for readers that filter
-    by commit or time. Only the listing is read, so the windows hold one row per file.
+        slots = save_lookup(_slots(table, target_bytes, full_bytes), scratch)
+        per_partition = slots.rows.select("_file.*", "_slot").groupBy(table.partition_label())
+        outputs = dict(per_partition.agg(F.max("_slot") + 1).collect())
+        if outputs:
+            first_outputs = dict(zip(outputs, accumulate(outputs.values(), initial=0)))
+            first = F.from_json(F.lit(json.dumps(first_outputs)), "map<string, int>")[table.partition_label()]
+            destinations = slots.side.select("_file.*", "*").select("_file", (first + F.col("_slot")).alias("_output"))
+            size = F.col("_metadata.file_size").alias("_size")
+            rows = table.within(table.read(_file(table, F.col("_metadata.file_name")), size), list(outputs))
+            merged = rows.where(F.col("_size") < target_bytes).join(destinations, "_file")
+            merged = merged.repartitionById(sum(outputs.values()), "_output").select(*table.schema.names)
+            copied = rows.where(F.col("_size") >= full_bytes).join(destinations, "_file", "left_anti")
+            table.overwrite_partitions(merged.union(copied.select(*table.schema.names)), arranged=True)
+    return len(outputs)
+
+
+def _slots(table: Table, target_bytes: int, full_bytes: int) -> DataFrame:
+    """For each ``_file`` that is to be merged, the ``_slot`` of the merged file among those of its partition.
+
+    A partition that fits in one file has no full ones. Files are merged in the order they were written, which keeps
+    each commit's rows together for readers that filter by commit, time or id. Only the listing is read, so the windows
+    hold one row per file.
     """
     partition = Window.partitionBy(*table.partition_by)
+    is_small = (F.col("length") < full_bytes) | (F.sum("length").over(partition) <= target_bytes)
     total = F.sum("length").over(partition)
     outputs = F.ceil(total / target_bytes)
     midpoint = F.sum("length").over(partition.orderBy("modificationTime", "path")) - F.col("length") / 2
-    output = F.dense_rank().over(Window.orderBy(*table.partition_by, "_slot")) - 1
     return (
         table.data_files()
-        .withColumn("_slot", F.floor(F.try_divide(midpoint * outputs, total)))
-        .withColumn("_is_fragmented", F.count("*").over(partition) >= 2 * outputs)
-        .where("_is_fragmented")
-        .select(_file(table, F.substring_index("path", "/", -1)), output.alias("_output"))
+        .withColumn("_is_small", is_small)
+        .withColumn("_full_files", F.count_if(~F.col("_is_small")).over(partition))
+        .where("_is_small")
+        .withColumn("_slot", F.floor(F.try_divide(midpoint * outputs, total)).cast("int"))
+        .withColumn("_saved", F.count("*").over(partition) - outputs)
+        .where((F.col("_saved") > 0) & (F.col("_saved") * _COPIES_PER_FILE_SAVED >= F.col("_full_files")))
+        .select(_file(table, F.substring_index("path", "/", -1)), "_slot")
     )
 
 

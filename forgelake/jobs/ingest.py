@@ -6,8 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +18,10 @@ from forgelake.operators.commits import commit_rows
 from forgelake.operators.erasure import Subjects
 from forgelake.operators.landing import LoadWindow
 from forgelake.operators.parsing import ACCEPTED, REJECTED, accepted_events, parse_lines, rejected_lines
+from forgelake.operators.positions import POSITION, save_positioned
 from forgelake.schema import EVENT_SCHEMA
 from forgelake.sources import archives
+from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -40,18 +41,17 @@ class Intake:
 
     @contextmanager
     def events_of(self, lines: DataFrame, load_id: str) -> Iterator[tuple[DataFrame, int]]:
-        """The events among ``lines``, each with its ``line_seq``, and the number of lines that fit the schema.
+        """The events among ``lines``, with ``line_seq`` and ``_position``, and the number of lines that fit the schema.
 
-        The lines are unpacked and parsed once for the whole block. Rejected ones are filed under ``load_id``, so a
-        repeated load does not quarantine them twice.
+        The lines are unpacked, parsed and saved once for the whole block, and an upsert works from that copy. Rejected
+        ones are filed under ``load_id``, so a repeated load does not quarantine them twice.
         """
-        with _parsed_once(lines, self.schema) as parsed:
-            counts = dict(parsed.groupBy("status").count().collect())
-            if rejected := sum(counts.get(reason, 0) for reason in REJECTED):
-                log.warning("load %s: %d lines do not fit the schema and are set aside", load_id, rejected)
+        with _parsed_once(lines, self.schema) as (parsed, counts):
+            if counts["rejected"]:
+                log.warning("load %s: %d lines do not fit the schema and are set aside", load_id, counts["rejected"])
                 self._quarantine(rejected_lines(parsed).withColumn("load_id", F.lit(load_id)))
-            events = accepted_events(parsed, "line_seq")
-            yield self.erased.excluded_from(events) if self.erased else events, counts.get(ACCEPTED, 0)
+            events = accepted_events(parsed, "line_seq", POSITION)
+            yield self.erased.excluded_from(events) if self.erased else events, counts["accepted"]
 
     def _quarantine(self, rejected: DataFrame) -> None:
         if self.quarantine:
@@ -60,20 +60,20 @@ class Intake:
 
 
 @contextmanager
-def _parsed_once(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
-    """The parsed lines, cached without the text of accepted ones. A lost block is read from its archives again."""
-    parsed = parse_lines(lines, schema).withColumn("line", F.when(F.col("status").isin(*REJECTED), F.col("line")))
-    try:
-        yield parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    finally:
-        parsed.unpersist()
+def _parsed_once(lines: DataFrame, schema: StructType) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """The parsed lines, saved without the text of accepted ones, and how many were ``accepted`` and ``rejected``."""
+    is_rejected, counts = F.col("status").isin(*REJECTED), Observation()
+    parsed = parse_lines(lines, schema).withColumn("line", F.when(is_rejected, F.col("line")))
+    tallies = F.count_if(F.col("status") == ACCEPTED).alias("accepted"), F.count_if(is_rejected).alias("rejected")
+    with Scratch(lines.sparkSession) as scratch:
+        yield save_positioned(parsed.observe(counts, *tallies), scratch), counts.get
 
 
 def split_lines(
     lines: DataFrame, events_path: str, quarantine_path: str, schema: StructType = EVENT_SCHEMA
 ) -> DataFrame:
     """Write the events among ``lines`` to one new folder and the rejected lines to another; return the latter."""
-    with _parsed_once(lines, schema) as parsed:
+    with _parsed_once(lines, schema) as (parsed, _):
         accepted_events(parsed).write.parquet(events_path)
         return Table.save(rejected_lines(parsed), quarantine_path, partition_by=["reason"]).read()
 
@@ -119,9 +119,9 @@ def usable_archives(attempts: DataFrame, window: LoadWindow) -> list[str]:
     return usable
 
 
-def stage(lines: DataFrame, file_names: list[str], staging: str, verbatim: bool = False) -> DataFrame:
+def stage(lines: DataFrame, file_names: list[str], staging: str) -> DataFrame:
     """Replace the staging area's contents with the named archives, and return their lines as read back from it."""
-    folder = archives.stage_lines(lines.where(F.col("file_name").isin(file_names)), staging, verbatim)
+    folder = archives.stage_lines(lines.where(F.col("file_name").isin(file_names)), staging)
     return archives.read_lines(lines.sparkSession, folder)
 
 

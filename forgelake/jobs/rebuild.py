@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.errors import NothingToCommit
 from forgelake.jobs.ingest import Intake
 from forgelake.jobs.store import EventStore, StoreSettings
+from forgelake.operators.positions import POSITION
 from forgelake.sources import archives
 
 
@@ -29,6 +30,6 @@ def rebuild_from_archives(
         if not accepted:
             raise NothingToCommit(f"there is no event to rebuild from in {raw_folder}")
         converted = convert(events)
-        store = EventStore.create(spark, path, settings, converted.drop("line_seq").schema)
+        store = EventStore.create(spark, path, settings, converted.drop("line_seq", POSITION).schema)
         store.upsert(converted, commit_time, arrival=["line_seq"])
     return store

@@ -11,7 +11,7 @@ from forgelake.functions.times import instant, instant_text
 from forgelake.jobs.store import EventStore
 from forgelake.operators.commits import rows_per_commit
 from forgelake.operators.erasure import Subjects
-from forgelake.operators.parsing import accepted_events, parse_lines
+from forgelake.operators.parsing import with_actors
 from forgelake.sources import archives, files
 from forgelake.sources.scratch import Scratch
 
@@ -31,16 +31,21 @@ def erase_people(store: EventStore, requests: DataFrame, commit_time: str, recei
         return store.erase(subjects, commit_time).removed
 
 
-def scrub_archives(lines: DataFrame, requests: DataFrame, folder: str) -> None:
-    """Write a copy of the archives to a new ``folder``, without the events of any requested ``login``.
+def scrub_archives(lines: DataFrame, requests: DataFrame, folder: str, drop_unreadable: bool = False) -> int:
+    """Write a copy of the archives to a new ``folder``, without the lines of any requested ``login``.
 
-    A rebuild from the copy cannot bring those people back. Lines that do not fit the schema are left out as well,
-    since nobody can tell whose they are. The others keep their text and order, and the originals are not touched.
+    A rebuild from the copy cannot bring those people back. All other lines keep their text and order, whether or not
+    they fit the schema, and the originals are not touched. Broken lines that show no login stay too, unless
+    ``drop_unreadable`` is set; their number is reported and returned.
     """
     files.require_unused(lines.sparkSession, folder)
     with Scratch(lines.sparkSession) as scratch:
-        kept = Subjects(requests, scratch).excluded_from(accepted_events(parse_lines(lines), *lines.columns))
-        archives.land_lines(scratch.save(kept.select(*lines.columns)), folder)
+        others = scratch.save(Subjects(requests, scratch).excluded_from(with_actors(lines)).drop("actor"))
+        archives.land_lines(others.where(~F.col("is_unreadable")) if drop_unreadable else others, folder)
+        if unreadable := others.where("is_unreadable").count():
+            fate = "dropped" if drop_unreadable else "kept"
+            log.warning("%d broken lines show no login and are %s", unreadable, fate)
+    return unreadable
 
 
 def update_and_erase(
@@ -48,13 +53,15 @@ def update_and_erase(
 ) -> DataFrame:
     """Date the listed issue and pull request events ``now`` in one commit, and erase people in a second.
 
-    Returns the five newest commits on the remaining rows, each with its ``live_rows`` and the run's totals.
+    Returns the five newest commits on the remaining rows, each with its ``live_rows`` and the run's totals. If an
+    earlier run failed in either commit, this one takes that commit up again.
     """
     store = EventStore.open(spark, path)
-    totals = {"rows_before": store.read().count()}
-    is_ticket = F.col("type").isin(PULL_REQUEST, ISSUE)
-    touch = {"created_at": instant_text(instant(now))}
-    totals["rows_updated"] = store.update(is_ticket, touch, store.next_stamp(now), keys=ticket_ids).updated
-    totals["rows_erased"] = erase_people(store, erasure_requests, store.next_stamp(now))
+    totals = {"rows_before": store.table.read().count(), "rows_updated": 0}
+    if not store.unfinished("erase"):
+        is_ticket, touch = F.col("type").isin(PULL_REQUEST, ISSUE), {"created_at": instant_text(instant(now))}
+        stamp = store.unfinished("update") or store.next_stamp(now)
+        totals["rows_updated"] = store.update(is_ticket, touch, stamp, keys=ticket_ids).updated
+    totals["rows_erased"] = erase_people(store, erasure_requests, store.unfinished("erase") or store.next_stamp(now))
     newest = rows_per_commit(store.read(), limit=5).drop("place")
     return newest.withColumns({name: F.lit(total).cast("long") for name, total in totals.items()})

@@ -35,14 +35,19 @@ class HourlyRollup:
         return self.table.read().where(F.col("events") > 0).drop("month")
 
     def follow(self, store: EventStore) -> None:
-        """Catch up with a table's last commit: from its changes where they are known, else by a recount."""
-        if self.commit_time is not None:
+        """Catch up with a table's last commit: from its changes where they are known, else by a recount.
+
+        A commit that was written again may have changed after it was counted, so that calls for a recount too.
+        """
+        events = store.read()
+        if self.commit_time is not None and self.table.properties.get("repeated_commits") == store.repeated_commits:
             try:
                 self.update(store.changes_since(self.commit_time), store.last_commit)
                 return
             except CommitNotRetained as reason:
                 log.info("recounting the table: %s", reason)
-        self.recount(store.read(), store.last_commit)
+        self.recount(events, store.last_commit)
+        self.table.set_properties(repeated_commits=store.repeated_commits)
 
     def recount(self, events: DataFrame, commit_time: str = "") -> None:
         """Make the counts those of ``events``, whatever they were."""

@@ -16,6 +16,8 @@ from forgelake.jobs.history import History
 from forgelake.operators import mutations
 from forgelake.operators.erasure import Subjects
 from forgelake.operators.mutations import EVENT_KEY, Changes, RecordKey
+from forgelake.operators.positions import POSITION
+from forgelake.operators.views import flat_view_sql
 from forgelake.schema import EVENT_SCHEMA, TEXT, extended
 from forgelake.sources import catalog
 from forgelake.sources.scratch import Scratch
@@ -64,7 +66,8 @@ class EventStore:
     """A saved event table. Every row carries the ``commit_time`` of the commit that wrote it.
 
     Stamps must increase from commit to commit, except that the last write may be repeated under its own stamp.
-    Repeating a write, whether it had failed or not, gives the same table as running it once.
+    Repeating a write, whether it had failed or not, gives the same table as running it once. Until a failed write has
+    been repeated or undone by :meth:`restore`, the table can be neither read nor written to.
     """
 
     def __init__(self, table: Table):
@@ -87,12 +90,18 @@ class EventStore:
         return cls(Table.create(spark, path, schema, settings.partition_by, settings=asdict(settings)))
 
     @classmethod
-    def save(cls, events: DataFrame, path: str, settings: StoreSettings = StoreSettings()) -> "EventStore":
-        """Create a table that holds ``events`` as they are: unmerged, and with the commit stamps they came with."""
+    def save(
+        cls, events: DataFrame, path: str, settings: StoreSettings = StoreSettings(), same_clock: bool = True
+    ) -> "EventStore":
+        """Create a table that holds ``events`` as they are: unmerged, and with the commit stamps they came with.
+
+        Its history begins at the newest of those. If they come from the ``same_clock``, commits must follow them.
+        """
         store = cls.create(events.sparkSession, path, settings, events.schema)
         store.table.append(store._with_derived_columns(events))
         if store.history and (newest := store.read().agg(F.max("commit_time")).first()[0]):
-            store.table.set_properties(last_write=["save", newest], finished=True, retained_since=newest)
+            last_write = {"last_write": ["save", newest], "finished": True} if same_clock else {}
+            store.table.set_properties(retained_since=newest, **last_write)
         store.publish()
         return store
 
@@ -121,6 +130,19 @@ class EventStore:
         """The earliest stamp that the table can be read as of."""
         return self.table.properties.get("retained_since", "")
 
+    @property
+    def repeated_commits(self) -> int:
+        """How often a finished commit was written again. A consumer that sees this change has to start over."""
+        return self.table.properties.get("repeated_commits", 0)
+
+    def unfinished(self, kind: str, notes: Mapping | None = None) -> str | None:
+        """The stamp to repeat, if the last write has failed and had this ``kind`` and any given ``notes``."""
+        self.table.refresh()
+        if self.table.properties.get("finished", True):
+            return None
+        last_kind, stamp = self.table.properties["last_write"]
+        return stamp if kind == last_kind and notes in (None, self.table.properties.get("last_notes")) else None
+
     def next_stamp(self, now: datetime) -> str:
         """The stamp for a new commit made at ``now``, moved on if the last write has used that time already."""
         if "last_write" not in self.table.properties:
@@ -129,12 +151,12 @@ class EventStore:
         return max(commit_stamp(now), commit_stamp(commit_moment(last_stamp) + timedelta(milliseconds=1)))
 
     def read(self) -> DataFrame:
-        """The live rows."""
+        """The live rows. While a write is unfinished they are refused, so that nobody certifies or publishes them."""
+        self._require_finished()
         return self.table.read()
 
     def as_of(self, commit_time: str) -> DataFrame:
         """The rows as they stood at a retained moment, less those erased since. This is a scan, with no shuffle."""
-        self._require_finished()
         return self.read().where(~_written_after(commit_time)).unionByName(self._replaced_since(commit_time))
 
     def changes_since(self, commit_time: str) -> Changes:
@@ -142,10 +164,9 @@ class EventStore:
 
         Erased rows leave no trace, so a consumer that is behind an erasure is refused and has to start over.
         """
-        self._require_finished()
+        live, is_new = self.read(), _written_after(commit_time)
         if commit_time < (erased_at := self.table.properties.get("erased_at", "")):
             raise CommitNotRetained(commit_time, erased_at)
-        live, is_new = self.read(), _written_after(commit_time)
         return Changes(live.where(~is_new), removed=self._replaced_since(commit_time), inserted=live.where(is_new))
 
     def upsert(
@@ -163,7 +184,7 @@ class EventStore:
         """
         stamped = {"type": F.nullif("type", F.lit("")), "commit_time": F.lit(commit_time)}
         batch = self._with_derived_columns(batch.withColumns(stamped))
-        self.table.make_room_for(batch.drop(*arrival or ()).schema)
+        self.table.make_room_for(batch.drop(POSITION, *arrival or ()).schema)
         key = RecordKey(tuple(self.settings.key), tuple(version))
 
         def merge(rows: DataFrame, work: Scratch) -> Changes:
@@ -202,10 +223,15 @@ class EventStore:
         return self._commit("delete", commit_time, lambda rows, work: mutations.delete_keys(rows, keys, work))
 
     def erase(self, subjects: Subjects, commit_time: str) -> Impact:
-        """Remove people's events for good, from the table's files and from its history."""
+        """Remove people's events for good, from the table's files and from its history.
+
+        Earlier versions under another login go too, unless somebody else's live row still has the id.
+        """
 
-        def forget(rows: DataFrame, _: Scratch) -> Changes:
-            if self.history:
+        def forget(rows: DataFrame, work: Scratch) -> Changes:
+            if self.history and (earlier := self.history.table().read()).inputFiles():
+                ids = subjects.ids_left_empty(rows, earlier, work)
+                self.history.remove(lambda old: mutations.delete_matching(old, ids, F.col("id") == F.col("_id")))
                 self.history.remove(subjects.erase)
             return subjects.erase(rows)
 
@@ -215,8 +241,10 @@ class EventStore:
         """Undo everything after the commit ``target`` with a new commit. The undone states stay readable."""
 
         def undo(rows: DataFrame, work: Scratch) -> Changes:
-            revived = work.save(self._replaced_since(target).withColumn("commit_time", F.lit(commit_time)))
-            return replace(mutations.delete_where(rows, _written_after(target)), inserted=revived)
+            # A failed write is no state to go back to.
+            settled = min(target, self.last_commit)
+            revived = work.save(self._replaced_since(settled).withColumn("commit_time", F.lit(commit_time)))
+            return replace(mutations.delete_where(rows, _written_after(settled)), inserted=revived)
 
         return self._commit("restore", commit_time, undo)
 
@@ -233,46 +261,58 @@ class EventStore:
             self.publish()
         return rewritten
 
-    def publish(self) -> None:
-        """Bring the table's catalog entry, if it is to have one, up to date."""
-        if self.settings.catalog_name:
-            catalog.register(self.table, self.settings.catalog_name)
+    def publish(self, impact: Impact | None = None) -> None:
+        """Bring the table's catalog entry, if it is to have one, up to date, and that of its flat view ``<name>_flat``.
+
+        Given the ``impact`` of the only write since the last call, just its partitions are looked at.
+        """
+        if name := self.settings.catalog_name:
+            is_new = catalog.register(self.table, name, impact)
+            if is_new and (query := flat_view_sql(catalog.quoted(name), self.table.schema)):
+                catalog.register_flat_view(self.spark, name, query)
+            self.table.set_properties(published=True)
 
     def _commit(
         self, kind: str, commit_time: str, mutation: Mutation, notes: Mapping | None = None, keep_removed: bool = True
     ) -> Impact:
         """Note the write, copy the versions it replaces to the history, change the table, and note that it is done."""
         self.table.refresh()
-        self._settle_last_write(kind, commit_time)
+        was_published = self.table.properties.get("published", False)
+        is_repeat = self.table.properties.get("last_write") == [kind, commit_time]
+        self._settle_last_write(kind, commit_time, is_repeat)
         with Scratch(self.spark) as work:
             changes = mutation(self.table.read_for_update(), work)
             if changes.updated is not None:
                 remaining, updated = map(self._with_derived_columns, (changes.remaining, changes.updated))
                 changes = replace(changes, remaining=remaining, updated=updated)
             impact = self.table.impact(changes)
-            self.table.set_properties(last_write=[kind, commit_time], finished=False)
+            self.table.set_properties(last_write=[kind, commit_time], last_notes=notes, finished=False, published=False)
             if self.history and keep_removed and impact.removed:
-                self.history.record(self.table.within(changes.removed, impact.rewritten + impact.emptied), commit_time)
+                self.history.record(changes.removed.where(impact.affects()), commit_time)
             self.table.apply(changes, impact)
         self._finish(commit_time, notes or {})
         written = impact.inserted + impact.updated
         log.info("%s %s: %d rows written, %d versions removed", kind, commit_time, written, impact.removed)
-        self.publish()
+        self.publish(impact if was_published and not is_repeat else None)
         self._keep_up()
         return impact
 
-    def _settle_last_write(self, kind: str, commit_time: str) -> None:
+    def _settle_last_write(self, kind: str, commit_time: str, is_repeat: bool) -> None:
         """Check the order of commits, and clear what a failed or repeated write would otherwise leave twice."""
         if "last_write" not in self.table.properties:
             return
         last_kind, last_stamp = self.table.properties["last_write"]
-        is_repeat, has_failed = (kind, commit_time) == (last_kind, last_stamp), not self.table.properties["finished"]
+        has_failed = not self.table.properties["finished"]
+        if not is_repeat and not (kind == "restore" and self.history):
+            self._require_finished()
         if commit_time <= last_stamp and not is_repeat:
             raise CommitOutOfOrder(f"commit {commit_time} does not follow the {last_kind} at {last_stamp}")
+        self.table.finish_emptying()
         if self.history and has_failed:
             self.history.forget_unreplaced(last_stamp)
         if last_kind == "upsert" and (is_repeat or has_failed):
             # Keyed rows merge with their earlier copies when they are loaded again; rows without a key cannot.
+            self.table.set_properties(finished=False)
             leftover = (F.col("commit_time") == last_stamp) & EVENT_KEY.is_missing()
             self.table.apply(mutations.delete_where(self.table.read_for_update(), leftover))
 
@@ -283,6 +323,7 @@ class EventStore:
             finished=True,
             commits=commits[-(self.settings.retain_commits or 1) :],
             commit_count=self.table.properties.get("commit_count", 0) + is_new,
+            repeated_commits=self.repeated_commits + (not is_new),
             retained_since=max(self.settings.cutoff(commits), self.retained_since),
             **notes,
         )
@@ -306,7 +347,7 @@ class EventStore:
         return self.history.replaced_after(commit_time).where(~_written_after(commit_time))
 
     def _stored_order(self) -> list[str]:
-        return ["row_seq", "_position"] if "row_seq" in self.table.schema.names else ["_position"]
+        return ["row_seq", POSITION] if "row_seq" in self.table.schema.names else [POSITION]
 
     def _with_derived_columns(self, events: DataFrame) -> DataFrame:
         if "event_date" in self.settings.partition_by:

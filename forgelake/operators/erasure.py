@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.joins import save_lookup
+from forgelake.functions.events import is_blank
+from forgelake.operators.joins import Lookup, save_lookup
 from forgelake.operators.mutations import Changes, delete_matching
 from forgelake.sources.scratch import Scratch
 
@@ -22,15 +23,23 @@ class Subjects:
 
     def events_in(self, events: DataFrame) -> DataFrame:
         """The subjects' events."""
-        return self.erase(events).removed
+        return events.join(self._logins.side, _is_named(), "left_semi")
 
     def excluded_from(self, events: DataFrame) -> DataFrame:
         """Everybody else's events."""
-        return self.erase(events).remaining
+        return events.join(self._logins.side, _is_named(), "left_anti")
 
     def erase(self, current: DataFrame) -> Changes:
         """Remove the subjects' events. Other people's rows stay, even those that share an id with a removed one."""
-        return delete_matching(current, self._logins, F.col("actor.login") == F.col("_login"))
+        return delete_matching(current, self._logins, _is_named())
+
+    def ids_left_empty(self, live: DataFrame, earlier: DataFrame, scratch: Scratch) -> Lookup:
+        """As ``_id``, the ids that a subject's ``live`` or ``earlier`` row has, and nobody else's live row."""
+        versions = live.select("id", "actor").union(earlier.select("id", "actor"))
+        theirs = self.events_in(versions).where(~is_blank("id")).select(F.col("id").alias("_id"))
+        theirs = save_lookup(theirs.distinct(), scratch)
+        shared = self.excluded_from(live.join(theirs.side, F.col("id") == F.col("_id"))).select("_id")
+        return save_lookup(theirs.rows.subtract(shared.distinct()), scratch)
 
     def row_counts(self, places: Mapping[str, DataFrame]) -> DataFrame:
         """Each subject's ``login``, and under the name of each of ``places`` the rows it holds of them, 0 if none."""
@@ -38,3 +47,7 @@ class Subjects:
         everybody = self._logins.rows.select(F.col("_login").alias("login"), F.lit("").alias("place"))
         counts = [F.count_if(F.col("place") == name).alias(name) for name in places]
         return reduce(DataFrame.union, found, everybody).groupBy("login").agg(*counts)
+
+
+def _is_named() -> Column:
+    return F.col("actor.login") == F.col("_login")

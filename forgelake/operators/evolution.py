@@ -1,6 +1,8 @@
 """Schema evolution. Adding nullable fields and widening 32-bit integers are safe; anything else needs a rebuild."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StructField, StructType
 
@@ -60,5 +62,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(missing).select(*schema.names)
 
 
+def reshape(rows: DataFrame, values: Mapping[str, Column], dropped: Sequence[str] = ()) -> DataFrame:
+    """Set fields to ``values`` of any type, computed from the old rows, and drop others; all by dotted paths."""
+    changed = {}
+    for path, value in values.items():
+        name, _, inner = path.partition(".")
+        changed[name] = changed.get(name, F.col(name)).withField(inner, value) if inner else value
+    rows = rows.withColumns(changed)
+    for path in dropped:
+        name, _, inner = path.partition(".")
+        rows = rows.withColumn(name, F.col(name).dropFields(inner)) if inner else rows.drop(name)
+    return rows
+
+
 def _reads_as(written: DataType, declared: DataType) -> bool:
     return written == declared or (written, declared) == (IntegerType(), LongType())

@@ -1,8 +1,8 @@
 """Join helpers for a feed in which one key can hold a large share of all rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.sources.scratch import Scratch
@@ -14,22 +14,31 @@ DEFAULT_BROADCAST_LIMIT = 24 * 1024**2
 
 @dataclass(frozen=True)
 class Lookup:
-    """Saved rows that a large table is about to be joined with.
-
-    ``side`` is what goes into the join. It is broadcast if it was measured to be small. Otherwise it is a plain scan,
-    so both sides get a shuffle of their own, which is what lets adaptive execution split the large side's hot keys.
-    """
+    """Rows saved in ``scratch`` that a large table is about to be joined with."""
 
     rows: DataFrame
-    side: DataFrame
     is_broadcast: bool
+    scratch: Scratch
+
+    @property
+    def side(self) -> DataFrame:
+        """What goes into the join: a broadcast if the rows were measured to be few.
+
+        Otherwise it is a plain scan, so both sides get a shuffle of their own, which is what lets adaptive execution
+        split the large side's hot keys.
+        """
+        return F.broadcast(self.rows) if self.is_broadcast else self.rows
+
+    def where(self, condition: Column) -> "Lookup":
+        """A lookup of only some of the rows."""
+        return replace(self, rows=self.rows.where(condition))
 
 
 def save_lookup(rows: DataFrame, scratch: Scratch) -> Lookup:
     """Save ``rows``, and decide from their measured size whether to broadcast them."""
     saved, size = scratch.save_measured(rows)
     is_small = size <= int(scratch.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return Lookup(saved, F.broadcast(saved) if is_small else saved, is_small)
+    return Lookup(saved, is_small, scratch)
 
 
 def skew_tolerant(side: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ rewrite only the partitions that need it.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +15,14 @@ from pyspark.sql.types import StructType
 
 from forgelake.functions.events import is_blank
 from forgelake.functions.times import instant_text
-from forgelake.operators.joins import Lookup, save_lookup
+from forgelake.operators.joins import Lookup, save_lookup, skew_tolerant
+from forgelake.operators.positions import PARTITION, POSITION, location_of, position, save_positioned, with_notes
 from forgelake.sources.scratch import Scratch
 
+# A batch's ids are described to the table's reader by this many ranges at most. Ids that differ only in their last few
+# characters lie in the same one.
+_ID_RANGES, _NEARBY_CHARACTERS = 16, 6
+
 
 @dataclass(frozen=True)
 class RecordKey:
@@ -51,14 +58,15 @@ class Changes:
 
     ``remaining`` holds the stored rows that stay, with updates applied. ``removed`` holds the stored versions that go,
     as they were, those of updated rows included. ``updated`` holds the rows of ``remaining`` that changed, and
-    ``inserted`` the rows that arrive. ``shuffled`` says that ``remaining`` has lost the grouping of the stored files.
+    ``inserted`` the rows that arrive. ``vacated`` lists the ``_partition`` of each removed row, where that is known
+    without reading the table again.
     """
 
     remaining: DataFrame
     removed: DataFrame
     updated: DataFrame | None = None
     inserted: DataFrame | None = None
-    shuffled: bool = False
+    vacated: DataFrame | None = None
 
     def result(self) -> DataFrame:
         """The table's rows after the mutation."""
@@ -96,26 +104,60 @@ def upsert(
     the greatest ``arrival`` columns, which are not kept, or by default to the row's content. Ties among stored
     copies go to the greatest ``stored_order`` columns, which must tell such copies apart.
 
-    The contest is decided on keys and versions alone; the table's other columns are not read for it.
+    The contest is decided once, on keys and versions alone, and yields the positions of the rows that lose it. The
+    batch is saved for that, unless it comes with positions from :func:`~forgelake.operators.positions.save_positioned`.
     """
-    if arrival is None:
-        batch, arrival = batch.withColumn("_content", F.to_json(F.struct("*"))), ["_content"]
-    latest = latest_per_key(batch, key, arrival).drop(*arrival)
-    if current.isEmpty():
-        return Changes(remaining=current, removed=current.limit(0), inserted=latest)
-
-    latest, has_key, same_key = scratch.save(latest), ~key.is_missing(), key.identity() == F.col("_key")
-    offers = latest.where(has_key).select(key.identity().alias("_key"), key.age_order().alias("_offer"))
-    stored_rank = _stored_rank(key, stored_order)
-    # One row per key on both sides, with the stored row that survives it, or null if the incoming row wins.
-    contests = save_lookup(
-        current.join(offers, same_key)
-        .groupBy("_key")
-        .agg(F.max(F.when(key.age_order() > F.col("_offer"), stored_rank)).alias("_survivor")),
-        scratch,
-    )
-    beaten = delete_matching(current, contests, same_key & ~stored_rank.eqNullSafe(F.col("_survivor")))
-    return replace(beaten, inserted=latest.join(contests.side, same_key & F.isnotnull("_survivor"), "left_anti"))
+    if POSITION not in batch.columns:
+        batch = save_positioned(batch, scratch)
+    stored = current
+    if POSITION not in current.columns:
+        # Rows that come from no saved table are known by a 128-bit digest of what tells them apart.
+        identity = F.to_json(F.struct(*key.columns, *key.version, *stored_order))
+        stored = current.select("*", position(F.xxhash64(identity), F.xxhash64(F.lit(1), identity)))
+    content = F.to_json(F.struct(*batch.drop(POSITION).columns))
+    contenders = _contenders(stored, batch, key, stored_order, [content] if arrival is None else arrival)
+    losers = save_lookup(_losers(scratch.save(contenders), key), scratch)
+
+    inserted = _delete_noted(batch, losers.where(~F.col("_was_stored")), batch.drop(POSITION, *arrival or ()).columns)
+    replaced = _delete_noted(stored, losers.where(F.col("_was_stored")), current.columns)
+    return replace(replaced, inserted=inserted.remaining)
+
+
+def _contenders(
+    stored: DataFrame, batch: DataFrame, key: RecordKey, stored_order: Sequence[str], arrival: Sequence[Column | str]
+) -> DataFrame:
+    """The key, version, tie-breaks and location of the batch's keyed rows, and of the stored rows with those keys."""
+    named = [*key.columns, key.age_order().alias("_version")]
+    offers = batch.where(~key.is_missing()).select(*named, F.struct(*arrival, POSITION).alias("_arrived"), POSITION)
+    nearby = stored.where(~key.is_missing() & _near_ids_of(offers, key))
+    nearby = nearby.select(*named, _stored_rank(key, stored_order).alias("_stored"), *location_of(stored))
+    offered = offers.select(*[F.col(name).alias(f"_offered_{name}") for name in key.columns])
+    return offers.unionByName(nearby.join(offered, _same_key(key, "_offered_"), "left_semi"), allowMissingColumns=True)
+
+
+def _losers(contenders: DataFrame, key: RecordKey) -> DataFrame:
+    """The location of all contenders but the best of each key. A stored row has not arrived, and so loses a tie."""
+    rank = F.struct("_version", "_arrived", "_stored")
+    contests = contenders.groupBy(*[F.col(name).alias(f"_contested_{name}") for name in key.columns])
+    winners = contests.agg(F.max(rank).alias("_winner"), F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    beaten = contenders.join(skew_tolerant(winners), [*_same_key(key, "_contested_"), rank != F.col("_winner")])
+    return beaten.select(*location_of(contenders), F.isnull("_arrived").alias("_was_stored"))
+
+
+def _same_key(key: RecordKey, prefix: str) -> list[Column]:
+    """Whether the key's columns equal those whose names have a ``prefix``. The required one cannot be null."""
+    pairs = [(name, F.col(name), F.col(prefix + name)) for name in key.columns]
+    return [own == other if name == key.required else own.eqNullSafe(other) for name, own, other in pairs]
+
+
+def _near_ids_of(rows: DataFrame, key: RecordKey) -> Column:
+    """A filter that every ``id`` among ``rows`` passes, and that lets Parquet skip the row groups of other ids."""
+    if "id" not in key.columns:
+        return F.lit(True)
+    stretch = F.pmod(F.xxhash64(F.left("id", F.length("id") - _NEARBY_CHARACTERS)), F.lit(_ID_RANGES))
+    ranges = rows.groupBy(stretch).agg(F.min("id"), F.max("id")).collect()
+    unnamed = F.lit(False) if key.required == "id" else F.isnull("id")
+    return reduce(or_, [F.col("id").between(least, greatest) for _, least, greatest in ranges], unnamed)
 
 
 def deduplicate(current: DataFrame, scratch: Scratch, key: RecordKey, stored_order: Sequence[str]) -> Changes:
@@ -211,14 +253,18 @@ def update_keys(
 def _update_joined(
     current: DataFrame, lookup: Lookup, condition: Column, assignments: Mapping[str, Column], commit_time: str
 ) -> Changes:
-    joined = current.join(lookup.side, F.col("id") == F.col("_id"), "left")
-    changes = update_where(joined, F.col("_id").isNotNull() & condition, assignments, commit_time)
-    return Changes(
-        remaining=changes.remaining.select(*current.columns),
-        removed=changes.removed.select(*current.columns),
-        updated=changes.updated.select(*current.columns),
-        shuffled=not lookup.is_broadcast,
-    )
+    matches = F.col("id") == F.col("_id")
+    if POSITION in current.columns:
+        joined = with_notes(current, _find_once(current, lookup, matches & condition, lookup.rows.columns))
+    else:
+        joined = current.join(lookup.side, matches & condition, "left")
+    changes = update_where(joined, F.col("_id").isNotNull(), assignments, commit_time)
+    return Changes(*[rows.select(*current.columns) for rows in (changes.remaining, changes.removed, changes.updated)])
+
+
+def _find_once(current: DataFrame, lookup: Lookup, matches: Column, carried: Sequence[str] = ()) -> Lookup:
+    """The positions of the rows that ``lookup`` matches, found on the columns of the condition alone."""
+    return save_lookup(current.join(lookup.side, matches).select(*location_of(current), *carried), lookup.scratch)
 
 
 def delete_where(current: DataFrame, condition: Column) -> Changes:
@@ -227,12 +273,16 @@ def delete_where(current: DataFrame, condition: Column) -> Changes:
 
 
 def delete_matching(current: DataFrame, lookup: Lookup, matches: Column) -> Changes:
-    """Remove the rows that some row of ``lookup`` matches."""
-    return Changes(
-        remaining=current.join(lookup.side, matches, "left_anti"),
-        removed=current.join(lookup.side, matches, "left_semi"),
-        shuffled=not lookup.is_broadcast,
-    )
+    """Remove the rows that a row of ``lookup`` matches. No two of those may match the same row."""
+    if POSITION in current.columns:
+        return _delete_noted(current, _find_once(current, lookup, matches), current.columns)
+    return Changes(*[current.join(lookup.side, matches, how) for how in ("left_anti", "left_semi")])
+
+
+def _delete_noted(current: DataFrame, positions: Lookup, columns: Sequence[str]) -> Changes:
+    changes = delete_where(with_notes(current, positions), F.col("_is_noted"))
+    vacated = positions.rows if PARTITION in current.columns else None
+    return Changes(changes.remaining.select(*columns), changes.removed.select(*columns), vacated=vacated)
 
 
 def delete_keys(current: DataFrame, keys: DataFrame, scratch: Scratch) -> Changes:

@@ -1,5 +1,7 @@
 """Reading raw JSON lines onto a declared schema, and saying why a line does not fit."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
@@ -14,8 +16,12 @@ NOT_OBJECT = "not_object"
 WRONG_TYPE = "wrong_type"
 REJECTED = (NOT_JSON, NOT_OBJECT, WRONG_TYPE)
 
+# The actor's login in what is left of a line that was cut off or garbled.
+LOGIN_IN_FRAGMENT = r'"actor"\s*:\s*\{[^{}]*?"login"\s*:\s*"([^"\\]+)"'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_END_FIELD = "_end_of_line"
+# The name is drawn anew in each run, so that no line can hold it.
+_END_FIELD = f"end_{secrets.token_hex(8)}"
 _END_MARKER = f'{{"{_END_FIELD}":true}}'
 
 
@@ -52,6 +58,19 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("line_seq", "file_name", F.col("status").alias("reason"), "line")
 
 
+def with_actors(lines: DataFrame) -> DataFrame:
+    """Add to each ``line`` its ``actor``, with only a ``login``, and whether the line ``is_unreadable``.
+
+    The login is read from any JSON object, whatever its other fields hold. A line that is not JSON is searched for it,
+    and is unreadable if it shows none.
+    """
+    parsed, is_broken = parse_lines(lines, record(actor=record(login=TEXT))), F.col("status") == NOT_JSON
+    salvaged = F.nullif(F.regexp_extract("line", LOGIN_IN_FRAGMENT, 1), F.lit(""))
+    login = F.when(is_broken, salvaged).otherwise(F.col("event.actor.login"))
+    actor = F.struct(login.alias("login")).alias("actor")
+    return parsed.select(*lines.columns, actor, (is_broken & login.isNull()).alias("is_unreadable"))
+
+
 def with_documents(lines: DataFrame) -> DataFrame:
     """Add to each ``line`` its ``document``, a variant with all that it holds; null unless it is one JSON value."""
     is_whole = F.try_variant_get("document", f"$.values[1].{_END_FIELD}", "boolean")

@@ -1,9 +1,8 @@
 """The clock, working copies and row listings that the plans share."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,17 @@ from forgelake.functions.times import commit_stamp
 from forgelake.jobs.changelog import ChangeLog
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.sources import archives, catalog, files
-from forgelake.sources.dataset import load, table_path
+from forgelake.sources.dataset import load
 from forgelake.sources.scratch import Scratch
+from forgelake.streaming.runner import MAX_BATCH_BYTES
 
 # The default clock: the nightly run that follows the sample dataset's last delivery.
 NOW = datetime(2025, 3, 30, 0, 30, tzinfo=UTC)
 COMMIT = commit_stamp(NOW)
 
-# Below this size a table is partitioned by type alone: daily partitions would be smaller than one good file.
-_DAILY_PARTITIONS_FROM_BYTES = 16 * 1024**3
+# The partition columns of a plan's table, at any size, unless the plan is given another layout.
+Layout = Sequence[str]
+BY_TYPE: Layout = ("type",)
 
 _SHORT_NAMES = {
     "actor_login": "actor.login",
@@ -43,22 +44,20 @@ def working_path(spark: SparkSession, name: str) -> str:
     return Scratch(spark).path(name)
 
 
-def working_settings(spark: SparkSession, data_dir: str, table: str, **settings) -> StoreSettings:
-    """Settings for a table of the size of one of the dataset's. It lives for one plan, so by default has no history."""
-    is_small = files.total_bytes(spark, table_path(data_dir, table)) < _DAILY_PARTITIONS_FROM_BYTES
-    defaults = StoreSettings(("type",) if is_small else ("type", "event_date"), retain_commits=None)
-    return replace(defaults, **settings)
+def working_copy(
+    spark: SparkSession, data_dir: str, layout: Layout = BY_TYPE, table: str = "stored_events", **settings
+) -> EventStore:
+    """An event table in scratch space, with the usual history and upkeep, that holds a table of the dataset.
 
-
-def working_copy(spark: SparkSession, data_dir: str, table: str = "stored_events", **settings) -> EventStore:
-    """An event table in scratch space that holds the rows of one of the dataset's."""
+    A plan's clock is its own, so it may commit under a stamp that is older than those of the rows.
+    """
     path = working_path(spark, "events")
-    return EventStore.save(load(spark, data_dir, table), path, working_settings(spark, data_dir, table, **settings))
+    return EventStore.save(load(spark, data_dir, table), path, StoreSettings(layout, **settings), same_clock=False)
 
 
-def empty_store(spark: SparkSession, data_dir: str, feed: str, **settings) -> EventStore:
-    """An empty event table in scratch space, laid out to take the dataset's table ``feed``."""
-    return EventStore.create(spark, working_path(spark, "events"), working_settings(spark, data_dir, feed, **settings))
+def empty_store(spark: SparkSession, layout: Layout = BY_TYPE, **settings) -> EventStore:
+    """An empty event table in scratch space, with the usual history and upkeep."""
+    return EventStore.create(spark, working_path(spark, "events"), StoreSettings(layout, **settings))
 
 
 def working_log(spark: SparkSession, data_dir: str) -> ChangeLog:
@@ -83,6 +82,6 @@ def working_name(spark: SparkSession) -> Iterator[str]:
         catalog.unregister(spark, name)
 
 
-def bytes_per_batch(spark: SparkSession, folder: str) -> int:
-    """A bound on the size of a batch under which ``folder`` takes at least three."""
-    return max(1, files.total_bytes(spark, folder) * 2 // 5)
+def bytes_per_batch(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> int:
+    """A size of ``max_batch_bytes`` at most, at which ``folder`` makes enough batches to stop between them."""
+    return min(max_batch_bytes, max(1, files.total_bytes(spark, folder) * 2 // 5))

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.functions.times import commit_stamp
 from forgelake.jobs.requests import erase_people, scrub_archives
 from forgelake.operators.erasure import Subjects
-from forgelake.operators.parsing import accepted_events, parse_lines
+from forgelake.operators.parsing import LOGIN_IN_FRAGMENT, with_actors
 from forgelake.plans import sql
 from forgelake.plans.common import (
+    BY_TYPE,
     CHANGE_DIGEST,
     COMMIT,
     EVENT_DIGEST,
     NOW,
+    Layout,
     listing,
     working_copy,
     working_log,
@@ -26,6 +28,13 @@ from forgelake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_LINES_WITH_ACTORS_SQL = f"""(
+    SELECT file_name, line, struct_pack(login := if(
+        document IS NULL, nullif(regexp_extract(line, '{LOGIN_IN_FRAGMENT}', 1), ''), document ->> '$.actor.login'
+    )) AS actor
+    FROM {sql.JUDGED_LINES}
+)"""
+
 
 def _subjects(spark: SparkSession, data_dir: str) -> Subjects:
     return Subjects(load(spark, data_dir, "erasure_requests"), Scratch(spark))
@@ -48,7 +57,7 @@ def erasure_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_rows": load(spark, data_dir, "stored_events"),
         "logged_changes": load(spark, data_dir, "event_changes"),
         "pending_deliveries": load(spark, data_dir, "incoming_events"),
-        "archived_lines": accepted_events(parse_lines(load(spark, data_dir, "archive_lines"))),
+        "archived_lines": with_actors(load(spark, data_dir, "archive_lines")),
     }
     return _subjects(spark, data_dir).row_counts(places)
 
@@ -58,14 +67,16 @@ SELECT login,
        (SELECT count(*) FROM stored_events WHERE actor.login = login) AS table_rows,
        (SELECT count(*) FROM event_changes WHERE actor.login = login) AS logged_changes,
        (SELECT count(*) FROM incoming_events WHERE actor.login = login) AS pending_deliveries,
-       (SELECT count(*) FROM {sql.ARCHIVED_EVENTS} WHERE actor.login = login) AS archived_lines
+       (SELECT count(*) FROM {_LINES_WITH_ACTORS_SQL} WHERE actor.login = login) AS archived_lines
 FROM (SELECT DISTINCT login FROM erasure_requests WHERE login IS NOT NULL)
 """
 
 
-def erase_subjects(spark: SparkSession, data_dir: str, commit_time: str = COMMIT) -> DataFrame:
+def erase_subjects(
+    spark: SparkSession, data_dir: str, commit_time: str = COMMIT, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Erase the requesting people, leaving a receipt of how many rows each had, and list the saved table."""
-    store = working_copy(spark, data_dir)
+    store = working_copy(spark, data_dir, layout)
     erase_people(store, load(spark, data_dir, "erasure_requests"), commit_time, working_path(spark, "receipt"))
     return listing(store.read(), "row_seq", *EVENT_DIGEST, "commit_time")
 
@@ -94,15 +105,14 @@ def erase_subjects_from_archives(spark: SparkSession, data_dir: str) -> DataFram
     return archives.read_lines(spark, folder).select("file_name", "line")
 
 
-ERASE_SUBJECTS_FROM_ARCHIVES_SQL = f"""
-SELECT file_name, line
-FROM archive_lines SEMI JOIN (SELECT line_seq FROM {sql.ARCHIVED_EVENTS} WHERE NOT {sql.IS_SUBJECT}) USING (line_seq)
-"""
+ERASE_SUBJECTS_FROM_ARCHIVES_SQL = f"SELECT file_name, line FROM {_LINES_WITH_ACTORS_SQL} WHERE NOT {sql.IS_SUBJECT}"
 
 
-def reload_without_erased(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def reload_without_erased(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Erase the requesting people, then merge the deliveries of everybody else at ``now``; list the saved table."""
-    store, subjects = working_copy(spark, data_dir), _subjects(spark, data_dir)
+    store, subjects = working_copy(spark, data_dir, layout), _subjects(spark, data_dir)
     deliveries = load(spark, data_dir, "incoming_events").drop("received_at")
     store.erase(subjects, commit_stamp(now - timedelta(seconds=1)))
     store.upsert(subjects.excluded_from(deliveries), commit_stamp(now), arrival=["arrival_seq"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import commit_stamp
 from forgelake.plans import sql
-from forgelake.plans.common import working_copy, working_path
+from forgelake.plans.common import BY_TYPE, Layout, working_copy, working_path
 from forgelake.sources.dataset import load
 from forgelake.sources.table import Table
 
@@ -78,9 +78,11 @@ SELECT 'legacy', row_seq, id, payload.number, payload.issue.number, payload.pull
 """
 
 
-def reconcile_batch_schema(spark: SparkSession, data_dir: str, commit_time: str = EVOLVING_COMMIT) -> DataFrame:
+def reconcile_batch_schema(
+    spark: SparkSession, data_dir: str, commit_time: str = EVOLVING_COMMIT, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Upsert a batch that adds fields, lacks others and has wider numbers, and list the saved table."""
-    store = working_copy(spark, data_dir, "legacy_events")
+    store = working_copy(spark, data_dir, layout, "legacy_events")
     store.upsert(load(spark, data_dir, "evolved_events").drop("received_at"), commit_time, arrival=["arrival_seq"])
     return store.read().select(
         "id",

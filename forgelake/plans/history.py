@@ -6,15 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.operators import changelog, commits
 from forgelake.plans import sql
 from forgelake.plans.common import (
+    BY_TYPE,
     CHANGE_DIGEST,
     COMMIT,
     EVENT_DIGEST,
     NOW,
+    Layout,
     listing,
-    working_copy,
     working_log,
     working_path,
 )
@@ -127,13 +129,14 @@ FROM {state_sql(_nth_newest_sql(1))} ANTI JOIN wanted USING (id)
 """
 
 
-def roll_back_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def roll_back_load(spark: SparkSession, data_dir: str, now: datetime = NOW, layout: Layout = BY_TYPE) -> DataFrame:
     """Merge the deliveries into the stored events and take that commit back, as is due after a failed gate.
 
     The rows of each type are counted at the stages ``before``, ``loaded`` and ``restored``, all from the final table
     and its history.
     """
-    store = working_copy(spark, data_dir, retain_commits=5)
+    stored = load(spark, data_dir, "stored_events")
+    store = EventStore.save(stored, working_path(spark, "events"), StoreSettings(layout))
     stages = {"before": store.last_commit, "loaded": store.next_stamp(now)}
     store.upsert(load(spark, data_dir, "incoming_events").drop("received_at"), stages["loaded"], ["arrival_seq"])
     stages["restored"] = store.next_stamp(now)

@@ -10,14 +10,16 @@ from forgelake.errors import NothingToCommit
 from forgelake.functions.times import commit_stamp, instant, utc_date
 from forgelake.jobs import ingest
 from forgelake.jobs.rebuild import rebuild_from_archives
-from forgelake.jobs.store import EventStore
+from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.operators import landing
 from forgelake.operators.landing import LoadWindow
 from forgelake.plans import sql
 from forgelake.plans.common import (
+    BY_TYPE,
     COMMIT,
     EVENT_DIGEST,
     NOW,
+    Layout,
     bytes_per_batch,
     empty_store,
     landed_archives,
@@ -25,7 +27,6 @@ from forgelake.plans.common import (
     working_copy,
     working_name,
     working_path,
-    working_settings,
 )
 from forgelake.sources import archives
 from forgelake.sources.dataset import load
@@ -54,14 +55,14 @@ def _saved_rows(store: EventStore) -> DataFrame:
     return listing(store.read(), *EVENT_DIGEST, "commit_time")
 
 
-def daily_ingest_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def daily_ingest_run(spark: SparkSession, data_dir: str, now: datetime = NOW, layout: Layout = BY_TYPE) -> DataFrame:
     """Run the daily job on the stored events, and summarise the table and the checks of the new commit.
 
     ``forgelake daily-staged`` does the same to a real table, and ends in failure after a failed check.
     """
     attempts, lines = load(spark, data_dir, "archive_files"), load(spark, data_dir, "archive_lines")
     with working_name(spark) as name:
-        store = working_copy(spark, data_dir, catalog_name=name)
+        store = working_copy(spark, data_dir, layout, catalog_name=name)
         intake = ingest.Intake(quarantine=working_path(spark, "quarantine"))
         run = ingest.run_daily(store, attempts, lines, working_path(spark, "staging"), LoadWindow(now), intake)
     return run.summary()
@@ -81,7 +82,7 @@ def stage_hourly_archives(spark: SparkSession, data_dir: str, now: datetime = NO
     """Audit the day's 24 archives, stage those that arrived whole, and count the lines read back for each hour."""
     attempts, window = load(spark, data_dir, "archive_files"), LoadWindow(now)
     usable = ingest.usable_archives(attempts, window)
-    staged = ingest.stage(load(spark, data_dir, "archive_lines"), usable, working_path(spark, "staging"), verbatim=True)
+    staged = ingest.stage(load(spark, data_dir, "archive_lines"), usable, working_path(spark, "staging"))
     counts = staged.groupBy("file_name").agg(F.count("*").alias("staged_lines"))
     hours = landing.audit(attempts, window)
     return hours.join(counts, "file_name", "left").fillna(0, "staged_lines").select(*hours.columns, "staged_lines")
@@ -94,11 +95,13 @@ GROUP BY ALL
 """
 
 
-def ingest_archives(spark: SparkSession, data_dir: str, commit_time: str = COMMIT) -> DataFrame:
+def ingest_archives(
+    spark: SparkSession, data_dir: str, commit_time: str = COMMIT, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Upsert the whole backlog of archives into the stored events as one commit, and list the saved table."""
     lines = archives.read_lines(spark, landed_archives(spark, data_dir))
     with working_name(spark) as name:
-        store = working_copy(spark, data_dir, catalog_name=name)
+        store = working_copy(spark, data_dir, layout, catalog_name=name)
         ingest.load_lines(store, lines, commit_time, ingest.Intake(quarantine=working_path(spark, "quarantine")))
     return _saved_rows(store)
 
@@ -113,11 +116,13 @@ def _lines_loaded_by(store: EventStore, raw_folder: str, run: Run, max_batch_byt
         return 0
 
 
-def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_resume_after_stop(
+    spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Stream the archives into an empty table, stopping after the first batch and resuming; list the saved table."""
     raw_folder, checkpoint = landed_archives(spark, data_dir), working_path(spark, "checkpoint")
-    store = empty_store(spark, data_dir, "archive_lines")
-    batch_bytes = min(bytes_per_batch(spark, raw_folder), MAX_BATCH_BYTES)
+    store = empty_store(spark, layout)
+    batch_bytes = bytes_per_batch(spark, raw_folder, max_batch_bytes)
     for run in (Run(checkpoint, max_batches=1), Run(checkpoint)):
         _lines_loaded_by(store, raw_folder, run, batch_bytes)
     return _saved_rows(store)
@@ -127,12 +132,14 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 NEWEST_ARCHIVED_EVENTS_SQL = f"SELECT {sql.SAVED_DIGEST} FROM {sql.newest(sql.ARCHIVED_EVENTS, 'line_seq DESC')}"
 
 
-def ingest_empty_run_breaker(spark: SparkSession, data_dir: str, split_at: str = "2025-03-27") -> DataFrame:
+def ingest_empty_run_breaker(
+    spark: SparkSession, data_dir: str, split_at: str = "2025-03-27", layout: Layout = BY_TYPE
+) -> DataFrame:
     """Run the incremental load twice after the archives before ``split_at`` land, and twice after the others do.
 
     One row per run shows that a run without new events fails and leaves the table as it was.
     """
-    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines")
+    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, layout)
     scratch, is_early = Scratch(spark), F.col("file_name") < split_at
     raw_folder, run = scratch.path("raw"), Run(scratch.path("checkpoint"))
     runs = []
@@ -161,9 +168,11 @@ GROUP BY range
 """
 
 
-def ingest_overlapping_runs(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def ingest_overlapping_runs(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Stage and load a day's archives twelve hours before ``now`` and again at ``now``; list the saved table."""
-    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, data_dir, "archive_lines")
+    lines, store = load(spark, data_dir, "archive_lines"), empty_store(spark, layout)
     staging = working_path(spark, "staging")
     for run_at in (now - timedelta(hours=12), now):
         ingest.load_lines(store, ingest.stage(lines, LoadWindow(run_at).file_names(), staging), commit_stamp(run_at))
@@ -187,12 +196,14 @@ def _to_slim_schema(events: DataFrame) -> DataFrame:
     return reshaped.withColumnRenamed("public", "is_public")
 
 
-def rebuild_after_breaking_change(spark: SparkSession, data_dir: str, commit_time: str = COMMIT) -> DataFrame:
+def rebuild_after_breaking_change(
+    spark: SparkSession, data_dir: str, commit_time: str = COMMIT, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Replace the registered event table by one rebuilt from the archives under a slimmer schema; read it by name."""
     raw_folder, new_path = landed_archives(spark, data_dir), working_path(spark, "rebuilt")
     with working_name(spark) as name:
-        working_copy(spark, data_dir, catalog_name=name)
-        settings = working_settings(spark, data_dir, "archive_lines", catalog_name=name)
+        working_copy(spark, data_dir, layout, catalog_name=name)
+        settings = StoreSettings(layout, catalog_name=name)
         rebuild_from_archives(spark, raw_folder, new_path, commit_time, settings, convert=_to_slim_schema)
         rebuilt = listing(spark.table(name), "id", "type", "is_public", "created_at", "actor_login", "repo_name", "org")
         return Scratch(spark).save(rebuilt)
@@ -205,10 +216,12 @@ FROM {sql.newest(sql.ARCHIVED_EVENTS, "line_seq DESC")}
 """
 
 
-def daily_loads_with_upkeep(spark: SparkSession, data_dir: str, retain_commits: int = 5) -> DataFrame:
+def daily_loads_with_upkeep(
+    spark: SparkSession, data_dir: str, retain_commits: int = 5, layout: Layout = BY_TYPE
+) -> DataFrame:
     """Commit each day's deliveries the night after, with compaction and cleaning; count each retained state by type."""
     deliveries = load(spark, data_dir, "incoming_events")
-    store = empty_store(spark, data_dir, "incoming_events", retain_commits=retain_commits)
+    store = empty_store(spark, layout, retain_commits=retain_commits)
     for (day,) in sorted(deliveries.select(utc_date("received_at")).distinct().collect()):
         start = datetime.combine(day, time(), UTC)
         end = start + timedelta(days=1)

@@ -8,7 +8,7 @@ from forgelake.jobs.compaction import append_by_commit, compact, file_counts
 from forgelake.operators import profiling, views
 from forgelake.operators.mutations import upsert
 from forgelake.plans import sql
-from forgelake.plans.common import listing, working_copy, working_name, working_path
+from forgelake.plans.common import BY_TYPE, Layout, listing, working_copy, working_name, working_path
 from forgelake.schema import EVENT_COLUMNS
 from forgelake.sources import catalog
 from forgelake.sources.dataset import load
@@ -39,7 +39,7 @@ GROUP BY 1
 
 def write_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored events with one folder per UTC event date, and show how evenly the partitions are filled."""
-    written = working_copy(spark, data_dir, partition_by=["event_date"]).read()
+    written = working_copy(spark, data_dir, ["event_date"]).read()
     days = written.groupBy("event_date").agg(
         F.count("*").alias("events"),
         F.count_distinct("type").alias("types"),
@@ -90,9 +90,9 @@ GROUP BY layout
 """
 
 
-def read_issue_and_pr_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_issue_and_pr_partitions(spark: SparkSession, data_dir: str, layout: Layout = BY_TYPE) -> DataFrame:
     """List the issue and pull request events of the saved table without opening a file of any other type."""
-    tickets = views.tickets(working_copy(spark, data_dir).read())
+    tickets = views.tickets(working_copy(spark, data_dir, layout).read())
     return listing(tickets, "row_seq", "id", "type", "created_at", "action", "ticket_number")
 
 

@@ -7,44 +7,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.plans import sql
-from forgelake.plans.common import EVENT_DIGEST, bytes_per_batch, listing, working_path, working_settings
+from forgelake.plans.common import BY_TYPE, EVENT_DIGEST, Layout, bytes_per_batch, listing, working_path
 from forgelake.plans.history import state_sql
-from forgelake.sources import files
-from forgelake.sources.dataset import TABLE_SCHEMAS, load, table_path
+from forgelake.sources.dataset import TABLE_SCHEMAS, load
 from forgelake.streaming import monitors
 from forgelake.streaming.replica import replicate
-from forgelake.streaming.runner import Run, stream_parquet
+from forgelake.streaming.runner import MAX_BATCH_BYTES, Run, stream_parquet
 
 StreamingJob = Callable[[DataFrame, str, Run], DataFrame]
 
-_MIN_INBOX_FILES = 6
+# A table is delivered in this many files at least, of this many rows at most.
+_INBOX_FILES, _ROWS_PER_FILE = 6, 500_000
 
 
 def _inbox(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A folder that holds a table in enough files for several batches: its own, or else a copy cut into pieces."""
-    rows, own_folder = load(spark, data_dir, table), table_path(data_dir, table)
-    if files.file_count(spark, own_folder) > _MIN_INBOX_FILES:
-        return own_folder
-    inbox = working_path(spark, "inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _MIN_INBOX_FILES)).parquet(inbox)
+    """A folder to which a table has been delivered in files that are small enough to make several bounded batches."""
+    rows, inbox = load(spark, data_dir, table), working_path(spark, "inbox")
+    rows.write.option("maxRecordsPerFile", min(_ROWS_PER_FILE, math.ceil(rows.count() / _INBOX_FILES))).parquet(inbox)
     return inbox
 
 
-def _stream_through(job: StreamingJob, spark: SparkSession, data_dir: str, table: str = "incoming_events") -> DataFrame:
-    """Run ``job`` on a table's files for one batch, and then from its checkpoint to the end.
-
-    The table is a backlog, so it is caught up in a few large batches, which keep a cluster of any size busy.
-    """
+def _stream_through(
+    job: StreamingJob, spark: SparkSession, data_dir: str, max_batch_bytes: int, table: str = "incoming_events"
+) -> DataFrame:
+    """Run ``job`` on a table's files for one batch, and then from its checkpoint to the end."""
     inbox = _inbox(spark, data_dir, table)
-    stream = stream_parquet(spark, inbox, TABLE_SCHEMAS[table], bytes_per_batch(spark, inbox))
+    stream = stream_parquet(spark, inbox, TABLE_SCHEMAS[table], bytes_per_batch(spark, inbox, max_batch_bytes))
     result, checkpoint = working_path(spark, "result"), working_path(spark, "checkpoint")
     job(stream, result, Run(checkpoint, max_batches=1))
     return job(stream, result, Run(checkpoint))
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_volume(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Hourly deliveries and distinct events per type, kept current as the deliveries stream in."""
-    return _stream_through(monitors.hourly_volume, spark, data_dir)
+    return _stream_through(monitors.hourly_volume, spark, data_dir, max_batch_bytes)
 
 
 STREAM_HOURLY_VOLUME_SQL = f"""
@@ -56,9 +52,9 @@ GROUP BY 1, 2
 """
 
 
-def stream_trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_repos(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The ten most starred repositories of each sliding 24-hour window, kept current as the deliveries stream in."""
-    return _stream_through(monitors.trending_repos, spark, data_dir)
+    return _stream_through(monitors.trending_repos, spark, data_dir, max_batch_bytes)
 
 
 STREAM_TRENDING_REPOS_SQL = f"""
@@ -77,9 +73,9 @@ QUALIFY place <= 10
 """
 
 
-def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_by_hour(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The gate's measures per hour of arrival, kept current before anything is committed."""
-    return _stream_through(monitors.quality_by_hour, spark, data_dir)
+    return _stream_through(monitors.quality_by_hour, spark, data_dir, max_batch_bytes)
 
 
 STREAM_QUALITY_BY_HOUR_SQL = f"""
@@ -90,9 +86,9 @@ FROM (SELECT date_trunc('hour', {sql.RECEIVED_AT}) AS hour_start, {sql.GATE_MEAS
 """
 
 
-def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pull_request_state(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The present state of each pull request, from late, repeated and unordered deliveries."""
-    return _stream_through(monitors.pull_request_states, spark, data_dir)
+    return _stream_through(monitors.pull_request_states, spark, data_dir, max_batch_bytes)
 
 
 STREAM_PULL_REQUEST_STATE_SQL = f"""
@@ -105,10 +101,12 @@ GROUP BY pull_request_id
 """
 
 
-def stream_change_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_replica(
+    spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES, layout: Layout = BY_TYPE
+) -> DataFrame:
     """The rows of a replica that has consumed the whole change log."""
-    job = partial(replicate, layout=working_settings(spark, data_dir, "event_changes").partition_by)
-    return listing(_stream_through(job, spark, data_dir, "event_changes"), *EVENT_DIGEST, "commit_time")
+    replica = _stream_through(partial(replicate, layout=layout), spark, data_dir, max_batch_bytes, "event_changes")
+    return listing(replica, *EVENT_DIGEST, "commit_time")
 
 
 STREAM_CHANGE_REPLICA_SQL = f"""

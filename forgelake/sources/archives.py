@@ -3,31 +3,27 @@
 The feed publishes them as plain files. Spark lands them as ``file_name=<archive name>/part-*.gz``. The readers here
 take both forms.
 
-The order of lines decides between equal versions of an event, and archives keep it by hour and then by place in the
-file. If a collector has numbered its lines in some other order, each is landed in an envelope that carries its number,
-which the readers take off again.
+An archive is always one file of unchanged lines, which any tool can read. The order of lines decides between equal
+versions of an event; it goes by hour, name, part and place in the file. If a collector has numbered the lines of some
+archives in another order, their numbers are kept beside the files, in the table ``_order``.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelake.functions.times import as_utc, epoch_hour
-from forgelake.schema import LONG, TEXT, record
 from forgelake.sources import files
 
 # An archive's name: a date and an unpadded hour.
 ARCHIVE_NAME = r"\A\d{4}-\d{2}-\d{2}-(1?\d|2[0-3])\.json\.gz\z"
 
-MAX_LINES_PER_FILE = 1_000_000
-
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz", "lineSep": "\n"}
 _STAGING_MARKER = "_staging.json"
-_ENVELOPE = record(_feed_position=LONG, line=TEXT)
+_ORDER_TABLE = "_order/lines"
 
 
 def archive_name(hour: datetime) -> str:
@@ -38,9 +34,7 @@ def archive_name(hour: datetime) -> str:
 
 def archive_hour(file_name: Column | str) -> Column:
     """The start of the hour that an archive's name gives, or null. The names themselves do not sort by time."""
-    date_and_hour = F.overlay(F.substring_index(file_name, ".", 1), F.lit("T"), len("YYYY-MM-DD-"))
-    start = F.try_to_timestamp(F.concat(date_and_hour, F.lit(":00:00Z")))
-    return F.when(F.regexp_like(file_name, F.lit(ARCHIVE_NAME)), start)
+    return F.when(F.regexp_like(file_name, F.lit(ARCHIVE_NAME)), _hour_in(file_name))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +46,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str] | None = None) -> DataFrame:
     """``file_name``, ``line_seq`` and ``line`` of the archives below ``folder``. Given names, no other is opened."""
     lines = _with_origin(spark.read.options(**_READ_OPTIONS).text(folder))
-    return number_lines(lines if file_names is None else lines.where(F.col("file_name").isin(list(file_names))))
+    wanted = lines if file_names is None else lines.where(F.col("file_name").isin(list(file_names)))
+    return number_lines(wanted, folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
@@ -60,85 +55,91 @@ def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> Data
     return _with_origin(spark.readStream.options(**_READ_OPTIONS, **files.stream_options(max_batch_bytes)).text(folder))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``line_seq``: a record that sorts by ``feed_position``, then by place in the file.
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give the lines just scanned from ``folder`` a ``line_seq``: their ``feed_position``, then their ``row``.
 
-    The position is the number on a line's envelope, or else its archive's hour. A gzip file is read by one task from
-    its start, so the task's row counter follows the order of the lines.
+    The position does not depend on which other files are read with this one. A gzip file is read by one task from its
+    start, so the task's row counter follows the order of the lines.
     """
-    envelope = F.when(F.col("line").startswith('{"_feed_position":'), F.from_json("line", _ENVELOPE))
-    position = F.coalesce("envelope._feed_position", epoch_hour(archive_hour("file_name")))
-    return scanned.withColumns({"row": F.monotonically_increasing_id(), "envelope": envelope}).select(
-        "file_name",
-        F.struct(position.alias("feed_position"), "file_name", "part", "row").alias("line_seq"),
-        F.coalesce("envelope.line", "line").alias("line"),
-    )
-
-
-def land_lines(lines: DataFrame, folder: str, max_lines_per_file: int = MAX_LINES_PER_FILE) -> None:
+    spark, order_table = scanned.sparkSession, files.join(folder, _ORDER_TABLE)
+    lines = scanned.withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("line")})
+    archive, number = F.col("file_name"), F.lit(None).cast("long")
+    if files.exists(spark, order_table):
+        order = spark.read.parquet(order_table).groupBy("file_name", "digest").agg(F.max("place").alias("place"))
+        lines = lines.join(order.hint("rebalance"), ["file_name", "digest"], "left")
+        archive, number = F.coalesce("place.archive", "file_name"), F.col("place.number")
+    hour = epoch_hour(_hour_in(archive))
+    position = F.struct(hour.alias("hour"), archive.alias("archive"), number.alias("number"), "part", "written_at")
+    return lines.select("file_name", F.struct(position.alias("feed_position"), "row").alias("line_seq"), "line")
+
+
+def land_lines(lines: DataFrame, folder: str) -> None:
     """Add ``lines`` (``file_name``, ``line_seq``, ``line``) to ``folder``, to be read back unchanged and in order."""
-    _write_archives(lines, folder, "append", max_lines_per_file, verbatim=False)
+    _write_archives(lines, folder, "append")
 
 
-def stage_lines(lines: DataFrame, staging: str, verbatim: bool = False) -> str:
+def stage_lines(lines: DataFrame, staging: str) -> str:
     """Make ``lines`` the contents of a staging area, and return the folder that holds the archives.
 
     The area must be new, empty or one that this function has set up before, so only staged archives get replaced.
-    Lines staged ``verbatim``, for other tools to read, never get an envelope.
     """
     spark, marker = lines.sparkSession, files.join(staging, _STAGING_MARKER)
     if not files.exists(spark, marker):
         files.require_unused(spark, staging)
         files.write_json(spark, marker, {"contents": "hourly archives, replaced by each run"})
     folder = files.join(staging, "hours")
-    _write_archives(lines, folder, "overwrite", MAX_LINES_PER_FILE, verbatim)
+    _write_archives(lines, folder, "overwrite")
     return folder
 
 
-def _write_archives(lines: DataFrame, folder: str, mode: str, max_lines_per_file: int, verbatim: bool) -> None:
-    """Write one file per archive. Gzip cannot be split, so an hour too large for one task becomes ordered parts."""
-    shape = _shape(lines, max_lines_per_file)
-    if shape.is_interleaved and not verbatim:
-        was_read_back = isinstance(lines.schema["line_seq"].dataType, StructType)
-        envelope = F.struct("line_seq.feed_position" if was_read_back else "line_seq", "line")
-        lines = lines.withColumn("line", F.to_json(envelope.cast(_ENVELOPE)))
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(shape.lines / max_lines_per_file))
-    in_parts = F.col("file_name").isin(shape.oversized)
-    arranged = lines.where(~in_parts).repartition(tasks, "file_name")
-    if shape.oversized:
-        arranged = arranged.union(lines.where(in_parts).repartitionByRange(shape.parts, "file_name", "line_seq"))
+def _write_archives(lines: DataFrame, folder: str, mode: str) -> None:
+    """Write one file per archive. A gzip stream has one writer, so an archive is sorted, with spilling, by one task."""
     (
-        arranged.sortWithinPartitions("file_name", "line_seq")
+        lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+        .sortWithinPartitions("file_name", "line_seq")
         .select("file_name", "line")
         .write.mode(mode)
         .options(compression="gzip", partitionOverwriteMode="static")
         .partitionBy("file_name")
         .text(folder)
     )
-
-
-def _shape(lines: DataFrame, max_lines_per_file: int) -> Row:
-    """The number of ``lines``, the ``oversized`` archives and their ``parts``, and whether archives interleave."""
-    count, by_hour = F.col("count"), Window.orderBy(archive_hour("file_name"), "file_name")
+    if not (tangled := _tangled_archives(lines)).isEmpty():
+        was_read_back = isinstance(lines.schema["line_seq"].dataType, StructType)
+        number = F.col("line_seq.feed_position.number" if was_read_back else "line_seq").cast("long")
+        # Equal lines of one archive are the same event, so a line's text is enough to find its number by.
+        columns = [F.xxhash64("line").alias("digest"), F.struct("archive", number.alias("number")).alias("place")]
+        order = lines.join(tangled, "file_name").select("file_name", *columns)
+        order.write.parquet(files.join(folder, _ORDER_TABLE), "append")
+
+
+def _tangled_archives(lines: DataFrame) -> DataFrame:
+    """The archives whose lines are not numbered by hour, each with the first ``archive`` of its tangle."""
+    by_hour = Window.orderBy(_hour_in("file_name"), "file_name")
+    ends_before = F.max("last").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    starts_from_here = F.min("first").over(Window.orderBy(F.desc(_hour_in("file_name")), F.desc("file_name")))
+    opener = F.when(F.coalesce(ends_before < starts_from_here, F.lit(True)), F.col("file_name"))
     return (
         lines.groupBy("file_name")
-        .agg(F.count("*").alias("count"), F.min("line_seq").alias("first"), F.max("line_seq").alias("last"))
-        .withColumn("overlaps", F.col("first") < F.lag("last").over(by_hour))
-        .agg(
-            F.zeroifnull(F.sum(count)).alias("lines"),
-            F.collect_list(F.when(count > max_lines_per_file, F.col("file_name"))).alias("oversized"),
-            F.sum(F.when(count > max_lines_per_file, F.ceil(count / max_lines_per_file))).alias("parts"),
-            F.bool_or("overlaps").alias("is_interleaved"),
-        )
-        .first()
+        .agg(F.min("line_seq").alias("first"), F.max("line_seq").alias("last"))
+        .withColumn("opener", opener)
+        .select("file_name", F.last("opener", ignorenulls=True).over(by_hour).alias("archive"))
+        .withColumn("members", F.count("*").over(Window.partitionBy("archive")))
+        .where(F.col("members") > 1)
     )
 
 
+def _hour_in(file_name: Column | str) -> Column:
+    """The hour that a name begins with, even if it is padded or has another ending."""
+    date_and_hour = F.overlay(F.substring_index(file_name, ".", 1), F.lit("T"), len("YYYY-MM-DD-"))
+    return F.try_to_timestamp(F.concat(date_and_hour, F.lit(":00:00Z")))
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
-    """Add the archive that each line is from, and the number of the part if Spark wrote the file."""
+    """Add the archive that each line is from and, for one that was landed in parts, the part's number and time."""
     name = F.col("_metadata.file_name")
     part = F.when(name.startswith("part-"), F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int"))
-    return text.select(_name_in(F.col("_metadata.file_path")), part, "value").toDF("file_name", "part", "line")
+    origin = [_name_in(F.col("_metadata.file_path")), part, "_metadata.file_modification_time"]
+    return text.select(*origin, "value").toDF("file_name", "part", "written_at", "line")
 
 
 def _name_in(path: Column) -> Column:

@@ -1,38 +1,81 @@
 """Publishing saved tables to SQL users through Spark's catalog."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from forgelake.errors import LakeError
 from forgelake.sources import files
-from forgelake.sources.table import Table
+from forgelake.sources.table import Impact, Table
+
+FLAT_SUFFIX = "_flat"
+
+_OWN_VIEW = "The flat view of an event table"
 
 
-def register(table: Table, name: str) -> None:
+def register(table: Table, name: str, impact: Impact | None = None) -> bool:
     """Make ``name`` an external table that shows the present schema, partitions and files of ``table``.
 
-    Call it after every write. An entry that is up to date stays in place, so readers never find the name missing.
+    Call it after every write; given that write's ``impact``, the other partitions are not listed again. An entry that
+    is up to date stays in place, so readers never find the name missing. Returns whether the entry was made anew.
     """
     spark = table.spark
     location = files.qualified(spark, table.path)
-    if spark.catalog.tableExists(name) and not _describes(name, table, location):
+    is_new = not (spark.catalog.tableExists(name) and _describes(name, table, location))
+    if is_new:
         unregister(spark, name)
-    partition_by = ", ".join(f"`{column}`" for column in table.partition_by)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) "
-        f"USING parquet PARTITIONED BY ({partition_by}) LOCATION :location",
-        {"name": name, "location": location},
-    )
-    spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+        partition_by = ", ".join(f"`{column}`" for column in table.partition_by)
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY ({partition_by}) LOCATION :location",
+            {"name": name, "location": location},
+        )
+    # Dropping a partition by name deletes its files in some catalogs, so that is always left to the repair.
+    if is_new or impact is None or impact.emptied:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+    else:
+        _add_partitions(table, name, impact.extended + impact.rewritten)
     spark.catalog.refreshTable(name)
+    return is_new
+
+
+def register_flat_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish ``query`` as the view ``<name>_flat`` beside a registered table, unless that name is taken."""
+    if not spark.catalog.tableExists(name + FLAT_SUFFIX):
+        spark.sql(f"CREATE VIEW {quoted(name + FLAT_SUFFIX)} COMMENT '{_OWN_VIEW}' AS {query}")
+
+
+def quoted(name: str) -> str:
+    """A dotted catalog name as SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def is_lasting(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlives the session."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
 def unregister(spark: SparkSession, name: str) -> None:
-    """Drop the entry of an external table, if there is one. Its files stay, and need not exist any more."""
+    """Drop the entries of an external table and its flat view, if any. Its files stay, and need not exist any more."""
     if not spark.catalog.tableExists(name):
         return
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise LakeError(f"{name} is not an external table; dropping it could lose data")
     spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    view = name + FLAT_SUFFIX
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == _OWN_VIEW:
+        spark.sql("DROP VIEW IDENTIFIER(:name)", {"name": view})
+
+
+def _add_partitions(table: Table, name: str, labels: Sequence[str]) -> None:
+    clauses, values = [], {"name": name}
+    for number, label in enumerate(labels):
+        markers = {column: f"value{number}_{place}" for place, column in enumerate(table.partition_by)}
+        clauses.append("PARTITION (" + ", ".join(f"`{column}` = :{marker}" for column, marker in markers.items()) + ")")
+        values |= {marker: json.loads(label).get(column) for column, marker in markers.items()}
+    if clauses:
+        table.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(clauses)}", values)
 
 
 def _describes(name: str, table: Table, location: str) -> bool:

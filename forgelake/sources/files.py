@@ -45,12 +45,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files at or below ``path``."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
-
-
 def require_unused(spark: SparkSession, folder: str) -> None:
     """Fail unless ``folder`` is absent or empty, so that a mistyped path cannot cost anyone their files."""
     file_system, location = locate(spark, folder)

@@ -9,6 +9,7 @@ A partition is named by its *label*, the JSON text of its values. Labels are all
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -21,6 +22,7 @@ from forgelake.errors import TableNotFound
 from forgelake.functions.events import PUSH, is_event
 from forgelake.operators.evolution import check_evolution, conform, reconcile_schemas
 from forgelake.operators.mutations import Changes
+from forgelake.operators.positions import PARTITION, stored_position
 from forgelake.schema import LONG, TEXT, TIME, record
 from forgelake.sources import files
 
@@ -41,6 +43,10 @@ class Impact:
     extended: list[str]
     emptied: list[str]
 
+    def affects(self) -> Column:
+        """Whether a stored row lies in a partition that is rewritten or emptied."""
+        return F.col(PARTITION).isin(self.rewritten + self.emptied)
+
 
 @dataclass
 class Table:
@@ -119,10 +125,10 @@ class Table:
     def read_for_update(self) -> DataFrame:
         """The rows to compute :class:`Changes` from, with the ``_partition`` and ``_position`` at which each is stored.
 
-        The position tells even identical rows apart.
+        An earlier change that failed between its last two steps is completed first.
         """
-        position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return self.read(self.partition_label().alias("_partition"), position.alias("_position"))
+        self.finish_emptying()
+        return self.read(self.partition_label().alias(PARTITION), stored_position())
 
     def data_files(self) -> DataFrame:
         """``path``, ``length``, ``modificationTime`` and partition columns of every data file, from the listing."""
@@ -183,23 +189,21 @@ class Table:
 
     def impact(self, changes: Changes) -> Impact:
         """Count what ``changes`` do to each partition, reading only the columns that decide it."""
-        parts = {"removed": changes.removed, "updated": changes.updated, "inserted": changes.inserted}
-        partition = self._folder_values()
-        tagged = [
-            rows.select(*partition, F.lit(part).alias("_part")) for part, rows in parts.items() if rows is not None
-        ]
-        tally = (
-            reduce(DataFrame.union, tagged)
-            .groupBy(*self.partition_by)
-            .agg(*[F.count_if(F.col("_part") == part).alias(part) for part in parts])
-            .select(self.partition_label().alias("label"), *parts)
-            .collect()
-        )
-        emptied = self._holding_exactly({row.label: row.removed for row in tally if not row.updated + row.inserted})
+        vacated = changes.removed if changes.vacated is None else changes.vacated
+        counts = [vacated.groupBy(PARTITION).count().select(F.lit("removed"), "*")]
+        for part, rows in {"updated": changes.updated, "inserted": changes.inserted}.items():
+            if rows is not None:
+                per_partition = rows.groupBy(*self._folder_values()).count()
+                counts.append(per_partition.select(F.lit(part), self.partition_label(), "count"))
+        tally = {part: Counter() for part in ("removed", "updated", "inserted")}
+        for part, label, count in reduce(DataFrame.union, counts).collect():
+            tally[part][label] = count
+        removed, updated, inserted = tally.values()
+        emptied = self._holding_exactly({label: removed[label] for label in set(removed) - {*updated, *inserted}})
         return Impact(
-            **{part: sum(row[part] for row in tally) for part in parts},
-            rewritten=[row.label for row in tally if row.removed + row.updated and row.label not in emptied],
-            extended=[row.label for row in tally if not row.removed + row.updated],
+            **{part: count.total() for part, count in tally.items()},
+            rewritten=sorted({*removed, *updated} - emptied),
+            extended=sorted(set(inserted) - {*removed, *updated}),
             emptied=sorted(emptied),
         )
 
@@ -207,21 +211,38 @@ class Table:
         """Save ``changes`` that were computed from :meth:`read_for_update`.
 
         Only partitions that lose or change a row are rewritten. Those that merely gain rows get new files, and the
-        rest are not written at all. Rows that stay are copied without a shuffle unless a join has scattered them.
+        rest are not written at all. Rows that stay are written by the task that has them, with no further shuffle.
         """
         impact = impact or self.impact(changes)
         if impact.extended:
             self.append(self.within(changes.inserted, impact.extended) if impact.rewritten else changes.inserted)
-        if impact.rewritten:
-            is_affected = F.col("_partition").isin(impact.rewritten + impact.emptied)
-            rows = conform(changes.remaining.where(is_affected), self.schema)
-            if changes.inserted is not None:
-                arrivals = conform(self.within(changes.inserted, impact.rewritten), self.schema)
-                rows = rows.union(arrivals if changes.shuffled else self._balanced(arrivals))
-            self.overwrite_partitions(rows, arranged=not changes.shuffled)
-        self.empty_partitions(impact.emptied)
+        if not impact.rewritten:
+            self.empty_partitions(impact.emptied)
+            return impact
+        rows = conform(changes.remaining.where(impact.affects()), self.schema)
+        if changes.inserted is not None:
+            rows = rows.union(self._balanced(conform(self.within(changes.inserted, impact.rewritten), self.schema)))
+        if impact.emptied:
+            rewrite = {"partition": impact.rewritten[0], "old_file": self._first_file(impact.rewritten[0])}
+            self.set_properties(to_empty={"labels": impact.emptied, **rewrite})
+        self.overwrite_partitions(rows, arranged=True)
+        self.finish_emptying()
         return impact
 
+    def finish_emptying(self) -> None:
+        """Empty the partitions whose last rows a rewrite has dropped or moved, if that is still to be done.
+
+        Whether the rewrite itself took place shows from the files of one partition that it was to write.
+        """
+        if due := self.properties.get("to_empty"):
+            if self._first_file(due["partition"]) != due["old_file"]:
+                self.empty_partitions(due["labels"])
+            self.set_properties(to_empty=None)
+
+    def _first_file(self, label: str) -> str | None:
+        """The least of the file names in one partition. Every write gives its files new names."""
+        return self.within(self.data_files(), [label]).agg(F.min(F.substring_index("path", "/", -1))).first()[0]
+
     def _holding_exactly(self, row_counts: dict[str, int]) -> set[str]:
         """The labels of those partitions that hold just the given number of rows."""
         if not row_counts:
@@ -241,12 +262,18 @@ class Table:
         """``rows`` arranged for writing: small partitions gathered in one task each, large ones split over many.
 
         Spark splits a partition only by size, and never what a single task contributed to it. Pushes are most of the
-        feed, so where they all share one partition they are salted too, and no one task is left to write them.
+        feed, so where they all share one partition they are salted too, and no one task is left to write them. Files
+        are sorted by id, so that a search for some ids can skip most row groups.
         """
-        if self.partition_by != ["type"] or "created_at" not in self.schema.names:
-            return rows.hint("rebalance", *self.partition_by)
-        salt = F.when(is_event(PUSH), F.pmod(F.hash("created_at"), _PUSH_SALTS))
-        return rows.withColumn("_salt", salt).hint("rebalance", "type", "_salt").drop("_salt")
+        # Empty text and null share a folder, so the writer must find them sorted as one value.
+        texts = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
+        rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+        if self.partition_by == ["type"] and "created_at" in self.schema.names:
+            salt = F.when(is_event(PUSH), F.pmod(F.hash("created_at"), _PUSH_SALTS))
+            rows = rows.withColumn("_salt", salt).hint("rebalance", "type", "_salt").drop("_salt")
+        else:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, "id") if "id" in self.schema.names else rows
 
     def _write(self, rows: DataFrame, mode: str, arranged: bool) -> None:
         rows = conform(rows, self.schema)

@@ -1,5 +1,6 @@
 """Incremental loading: upsert the archives that have not been consumed yet, in batches of bounded size."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -21,13 +22,19 @@ class Progress:
 
 
 def ingest_new(
-    store: EventStore, raw_folder: str, run: Run, intake: Intake = Intake(), max_batch_bytes: int = MAX_BATCH_BYTES
+    store: EventStore,
+    raw_folder: str,
+    run: Run,
+    intake: Intake = Intake(),
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    after_commit: Callable[[str], None] = lambda commit_time: None,
 ) -> Progress:
     """Load the new archives below ``raw_folder``, one commit per batch. A run that loads no event fails.
 
-    The table notes each batch in the step that finishes its commit, so a replayed batch is skipped. Rows keep their
-    ``feed_position``, which decides between equal versions, so the result does not depend on the order in which files
-    are consumed. Files are recognised by path: a corrected archive needs a new one, or a batch load.
+    The table notes each batch in the step that finishes its commit, so a replayed batch is skipped, and one that failed
+    half way is repeated under its old stamp. Rows keep their ``feed_position``, which decides between equal versions,
+    so the result does not depend on the order in which files are consumed. Files are recognised by path: a corrected
+    archive needs a new one, or a batch load. ``after_commit`` sees each commit before the next can replace its rows.
     """
     progress = Progress()
 
@@ -37,18 +44,20 @@ def ingest_new(
         consumed = store.table.properties.get("consumed_batches", {})
         if batch_id <= consumed.get(query_id, -1):
             return
-        with intake.events_of(archives.number_lines(batch), f"{query_id}-{batch_id}") as (events, accepted):
+        lines, notes = archives.number_lines(batch, raw_folder), {"consumed_batches": {**consumed, query_id: batch_id}}
+        with intake.events_of(lines, f"{query_id}-{batch_id}") as (events, accepted):
             if accepted:
-                commit_time = store.next_stamp(datetime.now(UTC))
+                commit_time = store.unfinished("upsert", notes) or store.next_stamp(datetime.now(UTC))
                 store.upsert(
                     events.select("*", "line_seq.feed_position"),
                     commit_time,
                     arrival=["line_seq"],
                     version=["created_at", "feed_position"],
-                    notes={"consumed_batches": {**consumed, query_id: batch_id}},
+                    notes=notes,
                 )
                 progress.commits.append(commit_time)
                 progress.loaded_lines += accepted
+                after_commit(commit_time)
 
     run.consume(archives.stream_lines(store.spark, raw_folder, max_batch_bytes), load)
     if not progress.commits:

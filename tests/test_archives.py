@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from forgelake.errors import FolderInUse, NoUsableArchive
 from forgelake.jobs.ingest import split_lines, stage, usable_archives
+from forgelake.jobs.requests import scrub_archives
+from forgelake.operators.erasure import Subjects
 from forgelake.operators.landing import LoadWindow
-from forgelake.operators.parsing import accepted_events, parse_lines
+from forgelake.operators.parsing import accepted_events, parse_lines, with_actors
 from forgelake.schema import EVENT_SCHEMA
 from forgelake.sources import archives
 from forgelake.sources.dataset import TABLE_SCHEMAS
@@ -54,15 +56,49 @@ def test_an_order_that_contradicts_the_hours_survives_landing_and_copying(spark,
         archives.land_lines(landed, str(tmp_path / folder))
         landed = archives.read_lines(spark, str(tmp_path / folder))
         assert in_order(landed) == lines
-    stage(landed, [NINE, TEN], str(tmp_path / "staged"), verbatim=True)
+        assert file_texts(tmp_path / folder) == ["\nlast\n", '{"id":"é"}\n\t\\\n']
+    stage(landed, [NINE, TEN], str(tmp_path / "staged"))
     assert file_texts(tmp_path / "staged") == ["\nlast\n", '{"id":"é"}\n\t\\\n']
 
 
-def test_an_oversized_hour_is_split_into_ordered_parts(spark, tmp_path):
-    lines = [(NINE, str(number)) for number in range(120)] + [(TEN, "last")]
-    archives.land_lines(numbered(spark, lines), str(tmp_path), max_lines_per_file=10)
+def test_a_large_hour_is_staged_as_one_file(spark, path):
+    lines = spark.range(1_100_000, numPartitions=8).select(F.lit(NINE), "id", F.lit("{}"))
+    assert stage(lines.toDF("file_name", "line_seq", "line"), [NINE], path).count() == 1_100_000
+    assert len(list(Path(path).rglob("part-*.gz"))) == 1
+
+
+def test_any_json_reader_can_read_archives_that_were_landed_out_of_order(spark, tmp_path):
+    names = [NINE, "2025-03-03-09.json.gz", TEN, NINE]
+    lines = [(name, f'{{"id":"{number}"}}') for number, name in enumerate(names)]
+    archives.land_lines(numbered(spark, lines), str(tmp_path))
+    assert set(bag(spark.read.schema(EVENT_SCHEMA).json(str(tmp_path)), "id")) == set("0123")
     assert in_order(archives.read_lines(spark, str(tmp_path))) == lines
-    assert len(file_texts(tmp_path)) == 13
+
+
+def test_a_line_cannot_pass_for_one_of_the_readers_own_markers(spark, tmp_path):
+    # Made-up hostile lines.
+    expected = {
+        '{"_feed_position":1,"line":"{\\"id\\":\\"forged\\"}","id":"1"}': ("accepted", "1"),
+        '{"id":"2","_end_of_line":"x"}': ("accepted", "2"),
+        '{"id":"3"},{"_end_of_line":true}]}': ("not_json", None),
+    }
+    write_archive(tmp_path, NINE, expected)
+    parsed = parse_lines(archives.read_lines(spark, str(tmp_path)))
+    assert dict(parsed.select("line", F.struct("status", "event.id")).collect()) == expected
+
+
+def test_a_scrub_removes_just_the_subjects_lines_whether_or_not_they_fit(spark, tmp_path, scratch):
+    # Made-up lines, deliberately mistyped or cut off.
+    theirs = ['{"actor":{"login":"ann"}}', '{"public":"yes","actor":{"login":"ann"}}', '{"actor":{"login":"ann",']
+    others = ['{"public":"yes","actor":{"login":"bo"}}', '{"org":{"login":"ann"}}', '{"actor":{"login":"bo",', "", "[]"]
+    unreadable = ['{"actor":{"login":"an', "<html>"]
+    lines = numbered(spark, [(NINE, line) for line in theirs + others + unreadable])
+    requests = texts(spark, "login", ["ann"])
+    assert bag(Subjects(requests, scratch).row_counts({"lines": with_actors(lines)})) == {("ann", 3): 1}
+    for drop, kept in {False: others + unreadable, True: others}.items():
+        folder = str(tmp_path / str(drop))
+        assert scrub_archives(lines, requests, folder, drop) == 2
+        assert in_order(archives.read_lines(spark, folder)) == [(NINE, line) for line in kept]
 
 
 def test_published_archives_are_read_in_place_and_unwanted_ones_stay_closed(spark, tmp_path):

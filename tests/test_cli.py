@@ -10,12 +10,13 @@ from forgelake.cli.reporting import REPORTS
 from forgelake.jobs.dashboard import Dashboard
 from forgelake.jobs.rollup import HourlyRollup
 from forgelake.jobs.store import EventStore
-from forgelake.plans import dashboard, mutations, streams
+from forgelake.operators.views import flatten
+from forgelake.plans import dashboard, mutations, networks, streams
 from forgelake.plans.common import EVENT_DIGEST, listing, working_name
-from forgelake.schema import EVENT_SCHEMA, TEXT, extended
+from forgelake.schema import DELIVERY_SCHEMA, EVENT_SCHEMA, TEXT, extended
 from forgelake.sources.table import Table
 from forgelake.streaming.replica import read_replica
-from tests.builders import at, bag, event, texts, write_archive
+from tests.builders import at, bag, event, frame, texts, write_archive
 from tests.compare import assert_matches_sql
 from tests.odd_dataset import COMMITS
 
@@ -92,6 +93,64 @@ def test_the_daily_run_loads_its_window_and_publishes_the_table(spark, path, raw
     assert bag(Table.open(spark, str(tmp_path / "bad")).read(), "reason") == {"not_json": 1}
 
 
+def test_a_flat_view_is_published_beside_the_table_with_a_warning_if_it_cannot_last(spark, odd_data, path, caplog):
+    rows = f"{odd_data}/stored_events.parquet"
+    with working_name(spark) as name:
+        assert run("create", path, "--rows", rows, "--partition-by", "type", "--catalog-name", name) == 0
+        view, flat = spark.table(f"{name}_flat"), flatten(spark.table(name))
+        assert not spark.catalog.getTable(f"{name}_flat").isTemporary
+        assert view.dtypes == flat.dtypes and bag(view) == bag(flat)
+    assert "spark.sql.catalogImplementation" in caplog.text
+    assert not spark.catalog.tableExists(f"{name}_flat")
+
+
+def test_a_half_written_commit_is_neither_certified_nor_published_nor_built_on(table, raw, tmp_path, monkeypatch):
+    with monkeypatch.context() as outage, pytest.raises(AttributeError):
+        outage.delattr(Table, "overwrite_partitions")
+        run("backfill", table, raw, *now(1))
+    assert run("gate", table, *now(1), "--min-types", 1, "--max-age", 999) == 1
+    assert run("dashboard", table, tmp_path / "charts") == run("backfill", table, raw, *now(2)) == 1
+    assert run("backfill", table, raw, *now(1)) == run("gate", table, *now(1)) == 0
+
+
+def test_each_commit_of_an_incremental_run_is_checked_by_itself(spark, path, raw, tmp_path, caplog):
+    assert run("create", path) == 0
+    assert run("ingest", path, raw, tmp_path / "checkpoint", "--max-batch-bytes", 1, *now(0)) == 1
+    assert "check 'freshness' failed" in caplog.text and "check 'partitions' failed" in caplog.text
+    assert ids(spark, path) == ["0", "1", "2", "3"]
+
+
+def test_a_rebuild_renames_retypes_and_drops_fields(spark, path, raw):
+    changes = ["--rename", "actor.login", "actor.handle", "--set", "org", "length(id)"]
+    assert run("rebuild", path, raw, *changes, "--drop", "payload", "actor.url") == 0
+    rebuilt = EventStore.open(spark, path).read()
+    assert bag(rebuilt, "actor.handle", "org") == {("ann", 1): 2, ("bo", 1): 1, ("cy", 1): 1}
+    assert not {"payload", "login", "url"} & {*rebuilt.columns, *rebuilt.select("actor.*").columns}
+
+
+def test_events_can_be_selected_by_the_hour(table, result_of):
+    query = "SELECT id FROM events"
+    assert bag(result_of("sql", table, query, "--last-hours", 24, *now(11))) == {"1": 1}
+    period = ["--since", "2025-03-03T12:00+02:00", "--until", at(11)]
+    assert bag(result_of("sql", table, query, *period)) == {"2": 1, "3": 1}
+
+
+def test_push_chains_keep_pushes_with_blank_and_repeated_ids(spark, odd_data, odd_table, result_of):
+    chained = result_of("report", "push-chains", odd_table)
+    assert bag(chained, "push.row_seq") == bag(networks.push_chain_lineage(spark, odd_data), "row_seq")
+
+
+def test_a_monitor_closes_windows_after_the_given_lateness(spark, path, tmp_path):
+    inbox, received = tmp_path / "inbox", {"arrival_seq": 0}
+    arguments = [inbox, path, tmp_path / "checkpoint", "--lateness", 24]
+    for key in ("1", "2"):
+        rows = [event(key, "old", at(10), **received), event(key, "new", at(10, 8), **received)]
+        frame(spark, rows, DELIVERY_SCHEMA).write.parquet(str(inbox), "append")
+        assert run("monitor", "volume", *arguments) == 0
+    assert dict(Table.open(spark, path).read().select("type", "events").collect()) == {"old": 1, "new": 2}
+    assert run("monitor", "pull-requests", *arguments) == 1
+
+
 def test_a_failed_check_fails_the_run_and_leaves_its_commit(spark, path, odd_data, tmp_path, caplog):
     feed = [f"{odd_data}/archive_files.parquet", f"{odd_data}/archive_lines.parquet", tmp_path / "staging"]
     assert run("create", path, "--partition-by", "type") == 0

@@ -14,6 +14,7 @@ from forgelake.jobs.store import EventStore
 from forgelake.operators import charts, views
 from forgelake.operators.erasure import Subjects
 from forgelake.operators.joins import BROADCAST_LIMIT_SETTING, save_lookup, skew_tolerant
+from forgelake.operators.mutations import apply_corrections, delete_keys, upsert
 from forgelake.plans import dashboard, mutations, raw
 from forgelake.plans.dashboard import CODING_WEEK
 from forgelake.session import default_settings
@@ -21,7 +22,7 @@ from forgelake.sources import scratch as scratch_space
 from forgelake.sources.dataset import load
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
-from tests.builders import parquet_files, texts
+from tests.builders import event, frame, parquet_files, texts
 
 # Thresholds low enough for a few megabytes to count as skewed.
 SMALL_TASKS = {
@@ -91,6 +92,30 @@ def test_a_rewrite_opens_only_the_partitions_that_it_names(store):
     assert re.search(r"PartitionFilters: .*ForkEvent", plan)
 
 
+@pytest.mark.parametrize("kind", ["upsert", "delete", "correct"])
+def test_stored_rows_are_shuffled_once_at_most_and_by_file(spark, odd_data, store, scratch, no_broadcast, kind):
+    rows = store.table.read_for_update()
+    changes = {
+        "upsert": lambda: upsert(rows, load(spark, odd_data, "incoming_events"), scratch, stored_order=["_position"]),
+        "delete": lambda: delete_keys(rows, load(spark, odd_data, "delete_requests"), scratch),
+        "correct": lambda: apply_corrections(rows, load(spark, odd_data, "update_requests"), "c2", scratch),
+    }[kind]()
+    rewritten = changes.remaining.where(F.col("_partition").isin('{"type":"ForkEvent"}'))
+    assert steps(rewritten).count("Exchange") == 1 and not any("Join" in step for step in steps(rewritten))
+    assert re.search(r"hashpartitioning\(_partition#\d+, _file#", explained(rewritten))
+    assert re.search(r"PartitionFilters: .*ForkEvent", explained(rewritten))
+
+
+def test_an_upsert_scans_the_stored_keys_once_and_only_near_its_own_ids(spark, store, scratch, monkeypatch):
+    saved, save = [], scratch._round_trip
+    monkeypatch.setattr(scratch, "_round_trip", lambda rows, *rest: saved.append(rows) or save(rows, *rest))
+    batch = frame(spark, [event("41000000"), event("41000900"), event(None)])
+    changes = upsert(store.table.read_for_update(), batch, scratch, stored_order=["_position"])
+    (scan,) = [explained(rows) for rows in (*saved, changes.vacated) if store.table.path in str(rows.inputFiles())]
+    assert "GreaterThanOrEqual(id,41000000), LessThanOrEqual(id,41000900)" in scan
+    assert "ReadSchema: struct<id:string,created_at:string,_tmp_metadata_row_index:bigint>" in scan
+
+
 def test_time_travel_needs_no_shuffle(store):
     assert "Exchange" not in steps(store.as_of(store.last_commit))
 

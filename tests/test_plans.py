@@ -24,6 +24,16 @@ FAILURE_WITHOUT_INPUT = {
     "rebuild_after_breaking_change": NothingToCommit,
 }
 
+# Plans that between them upsert, update, correct, delete, repair, erase and restore.
+EVERY_KIND_OF_CHANGE = (
+    "upsert_batch",
+    "update_and_erase_run",
+    "apply_update_requests",
+    "delete_by_keys",
+    "repair_duplicate_ids",
+    "roll_back_load",
+)
+
 
 def _plans_with_sql() -> dict:
     found = {}
@@ -69,6 +79,21 @@ def test_plan_matches_its_sql(comparisons, name):
         outcomes[name].result()
 
 
+@pytest.mark.parametrize(
+    ("partition_by", "join"), [("type", "shuffled"), ("type event_date", "shuffled"), ("type event_date", "broadcast")]
+)
+def test_changes_give_the_same_rows_in_any_layout_and_with_any_join(request, spark, odd_data, partition_by, join):
+    if join == "shuffled":
+        request.getfixturevalue("no_broadcast")
+
+    def compare(name: str) -> None:
+        plan, statement = PLANS[name]
+        assert_matches_sql(plan(spark, odd_data, layout=partition_by.split()), odd_data, statement)
+
+    with ThreadPoolExecutor(len(EVERY_KIND_OF_CHANGE)) as pool:
+        list(pool.map(compare, EVERY_KIND_OF_CHANGE))
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_resumed_ingest_keeps_the_newest_line_of_each_event(spark, data_dirs, data):
     table = ingest.ingest_resume_after_stop(spark, data_dirs[data])

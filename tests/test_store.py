@@ -105,14 +105,15 @@ def test_a_load_that_failed_at_any_step_can_be_retried(spark, path, monkeypatch,
     assert state(store.as_of(stamp(1))) == before
 
 
-def test_a_half_written_load_blocks_time_travel_and_can_be_undone(spark, path, monkeypatch):
+def test_a_half_written_load_blocks_reads_and_later_writes_and_can_be_undone(spark, path, monkeypatch):
     store = new_store(spark, path, event("1"), event("2"))
     before = state(store.read())
     with monkeypatch.context() as outage, pytest.raises(Outage):
         outage.setattr(Table, "overwrite_partitions", fail)
         store.upsert(frame(spark, [event("1", "B", at(11)), event(None, "B")]), stamp(2))
-    with pytest.raises(CommitUnfinished):
-        store.as_of(stamp(1))
+    for refused in (store.read, lambda: store.as_of(stamp(1)), lambda: store.upsert(frame(spark, []), stamp(3))):
+        with pytest.raises(CommitUnfinished):
+            refused()
     store.restore(stamp(1), stamp(3))
     assert state(store.read()) == state(store.as_of(stamp(1))) == before
 
@@ -123,7 +124,7 @@ def test_a_task_that_fails_during_a_rewrite_leaves_the_old_files(spark, path):
     with pytest.raises(PySparkException):
         store.update(F.lit(True), {"payload.action": F.when(F.col("id") == "2", F.raise_error("outage"))}, stamp(2))
     assert written <= parquet_files(path)
-    assert bag(store.read(), "commit_time") == {stamp(1): 2}
+    assert bag(store.table.read(), "commit_time") == {stamp(1): 2}
 
 
 def test_a_job_takes_over_what_others_have_committed_since_it_opened_the_table(spark, path):
@@ -180,6 +181,24 @@ def test_erasure_leaves_no_row_in_any_file(spark, path, scratch):
     assert bag(store.as_of(stamp(1)), "id") == {"3": 1}
 
 
+def test_erasure_reaches_versions_under_another_login_but_no_bystander(spark, path, scratch):
+    store = new_store(spark, path, event("1", login="old"), event("2", login="old"), event("3"), event("", login="bo"))
+    newer = [event("1", time=at(11)), event("2", time=at(11)), event("3", time=at(11), login="bo"), event("")]
+    store.upsert(frame(spark, newer), stamp(2))
+    store.delete(texts(spark, "id", ["2"]), stamp(3))
+    store.erase(Subjects(texts(spark, "login", ["ann"]), scratch), stamp(4))
+    assert bag(store.as_of(stamp(1)), "id", "actor.login") == {("", "bo"): 1}
+    assert bag(store.as_of(stamp(2)), "id", "actor.login") == {("", "bo"): 1, ("3", "bo"): 1}
+
+
+def test_the_rollup_recounts_after_a_commit_was_written_again(spark, path, scratch):
+    store, rollup = new_store(spark, path, event("1"), event("2")), HourlyRollup(spark, scratch.path("hourly"))
+    rollup.follow(store)
+    store.upsert(frame(spark, [event("1"), event("2"), event("late")]), stamp(1))
+    rollup.follow(store)
+    assert bag(rollup.read(), "events") == {3: 1}
+
+
 def test_every_fourth_commit_compacts_without_restamping(spark, path):
     store, file_counts = new_store(spark, path, event("1"), retain_commits=None), []
     for day in (2, 3, 4):

@@ -93,6 +93,16 @@ def test_the_later_archive_wins_a_tie_even_if_it_arrives_first(store, inbox, run
     assert bag(store.read(), "actor.login") == {"later": 1}
 
 
+@pytest.mark.parametrize("max_batch_bytes", [1, 10**6])
+def test_the_last_part_wins_a_tie_even_if_it_is_consumed_first(store, inbox, run, max_batch_bytes):
+    folder = inbox / "file_name=2025-03-03-9.json.gz"
+    for part in (0, 1):
+        write_archive(folder, f"part-0000{part}-a.txt.gz", [event("1", login=f"{part}.{line}") for line in (0, 1)])
+        os.utime(folder / f"part-0000{part}-a.txt.gz", (1e9 - part, 1e9 - part))
+    ingest_new(store, str(inbox), run, SLIM, max_batch_bytes)
+    assert bag(store.read(), "actor.login") == {"1.1": 1}
+
+
 def test_an_archive_that_arrives_with_an_old_modification_time_is_loaded(store, inbox, run):
     write_archive(inbox, "2025-03-03-10.json.gz", [event("1")])
     ingest_new(store, str(inbox), run, SLIM)

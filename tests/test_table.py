@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -13,6 +14,7 @@ from forgelake.operators.evolution import check_evolution, reconcile_schemas
 from forgelake.operators.mutations import delete_where, upsert
 from forgelake.plans.common import working_name
 from forgelake.schema import LONG, TEXT, record
+from forgelake.session import default_settings
 from forgelake.sources import catalog
 from forgelake.sources.table import Table
 from tests.builders import SLIM_SCHEMA, at, bag, event, frame, parquet_files
@@ -115,6 +117,41 @@ def test_compaction_makes_files_of_the_target_size_and_leaves_tidy_partitions(sp
     assert compact(table, target) == 0
 
 
+def test_compaction_merges_the_small_files_beside_full_ones_and_mixes_no_full_one(spark, path):
+    def ids_per_file() -> set[frozenset]:
+        return {frozenset(pq.ParquetFile(file).read()["id"].to_pylist()) for file in parquet_files(path)}
+
+    def append(first: int, files: int, rows_per_file: int) -> None:
+        rows = spark.range(first, first + files * rows_per_file, numPartitions=files)
+        table.append(rows.selectExpr("md5(string(id)) AS id", "'A' AS type"), arranged=True)
+
+    table = Table.create(spark, path, record(id=TEXT, type=TEXT))
+    append(0, 10, 2000)
+    full, target = ids_per_file(), max(file.stat().st_size for file in parquet_files(path))
+    append(-2, 2, 1)
+    assert compact(table, target) == 0
+    append(-4, 2, 1)
+    tiny = frozenset().union(*ids_per_file() - full)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(target)}):
+        assert compact(table, target) == 1
+    assert ids_per_file() == {*full, tiny}
+
+
+def test_files_are_sorted_by_id(spark, path):
+    Table.save(frame(spark, [event(str(number * 7919 % 1000), "A") for number in range(1000)]), path)
+    (file,) = parquet_files(path)
+    assert pq.ParquetFile(file).read()["id"].to_pylist() == sorted(map(str, range(1000)))
+
+
+def test_the_catalog_takes_just_the_partitions_that_a_write_names(spark, table, name, scratch):
+    catalog.register(table, name)
+    batch = frame(spark, [event("5", None), event("6", "a/b c=%'"), event("1", "A", at(11))])
+    impact = table.apply(upsert(table.read_for_update(), batch, scratch, stored_order=["_position"]))
+    table.append(frame(spark, [event("7", "unnamed")]))
+    assert not catalog.register(table, name, impact)
+    assert bag(spark.table(name), "id", "type") == bag(table.read().where("id != '7'"), "id", "type")
+
+
 def test_the_catalog_follows_partitions_and_schema(spark, table, name):
     catalog.register(table, name)
     assert spark.catalog.getTable(name).tableType == "EXTERNAL"
