@@ -17,6 +17,8 @@ from forgelake.llm.texts import word_count
 from forgelake.operators.joins import save_lookup
 from forgelake.sources.scratch import Scratch
 
+_COPIES_PER_STEP = 65536
+
 
 def weights_by_name(weights: Mapping[str, float], default: float = 0.0) -> Column:
     """Weights for :func:`mix` that are listed by source. Other sources, the null one included, get ``default``."""
@@ -50,7 +52,8 @@ def mix(
     """
     scratch = Scratch(docs.sparkSession)
     # As a struct, a null source matches itself in joins.
-    sized = scratch.save(docs.select(row_key("source"), F.struct("source").alias("party"), word_count().alias("size")))
+    sized = docs.select(row_key("source"), F.struct("source").alias("party"), word_count().alias("size"))
+    sized = scratch.save(_with_copy_numbers(sized))
 
     shard_count = F.ceil(F.count("*") / shard_docs).alias("shards")
     sources = sized.groupBy("party").agg(F.sum("size").alias("source_size"), shard_count).select("*", "party.source")
@@ -59,7 +62,7 @@ def mix(
     sources = apportion(sources.withColumn("house", all_blocks), "target", "party")
     sources = save_lookup(sources.withColumn("house", F.col("seats")), scratch)
 
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key")).join(sources.side, "party")
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy")).join(sources.side, "party")
     sharded = drawn.withColumn("shard", F.pmod("draw", "shards"))
     shards = sharded.groupBy("party", "shard", "house").agg(F.sum("size").alias("shard_size"))
     quotas = apportion(shards, "shard_size", "shard", within=["party"])
@@ -68,7 +71,7 @@ def mix(
     stop = start + F.least(F.col("seats") * block_words, F.col("shard_size") * max_epochs)
     selections = quotas.select("party", "shard", "shard_size", start.alias("start"), stop.alias("stop"))
 
-    ring = Window.partitionBy("party", "shard").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
+    ring = Window.partitionBy("party", "shard").orderBy("draw", "key", "copy").rowsBetween(Window.unboundedPreceding, 0)
     placed = sharded.join(save_lookup(selections, scratch).side, ["party", "shard"])
     placed = placed.withColumn("before", F.sum("size").over(ring) - F.col("size"))
     taken = _words_before("stop") - _words_before("start")
@@ -105,6 +108,15 @@ def apportion(parties: DataFrame, votes: str, name: str, within: Sequence[str] =
     return contested.withColumn("_wins", wins).groupBy(*parties.columns).agg(seats.alias("seats"))
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``copy`` number that tells equal ones apart. Those are counted and dealt out, not gathered."""
+    firsts = F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_STEP))
+    steps = rows.groupBy(*rows.columns).count().withColumn("first", F.explode(firsts))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_STEP - 1, "count"))
+    return steps.repartition(tasks, *rows.columns, "first").select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Add each source's ``target``, without iterating.
 

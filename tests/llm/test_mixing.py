@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from forgelake.llm import plans
+from forgelake.llm import mixing, plans
 from forgelake.llm.mixing import apportion, mix, repeat_as_mixed, weights_by_name
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import corpus, odd_rows, prose, tally, words_of
@@ -51,6 +51,15 @@ def test_a_hot_source_is_mixed_in_shards_and_reruns_agree(spark, either_join):
     assert Counter(mixed) == Counter(mix(docs.repartition(5), weight, 0.6, 3, shard_docs=50).collect())
 
 
+def test_wholly_equal_rows_are_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_STEP", 64)
+    mixed = mix(corpus(spark, [(1, prose(1, 37), None, "web")] * 500), F.lit(1.0), 0.5, shard_docs=50)
+    taken = [row.taken for row in mixed.collect()]
+    assert len(taken) == 500 and sum(taken) == pytest.approx(250 * 37, abs=8)
+    # Each shard cuts two documents at most.
+    assert 10 < sum(0 < words < 37 for words in taken) <= 20
+
+
 def test_another_seed_selects_other_documents(spark):
     docs = corpus(spark, [(n, prose(n, 20), None, "web") for n in range(100)])
     first, second = (tally(mix(docs, F.lit(1.0), 0.5, seed=seed).select("doc_id", "taken")) for seed in (1, 2))
