@@ -1,6 +1,7 @@
 """Makes the library importable in the executors' Python workers, where it need not be installed."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -10,20 +11,24 @@ from pyspark.sql import SparkSession
 from forgelake.sources import files
 from forgelake.sources.scratch import Scratch
 
-_supplied_contexts = WeakSet()
+_supplied_contexts, _lock = WeakSet(), threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's source to all present and future executors, once per application."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package, contents = Path(__file__).parents[1], io.BytesIO()
-    # A library that was itself loaded from an archive came with ``--py-files``, and the executors have it already.
-    if package.is_dir():
-        with zipfile.ZipFile(contents, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = Scratch(spark).path(f"{package.name}-source.zip")
-        files.write_bytes(spark, path, contents.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _supplied_contexts.add(spark.sparkContext)
+    package = Path(__file__).parents[1]
+    with _lock:
+        # A library that was itself loaded from an archive came with ``--py-files``, and the executors have it already.
+        if spark.sparkContext not in _supplied_contexts and package.is_dir():
+            path = Scratch(spark).path(f"{package.name}-source.zip")
+            files.write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    return contents.getvalue()
