@@ -101,7 +101,7 @@ class EventStore:
         store.table.append(store._with_derived_columns(events))
         if store.history and (newest := store.read().agg(F.max("commit_time")).first()[0]):
             last_write = {"last_write": ["save", newest], "finished": True} if same_clock else {}
-            store.table.set_properties(retained_since=newest, **last_write)
+            store.table.set_properties(retained_since=newest, expired_until=newest, **last_write)
         store.publish()
         return store
 
@@ -329,8 +329,9 @@ class EventStore:
         )
 
     def _keep_up(self) -> None:
-        if self.history and self.retained_since:
+        if self.history and self.retained_since > self.table.properties.get("expired_until", ""):
             self.history.expire(self.retained_since)
+            self.table.set_properties(expired_until=self.retained_since)
         if self.settings.compact_every and self.table.properties["commit_count"] % self.settings.compact_every == 0:
             self.compact()
 

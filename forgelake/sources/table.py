@@ -216,26 +216,26 @@ class Table:
         impact = impact or self.impact(changes)
         if impact.extended:
             self.append(self.within(changes.inserted, impact.extended) if impact.rewritten else changes.inserted)
-        if not impact.rewritten:
-            self.empty_partitions(impact.emptied)
-            return impact
-        rows = conform(changes.remaining.where(impact.affects()), self.schema)
-        if changes.inserted is not None:
-            rows = rows.union(self._balanced(conform(self.within(changes.inserted, impact.rewritten), self.schema)))
         if impact.emptied:
-            rewrite = {"partition": impact.rewritten[0], "old_file": self._first_file(impact.rewritten[0])}
-            self.set_properties(to_empty={"labels": impact.emptied, **rewrite})
-        self.overwrite_partitions(rows, arranged=True)
-        self.finish_emptying()
+            old_files = {label: self._first_file(label) for label in impact.rewritten[:1]}
+            self.set_properties(to_empty={"labels": impact.emptied, "old_files": old_files})
+        if impact.rewritten:
+            rows = conform(changes.remaining.where(impact.affects()), self.schema)
+            if changes.inserted is not None:
+                rows = rows.union(self._balanced(conform(self.within(changes.inserted, impact.rewritten), self.schema)))
+            self.overwrite_partitions(rows, arranged=True)
+        if impact.emptied:
+            self.empty_partitions(impact.emptied)
+            self.set_properties(to_empty=None)
         return impact
 
     def finish_emptying(self) -> None:
-        """Empty the partitions whose last rows a rewrite has dropped or moved, if that is still to be done.
+        """After a failure, empty the partitions whose last rows the change had already dropped or moved.
 
-        Whether the rewrite itself took place shows from the files of one partition that it was to write.
+        Whether its rewrite took place shows from the files of one partition that it was to write.
         """
         if due := self.properties.get("to_empty"):
-            if self._first_file(due["partition"]) != due["old_file"]:
+            if all(self._first_file(label) != name for label, name in due["old_files"].items()):
                 self.empty_partitions(due["labels"])
             self.set_properties(to_empty=None)
 
