@@ -7,18 +7,19 @@ Packing: Best Is Better than First", 2001). The corpus is dealt by hash into sha
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, count
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgelake.llm.texts import BLOCK_BYTES, Words, blocks, bounds_of, ranges, slices, text_or_empty
+from forgelake.llm.texts import Words, blocks, bounds_of, ranges, slices, text_or_empty
 from forgelake.llm.workers import ship_library
 
 MAX_TOKENS = 4096
@@ -27,10 +28,12 @@ MAX_TOKENS = 4096
 _PIECES_PER_RUN = 512
 _RUNS_PER_SHARD = 16
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 600_000
 _BYTES_PER_CALL = 32 * 1024
 _USUAL_BYTES_PER_TOKEN = 4
 
+_encoders = WeakKeyDictionary()
+
 
 class OpenSequences:
     """At most ``limit`` unfinished sequences, in a bitset whose bit *n* is set while one has *n* tokens free."""
@@ -80,8 +83,8 @@ def cut_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder_for(definition.value)
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"], 3 * BLOCK_BYTES)):
+        encoder = _encoder_for(definition)
+        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
             ids, lengths = (encoder.encode_by_word if by_word else encoder.encode)(block["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             yield _pieces(block["doc_id"], ids, lengths + 1, max_tokens)
@@ -179,19 +182,21 @@ class _Encoder:
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`encode`, but only words that are not remembered go to the tokenizer."""
         words = Words.of(texts.cast(pa.string()))
-        in_block = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
-        places, remembered = np.full(len(words.distinct), -1), np.flatnonzero(in_block >= 0)
-        places[in_block[remembered]] = remembered
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
+        in_block = pc.index_in(self._words, words.distinct)
+        old = in_block.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.distinct)), old)
         ids, lengths = self.encode(words.distinct.take(new))
-        known = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds_of(lengths), ids)])
-        self._words = pa.concat_arrays([self._words, words.distinct.take(new)])[:_REMEMBERED_WORDS]
-        self._ids, per_word = known[:_REMEMBERED_WORDS], known.take(places)
+        new_ids = pa.ListArray.from_arrays(bounds_of(lengths), ids)
+        per_word = pa.concat_arrays([self._ids.filter(in_block.is_valid()), new_ids])
+        per_word = per_word.take(np.argsort(np.concatenate([old, new])))
+        if room := _REMEMBERED_WORDS - len(self._words):
+            self._words = pa.concat_arrays([self._words, words.distinct.take(new[:room])])
+            self._ids = pa.concat_arrays([self._ids, new_ids[:room]])
         return per_word.take(words.codes).flatten().to_numpy(), words.total(pc.list_value_length(per_word))
 
 
-@lru_cache(maxsize=1)
-def _encoder_for(definition: str) -> _Encoder:
-    """One encoder per Python worker, so that what it remembers outlasts a task."""
-    return _Encoder(definition)
+def _encoder_for(definition: Broadcast) -> _Encoder:
+    """One encoder per Python worker. What it remembers outlasts a task, until the worker turns to other work."""
+    if definition not in _encoders:
+        _encoders[definition] = _Encoder(definition.value)
+    return _encoders[definition]

@@ -20,27 +20,18 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.llm.rows import row_key, with_decisions
-from forgelake.llm.texts import (
-    BLOCK_BYTES,
-    WORD,
-    Words,
-    blocks,
-    bounds_of,
-    hashes,
-    ranges,
-    run_starts,
-    text_or_empty,
-    utf8,
-)
-from forgelake.llm.workers import ship_library
+from forgelake.llm.texts import WORD, Words, blocks, bounds_of, hashes, ranges, run_starts, text_or_empty, utf8
+from forgelake.llm.workers import release_memory, ship_library
 from forgelake.operators.joins import save_lookup, skew_tolerant
 from forgelake.sources.scratch import Scratch
 
@@ -53,6 +44,7 @@ _CROWDED_SHARE = 0.25
 _OWN_SLOTS, _SHARED_SLOTS = 2**25, 4194301
 
 _HEADER = np.dtype([("doc_id", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("words", "<i4"), ("is_split", "?")])
+_FRAGMENT = np.dtype([("group", "<i4"), ("header", _HEADER), ("begin", "<i8"), ("end", "<i8")])
 _FOUND = "doc_id long, digest long, start long, end long, passage binary"
 _WORDS_AND_GAPS = re.compile(f"({WORD})")
 
@@ -98,13 +90,14 @@ def maximal_repeats(docs: DataFrame, min_words: int, group_words: int, scratch:
     partition = docs.sparkSession.sparkContext.broadcast(partition_prefixes(texts, min_words, group_words, scratch))
 
     def send_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"], 3 * BLOCK_BYTES)):
-            yield _parcels(block, min_words, partition.value)
+        return (_parcels(batch, min_words, partition.value) for batch in batches)
 
     def search_group(parcels: pa.Table) -> pa.Table:
-        return _repeats_in_subtree(parcels, min_words)
+        repeats = _repeats_in_subtree(parcels, min_words)
+        release_memory()
+        return repeats
 
-    parcels = texts.mapInArrow(send_in_task, "group long, headers binary, words binary")
+    parcels = texts.mapInArrow(send_in_task, "group int, headers binary, words binary")
     found = scratch.save(parcels.groupBy("group").applyInArrow(search_group, _FOUND))
 
     # A prefix that was split has a subtree in several groups. Their deep nodes are merged by the passages they spell.
@@ -192,43 +185,54 @@ def _fragments(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np
     return suffixes[starts], np.diff(starts, append=len(suffixes)) + min_words - 1, prefixes[suffixes[starts]]
 
 
-def _parcels(block: pa.RecordBatch, min_words: int, partition: PrefixPartition) -> pa.RecordBatch:
-    """A block's fragments, as one compressed parcel for each group that they go to."""
+def _addressed(block: pa.RecordBatch, min_words: int, partition: PrefixPartition) -> tuple[np.ndarray, bytes]:
+    """Each fragment's ``group``, ``header`` and range of bytes in the second result, the block's words and spaces."""
     words = Words.of(block["text"])
     firsts, sizes, prefixes = _fragments(words, min_words)
-    rows, headers = words.rows[firsts], np.zeros(len(firsts), _HEADER)
+    rows, fragments = words.rows[firsts], np.zeros(len(firsts), _FRAGMENT)
+    headers = fragments["header"]
     headers["doc_id"], headers["digest"] = block["doc_id"].to_numpy()[rows], block["digest"].to_numpy()[rows]
     headers["start"], headers["words"] = firsts - bounds_of(words.counts)[rows], sizes
     # The place in the block is part of the salt, or wholly equal rows would all go to one group.
-    groups, headers["is_split"] = partition.locate(prefixes, headers["doc_id"] ^ headers["digest"] ^ rows)
-
-    order = np.argsort(groups, kind="stable")
-    groups, headers, firsts, sizes = groups[order], headers[order], firsts[order], sizes[order]
+    fragments["group"], headers["is_split"] = partition.locate(prefixes, headers["doc_id"] ^ headers["digest"] ^ firsts)
     spaced, places = utf8(words.distinct.take(words.codes), " ")
-    begins, ends = places[firsts].tolist(), places[firsts + sizes].tolist()
-    starts, compress = run_starts(groups), zstandard.ZstdCompressor(level=1).compress
-    parcels = list(map(slice, starts.tolist(), [*starts[1:].tolist(), None]))
-    texts = (b"".join([spaced[begin:end] for begin, end in zip(begins[each], ends[each])]) for each in parcels)
-    columns = {
-        "group": groups[starts],
-        "headers": pa.array([compress(headers[each].tobytes()) for each in parcels], pa.binary()),
-        "words": pa.array(map(compress, texts), pa.binary()),
-    }
-    return pa.record_batch(columns)
+    fragments["begin"], fragments["end"] = places[firsts], places[firsts + sizes]
+    return fragments, spaced
+
+
+def _parcels(batch: pa.RecordBatch, min_words: int, partition: PrefixPartition) -> pa.RecordBatch:
+    """A batch's fragments as one parcel per group. Words are compressed here, since the shuffle's codec is weak."""
+    addressed, spaced = [], b""
+    for rows in blocks(batch["text"]):
+        fragments, words = _addressed(batch[rows], min_words, partition)
+        for edge in ("begin", "end"):
+            fragments[edge] += len(spaced)
+        addressed, spaced = [*addressed, fragments], spaced + words
+    fragments = np.concatenate(addressed)
+    fragments = fragments[np.argsort(fragments["group"], kind="stable")]
+    starts, compress = run_starts(fragments["group"]), zstandard.ZstdCompressor(level=1).compress
+    headers, texts = [], []
+    for first, last in pairwise([*starts.tolist(), len(fragments)]):
+        parcel = fragments[first:last]
+        edges = zip(parcel["begin"].tolist(), parcel["end"].tolist())
+        headers.append(parcel["header"].tobytes())
+        texts.append(compress(b"".join([spaced[begin:end] for begin, end in edges])))
+    contents = {"headers": pa.array(headers, pa.binary()), "words": pa.array(texts, pa.binary())}
+    return pa.record_batch({"group": fragments["group"][starts], **contents})
 
 
 def _repeats_in_subtree(parcels: pa.Table, min_words: int) -> pa.Table:
     """The repeats in one group. An occurrence that another group may yet show to be one comes with its ``passage``."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    headers = np.frombuffer(b"".join(map(decompress, parcels["headers"].to_numpy())), _HEADER)
-    spaced = b"".join(map(decompress, parcels["words"].to_numpy()))
-    places = np.concatenate([[0], np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1])
+    headers = np.frombuffer(b"".join(parcels["headers"].to_numpy()), _HEADER)
+    spaced = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["words"].to_numpy()))
+    places = np.flatnonzero(np.insert(np.frombuffer(spaced, np.uint8) == ord(" "), 0, True))
     words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, *map(pa.py_buffer, (places, spaced))])
+    symbols = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool()).indices.to_numpy()
 
     firsts, per_fragment = bounds_of(headers["words"])[:-1], headers["words"] - min_words + 1
     suffixes, fragments = ranges(firsts, per_fragment), np.repeat(np.arange(len(headers)), per_fragment)
     is_split = headers["is_split"][fragments]
-    leaves, nodes = deep_nodes(words.dictionary_encode().indices.to_numpy(), suffixes, min_words, is_split)
+    leaves, nodes = deep_nodes(symbols, suffixes, min_words, is_split)
     ids, is_repeat = headers["doc_id"][fragments[leaves]], np.zeros(len(suffixes), bool)
     is_repeat[leaves] = ids > np.repeat(np.minimum.reduceat(ids, nodes), np.diff(nodes, append=len(leaves)))
 
@@ -280,5 +284,6 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         edges = [0, *(2 * span[edge] + 1 for span in removed for edge in ("start", "end")), None]
         return "".join("".join(parts[first:last]) for first, last in zip(edges[::2], edges[1::2]))
 
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([removed and cut(text, removed) for text, removed in pairs], pa.string())
+    per_block = (zip(texts[rows].to_pylist(), spans[rows].to_pylist()) for rows in blocks(texts.fill_null("")))
+    rests = ([removed and cut(text, removed) for text, removed in pairs] for pairs in per_block)
+    return pa.concat_arrays([pa.array(rest, pa.string()) for rest in rests])

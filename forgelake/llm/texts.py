@@ -11,12 +11,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forgelake.llm.workers import ship_library
+from forgelake.llm.workers import release_memory, ship_library
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Texts are worked on in blocks of about this size, so a task's memory depends on its longest text and nothing else.
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 1024**2
 BLOCK_ROWS = 1024
 
 Kernel = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
@@ -45,7 +45,8 @@ def per_text(kernel: Kernel, fields: str, text: Column | str = "text", block_byt
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of about ``block_bytes``. No text is cut, and short ones count as larger."""
-    return slices(np.maximum(pc.binary_length(texts).to_numpy(), BLOCK_BYTES // BLOCK_ROWS), block_bytes)
+    yield from slices(np.maximum(pc.binary_length(texts).to_numpy(), BLOCK_BYTES // BLOCK_ROWS), block_bytes)
+    release_memory()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -1,4 +1,4 @@
-"""Makes the library importable in the executors' Python workers, where it need not be installed."""
+"""The executors' Python workers, which need not have the library installed, and have little memory to spare."""
 
 import io
 import threading
@@ -6,16 +6,25 @@ import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from forgelake.sources import files
 from forgelake.sources.scratch import Scratch
 
+# Both the JVM and the worker hold a batch, outside the heap. Spark's own bound suits rows that are much smaller.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024**2
+
 _supplied_contexts, _lock = WeakSet(), threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to all present and future executors, once per application."""
+    """Send the library's source to all present and future executors, once per application.
+
+    Unless the session has a bound of its own, it also gets one on the size of the batches that workers are handed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     package = Path(__file__).parents[1]
     with _lock:
         # A library that was itself loaded from an archive came with ``--py-files``, and the executors have it already.
@@ -26,6 +35,12 @@ def ship_library(spark: SparkSession) -> None:
             _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand what a worker has freed back to the system. Workers outlive tasks, and would each keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _zipped(package: Path) -> bytes:
     contents = io.BytesIO()
     with zipfile.ZipFile(contents, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
