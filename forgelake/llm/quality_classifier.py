@@ -53,8 +53,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 16384,
     frequencies = _sum_over(texts, lambda block: np.count_nonzero(_term_counts(block), axis=0), (_TERMS,))
     idf = np.log((2 + docs.count()) / (1 + frequencies)).astype(np.float32) + 1
     with Scratch(docs.sparkSession) as scratch:
-        voters = scratch.save(texts.drop("doc_id").join(chosen, "digest").distinct())
-        voters = voters.repartition(_TRAINING_TASKS, "digest").sortWithinPartitions("digest")
+        voters = texts.drop("doc_id").join(chosen, "digest").distinct()
+        # The voters are bounded in number, and each task adds a whole matrix to a pass, so a few tasks take them all.
+        voters = scratch.save(voters.repartition(_TRAINING_TASKS)).coalesce(_TRAINING_TASKS)
         basis = _latent_basis(voters, idf, dimensions)
         embedded = per_text(lambda block: {"vector": list(_embed(block, idf, basis))}, "vector array<float>")
         collected = voters.select("digest", "label", embedded["vector"].alias("vector")).toArrow().sort_by("digest")
