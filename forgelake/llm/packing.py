@@ -5,6 +5,7 @@ sequences are open; when one more is needed, the fullest is closed (Csirik and J
 Packing: Best Is Better than First", 2001). The corpus is dealt by hash into shards that are packed independently.
 """
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
@@ -164,6 +165,8 @@ class _Encoder:
     """A tokenizer that remembers the ids of a bounded number of words. The words met first are the common ones."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread of the tokenizer would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

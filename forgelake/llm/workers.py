@@ -1,5 +1,6 @@
 """The executors' Python workers, which need not have the library installed, and have little memory to spare."""
 
+import ctypes
 import io
 import threading
 import zipfile
@@ -37,8 +38,9 @@ def ship_library(spark: SparkSession) -> None:
 
 def release_memory() -> None:
     """Hand what a worker has freed back to the system. Workers outlive tasks, and would each keep their peak."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
 
 
 def _zipped(package: Path) -> bytes:
