@@ -98,6 +98,8 @@ def maximal_repeats(docs: DataFrame, min_words: int, group_words: int, scratch:
         return repeats
 
     parcels = texts.mapInArrow(send_in_task, "group int, headers binary, words binary")
+    # Groups are of even size, so they are dealt to the tasks in turn and not by hash.
+    parcels = parcels.repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group")
     found = scratch.save(parcels.groupBy("group").applyInArrow(search_group, _FOUND))
 
     # A prefix that was split has a subtree in several groups. Their deep nodes are merged by the passages they spell.
