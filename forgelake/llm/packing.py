@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgelake.llm.texts import Words, blocks, bounds_of, ranges, slices, text_or_empty
+from forgelake.llm.texts import BLOCK_BYTES, Words, blocks, bounds_of, ranges, slices, text_or_empty
 from forgelake.llm.workers import ship_library
 
 MAX_TOKENS = 4096
@@ -29,7 +29,7 @@ MAX_TOKENS = 4096
 _PIECES_PER_RUN = 512
 _RUNS_PER_SHARD = 16
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_200_000
 _BYTES_PER_CALL = 32 * 1024
 _USUAL_BYTES_PER_TOKEN = 4
 
@@ -85,7 +85,7 @@ def cut_into_pieces(
 
     def cut_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder_for(definition)
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"], 3 * BLOCK_BYTES)):
             ids, lengths = (encoder.encode_by_word if by_word else encoder.encode)(block["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             yield _pieces(block["doc_id"], ids, lengths + 1, max_tokens)
