@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from forgelake.cli.options import (
     ARCHIVES,
@@ -21,6 +22,7 @@ from forgelake.cli.options import (
     stamp_of,
 )
 from forgelake.jobs import requests
+from forgelake.jobs.added_fields import add_and_fill
 from forgelake.jobs.store import EventStore
 from forgelake.sources.archives import read_lines
 
@@ -99,3 +101,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def evolve(spark: SparkSession, args: Namespace) -> None:
     """Add or widen fields without rewriting a file; any other change is refused."""
     EventStore.open(spark, args.table).evolve(schema_of(args))
+
+
+@command(
+    TABLE,
+    ARCHIVES,
+    argument("--field", "a dotted path and its type in Spark's DDL", nargs=2, action="append", required=True),
+    NOW,
+)
+def add_fields(spark: SparkSession, args: Namespace) -> None:
+    """Declare fields that the schema used to drop, and fill them in for the stored events from the archives."""
+    fields = {path: DataType.fromDDL(kind) for path, kind in args.field}
+    add_and_fill(EventStore.open(spark, args.table), read_lines(spark, args.archives), fields, stamp_of(args))

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from forgelake.cli.options import (
     ARCHIVES,
     NOW,
+    OUTPUT,
     SCHEMA,
     STREAMING,
     TABLE,
     argument,
     command,
+    deliver,
     hours,
     now_of,
     schema_of,
     stamp_of,
 )
 from forgelake.errors import QualityGateFailed
+from forgelake.jobs.backlog import Batching, run_backlog
 from forgelake.jobs.ingest import Intake, load_lines, run_daily, run_daily_in_place
 from forgelake.jobs.rebuild import rebuild_from_archives
 from forgelake.jobs.store import EventStore, StoreSettings
@@ -29,7 +32,6 @@ from forgelake.operators.erasure import Subjects
 from forgelake.operators.evolution import reshape
 from forgelake.operators.landing import LoadWindow
 from forgelake.operators.quality import Gate, certify
-from forgelake.sources import catalog
 from forgelake.sources.archives import read_lines
 from forgelake.sources.scratch import Scratch
 from forgelake.streaming.ingest import ingest_new
@@ -47,10 +49,17 @@ SETTINGS = (
 )
 ERASED = argument("--erased", "Parquet table with a login column; these people's events are not loaded")
 INTAKE = (SCHEMA, argument("--quarantine", "folder of the table that keeps rejected lines"), ERASED)
+COLLECTED = (
+    argument("attempts", "Parquet table of fetch attempts: file_name, size_bytes"),
+    argument("lines", "Parquet table of fetched lines: file_name, line_seq, line"),
+    argument("staging", "staging area, whose archives each run replaces"),
+)
+MIN_BYTES = argument("--min-bytes", "smallest archive that counts as whole", type=int, default=LoadWindow.min_bytes)
+BATCHING = (argument("--max-batch-bytes", "archives per commit", type=int, default=Batching.max_bytes), MIN_BYTES)
 WINDOW = (
     argument("--hours", "number of hourly archives to load", type=int, default=LoadWindow.hours),
     argument("--lag", "hours that the feed takes to publish an archive", type=hours, default=LoadWindow.lag),
-    argument("--min-bytes", "smallest archive that counts as whole", type=int, default=LoadWindow.min_bytes),
+    MIN_BYTES,
 )
 GATE = (
     argument("--max-age", "hours for which a commit's newest event counts as fresh", type=hours, default=Gate.max_age),
@@ -58,12 +67,7 @@ GATE = (
 )
 
 
-def _settings(spark: SparkSession, args: Namespace) -> StoreSettings:
-    if args.catalog_name and not catalog.is_lasting(spark):
-        log.warning(
-            "the catalog is in memory, so %s ends with this command; set spark.sql.catalogImplementation to hive",
-            args.catalog_name,
-        )
+def _settings(args: Namespace) -> StoreSettings:
     return StoreSettings(
         args.partition_by, args.key, args.catalog_name, args.retain_commits, args.retain_hours, args.compact_every
     )
@@ -89,9 +93,9 @@ def _gate(args: Namespace) -> Gate:
 def create(spark: SparkSession, args: Namespace) -> None:
     """Declare an event table."""
     if args.rows:
-        EventStore.save(spark.read.parquet(args.rows), args.table, _settings(spark, args))
+        EventStore.save(spark.read.parquet(args.rows), args.table, _settings(args))
     else:
-        EventStore.create(spark, args.table, _settings(spark, args), schema_of(args)).publish()
+        EventStore.create(spark, args.table, _settings(args), schema_of(args)).publish()
 
 
 @command(TABLE, ARCHIVES, NOW, *WINDOW, *INTAKE, *GATE)
@@ -101,16 +105,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     run_daily_in_place(store, args.archives, _window(args), _intake(store, args), _gate(args)).certify()
 
 
-@command(
-    TABLE,
-    argument("attempts", "Parquet table of fetch attempts: file_name, size_bytes"),
-    argument("lines", "Parquet table of fetched lines: file_name, line_seq, line"),
-    argument("staging", "staging area, whose archives each run replaces"),
-    NOW,
-    *WINDOW,
-    *INTAKE,
-    *GATE,
-)
+@command(TABLE, *COLLECTED, NOW, *WINDOW, *INTAKE, *GATE)
 def daily_staged(spark: SparkSession, args: Namespace) -> None:
     """Like daily, for a feed that a collector delivers as tables."""
     store = EventStore.open(spark, args.table)
@@ -118,6 +113,16 @@ def daily_staged(spark: SparkSession, args: Namespace) -> None:
     run_daily(store, attempts, lines, args.staging, _window(args), _intake(store, args), _gate(args)).certify()
 
 
+@command(TABLE, *COLLECTED, NOW, *BATCHING, *INTAKE, *GATE, OUTPUT)
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Load a collector's whole backlog in checked commits of bounded size; report them all, then fail if one is bad."""
+    store, batching = EventStore.open(spark, args.table), Batching(args.max_batch_bytes, args.min_bytes)
+    attempts, lines = spark.read.parquet(args.attempts), spark.read.parquet(args.lines)
+    run = run_backlog(store, attempts, lines, args.staging, now_of(args), batching, _intake(store, args), _gate(args))
+    deliver(run.summary(), args)
+    run.certify()
+
+
 @command(TABLE, ARCHIVES, NOW, *INTAKE)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load every archive in a folder as one commit, whether or not it was loaded before."""
@@ -172,7 +177,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     intake = Intake(schema_of(args), args.quarantine, _erased(spark, args))
     values = {new: F.col(old) for old, new in args.rename} | {path: F.expr(value) for path, value in args.set}
     convert = partial(reshape, values=values, dropped=[old for old, _ in args.rename if old not in values] + args.drop)
-    rebuild_from_archives(spark, args.archives, args.table, stamp_of(args), _settings(spark, args), intake, convert)
+    rebuild_from_archives(spark, args.archives, args.table, stamp_of(args), _settings(args), intake, convert)
 
 
 @command(TABLE, argument("--commit", "stamp of the commit to check, instead of the latest"), NOW, *GATE)

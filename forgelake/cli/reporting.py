@@ -26,7 +26,7 @@ from forgelake.jobs.dashboard import refresh
 from forgelake.jobs.rollup import HourlyRollup
 from forgelake.jobs.store import EventStore
 from forgelake.models import bots, forecast, merges, segments, tastes
-from forgelake.operators import commits, lifecycles, networks, profiling, quality, sketches, trends
+from forgelake.operators import commits, lifecycles, names, networks, profiling, quality, sketches, trends
 from forgelake.operators.parsing import accepted_events, parse_lines
 from forgelake.operators.views import EventFilter, register_flat_view
 from forgelake.sources.archives import read_lines
@@ -46,6 +46,9 @@ REPORTS = {
     "scorecard": lambda events, scratch, now: trends.repo_scorecard(events),
     "pull-requests": lambda events, scratch, now: lifecycles.pull_request_outcomes(events),
     "issues": lambda events, scratch, now: lifecycles.issue_response_times(events),
+    "issue-backlog": lambda events, scratch, now: lifecycles.open_issue_backlog(events),
+    "retention": lambda events, scratch, now: trends.developer_retention(events),
+    "names": lambda events, scratch, now: names.name_history(events, scratch),
     "active-actors": lambda events, scratch, now: sketches.active_actors(sketches.daily_actor_sketches(events)),
     "heavy-hitters": lambda events, scratch, now: sketches.heavy_hitters(events),
     "merge-times": lambda events, scratch, now: sketches.merge_time_percentiles(events),

@@ -85,6 +85,8 @@ class EventStore:
         schema: StructType = EVENT_SCHEMA,
     ) -> "EventStore":
         """Declare an empty table in a folder that holds nothing yet."""
+        if settings.catalog_name:
+            catalog.warn_unless_lasting(spark, settings.catalog_name)
         derived = {"event_date": DateType()} if "event_date" in settings.partition_by else {}
         schema = extended(schema, commit_time=TEXT, **derived)
         return cls(Table.create(spark, path, schema, settings.partition_by, settings=asdict(settings)))
@@ -218,6 +220,14 @@ class EventStore:
             "correct", commit_time, lambda rows, work: mutations.apply_corrections(rows, requests, commit_time, work)
         )
 
+    def fill(self, sources: DataFrame, paths: Sequence[str], commit_time: str, arrival: Sequence[str]) -> Impact:
+        """Fill null fields in from copies of the events; see :func:`forgelake.operators.mutations.fill_fields`."""
+
+        def take_over(rows: DataFrame, work: Scratch) -> Changes:
+            return mutations.fill_fields(rows, sources, paths, commit_time, work, arrival)
+
+        return self._commit("fill", commit_time, take_over)
+
     def delete(self, keys: DataFrame, commit_time: str) -> Impact:
         """Remove the rows with a listed ``id``. They stay in the history for as long as that is retained."""
         return self._commit("delete", commit_time, lambda rows, work: mutations.delete_keys(rows, keys, work))

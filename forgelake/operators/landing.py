@@ -39,11 +39,19 @@ def audit(attempts: DataFrame, window: LoadWindow) -> DataFrame:
     names = window.file_names()
     expected = attempts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("file_name"))
     tried = attempts.where(F.col("file_name").isin(names)).select("file_name", "size_bytes")
+    return _judged(tried.unionByName(expected, allowMissingColumns=True), window.min_bytes)
+
+
+def audit_backlog(attempts: DataFrame, min_bytes: int = LoadWindow.min_bytes) -> DataFrame:
+    """Like :func:`audit`, for every archive that was ever tried. Files with any other name are no archives."""
+    return _judged(attempts.where(archive_hour("file_name").isNotNull()), min_bytes)
+
+
+def _judged(attempts: DataFrame, min_bytes: int) -> DataFrame:
     size = F.max("size_bytes")
-    status = F.when(size.isNull(), MISSING).when(size < window.min_bytes, TOO_SMALL).otherwise(OK)
+    status = F.when(size.isNull(), MISSING).when(size < min_bytes, TOO_SMALL).otherwise(OK)
     return (
-        tried.unionByName(expected, allowMissingColumns=True)
-        .groupBy("file_name")
+        attempts.groupBy("file_name")
         .agg(size.alias("size_bytes"), status.alias("status"))
         .select(archive_hour("file_name").alias("hour_start"), "*")
     )

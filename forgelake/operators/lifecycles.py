@@ -1,12 +1,15 @@
 """Following single pull requests and issues through their events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import ISSUE, ISSUE_COMMENT, PULL_REQUEST, is_bot, is_event
-from forgelake.functions.times import elapsed_seconds, event_time
+from forgelake.functions.times import elapsed_seconds, event_time, utc_date
 from forgelake.operators.joins import skew_tolerant
 
+# A day number beyond that of any date.
+_NEVER = 2**31 - 1
+
 
 def pull_request_steps(events: DataFrame) -> DataFrame:
     """The timed events that change a pull request's state, with ``pull_request_id``, ``action`` and ``event_time``."""
@@ -76,3 +79,63 @@ def issue_response_times(events: DataFrame, sequence: str = "id") -> DataFrame:
             F.min(F.when(F.col("is_close"), delay)).alias("seconds_to_close"),
         )
     )
+
+
+def open_issue_backlog(events: DataFrame, sequence: str = "id") -> DataFrame:
+    """Per repository and date with issue events: its ``open_issues``, and how many ``entered`` or were ``resolved``.
+
+    An issue's state on a date is that after its last event until the date's end, ties going by ``sequence``.
+    ``oldest_open_date`` is the earliest date since which one of the open issues has stayed open. Issues are never
+    spread over the days that they stay open, and a window sees one row per day, however busy the repository is.
+    """
+    so_far = Window.partitionBy("repo_id").orderBy("day")
+    earlier_days = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        _issue_days(events, sequence)
+        .groupBy("repo_id", "day")
+        .agg(
+            F.count_if("enters").alias("entered"),
+            F.count_if("resolves").alias("resolved"),
+            F.max(F.when(F.col("enters"), F.col("closed_on"))).alias("all_closed_on"),
+        )
+        .withColumn("open_issues", F.sum(F.col("entered") - F.col("resolved")).over(so_far))
+        .withColumn("oldest_from", F.greatest("day", F.max("all_closed_on").over(earlier_days)))
+    )
+    # A day's issues are the oldest from when all earlier ones are closed, if they last that long. Each day's row gets a
+    # twin at that later day, which hands the date on to the rows from there on.
+    is_twin = F.col("is_twin")
+    twinned = days.withColumn("is_twin", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "day": F.when(is_twin, F.col("oldest_from")).otherwise(F.col("day")),
+            "oldest": F.when(is_twin & (F.col("all_closed_on") > F.col("oldest_from")), F.col("day")),
+        }
+    )
+    informed = twinned.withColumn("oldest", F.max("oldest").over(so_far)).where(~is_twin)
+    return informed.select(
+        "repo_id",
+        F.date_from_unix_date("day").alias("event_date"),
+        "open_issues",
+        "entered",
+        "resolved",
+        F.when(F.col("open_issues") > 0, F.date_from_unix_date("oldest")).alias("oldest_open_date"),
+    )
+
+
+def _issue_days(events: DataFrame, sequence: str) -> DataFrame:
+    """For each ``day`` with events of an issue: whether it ``enters`` or ``resolves``, and when it is next closed."""
+    steps = events.where(is_event(ISSUE, "opened", "reopened", "closed")).select(
+        F.col("repo.id").alias("repo_id"),
+        F.col("payload.issue.id").alias("issue_id"),
+        event_time().alias("time"),
+        F.col(sequence).alias("sequence"),
+        (F.col("payload.action") != "closed").alias("is_open"),
+    )
+    of_issue, is_open = Window.partitionBy("repo_id", "issue_id"), F.col("is_open")
+    was_open = F.lag("is_open", default=False).over(of_issue.orderBy("day"))
+    closed_on = F.min(F.when(is_open, _NEVER).otherwise(F.col("day"))).over(of_issue.orderBy(F.desc("day")))
+    return (
+        steps.dropna(subset=["repo_id", "issue_id", "time"])
+        .groupBy("repo_id", "issue_id", F.unix_date(utc_date("time")).alias("day"))
+        .agg(F.max(F.struct("time", "sequence", "is_open"))["is_open"].alias("is_open"))
+        .withColumns({"enters": is_open & ~was_open, "resolves": was_open & ~is_open, "closed_on": closed_on})
+    )

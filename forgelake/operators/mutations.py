@@ -250,6 +250,33 @@ def update_keys(
     return _update_joined(current, save_lookup(_listed_ids(keys), scratch), condition, assignments, commit_time)
 
 
+def fill_fields(
+    current: DataFrame,
+    sources: DataFrame,
+    paths: Sequence[str],
+    commit_time: str,
+    scratch: Scratch,
+    arrival: Sequence[str],
+) -> Changes:
+    """Give the null fields at dotted ``paths`` the values of each row's source, and stamp the rows that gain one.
+
+    A row's source is the one of ``sources`` with its ``id`` and ``created_at``; of several, that with the greatest
+    ``arrival``. Blank ids have none. A null record stays null, and no value that is there already changes.
+    """
+    offers = {path: f"_offer{number}" for number, path in enumerate(paths)}
+    offered = sources.where(~is_blank("id")).select("id", "created_at", *arrival, *paths)
+    offered = offered.toDF("_id", "_time", *arrival, *offers.values())
+    latest = latest_per_key(offered, RecordKey(("_id", "_time"), tuple(arrival), required=None))
+    lookup = save_lookup(latest.drop(*arrival).dropna("all", subset=list(offers.values())), scratch)
+    gains, assignments = [], {}
+    for path, offer in offers.items():
+        holder = path.rpartition(".")[0]
+        gains.append(F.isnull(path) & F.isnotnull(offer) & (F.isnotnull(holder) if holder else F.lit(True)))
+        assignments[path] = F.when(gains[-1], F.col(offer)).otherwise(F.col(path))
+    condition = F.col("created_at").eqNullSafe(F.col("_time")) & reduce(or_, gains)
+    return _update_joined(current, lookup, condition, assignments, commit_time)
+
+
 def _update_joined(
     current: DataFrame, lookup: Lookup, condition: Column, assignments: Mapping[str, Column], commit_time: str
 ) -> Changes:

@@ -1,15 +1,15 @@
-"""Reports on momentum: unusual hours, rising repositories and each repository's overall figures."""
+"""Reports on momentum: unusual hours, rising repositories, returning people and each repository's overall figures."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import FORK, ISSUE, PULL_REQUEST, RELEASE, STAR, is_bot, is_event
+from forgelake.functions.events import FORK, ISSUE, PULL_REQUEST, RELEASE, STAR, is_bot, is_event, is_person
 from forgelake.functions.ratios import percent
-from forgelake.functions.times import epoch_hour, event_time, from_epoch_hour, hour_number, utc_date
+from forgelake.functions.times import epoch_hour, event_time, from_epoch_hour, hour_number, hour_start, utc_date
 from forgelake.operators.ranking import largest_first, leaders_per_group
-from forgelake.operators.views import prune_to_period
+from forgelake.operators.views import EventFilter, prune_to_period
 
 BASELINE_DAYS = 7
 
@@ -88,3 +88,31 @@ def repo_scorecard(events: DataFrame) -> DataFrame:
         percent(F.sum("merged"), F.sum("decided")).alias("merge_rate_pct"),
         percent(F.sum("closed"), F.sum("opened")).alias("close_rate_pct"),
     )
+
+
+def recent_activity(flat: DataFrame, now: datetime, period: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The ``events`` of the flat view per ``hour_start``, ``type`` and ``actor_type`` in the period before ``now``."""
+    recent = EventFilter(since=now - period, until=now).apply(flat)
+    hours = recent.groupBy(hour_start("event_time").alias("hour_start"), "type", "actor_type")
+    return hours.agg(F.count("*").alias("events"))
+
+
+def developer_retention(events: DataFrame) -> DataFrame:
+    """How many of the people first seen on a ``cohort_date`` are active a number of ``days_since``, and what share.
+
+    People are known by their exact login, and events without a time do not count. Only each person's set of UTC dates
+    is shuffled, however many events they have.
+    """
+    dates = (
+        events.where(is_person(F.col("actor.login")))
+        .groupBy("actor.login")
+        .agg(F.collect_set(utc_date(event_time())).alias("dates"))
+        .withColumn("cohort_date", F.array_min("dates"))
+        .select("cohort_date", F.explode("dates").alias("date"))
+    )
+    days_since, active = F.datediff("date", "cohort_date").alias("days_since"), F.col("active_developers")
+    days = dates.groupBy("cohort_date", days_since).agg(F.count("*").alias("active_developers"))
+    # All of a cohort are active on its first day, so no other day has more.
+    sized = days.withColumn("cohort_size", F.max(active).over(Window.partitionBy("cohort_date")))
+    share = (100 * active / F.col("cohort_size")).alias("retention_pct")
+    return sized.select("cohort_date", "days_since", "cohort_size", active, share)

@@ -1,19 +1,35 @@
 """Plans that move a table written under an older event schema on to a newer one."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType
 
 from forgelake.functions.times import commit_stamp
+from forgelake.jobs.added_fields import add_and_fill
 from forgelake.plans import sql
-from forgelake.plans.common import BY_TYPE, Layout, working_copy, working_path
+from forgelake.plans.common import BY_TYPE, COMMIT, Layout, working_copy, working_path
+from forgelake.schema import EVENT_SCHEMA, LONG, leaf_paths, record, with_fields
 from forgelake.sources.dataset import load
 from forgelake.sources.table import Table
 
 # The default stamp: the nightly run that follows the sample's last delivery under the newer schema.
 EVOLVING_COMMIT = commit_stamp(datetime(2025, 2, 28, 0, 30, tzinfo=UTC))
 
+# Fields that the raw archives hold and the event schema drops.
+DROPPED_FIELDS = {
+    "payload.size": LONG,
+    "payload.pull_request.draft": BooleanType(),
+    "payload.reactions": record(total=LONG, up=LONG, down=LONG),
+}
+_SHOWN_FIELDS = {
+    "push_size": "payload.size",
+    "draft": "payload.pull_request.draft",
+    "reactions_total": "payload.reactions.total",
+}
+
 
 def _read_both_generations(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
     """Append the newer files beside the untouched older ones, and read ``columns`` of all in one scan."""
@@ -108,3 +124,40 @@ newer AS (
 )
 {sql.upserted("older", "newer", "arrival_seq", EVOLVING_COMMIT, columns=_RECONCILED_COLUMNS_SQL)}
 """
+
+
+def backfill_added_fields(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Mapping[str, DataType] = DROPPED_FIELDS,
+    commit_time: str = COMMIT,
+    layout: Layout = BY_TYPE,
+) -> DataFrame:
+    """Declare ``fields``, fill them in for the stored events from the raw lines, and list the saved table.
+
+    The listing shows a push's size, whether a pull request is a draft, and the total of reactions, where declared.
+    """
+    store = working_copy(spark, data_dir, layout)
+    add_and_fill(store, load(spark, data_dir, "archive_lines"), fields, commit_time)
+    shown = [F.col(path).alias(name) for name, path in _SHOWN_FIELDS.items() if path in leaf_paths(store.event_schema)]
+    return store.read().select("row_seq", "id", "type", "created_at", "payload.action", *shown, "commit_time")
+
+
+BACKFILL_ADDED_FIELDS_SQL = f"""
+WITH sources AS (
+    SELECT id AS source_id, created_at AS source_time, payload AS offer
+    FROM {sql.archived_events(with_fields(EVENT_SCHEMA, DROPPED_FIELDS))}
+    WHERE NOT {sql.BLANK_ID}
+    QUALIFY row_number() OVER (PARTITION BY id, created_at ORDER BY line_seq DESC) = 1
+),
+filled AS (
+    SELECT *, if(payload IS NULL, NULL, offer.size) AS push_size,
+           if(payload IS NULL, NULL, offer.reactions) AS reactions,
+           if(payload.pull_request IS NULL, NULL, offer.pull_request.draft) AS draft
+    FROM stored_events LEFT JOIN sources ON id = source_id AND created_at IS NOT DISTINCT FROM source_time
+)
+SELECT row_seq, id, nullif(type, '') AS type, created_at, payload.action AS action, push_size, draft,
+       reactions.total AS reactions_total,
+       if(push_size IS NULL AND draft IS NULL AND reactions IS NULL, commit_time, '{COMMIT}') AS commit_time
+FROM filled
+"""

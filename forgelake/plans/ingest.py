@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forgelake.errors import NothingToCommit
 from forgelake.functions.times import commit_stamp, instant, utc_date
 from forgelake.jobs import ingest
+from forgelake.jobs.backlog import Batching, run_backlog
 from forgelake.jobs.rebuild import rebuild_from_archives
 from forgelake.jobs.store import EventStore, StoreSettings
 from forgelake.operators import landing
@@ -34,6 +35,9 @@ from forgelake.sources.scratch import Scratch
 from forgelake.streaming.ingest import ingest_new
 from forgelake.streaming.runner import MAX_BATCH_BYTES, Run
 
+# The default size of a backlog's batches, at which a week of the sample's archives makes several commits.
+BACKLOG_BATCH_BYTES = 256 * 1024**2
+
 
 def _hours_sql(last_hour: str) -> str:
     return f"""(
@@ -109,6 +113,55 @@ def ingest_archives(
 INGEST_ARCHIVES_SQL = sql.upserted("stored_events", sql.ARCHIVED_EVENTS, "line_seq", COMMIT)
 
 
+def gated_backlog_run(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    max_batch_bytes: int = BACKLOG_BATCH_BYTES,
+    layout: Layout = BY_TYPE,
+) -> DataFrame:
+    """Load all whole archives into an empty table, batch by batch, and list the gate's measures of each commit.
+
+    ``forgelake catch-up`` does the same to a real table, and ends in failure if any commit has failed a check.
+    """
+    attempts, lines = load(spark, data_dir, "archive_files"), load(spark, data_dir, "archive_lines")
+    store, staging = empty_store(spark, layout), working_path(spark, "staging")
+    intake = ingest.Intake(quarantine=working_path(spark, "quarantine"))
+    return run_backlog(store, attempts, lines, staging, now, Batching(max_batch_bytes), intake).summary()
+
+
+GATED_BACKLOG_RUN_SQL = f"""
+WITH RECURSIVE named AS (
+    SELECT file_name, try_strptime(file_name, '%Y-%m-%d-%H.json.gz') AS hour_start, max(size_bytes) AS size
+    FROM archive_files GROUP BY file_name
+),
+usable AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY hour_start) AS place
+    FROM named WHERE size >= 1024 AND file_name = strftime(hour_start, '%Y-%m-%d-%-H.json.gz')
+),
+dealt(place, file_name, batch_no, total) AS (
+    SELECT place, file_name, 1, size FROM usable WHERE place = 1
+    UNION ALL
+    SELECT usable.place, usable.file_name, batch_no + CAST(total + size > {BACKLOG_BATCH_BYTES} AS INT),
+           if(total + size > {BACKLOG_BATCH_BYTES}, size, total + size)
+    FROM dealt JOIN usable ON usable.place = dealt.place + 1
+),
+batches AS (SELECT batch_no, count(*) AS files FROM dealt GROUP BY batch_no),
+loaded AS (
+    SELECT id, nullif(type, '') AS type, created_at, line_seq, batch_no AS written_by
+    FROM {sql.ARCHIVED_EVENTS} JOIN dealt USING (file_name)
+),
+so_far AS (SELECT * FROM batches JOIN loaded ON written_by <= batch_no),
+states AS MATERIALIZED {sql.newest("so_far", "written_by DESC, line_seq DESC", key="batch_no, id")},
+sizes AS (SELECT batch_no, count(*) AS table_rows FROM states GROUP BY batch_no),
+measures AS (SELECT batch_no, {sql.GATE_MEASURES} FROM states WHERE written_by = batch_no GROUP BY batch_no)
+SELECT batch_no, files, coalesce(table_rows, 0) AS table_rows, coalesce(batch_rows, 0) AS batch_rows,
+       coalesce(blank_ids, 0) AS blank_ids, coalesce(duplicate_ids, 0) AS duplicate_ids, coalesce(types, 0) AS types,
+       {sql.fresh("TIMESTAMP '2025-03-30 00:30:00'")} AS fresh
+FROM batches LEFT JOIN sizes USING (batch_no) LEFT JOIN measures USING (batch_no)
+"""
+
+
 def _lines_loaded_by(store: EventStore, raw_folder: str, run: Run, max_batch_bytes: int = MAX_BATCH_BYTES) -> int:
     try:
         return ingest_new(store, raw_folder, run, max_batch_bytes=max_batch_bytes).loaded_lines

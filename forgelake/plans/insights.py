@@ -4,10 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.operators import lifecycles, sketches, trends
+from forgelake.operators import lifecycles, names, sketches, trends
 from forgelake.plans import sql
 from forgelake.plans.common import working_path
 from forgelake.sources.dataset import load
+from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import Table
 
 # The default period to monitor: the hours of the sample table that have a week of history.
@@ -128,6 +129,88 @@ GROUP BY issue_id, repo_name, opener, opened_at
 """
 
 
+def open_issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many issues each repository has open and since when the oldest has waited."""
+    return lifecycles.open_issue_backlog(load(spark, data_dir, "stored_events"), sequence="row_seq")
+
+
+OPEN_ISSUE_BACKLOG_SQL = f"""
+WITH states AS (
+    SELECT repo.id AS repo_id, payload.issue.id AS issue_id, {sql.EVENT_TIME} AS event_time,
+           CAST(event_time AS DATE) AS day, payload.action <> 'closed' AS is_open
+    FROM stored_events
+    WHERE type = 'IssuesEvent' AND payload.action IN ('opened', 'reopened', 'closed')
+      AND repo_id IS NOT NULL AND issue_id IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY repo_id, issue_id, day ORDER BY event_time DESC, row_seq DESC) = 1
+),
+past AS (
+    SELECT *, max(day) FILTER (NOT is_open) OVER (PARTITION BY repo_id, event_date, issue_id) AS last_closed
+    FROM (SELECT DISTINCT repo_id, day AS event_date FROM states) JOIN states USING (repo_id)
+    WHERE day <= event_date
+),
+issues AS (
+    SELECT repo_id, event_date, arg_max(is_open, day) AS open_now,
+           coalesce(arg_max(is_open, day) FILTER (day < event_date), false) AS open_before,
+           min(day) FILTER (last_closed IS NULL OR day > last_closed) AS open_since
+    FROM past GROUP BY repo_id, event_date, issue_id
+)
+SELECT repo_id, event_date, count(*) FILTER (open_now) AS open_issues,
+       count(*) FILTER (open_now AND NOT open_before) AS entered,
+       count(*) FILTER (open_before AND NOT open_now) AS resolved, min(open_since) AS oldest_open_date
+FROM issues
+GROUP BY ALL
+"""
+
+
+def developer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the people first seen on each day come back on each later one."""
+    return trends.developer_retention(load(spark, data_dir, "stored_events"))
+
+
+DEVELOPER_RETENTION_SQL = f"""
+WITH activity AS (
+    SELECT DISTINCT actor.login AS login, CAST({sql.EVENT_TIME} AS DATE) AS day
+    FROM stored_events WHERE login <> '' AND NOT {sql.IS_BOT} AND day IS NOT NULL
+),
+people AS (SELECT login, min(day) AS cohort_date FROM activity GROUP BY login),
+cohorts AS (SELECT cohort_date, count(*) AS cohort_size FROM people GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INT) AS days_since, cohort_size, count(*) AS active_developers,
+       100 * count(*) / cohort_size AS retention_pct
+FROM activity JOIN people USING (login) JOIN cohorts USING (cohort_date)
+GROUP BY 1, 2, 3
+"""
+
+
+def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of every account, repository and organization, each with the period in which it was in use."""
+    return names.name_history(load(spark, data_dir, "stored_events"), Scratch(spark), sequence="row_seq")
+
+
+NAME_HISTORY_SQL = f"""
+WITH named AS (
+    SELECT 'actor' AS kind, actor.id AS entity_id, actor.login AS name, created_at, row_seq FROM stored_events
+    UNION ALL SELECT 'repo', repo.id, repo.name, created_at, row_seq FROM stored_events
+    UNION ALL SELECT 'org', org.id, org.login, created_at, row_seq FROM stored_events
+),
+sightings AS (
+    SELECT *, name IS DISTINCT FROM lag(name) OVER (PARTITION BY kind, entity_id ORDER BY event_time, row_seq) AS is_new
+    FROM (SELECT *, {sql.EVENT_TIME} AS event_time FROM named)
+    WHERE event_time IS NOT NULL AND entity_id IS NOT NULL AND name <> ''
+),
+numbered AS (
+    SELECT *, CAST(count_if(is_new) OVER (PARTITION BY kind, entity_id ORDER BY event_time, row_seq) AS INT) AS version
+    FROM sightings
+),
+runs AS (
+    SELECT kind, entity_id, version, name, min(event_time) AS valid_from, count(*) AS events FROM numbered GROUP BY ALL
+)
+SELECT kind, entity_id, version, name, valid_from,
+       lead(valid_from) OVER (PARTITION BY kind, entity_id ORDER BY version) AS valid_to, events,
+       arg_max(name, version) OVER (PARTITION BY kind, entity_id) AS current_name
+FROM runs
+"""
+
+
 def approx_active_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily and trailing seven-day active people and bots from saved daily sketches."""
     daily = sketches.daily_actor_sketches(load(spark, data_dir, "stored_events"))

@@ -55,19 +55,25 @@ def _structure(kind: DataType) -> str:
     return f'"{kind.simpleString()}"'
 
 
-_TYPES_FIT = " AND ".join(filter(None, (_type_test(path, kind) for path, kind in walk(EVENT_SCHEMA))))
-
-# Every raw line with its JSON document, if it is one, and whether it fits the event schema.
-JUDGED_LINES = f"""(
-    SELECT *, coalesce(json_type(document) = 'OBJECT' AND {_TYPES_FIT}, false) AS fits
-    FROM (SELECT *, if(json_valid(line), line, NULL) AS document FROM archive_lines)
-)"""
-
-# The events of the lines that fit, each with its line_seq and file_name.
-ARCHIVED_EVENTS = f"""(
-    SELECT line_seq, file_name, event.*
-    FROM (SELECT *, json_transform(document, '{_structure(EVENT_SCHEMA)}') AS event FROM {JUDGED_LINES} WHERE fits)
-)"""
+def judged_lines(schema: StructType) -> str:
+    """Every raw line with its JSON document, if it is one, and whether it fits ``schema``."""
+    types_fit = " AND ".join(filter(None, (_type_test(path, kind) for path, kind in walk(schema))))
+    return f"""(
+        SELECT *, coalesce(json_type(document) = 'OBJECT' AND {types_fit}, false) AS fits
+        FROM (SELECT *, if(json_valid(line), line, NULL) AS document FROM archive_lines)
+    )"""
+
+
+def archived_events(schema: StructType) -> str:
+    """The events of the lines that fit ``schema``, each with its line_seq and file_name."""
+    event = f"json_transform(document, '{_structure(schema)}')"
+    return f"""(
+        SELECT line_seq, file_name, event.* FROM (SELECT *, {event} AS event FROM {judged_lines(schema)} WHERE fits)
+    )"""
+
+
+JUDGED_LINES = judged_lines(EVENT_SCHEMA)
+ARCHIVED_EVENTS = archived_events(EVENT_SCHEMA)
 
 
 def newest(rows: str, tie_break: str, key: str = "id") -> str:

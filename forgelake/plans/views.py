@@ -1,14 +1,23 @@
-"""Plans that project and look up stored events."""
+"""Plans that project, publish and look up stored events."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forgelake.operators import views
+from forgelake.functions.times import commit_stamp
+from forgelake.operators import trends, views
 from forgelake.operators.mutations import find_by_id
 from forgelake.plans import sql
-from forgelake.plans.common import EVENT_DIGEST, listing
+from forgelake.plans.common import BY_TYPE, COMMIT, EVENT_DIGEST, NOW, Layout, listing, working_copy, working_name
+from forgelake.session import configure
+from forgelake.sources import catalog
 from forgelake.sources.dataset import load
 from forgelake.sources.scratch import Scratch
 
+# The default time of publishing: the nightly run that follows the sample table's last day.
+PUBLISHED_AT = datetime(2025, 3, 24, 0, 30, tzinfo=UTC)
+
 
 def flat_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view of the stored events, which SQL can then query as ``events_flat``."""
@@ -25,6 +34,46 @@ FROM stored_events
 """
 
 
+def serve_live_view(
+    spark: SparkSession,
+    data_dir: str,
+    published_at: datetime = PUBLISHED_AT,
+    loaded_at: datetime = NOW,
+    layout: Layout = BY_TYPE,
+) -> DataFrame:
+    """The last 24 hours as another session sees them in the catalog's flat view, before and after a load.
+
+    The ``stage`` is ``published`` for the stored events, and ``loaded`` once the deliveries have been merged in.
+    """
+    reader, scratch = configure(spark.newSession()), Scratch(spark)
+    with working_name(spark) as name:
+
+        def look(stage: str, now: datetime) -> DataFrame:
+            activity = trends.recent_activity(catalog.read_flat_view(reader, name), now)
+            return scratch.save(activity.select(F.lit(stage).alias("stage"), "*"))
+
+        store = working_copy(spark, data_dir, layout, catalog_name=name)
+        published = look("published", published_at)
+        deliveries = load(spark, data_dir, "incoming_events").drop("received_at")
+        store.upsert(deliveries, commit_stamp(loaded_at), arrival=["arrival_seq"])
+        return published.union(look("loaded", loaded_at))
+
+
+_VIEWED_SQL = f"id, nullif(type, '') AS type, created_at, {sql.ACTOR_TYPE} AS actor_type"
+SERVE_LIVE_VIEW_SQL = f"""
+WITH stages AS (
+    SELECT 'published' AS stage, TIMESTAMP '2025-03-24 00:30:00' AS clock, {_VIEWED_SQL} FROM stored_events
+    UNION ALL
+    SELECT 'loaded', TIMESTAMP '2025-03-30 00:30:00', * EXCLUDE (commit_time)
+    FROM ({sql.upserted("stored_events", "incoming_events", "arrival_seq", COMMIT, columns=_VIEWED_SQL)})
+)
+SELECT stage, date_trunc('hour', event_time) AS hour_start, type, actor_type, count(*) AS events
+FROM (SELECT *, {sql.EVENT_TIME} AS event_time FROM stages)
+WHERE event_time >= clock - INTERVAL 24 HOUR AND event_time < clock
+GROUP BY ALL
+"""
+
+
 def push_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The push id, branch and head commit of every push."""
     return views.pushes(load(spark, data_dir, "stored_events"))

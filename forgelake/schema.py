@@ -1,6 +1,6 @@
 """The declared event schema, and helpers that walk nested schemas."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -61,6 +61,17 @@ def extended(schema: StructType, **fields: DataType) -> StructType:
     return StructType(schema.fields + [field for field in record(**fields) if field.name not in schema.names])
 
 
+def with_fields(schema: StructType, fields: Mapping[str, DataType]) -> StructType:
+    """``schema`` with nullable ``fields`` at their dotted paths. The records that are to hold them must be there."""
+    types = {field.name: field.dataType for field in schema}
+    for path, data_type in fields.items():
+        name, _, rest = path.partition(".")
+        if rest and not isinstance(types.get(name), StructType):
+            raise ValueError(f"cannot add '{rest}' to '{name}': there is no such record among {schema.names}")
+        types[name] = with_fields(types[name], {rest: data_type}) if rest else data_type
+    return record(**types)
+
+
 def walk(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     """The dotted path and type of every field at every depth, each record before its fields."""
     for field in schema:

@@ -1,14 +1,17 @@
 """Publishing saved tables to SQL users through Spark's catalog."""
 
 import json
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.errors import LakeError
 from forgelake.sources import files
 from forgelake.sources.table import Impact, Table
 
+log = logging.getLogger(__name__)
+
 FLAT_SUFFIX = "_flat"
 
 _OWN_VIEW = "The flat view of an event table"
@@ -46,14 +49,25 @@ def register_flat_view(spark: SparkSession, name: str, query: str) -> None:
         spark.sql(f"CREATE VIEW {quoted(name + FLAT_SUFFIX)} COMMENT '{_OWN_VIEW}' AS {query}")
 
 
+def read_flat_view(spark: SparkSession, name: str) -> DataFrame:
+    """The present rows of the view beside the table ``name``, for a session other than the writer's.
+
+    A session remembers the files that it has listed, so it is made to forget them, as ``REFRESH TABLE`` does in SQL.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name + FLAT_SUFFIX)
+
+
 def quoted(name: str) -> str:
     """A dotted catalog name as SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def is_lasting(spark: SparkSession) -> bool:
-    """Whether the session's catalog outlives the session."""
-    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+def warn_unless_lasting(spark: SparkSession, name: str) -> None:
+    """Warn if the entry ``name`` will not outlive the application."""
+    setting = "spark.sql.catalogImplementation"
+    if spark.conf.get(setting) == "in-memory":
+        log.warning("the catalog is in memory, so %s ends with this application; set %s to hive", name, setting)
 
 
 def unregister(spark: SparkSession, name: str) -> None:

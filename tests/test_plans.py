@@ -19,6 +19,7 @@ from tests.compare import assert_matches_sql, dataset
 FAILURE_WITHOUT_INPUT = {
     "daily_ingest_run": NoUsableArchive,
     "stage_hourly_archives": NoUsableArchive,
+    "gated_backlog_run": NoUsableArchive,
     "ingest_archives": NothingToCommit,
     "ingest_overlapping_runs": NothingToCommit,
     "rebuild_after_breaking_change": NothingToCommit,
