@@ -32,6 +32,11 @@ def correct(store: EventStore) -> None:
     store.correct(texts(store.spark, "id", ["alone", "paired"]).selectExpr(*columns), stamp(3))
 
 
+def fill(store: EventStore) -> None:
+    sources = [event("alone", time=at(10, 4), payload={"number": 1}), event("paired", payload={"number": 2})]
+    store.fill(frame(store.spark, sources), ["payload"], stamp(3), arrival=["type"])
+
+
 def delete(store: EventStore) -> None:
     store.delete(texts(store.spark, "id", ["alone", "paired"]), stamp(3))
 
@@ -59,7 +64,7 @@ def original(spark, tmp_path_factory) -> str:
     return path
 
 
-@pytest.mark.parametrize("write", [upsert, update, correct, delete, erase, restore])
+@pytest.mark.parametrize("write", [upsert, update, correct, fill, delete, erase, restore])
 def test_a_write_that_failed_at_any_step_can_be_repeated(spark, original, tmp_path, monkeypatch, write):
     progress = threading.local()
 
@@ -87,4 +92,6 @@ def test_a_write_that_failed_at_any_step_can_be_repeated(spark, original, tmp_pa
     steps, expected = attempt(0)
     with ThreadPoolExecutor(steps) as pool:
         outcomes = [states for _, states in pool.map(attempt, range(1, steps + 1))]
-    assert steps >= 6 and outcomes == [expected] * steps
+    # A fill moves no row, so it lacks the steps that empty a partition.
+    assert steps >= (4 if write is fill else 6)
+    assert outcomes == [expected] * steps
