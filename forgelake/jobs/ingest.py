@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,11 +62,14 @@ class Intake:
 @contextmanager
 def _parsed_once(lines: DataFrame, schema: StructType) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """The parsed lines, saved without the text of accepted ones, and how many were ``accepted`` and ``rejected``."""
-    is_rejected, counts = F.col("status").isin(*REJECTED), Observation()
+    is_rejected = F.col("status").isin(*REJECTED)
     parsed = parse_lines(lines, schema).withColumn("line", F.when(is_rejected, F.col("line")))
     tallies = F.count_if(F.col("status") == ACCEPTED).alias("accepted"), F.count_if(is_rejected).alias("rejected")
     with Scratch(lines.sparkSession) as scratch:
-        yield save_positioned(parsed.observe(counts, *tallies), scratch), counts.get
+        saved = save_positioned(parsed, scratch)
+        # Observing the write would save this one-column scan, but in Spark 4.1 it leaves the session unserializable,
+        # and logistic models, whose summaries hold the session, can then no longer be sent to the executors.
+        yield saved, saved.agg(*tallies).first().asDict()
 
 
 def split_lines(
